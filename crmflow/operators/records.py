@@ -34,6 +34,11 @@ def filter_versioned(records: DataFrame) -> DataFrame:
     return filter_keyed(records).where(F.isnotnull("updated_at"))
 
 
+def tag_object_type(rows: DataFrame, object_type: str) -> DataFrame:
+    """Label the rows as belonging to contacts, deals or another ``object_type``."""
+    return rows.withColumn("object_type", F.lit(object_type))
+
+
 def type_times(records: DataFrame, names: Sequence[str] = RECORD_TIMES) -> DataFrame:
     """Read the named text columns as timestamps."""
     return records.withColumns({name: coerce_timestamp(records[name]) for name in names})

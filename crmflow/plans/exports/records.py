@@ -32,14 +32,20 @@ def write_contact_export(extracts: Extracts, output_dir: str, strict: bool = Fal
     return _write_flat(contacts, CONTACT_PROPERTIES, f"{output_dir}/{CONTACTS_CSV}", incomplete)
 
 
-def write_deal_export(extracts: Extracts, output_dir: str, strict: bool = False) -> JobReport:
-    """Overwrite ``deals_csv`` and the snapshot ``deals_json``, unless there is no deal."""
+def write_deal_export(
+    extracts: Extracts, output_dir: str, strict: bool = False, last_only: bool = False
+) -> JobReport:
+    """Overwrite ``deals_csv`` and the snapshot ``deals_json``, unless there is no deal.
+
+    With ``last_only`` the snapshot is a sample: just the deal that arrived last.
+    """
     incomplete = extracts.report_incomplete(strict)
     deals = materialize(type_times(scan_deals(extracts)))
+    snapshot = project_snapshot(last_record(deals, PAGE_ARRIVAL) if last_only else deals)
     report, _ = run_together(
         deals.sparkSession,
         lambda: _write_flat(deals, DEAL_PROPERTIES, f"{output_dir}/{DEALS_CSV}", incomplete),
-        lambda: skip_if_empty(write_json, project_snapshot(deals), f"{output_dir}/{DEALS_JSON}"),
+        lambda: skip_if_empty(write_json, snapshot, f"{output_dir}/{DEALS_JSON}"),
     )
     return report
 
@@ -50,17 +56,21 @@ def export_contacts(
     """Export the active contacts of the landed pages to a flat CSV, and return what it holds."""
     with landed(spark, input_dir, "contact_pages") as landing:
         extracts = read_extracts(spark, landing, "contacts")
-    report = write_contact_export(extracts, output_folder(spark, output_dir), strict)
+        report = write_contact_export(extracts, output_folder(spark, output_dir), strict)
     return _with_plain_names(report.result)
 
 
 def export_deals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    last_only: bool = False,
 ) -> DataFrame:
     """Export the active deals of the landed pages to CSV and JSON, and return the CSV's rows."""
     with landed(spark, input_dir, "deal_pages") as landing:
         extracts = read_extracts(spark, landing, "deals")
-    report = write_deal_export(extracts, output_folder(spark, output_dir), strict)
+        report = write_deal_export(extracts, output_folder(spark, output_dir), strict, last_only)
     return _with_plain_names(report.result)
 
 

@@ -19,9 +19,9 @@ from crmflow.schemas import record_part
 from crmflow.scratch import output_folder
 from crmflow.sinks.exports import write_json
 from crmflow.sinks.tables import publish
-from crmflow.sources.extracts import reached_pages, read_extracts
+from crmflow.sources.extracts import read_extracts
 from crmflow.sources.feeds import each_delivery_once, read_feed
-from crmflow.sources.pages import EXTRACT_KEY, active_record_count, scan_records
+from crmflow.sources.pages import EXTRACT_KEY, PAGE_KEY, active_record_count
 
 
 def last_deal_snapshots(
@@ -32,9 +32,9 @@ def last_deal_snapshots(
     The documents replace the table ``last_deal_snapshots``, one per row rather than one per file.
     """
     extracts = read_extracts(spark, input_dir, "deals")
-    pages = reached_pages(extracts.pages, extracts.chains).where(active_record_count() > 0)
+    pages = extracts.reached().where(active_record_count() > 0)
     last_pages = latest_per_key(pages, EXTRACT_KEY, ["page_no"])
-    last_deals = latest_per_key(filter_active(scan_records(last_pages)), EXTRACT_KEY, ["pos"])
+    last_deals = latest_per_key(extracts.whole_records(last_pages), PAGE_KEY, ["pos"])
 
     key = ("account_id", "extract_id")
     document = nested_to_json(F.struct(*SNAPSHOT_FIELDS), indent=True)

@@ -17,7 +17,7 @@ def check_page_chains(spark: SparkSession, input_dir: str, strict: bool = False)
 
     With ``strict``, raises ``IncompleteExtractError`` if any extract is incomplete.
     """
-    extracts = read_extracts(spark, input_dir, *PAGE_INPUTS, record=record_part())
+    extracts = read_extracts(spark, input_dir, *PAGE_INPUTS)
     if strict:
         extracts.report_incomplete(strict=True)
     pages = extracts.pages.withColumn("entries", F.array_size("results"))
@@ -38,8 +38,8 @@ def check_page_chains(spark: SparkSession, input_dir: str, strict: bool = False)
 
 def preview_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each extract's number of active records and the first five to arrive."""
-    extracts = read_extracts(spark, input_dir, *PAGE_INPUTS, record=record_part("id", "updated_at"))
-    records = extracts.active_records()
+    outline = record_part("id", "updated_at")
+    records = read_extracts(spark, input_dir, *PAGE_INPUTS, outline=outline).outlined_records()
     first = top_per_key(records, EXTRACT_KEY, ["page_no", "pos"], PREVIEW_ROWS, "row_no")
     return (
         type_times(first, ["updated_at"])

@@ -14,9 +14,9 @@ def diff_deal_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
 
     This is the only way to learn of deletions, which the API does not announce.
     """
-    extracts = read_extracts(spark, input_dir, "deals", record=record_part("id", "properties"))
+    extracts = read_extracts(spark, input_dir, "deals", outline=record_part("id", "properties"))
     complete = extracts.complete()
-    deals = filter_keyed(extracts.active_records(complete))
+    deals = filter_keyed(extracts.outlined_records(complete))
     compared = compare_listings(
         deals.withColumn("content", F.struct("properties")),
         complete.select("account_id", "extract_id"),

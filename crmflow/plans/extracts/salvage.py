@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from crmflow.operators.conform import conform_records
 from crmflow.operators.joins import lookup_join
-from crmflow.operators.records import filter_versioned, type_times
-from crmflow.schemas import STAGED_DEAL
+from crmflow.operators.records import versioned_records
+from crmflow.schemas import STAGED_DEAL, record_part
 from crmflow.scratch import output_folder
 from crmflow.sinks.tables import publish
 from crmflow.sources.extracts import read_extracts
+from crmflow.sources.pages import scan_records
 
 _PLACE = ("account_id", "extract_id", "page_no", "pos")
 _VERSION = ("account_id", "id", "updated_at")
@@ -23,12 +24,14 @@ def salvage_broken_extracts(
     Writes ``deals_partial``, whose rows are marked ``is_partial`` so that nobody takes them for a
     full listing. ``only_here`` says that no complete extract of the account has this version.
     """
-    extracts = read_extracts(spark, input_dir, "deals")
+    extracts = read_extracts(spark, input_dir, "deals", outline=record_part("id", "updated_at"))
     broken = extracts.incomplete()
-    recovered = conform_records(extracts.active_records(broken), STAGED_DEAL, keep=_PLACE)
+    records = extracts.whole_records(extracts.reached(broken))
+    recovered = conform_records(records, STAGED_DEAL, keep=_PLACE)
 
-    comparable = extracts.complete().join(broken, "account_id", "left_semi")
-    known = filter_versioned(type_times(extracts.records(comparable), ["updated_at"]))
+    affected = broken.select("account_id").distinct()
+    comparable = lookup_join(extracts.complete(), affected, ["account_id"], "left_semi")
+    known = versioned_records(scan_records(extracts.reached(comparable)))
     known = known.select(*_VERSION).distinct().withColumn("is_known", F.lit(True))
 
     marked = lookup_join(recovered, known, _VERSION).select(

@@ -11,7 +11,8 @@ from crmflow.sources.pages import PAGE_ARRIVAL
 
 def load_contacts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the active contacts of both sources, merge them, and return ``contacts_final``."""
-    listed = read_extracts(spark, input_dir, "contacts").active_records()
+    extracts = read_extracts(spark, input_dir, "contacts")
+    listed = extracts.whole_records(extracts.reached())
     delivered = each_delivery_once(filter_active(read_feed(spark, input_dir, "contacts")))
     warehouse = Warehouse(spark, input_dir, output_dir, "contacts")
     staged = warehouse.append_staging(union_by_name([listed, delivered]))

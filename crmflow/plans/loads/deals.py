@@ -26,7 +26,7 @@ def load_extracts(
     With a ``tag``, repeating the call does not stage the batch again.
     """
     incomplete = extracts.report_incomplete(strict)
-    staged = warehouse.append_staging(extracts.active_records(), tag)
+    staged = warehouse.append_staging(extracts.whole_records(extracts.reached()), tag)
     final = warehouse.merge(staged, PAGE_ARRIVAL, tag=tag)
     return JobReport(
         warehouse.final.path, final, staged.count(), incomplete_extracts=incomplete, staged=staged
@@ -39,7 +39,7 @@ def load_deals(
     """Clean and stage the deals of the landed pages, merge them, and return the final table."""
     with landed(spark, input_dir, "deal_pages") as landing:
         extracts = read_extracts(spark, landing, "deals")
-    return load_extracts(extracts, Warehouse(spark, input_dir, output_dir), strict).result
+        return load_extracts(extracts, Warehouse(spark, input_dir, output_dir), strict).result
 
 
 def load_deals_from_json(
@@ -60,8 +60,9 @@ def load_deals_from_json(
 
 def listed_deals(spark: SparkSession, input_dir: str) -> DataFrame:
     """The deals that the newest complete extracts list, one row each, as final-table rows."""
-    record = record_part("id", "updated_at", properties=["dealname", "amount", "pipeline"])
-    records = read_extracts(spark, input_dir, "deals", record=record).current_records()
+    outline = record_part("id", "updated_at", properties=["dealname", "amount", "pipeline"])
+    extracts = read_extracts(spark, input_dir, "deals", outline=outline)
+    records = extracts.outlined_records(extracts.current())
     return pick_winners(conform_records(records, FINAL_DEAL, PAGE_ARRIVAL), PAGE_ARRIVAL)
 
 

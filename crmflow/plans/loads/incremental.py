@@ -7,10 +7,11 @@ from crmflow.functions.coerce import coerce_timestamp
 from crmflow.operators.joins import lookup_join
 from crmflow.operators.records import union_by_name
 from crmflow.operators.timeline import Timeline, greatest_before
-from crmflow.schemas import LONG, TEXT, TIME, struct_of
+from crmflow.schemas import LONG, TEXT, TIME, record_part, struct_of
 from crmflow.scratch import materialize
 from crmflow.sinks.warehouse import Warehouse
 from crmflow.sources.extracts import read_extracts
+from crmflow.sources.pages import PAGE_KEY
 
 # Per account: the last extract that was staged, and the newest version seen up to it.
 MARKS = struct_of(account_id=LONG, extract_id=TEXT, newest=TIME)
@@ -27,7 +28,7 @@ def stage_incremental_deals(
     broken extract may have missed older changes, so it never moves the mark. Deals without a
     version are always staged. The next run carries on from the table ``deal_marks``.
     """
-    extracts = read_extracts(spark, input_dir, "deals")
+    extracts = read_extracts(spark, input_dir, "deals", outline=record_part("updated_at"))
     warehouse = Warehouse(spark, input_dir, output_dir)
     saved_marks = warehouse.table("deal_marks")
     saved = saved_marks.read(MARKS)
@@ -36,17 +37,19 @@ def stage_incremental_deals(
     unstaged = lookup_join(extracts.complete(), last_staged, ["account_id"]).where(
         "last_staged IS NULL OR extract_id > last_staged"
     )
-    records = extracts.active_records(unstaged.drop("last_staged"))
+    outlines = extracts.outlined_records(unstaged)
     version = coerce_timestamp(F.col("updated_at"))
-
-    newest = records.groupBy(*_EXTRACT).agg(F.max(version).alias("newest"))
+    newest = outlines.groupBy(*_EXTRACT).agg(F.max(version).alias("newest"))
     newest = materialize(union_by_name([saved, newest]))
     timeline = Timeline(newest, ["account_id"], "extract_id")
     marks = timeline.annotate(newest, mark=greatest_before("newest")).drop("newest")
 
-    changed = lookup_join(records, marks, _EXTRACT, "inner").where(
-        F.coalesce(version > F.col("mark"), F.lit(True))
-    )
+    def beyond_mark(records: DataFrame) -> DataFrame:
+        marked = lookup_join(records, marks, _EXTRACT, "inner")
+        return marked.where(F.coalesce(version > F.col("mark"), F.lit(True)))
+
+    # Only the pages with a changed deal are parsed in full.
+    changed = beyond_mark(extracts.whole_records(beyond_mark(outlines).dropDuplicates(PAGE_KEY)))
     # Staging comes first: a stop in between then repeats rows, which merges ignore, and loses none.
     staged = warehouse.append_staging(changed)
     saved_marks.replace(

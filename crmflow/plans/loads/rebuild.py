@@ -55,7 +55,7 @@ def replay_staged_loads(
 
 def _accepted_offers(staged: DataFrame) -> DataFrame:
     """The offers that changed the table, each with the amount it replaced and its own end."""
-    keyed = filter_keyed(staged)
+    keyed = filter_keyed(staged).select(*FINAL_DEAL.names, "loaded_at", *STAGING_ARRIVAL)
     timeline = Timeline(keyed, ["id"], "loaded_at")
     offers = timeline.annotate(
         latest_per_key(keyed, ["id", "loaded_at"], ["updated_at", *STAGING_ARRIVAL]),

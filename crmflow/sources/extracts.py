@@ -15,9 +15,15 @@ from pyspark.sql.types import StructType
 from crmflow.operators.joins import lookup_join
 from crmflow.operators.records import filter_active, select_properties
 from crmflow.operators.versions import latest_per_key
-from crmflow.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES, RECORD
+from crmflow.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES, record_part
 from crmflow.scratch import materialize
-from crmflow.sources.pages import EXTRACT_KEY, parse_pages, read_pages, scan_records
+from crmflow.sources.pages import (
+    EXTRACT_KEY,
+    parse_chosen_pages,
+    parse_pages,
+    read_pages,
+    scan_records,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -63,26 +69,30 @@ def check_page_chain(pages: DataFrame) -> DataFrame:
 
 
 def reached_pages(pages: DataFrame, chains: DataFrame) -> DataFrame:
-    """The reached pages of the extracts in ``chains``, with the columns of both."""
-    return lookup_join(pages, chains, EXTRACT_KEY, "inner").where(IS_REACHED)
+    """The reached pages of the extracts in ``chains``."""
+    joined = lookup_join(pages, chains.select(*EXTRACT_KEY, "reached_pages"), EXTRACT_KEY, "inner")
+    return joined.where(IS_REACHED).drop("reached_pages")
 
 
 class Extracts:
-    """Parsed ``pages`` and the verdict on their ``chains``.
+    """An outline of the ``pages``, and the verdict on their ``chains``.
 
-    Both are checkpointed, so each body is parsed once although it is needed first to judge its
-    extract and then for its records. ``record`` limits the parsing to the fields that are used.
+    Every page has to be read before any can be trusted. The first pass keeps only the cursors and
+    the few record fields named in ``outline``, and checkpoints that small table. Reports need no
+    more. Jobs that want whole records choose their pages from it and parse just those again.
     """
 
     def __init__(
         self,
         raw_pages: DataFrame,
-        record: StructType = RECORD,
+        outline: StructType | None = None,
         field_names: Mapping[str, str] | None = None,
     ) -> None:
-        self.pages = materialize(parse_pages(raw_pages, record, field_names))
-        headers = self.pages.withColumn("readable", F.isnotnull("results"))
-        self.chains = materialize(check_page_chain(headers))
+        self._raw_pages = raw_pages
+        self._field_names = field_names
+        parsed = parse_pages(raw_pages, outline or record_part(), field_names)
+        self.pages = materialize(parsed.drop("raw_body"))
+        self.chains = materialize(check_page_chain(self.pages))
 
     def complete(self) -> DataFrame:
         """The chains that ended cleanly."""
@@ -92,18 +102,22 @@ class Extracts:
         """The chains that broke."""
         return self.chains.where("NOT complete")
 
-    def records(self, chains: DataFrame | None = None) -> DataFrame:
-        """The records on the reached pages of the given chains, by default of all."""
-        pages = reached_pages(self.pages, self.chains if chains is None else chains)
-        return scan_records(pages.drop("reached_pages", "complete", "resume_cursor"))
+    def current(self) -> DataFrame:
+        """The chain of each account's newest complete extract."""
+        return newest_per_account(self.complete())
 
-    def active_records(self, chains: DataFrame | None = None) -> DataFrame:
-        """Like ``records``, without the archived ones."""
-        return filter_active(self.records(chains))
+    def reached(self, chains: DataFrame | None = None) -> DataFrame:
+        """The reached pages of the given chains, by default of all."""
+        return reached_pages(self.pages, self.chains if chains is None else chains)
 
-    def current_records(self) -> DataFrame:
-        """The active records of each account's newest complete extract."""
-        return self.active_records(newest_per_account(self.complete()))
+    def outlined_records(self, chains: DataFrame | None = None) -> DataFrame:
+        """The outlined fields of the active records on the reached pages of the given chains."""
+        return filter_active(scan_records(self.reached(chains)))
+
+    def whole_records(self, pages: DataFrame) -> DataFrame:
+        """The active records on the given pages, each of which is listed once, with all fields."""
+        parsed = parse_chosen_pages(self._raw_pages, pages, self._field_names)
+        return filter_active(scan_records(parsed))
 
     def report_incomplete(self, strict: bool = False) -> DataFrame:
         """Return the broken chains and warn of them; in strict mode, fail if there are any."""
@@ -118,10 +132,10 @@ class Extracts:
 
 
 def read_extracts(
-    spark: SparkSession, folder: str, *object_types: str, record: StructType = RECORD
+    spark: SparkSession, folder: str, *object_types: str, outline: StructType | None = None
 ) -> Extracts:
-    """Read, parse and check the pages of the given object types."""
-    return Extracts(read_pages(spark, folder, *object_types), record)
+    """Read and check the pages of the given object types."""
+    return Extracts(read_pages(spark, folder, *object_types), outline)
 
 
 def newest_per_account(chains: DataFrame) -> DataFrame:
@@ -131,9 +145,11 @@ def newest_per_account(chains: DataFrame) -> DataFrame:
 
 def scan_contacts(extracts: Extracts) -> DataFrame:
     """Every account's active contacts, with only the standard contact properties."""
-    return select_properties(extracts.current_records(), CONTACT_PROPERTIES)
+    contacts = extracts.whole_records(extracts.reached(extracts.current()))
+    return select_properties(contacts, CONTACT_PROPERTIES)
 
 
 def scan_deals(extracts: Extracts) -> DataFrame:
     """Every account's active deals, with only the standard deal properties."""
-    return select_properties(extracts.current_records(), DEAL_PROPERTIES)
+    deals = extracts.whole_records(extracts.reached(extracts.current()))
+    return select_properties(deals, DEAL_PROPERTIES)

@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crmflow.operators.merge import pick_winners
-from crmflow.operators.records import filter_active, promote_properties, type_times
+from crmflow.operators.records import filter_active, promote_properties, tag_object_type, type_times
 from crmflow.operators.versions import drop_copies
 from crmflow.schemas import CONTACT_PROPERTIES
 from crmflow.sources.inputs import read_input
@@ -17,8 +16,7 @@ FEED_ARRIVAL = ("delivery_no",)
 
 def read_feed(spark: SparkSession, folder: str, object_type: str) -> DataFrame:
     """Every row of a feed, copies included, labelled with its ``object_type``."""
-    feed = read_input(spark, folder, FEED_INPUTS[object_type])
-    return feed.withColumn("object_type", F.lit(object_type))
+    return tag_object_type(read_input(spark, folder, FEED_INPUTS[object_type]), object_type)
 
 
 def each_delivery_once(feed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from crmflow.functions.json_text import with_json
-from crmflow.operators.records import is_active, union_by_name
+from crmflow.operators.records import is_active, tag_object_type, union_by_name
 from crmflow.operators.versions import drop_copies
 from crmflow.schemas import RECORD, TEXT, struct_of
 from crmflow.sources.inputs import read_input
@@ -23,8 +23,7 @@ PAGE_ARRIVAL = ("extract_id", "account_id", "page_no", "pos")
 def read_pages(spark: SparkSession, folder: str, *object_types: str) -> DataFrame:
     """The raw pages of the given object types, each labelled with its ``object_type``."""
     return union_by_name(
-        read_input(spark, folder, PAGE_INPUTS[kind]).withColumn("object_type", F.lit(kind))
-        for kind in object_types
+        tag_object_type(read_input(spark, folder, PAGE_INPUTS[kind]), kind) for kind in object_types
     )
 
 
@@ -38,27 +37,39 @@ def parse_pages(
 ) -> DataFrame:
     """Each page once, with its ``results`` and ``next_cursor``.
 
-    A page is readable if its whole body is a JSON object with a ``results`` array. Otherwise
-    ``results`` is null and ``raw_body`` keeps the body. ``field_names`` gives the spelling in
-    the body of record fields that differ there, such as ``{"updated_at": "updatedAt"}``.
+    A page is ``readable`` if its whole body is a JSON object with a ``results`` array; otherwise
+    ``raw_body`` keeps the body. ``field_names`` gives the spelling in the body of the record
+    fields that differ there, such as ``{"updated_at": "updatedAt"}``.
     """
-    if record == RECORD:
-        return _parse_bodies(drop_copies(pages, PAGE_KEY), record, field_names or {})
-    # A few fields are far smaller than their body, so they are what is shuffled to find copies.
-    return drop_copies(_parse_bodies(pages, record, field_names or {}), PAGE_KEY)
+    # Finding copies takes a shuffle. A few parsed fields are far cheaper to shuffle than their
+    # body, but if the input is too few files to keep all cores busy, the shuffle should come first.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if record == RECORD or 0 < len(pages.inputFiles()) < cores:
+        return _parse_bodies(drop_copies(pages, PAGE_KEY), record, field_names)
+    return drop_copies(_parse_bodies(pages, record, field_names), PAGE_KEY)
+
+
+def parse_chosen_pages(
+    pages: DataFrame, chosen: DataFrame, field_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like ``parse_pages``, for only the pages whose key is in ``chosen``."""
+    # Dropping copies leaves the bodies sorted by this key, so the merge join moves none again.
+    keys = chosen.select(*PAGE_KEY).hint("merge")
+    bodies = drop_copies(pages, PAGE_KEY).join(keys, list(PAGE_KEY))
+    return _parse_bodies(bodies, RECORD, field_names)
 
 
 def scan_records(parsed: DataFrame) -> DataFrame:
-    """One row per entry of ``results``, with its page's columns and its place ``pos``."""
-    entries = parsed.select("*", F.posexplode("results").alias("pos", "_record"))
-    page_only = ("after_cursor", "next_cursor", "landed_at", "raw_body", "results")
-    return entries.select("*", "_record.*").drop("_record", *page_only)
+    """One row per entry of ``results``, with its page's key and its place ``pos`` on the page."""
+    entries = parsed.select(*PAGE_KEY, F.posexplode("results").alias("pos", "record"))
+    return entries.select(*PAGE_KEY, "pos", "record.*")
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
     """The pages that could not be parsed, with the ``body`` as it landed."""
-    body = F.col("raw_body").alias("body")
-    return parsed.where(F.isnull("results")).select(*PAGE_KEY, "after_cursor", "landed_at", body)
+    return parsed.where("NOT readable").selectExpr(
+        *PAGE_KEY, "after_cursor", "landed_at", "raw_body AS body"
+    )
 
 
 def active_record_count() -> Column:
@@ -67,16 +78,16 @@ def active_record_count() -> Column:
 
 
 def _parse_bodies(
-    pages: DataFrame, record: StructType, field_names: Mapping[str, str]
+    pages: DataFrame, record: StructType, field_names: Mapping[str, str] | None
 ) -> DataFrame:
-    spelled = struct_of(**{field_names.get(f.name, f.name): f.dataType for f in record})
+    spelled = struct_of(**{(field_names or {}).get(f.name, f.name): f.dataType for f in record})
     body = struct_of(results=ArrayType(spelled), paging=struct_of(next=struct_of(after=TEXT)))
-    results = F.col("_page.results")
-    return with_json(pages, "_page", "body", body).select(
+    return with_json(pages, "page", "body", body).selectExpr(
         *PAGE_KEY,
         "after_cursor",
         "landed_at",
-        results.cast(ArrayType(record)).alias("results"),
-        F.when(F.isnotnull(results), F.col("_page.paging.next.after")).alias("next_cursor"),
-        F.when(F.isnull(results), F.col("body")).alias("raw_body"),
+        "page.results IS NOT NULL AS readable",
+        f"CAST(page.results AS {ArrayType(record).simpleString()}) AS results",
+        "nvl2(page.results, page.paging.next.after, NULL) AS next_cursor",
+        "nvl2(page.results, NULL, body) AS raw_body",
     )

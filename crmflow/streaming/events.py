@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crmflow.concurrency import run_together
 from crmflow.operators.conform import conform_records
-from crmflow.operators.records import filter_active, versioned_records
+from crmflow.operators.records import filter_active, tag_object_type, versioned_records
 from crmflow.operators.timeline import Timeline, greatest_before
 from crmflow.operators.versions import drop_copies, latest_per_key
 from crmflow.schemas import FLAG, LONG, NUMBER, TEXT, TIME, record_part, struct_of
@@ -55,12 +55,9 @@ class ExtractCompletionStream(StreamJob):
         )
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        parsed = parse_pages(batch.withColumn("object_type", F.lit("contacts")), record_part())
-        counts = {
-            "readable": F.isnotnull("results"),
-            "active_records": active_record_count().cast(LONG),
-        }
-        landed = self._headers.append(parsed.withColumns(counts), tag)
+        parsed = parse_pages(tag_object_type(batch, "contacts"), record_part())
+        counted = parsed.withColumn("active_records", active_record_count().cast(LONG))
+        landed = self._headers.append(counted, tag)
 
         extract = ["account_id", "extract_id"]
         with cached(self._headers.lookup(landed, EXTRACT_KEY)) as pages:

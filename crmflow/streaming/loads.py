@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crmflow.concurrency import run_together
 from crmflow.functions.coerce import coerce_timestamp
 from crmflow.operators.merge import merge_offers
-from crmflow.operators.records import filter_active, versioned_records
+from crmflow.operators.records import filter_active, tag_object_type, versioned_records
 from crmflow.operators.versions import earliest_per_key
 from crmflow.schemas import FINAL_DEAL, ORIGIN, struct_of
 from crmflow.scratch import cached
@@ -27,7 +27,7 @@ class DealLoadStream(StreamJob):
 
     def handle(self, batch: DataFrame, tag: str) -> None:
         warehouse = self.warehouse
-        with cached(parse_pages(batch.withColumn("object_type", F.lit("deals")))) as pages:
+        with cached(parse_pages(tag_object_type(batch, "deals"))) as pages:
             staged = warehouse.append_staging(filter_active(scan_records(pages)), tag)
             rejects = unkeyed_rejects(staged).unionByName(
                 as_rejects(unreadable_pages(pages), "unreadable_page")
