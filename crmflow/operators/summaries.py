@@ -31,7 +31,7 @@ def last_record(records: DataFrame, arrival: Sequence[str]) -> DataFrame:
 def deal_totals() -> list[Column]:
     """Aggregates for the number of deals, the number with an amount, and the sum of amounts."""
     return [
-        F.count("*").alias("deals"),
+        F.count("id").alias("deals"),
         F.count("amount").alias("priced_deals"),
         F.sum("amount").alias("total_amount"),
     ]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from crmflow.operators.flatten import discover_keys, distinct_names, flatten, quoted
 from crmflow.operators.records import union_by_name
-from crmflow.scratch import materialize, output_folder
-from crmflow.sinks.tables import Table
+from crmflow.scratch import output_folder, temporary_folder
+from crmflow.sinks.tables import Table, publish
 from crmflow.sources.feeds import each_delivery_once
 from crmflow.sources.inputs import read_input
 
@@ -33,31 +33,44 @@ def flatten_all_properties(
     paths = [f"properties.{key}" for key in keys]
     names = distinct_names(paths)
     starts = range(0, max(len(keys), 1), properties_per_part)
-    spans = {f"part_{n}": slice(at, at + properties_per_part) for n, at in enumerate(starts)}
-
-    deliveries = each_delivery_once(feed)
-    if len(spans) > 1:
-        deliveries = materialize(deliveries)
-    parts = {
-        part: _flatten_part(deliveries, keys[span], names[span], is_first=span.start == 0)
-        for part, span in spans.items()
-    }
+    spans = [slice(start, start + properties_per_part) for start in starts]
+
     table = Table(spark, f"{output_folder(spark, output_dir)}/deals_wide")
-    table.replace_together(parts)
+    with temporary_folder(spark, "parts") as scratch:
+        deliveries = each_delivery_once(feed)
+        sources = [deliveries, *_split_by_keys(deliveries, [keys[n] for n in starts[1:]], scratch)]
+        parts = {
+            f"part_{number}": _flatten_as(rows, keys[span], names[span])
+            for number, (rows, span) in enumerate(zip(sources, spans, strict=True))
+        }
+        table.replace_together(parts)
 
-    written = {part: table.read(rows.schema, member=part) for part, rows in parts.items()}
+    written = [table.read(rows.schema, member=part) for part, rows in parts.items()]
     columns = union_by_name(
-        _describe(written[part], paths[span], names[span]) for part, span in spans.items()
+        _describe(rows, paths[span], names[span]) for rows, span in zip(written, spans, strict=True)
     )
-    return columns.withColumn("table_rows", written["part_0"].agg(F.count("*")).scalar())
+    return columns.withColumn("table_rows", written[0].agg(F.count("*")).scalar())
 
 
-def _flatten_part(
-    deliveries: DataFrame, keys: list[str], names: Sequence[str], is_first: bool
-) -> DataFrame:
-    if not is_first:
-        has_any = F.arrays_overlap(F.map_keys("properties"), F.lit(keys))
-        deliveries = deliveries.where(has_any).select("delivery_no", "properties")
+def _split_by_keys(deliveries: DataFrame, first_keys: list[str], folder: str) -> list[DataFrame]:
+    """For each range that starts at one of ``first_keys``, the deliveries with a key in it.
+
+    They are written once, split by range, so that no part has to scan all deliveries again.
+    """
+    if not first_keys:
+        return []
+    ranges = F.transform(
+        F.map_keys("properties"),
+        lambda key: F.size(F.filter(F.lit(first_keys), lambda first: first <= key)),
+    )
+    assigned = deliveries.select(
+        "delivery_no", "properties", F.explode(F.array_distinct(ranges)).alias("part")
+    )
+    split = publish(assigned.where("part > 0"), folder, partition_by=["part"])
+    return [split.where(F.col("part") == n + 1).drop("part") for n in range(len(first_keys))]
+
+
+def _flatten_as(deliveries: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     own_fields = deliveries.drop("properties").columns
     return flatten(deliveries, {"properties": keys}).toDF(*own_fields, *names)
 

@@ -53,7 +53,7 @@ def compact_staging(
         F.count_distinct(F.struct(*_MERGED_VALUES)).alias("variants"),
     )
     counts = repeats.drop(*key).columns
-    kept = latest_per_key(keyed, key, STAGING_ARRIVAL).drop(*counts).join(repeats, key)
+    kept = latest_per_key(keyed, key, STAGING_ARRIVAL).join(repeats, key)
 
     warehouse = Warehouse(spark, input_dir, output_dir)
     warehouse.rejects.append(unkeyed_rejects(staged))

@@ -8,11 +8,9 @@ import logging
 import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +27,11 @@ logger = logging.getLogger(__name__)
 TEST_FROM = date(2024, 3, 1)
 
 _KNOWN_AT_START = ("amount", "dealtype", "pipeline", "description", "associations")
+_NUMERIC_FEATURES = ("log_amount", "log_contacts")
 # The commonest categories and words become features.
-_VOCABULARY_SIZE = 512
-_MIN_DEALS_PER_TERM = 5
+_VOCABULARY_SIZE = 256
+# Shrinks each feature's effect as if this many further deals had shown none.
+_PRIOR_DEALS = 15
 # Values beyond these quantiles of the training deals are taken for typing errors and clipped.
 _LOW_MEDIAN_HIGH = [0.02, 0.5, 0.98]
 
@@ -52,19 +52,14 @@ def predict_deal_wins(
     won = F.when(stages.is_closed(), stages.is_won())
     deals = _labelled_deals(spark, input_dir, won, test_from)
     deals = deals.withColumn("label", F.col("outcome").cast("double"))
-    count, win_rate = _training(deals).agg(F.count("*"), F.avg("label")).first()
-
-    if count and 0 < win_rate < 1:
-        featured = _with_features(deals)
-        penalty = _lasso_penalty(count, noise=math.sqrt(win_rate * (1 - win_rate)))
-        learner = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=25, tol=1e-4)
-        scored = learner.fit(_training(featured)).transform(featured)
-        chance = vector_to_array(F.col("probability"))[1]
+    (win_rate,) = _training(deals).agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()
+    if 0 < win_rate < 1:
+        scored = _fit_and_predict(deals, "binomial")
     else:
-        scored, chance = deals, F.lit(win_rate if count else 0.5)
+        scored = deals.withColumn("prediction", F.lit(win_rate))
 
     result = materialize(
-        scored.select("id", "used_for", F.col("outcome").alias("won"), chance.alias("win_chance"))
+        scored.selectExpr("id", "used_for", "outcome AS won", "prediction AS win_chance")
     )
     logger.info("Area under the ROC curve on the test deals: %s", area_under_roc(result))
     return result
@@ -82,32 +77,15 @@ def predict_days_to_close(
         spark, input_dir, F.when(stages.is_closed() & (days >= 0), days), test_from
     )
     log_days = F.log1p("outcome")
-    count, noise, quantiles = (
-        _training(deals)
-        .agg(F.count("*"), F.stddev_pop(log_days), F.percentile_approx(log_days, _LOW_MEDIAN_HIGH))
-        .first()
-    )
-    low, median, high = quantiles or (0.0, 0.0, 0.0)
-
+    _, [(low, median, high)] = _training_quantiles(deals, log_days)
     if low < high:
-        featured = _with_features(deals.withColumn("label", _clip(log_days, low, high)))
-        learner = LinearRegression(
-            regParam=_lasso_penalty(count, min(noise, (high - low) / 4)),
-            elasticNetParam=1.0,
-            solver="normal",
-        )
-        scored = learner.fit(_training(featured)).transform(featured)
-        estimate = _clip(F.col("prediction"), low, high)
+        scored = _fit_and_predict(deals.withColumn("label", _clip(log_days, low, high)), "gaussian")
     else:
-        scored, estimate = deals, F.lit(median)
+        scored = deals.withColumn("prediction", F.lit(median))
 
+    estimate = F.expm1(_clip(F.col("prediction"), low, high)).alias("predicted_days")
     result = materialize(
-        scored.select(
-            "id",
-            "used_for",
-            F.col("outcome").alias("actual_days"),
-            F.expm1(estimate).alias("predicted_days"),
-        )
+        scored.select("id", "used_for", F.col("outcome").alias("actual_days"), estimate)
     )
     logger.info("Mean absolute error on the test deals: %s days", mean_absolute_error(result))
     return result
@@ -167,27 +145,26 @@ def _training(deals: DataFrame) -> DataFrame:
     return deals.where("used_for = 'train'")
 
 
-def _with_features(deals: DataFrame) -> DataFrame:
-    """Add ``features``. Vocabulary, clipping bounds and fill values come from training deals."""
-    numbers = ["log_amount", "log_contacts"]
-    train = _training(deals)
-    quantiles = train.agg(*[F.percentile_approx(n, _LOW_MEDIAN_HIGH) for n in numbers]).first()
-    for name, found in zip(numbers, quantiles, strict=True):
-        low, median, high = found or (0.0, 0.0, 0.0)
+def _training_quantiles(deals: DataFrame, *values: Column | str) -> tuple[int, list[list[float]]]:
+    """The number of training deals, and the low, median and high quantile of each value."""
+    sketches = [F.percentile_approx(value, _LOW_MEDIAN_HIGH) for value in values]
+    count, *quantiles = _training(deals).agg(F.count("*"), *sketches).first()
+    return count, [found or [0.0, 0.0, 0.0] for found in quantiles]
+
+
+def _fit_and_predict(deals: DataFrame, family: str) -> DataFrame:
+    """Add the ``prediction`` of ``label``. All that is learnt comes from the training deals."""
+    count, quantiles = _training_quantiles(deals, *_NUMERIC_FEATURES)
+    for name, (low, median, high) in zip(_NUMERIC_FEATURES, quantiles, strict=True):
         deals = deals.withColumn(name, _clip(F.coalesce(name, F.lit(median)), low, high))
     vocabulary = CountVectorizer(
-        inputCol="terms",
-        outputCol="term_flags",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=_MIN_DEALS_PER_TERM,
-    ).fit(train)
-    assembler = VectorAssembler(inputCols=[*numbers, "term_flags"], outputCol="features")
-    return assembler.transform(vocabulary.transform(deals))
-
-
-def _lasso_penalty(count: int, noise: float) -> float:
-    """A penalty that drops the features whose effect is within the noise of ``count`` deals."""
-    return 2 * noise / math.sqrt(count)
+        inputCol="terms", outputCol="flags", vocabSize=_VOCABULARY_SIZE, minDF=math.isqrt(count)
+    ).fit(_training(deals))
+    assembler = VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "flags"], outputCol="features")
+    featured = assembler.transform(vocabulary.transform(deals))
+    # Solves normal equations, which takes one pass over the deals for days and a few for wins.
+    learner = GeneralizedLinearRegression(family=family, regParam=_PRIOR_DEALS / count, tol=1e-3)
+    return learner.fit(_training(featured)).transform(featured)
 
 
 def _clip(value: Column, low: float, high: float) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow.operators.quantiles import approximate_quantiles
+from crmflow.operators.records import union_by_name
 from crmflow.operators.summaries import deal_totals, pipeline_summary
 from crmflow.sources.inputs import read_input
 from crmflow.sources.staging import current_deals, read_staging
@@ -19,10 +20,13 @@ def final_deal_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 def stage_totals_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report deals and amounts by sales pipeline and stage, with subtotals and a grand total."""
     level = F.expr("CASE grouping_id() WHEN 0 THEN 'stage' WHEN 1 THEN 'subtotal' ELSE 'total' END")
+    # Spark's rollup of no rows has no grand total, so one row that is no deal is always there.
+    no_deal = spark.range(1, numPartitions=1).drop("id")
     return (
-        current_deals(read_staging(spark, input_dir))
+        union_by_name([current_deals(read_staging(spark, input_dir)), no_deal])
         .rollup("pipeline", "dealstage")
         .agg(level.alias("level"), *deal_totals())
+        .where("deals > 0 OR level = 'total'")
         .selectExpr(
             "level",
             "pipeline",

@@ -102,6 +102,10 @@ ORIGIN = struct_of(
     delivery_no=LONG, document_id=LONG, extract_id=TEXT, account_id=LONG, page_no=LONG, pos=INT
 )
 
+_LOAD = struct_of(staged_no=LONG, loaded_at=TIME)
+DEAL_STAGING_TABLE = struct_of(_LOAD, ORIGIN, STAGED_DEAL)
+CONTACT_STAGING_TABLE = struct_of(_LOAD, ORIGIN, STAGED_CONTACT)
+
 PAGE = struct_of(
     account_id=LONG, extract_id=TEXT, page_no=LONG, after_cursor=TEXT, landed_at=TIME, body=TEXT
 )
@@ -150,7 +154,7 @@ INPUTS = {
     "contact_updates": DELIVERY,
     "deal_updates": DELIVERY,
     "deal_documents": DOCUMENT,
-    "deals_staging": struct_of(struct_of(staged_no=LONG, loaded_at=TIME), STAGED_DEAL),
+    "deals_staging": struct_of(_LOAD, STAGED_DEAL),
     "deals_final": FINAL_DEAL,
     "property_responses": PROPERTY_RESPONSE,
     "custom_schemas": CUSTOM_SCHEMA,

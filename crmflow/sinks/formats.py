@@ -16,7 +16,8 @@ class FileFormat:
 _WRITE_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _READ_STRICTLY = {"timeZone": "UTC", "mode": "FAILFAST"}
 # Quotes are doubled, as spreadsheets and databases expect, and not escaped with a backslash.
-_CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+# Left unset, the escape's own escape is NUL, which the reader would then swallow.
+_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 PARQUET = FileFormat("parquet")
 CSV = FileFormat(

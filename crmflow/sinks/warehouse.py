@@ -10,21 +10,15 @@ from crmflow.concurrency import run_together
 from crmflow.functions.json_text import nested_to_json
 from crmflow.operators.conform import conform, conform_records
 from crmflow.operators.merge import pick_winners, upsert
-from crmflow.schemas import (
-    FINAL_CONTACT,
-    FINAL_DEAL,
-    LONG,
-    ORIGIN,
-    STAGED_CONTACT,
-    STAGED_DEAL,
-    TIME,
-    struct_of,
-)
+from crmflow.schemas import CONTACT_STAGING_TABLE, DEAL_STAGING_TABLE, FINAL_CONTACT, FINAL_DEAL
 from crmflow.scratch import output_folder
 from crmflow.sinks.tables import Table
 from crmflow.sources.inputs import has_input, read_input
 
-_SCHEMAS = {"contacts": (STAGED_CONTACT, FINAL_CONTACT), "deals": (STAGED_DEAL, FINAL_DEAL)}
+_SCHEMAS = {
+    "contacts": (CONTACT_STAGING_TABLE, FINAL_CONTACT),
+    "deals": (DEAL_STAGING_TABLE, FINAL_DEAL),
+}
 
 
 def as_rejects(rows: DataFrame, reason: Column | str) -> DataFrame:
@@ -50,8 +44,7 @@ class Warehouse:
         self._spark = spark
         self._input_dir = input_dir
         self._final_name = f"{object_type}_final"
-        staged, self.final_schema = _SCHEMAS[object_type]
-        self.staging_schema = struct_of(struct_of(staged_no=LONG, loaded_at=TIME), ORIGIN, staged)
+        self.staging_schema, self.final_schema = _SCHEMAS[object_type]
         self.folder = output_folder(spark, output_dir)
         self.staging = self.table(f"{object_type}_staging")
         self.rejects = self.table(f"{object_type}_rejects")

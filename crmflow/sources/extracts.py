@@ -43,7 +43,7 @@ def check_page_chain(pages: DataFrame) -> DataFrame:
     without ever sorting an extract in one task, however many pages it has.
     """
     # A page takes part in its own link and offers its cursor to the next one.
-    halves = pages.where("page_no >= 0").selectExpr(
+    halves = pages.selectExpr(
         *EXTRACT_KEY,
         """inline(array(
             struct(page_no AS link, readable AS landed, after_cursor AS sent, NULL AS offered),
@@ -53,17 +53,18 @@ def check_page_chain(pages: DataFrame) -> DataFrame:
     links = halves.groupBy(*EXTRACT_KEY, "link").agg(
         *[F.max(name).alias(name) for name in ("landed", "sent", "offered")]
     )
-    broken = F.expr("(landed AND if(link = 0, sent IS NULL, sent = offered)) IS NOT TRUE")
-    broken_link = F.when(broken, F.col("link"))
+    holds = F.expr("(landed AND if(link = 0, sent IS NULL, sent = offered)) IS TRUE")
+    link = F.col("link")
+    broken_link = F.when((link > 0) & ~holds, link)
     ends = links.groupBy(*EXTRACT_KEY).agg(
-        (F.min("link") == 0).alias("started"),
+        F.bool_or((link == 0) & holds).alias("started"),
         F.min(broken_link).alias("end"),
         F.min_by("offered", broken_link).alias("last_cursor"),
     )
     return ends.selectExpr(
         *EXTRACT_KEY,
         "if(started, `end`, 0) AS reached_pages",
-        "started AND `end` > 0 AND last_cursor IS NULL AS complete",
+        "started AND last_cursor IS NULL AS complete",
         "if(started, last_cursor, NULL) AS resume_cursor",
     )
 

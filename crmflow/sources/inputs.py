@@ -37,7 +37,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The whole input. A missing one fails at once, and a malformed line fails the scan."""
     published = Table(spark, f"{folder}/{name}")
     if published.exists():
-        return published.read()
+        return published.read(INPUTS[name])
     reader = spark.read.schema(INPUTS[name])
     if is_archived(spark, folder, name):
         return reader.parquet(f"{folder}/{name}.parquet")

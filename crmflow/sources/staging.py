@@ -7,7 +7,8 @@ from crmflow.operators.merge import pick_winners
 from crmflow.operators.records import filter_versioned
 from crmflow.operators.timeline import Timeline
 from crmflow.operators.versions import latest_per_key
-from crmflow.schemas import ORIGIN
+from crmflow.schemas import DEAL_STAGING_TABLE, ORIGIN
+from crmflow.sinks.tables import Table
 from crmflow.sources.inputs import read_input
 
 STAGING_ARRIVAL = ("arrival",)
@@ -19,13 +20,11 @@ def read_staging(spark: SparkSession, folder: str) -> DataFrame:
     A table taken over from a database numbers its rows in ``staged_no``. Numbering a load would
     take a global sort, so the rows that these jobs add follow by their load time and origin.
     """
-    staged = read_input(spark, folder, "deals_staging")
-    if not set(ORIGIN.names) <= set(staged.columns):
-        return staged.withColumn("arrival", staged["staged_no"])
-    unnumbered = F.isnull("staged_no").alias("unnumbered")
-    return staged.withColumn(
-        "arrival", F.struct(unnumbered, "staged_no", "loaded_at", *ORIGIN.names)
-    )
+    published = Table(spark, f"{folder}/deals_staging")
+    if not published.exists():
+        return read_input(spark, folder, "deals_staging").withColumn("arrival", F.col("staged_no"))
+    arrival = F.struct(F.isnull("staged_no"), "staged_no", "loaded_at", *ORIGIN.names)
+    return published.read(DEAL_STAGING_TABLE).withColumn("arrival", arrival)
 
 
 def current_deals(staged: DataFrame) -> DataFrame:

@@ -2,17 +2,18 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crmflow.schemas import INPUTS
+from crmflow.sinks.tables import Table
 
 
 def day(number: float | None) -> datetime | None:
@@ -93,7 +94,10 @@ def land_rows(folder: Path, name: str, rows: Iterable[dict]) -> str:
     """Add one JSON file to an input's landing folder."""
     (folder / name).mkdir(parents=True, exist_ok=True)
     lines = [json.dumps(row, default=_as_text) + "\n" for row in rows]
-    (folder / name / f"{uuid.uuid4().hex}.json").write_text("".join(lines))
+    # A running stream must not see the file before it is whole.
+    draft = folder / f"{uuid.uuid4().hex}.json"
+    draft.write_text("".join(lines))
+    draft.rename(folder / name / draft.name)
     return str(folder)
 
 
@@ -116,5 +120,24 @@ def values_of(rows: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(rows, column)]
 
 
+def apply_to_texts(
+    spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]
+) -> dict:
+    """What a column function makes of each text."""
+    values = frame(spark, "text string", [(text,) for text in texts])
+    return dict(rows_of(values.withColumn("value", function(values["text"]))))
+
+
+def failing_rows(spark: SparkSession) -> DataFrame:
+    """Rows whose last partition fails after the others were computed."""
+    return spark.range(0, 8, 1, 4).selectExpr("if(id = 7, raise_error('on purpose'), id) AS id")
+
+
+def written_files(spark: SparkSession, path: str) -> list[Path]:
+    """The data files that readers of a published table see."""
+    folders = Table(spark, path).folders()
+    return sorted(file for folder in folders for file in Path(folder).rglob("part-*"))
+
+
 def _as_text(value: object) -> str:
     return value.isoformat() if isinstance(value, datetime) else str(value)
