@@ -67,7 +67,10 @@ def type_values_by_catalog(
         "bool_value": (("bool",), coerce_boolean),
     }
     typed = lookup_join(values, definitions, ["account_id", "property_name"]).withColumns(
-        {name: F.when(declared.isin(*kinds), read(value)) for name, (kinds, read) in readers.items()}
+        {
+            name: F.when(declared.isin(*kinds), read(value))
+            for name, (kinds, read) in readers.items()
+        }
     )
     has_choices = (declared == "enumeration") & (F.array_size("choices") > 0)
     valid = F.coalesce(

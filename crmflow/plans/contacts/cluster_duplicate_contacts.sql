@@ -1,5 +1,6 @@
 WITH RECURSIVE handles AS (
-    SELECT account_id, id, unnest([address, CASE WHEN length(digits) >= 7 THEN digits END]) AS handle
+    SELECT account_id, id,
+           unnest([address, CASE WHEN length(digits) >= 7 THEN digits END]) AS handle
     FROM (
         SELECT *, regexp_replace(properties['phone'], '[^0-9]', '', 'g') AS digits
         FROM current_contacts

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crmflow.concurrency import run_together
 from crmflow.operators.flatten import flatten
 from crmflow.operators.records import project_envelope, project_snapshot, type_times
-from crmflow.operators.summaries import preview
+from crmflow.operators.summaries import last_record, preview
 from crmflow.plans.report import JobReport
 from crmflow.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES, RECORD_JSON_FIELDS
 from crmflow.scratch import materialize, output_folder

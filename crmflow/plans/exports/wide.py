@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.operators.flatten import discover_keys, distinct_names, flatten, quoted
+from crmflow.operators.flatten import discover_keys, distinct_names, flatten
 from crmflow.operators.records import union_by_name
 from crmflow.scratch import output_folder, temporary_folder
 from crmflow.sinks.tables import Table, publish
@@ -77,10 +77,13 @@ def _flatten_as(deliveries: DataFrame, keys: Sequence[str], names: Sequence[str]
 
 def _describe(wide: DataFrame, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
     """How many cells of each named column are filled, and the length of the longest."""
-    cells = F.expr(f"array({', '.join(map(quoted, names))})").cast("array<string>")
+    # Numbering the columns keeps their names, which may hold any character, out of the SQL.
+    numbered = [f"c{number}" for number in range(len(wide.columns))]
+    cells = ", ".join(numbered[len(numbered) - len(names) :])
     place = F.col("pos")
     return (
-        wide.select(F.posexplode(cells).alias("pos", "cell"))
+        wide.toDF(*numbered)
+        .selectExpr(f"posexplode(CAST(array({cells}) AS array<string>)) AS (pos, cell)")
         .groupBy("pos")
         .agg(F.count("cell").alias("filled"), F.max(F.length("cell")).alias("longest"))
         .select(

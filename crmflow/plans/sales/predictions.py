@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 TEST_FROM = date(2024, 3, 1)
 
 _KNOWN_AT_START = ("amount", "dealtype", "pipeline", "description", "associations")
+_KNOWN_AT_END = ("dealstage", "days_to_close", "updated_at")
 _NUMERIC_FEATURES = ("log_amount", "log_contacts")
 # The commonest categories and words become features.
 _VOCABULARY_SIZE = 256
@@ -52,11 +53,11 @@ def predict_deal_wins(
     won = F.when(stages.is_closed(), stages.is_won())
     deals = _labelled_deals(spark, input_dir, won, test_from)
     deals = deals.withColumn("label", F.col("outcome").cast("double"))
-    (win_rate,) = _training(deals).agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()
-    if 0 < win_rate < 1:
-        scored = _fit_and_predict(deals, "binomial")
+    (win_rate,) = _training(deals).agg(F.avg("label")).first()
+    if win_rate in (None, 0, 1):
+        scored = deals.withColumn("prediction", F.lit(0.5 if win_rate is None else win_rate))
     else:
-        scored = deals.withColumn("prediction", F.lit(win_rate))
+        scored = _fit_and_predict(deals, "binomial")
 
     result = materialize(
         scored.selectExpr("id", "used_for", "outcome AS won", "prediction AS win_chance")
@@ -115,9 +116,7 @@ def _labelled_deals(
         .groupBy("id")
         .agg(
             F.min_by(F.struct(*_KNOWN_AT_START), arrival).alias("earliest"),
-            F.max_by(
-                F.struct("dealstage", "days_to_close", "updated_at"), F.struct("updated_at", arrival)
-            ).alias("newest"),
+            F.max_by(F.struct(*_KNOWN_AT_END), F.struct("updated_at", arrival)).alias("newest"),
         )
         .select("id", "earliest.*", "newest.*")
     )

@@ -125,7 +125,8 @@ final_rows AS (
     SELECT id, dealname, amount, pipeline, UTC_TIME(updated_at) AS updated_at FROM deals_final
 ),
 responses AS (
-    SELECT *, response_id = max(response_id) OVER (PARTITION BY account_id, object_type) AS is_latest
+    SELECT *,
+           response_id = max(response_id) OVER (PARTITION BY account_id, object_type) AS is_latest
     FROM (SELECT DISTINCT ON (response_id) * FROM property_responses)
 ),
 definitions AS (

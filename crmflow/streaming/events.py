@@ -32,6 +32,7 @@ _ANNOUNCEMENT = struct_of(
     account_id=LONG, extract_id=TEXT, page_count=LONG, active_records=LONG, completed_at=TIME
 )
 
+_BEFORE_ALL_DELIVERIES = -(2**63)
 _DEAL_STATE = struct_of(delivery_no=LONG, id=TEXT, updated_at=TIME, dealstage=TEXT, amount=NUMBER)
 _STAGE_CHANGE = struct_of(
     delivery_no=LONG, id=TEXT, updated_at=TIME, from_stage=TEXT, to_stage=TEXT, amount=NUMBER
@@ -91,7 +92,8 @@ class StageChangeStream(StreamJob):
 
     def handle(self, batch: DataFrame, tag: str) -> None:
         with cached(batch), cached(self._accept(batch, tag)) as accepted:
-            changes = accepted.where("held IS NOT NULL AND NOT dealstage <=> held.dealstage").select(
+            moved = accepted.where("held IS NOT NULL AND NOT dealstage <=> held.dealstage")
+            changes = moved.select(
                 "delivery_no", "id", "updated_at", "held.dealstage", "dealstage", "amount"
             )
             run_together(
@@ -105,14 +107,17 @@ class StageChangeStream(StreamJob):
 
     def _accept(self, batch: DataFrame, tag: str) -> DataFrame:
         """The deliveries newer than all before them, each with the one it replaces as ``held``."""
+        # What earlier batches accepted comes first, even before a late copy of an old delivery.
         known = self._accepted.lookup(batch, ["id"], before=tag)
+        known = known.withColumn("delivery_no", F.lit(_BEFORE_ALL_DELIVERIES))
         # The delivery that holds a deal has the greatest version, and came first with it.
-        claim = F.expr("struct(updated_at, -delivery_no AS precedence, dealstage)")
-        deliveries = each_delivery_once(known.unionByName(batch)).withColumn("claim", claim)
+        claim = F.expr("struct(updated_at, ~delivery_no AS precedence, dealstage)")
+        deliveries = known.unionByName(each_delivery_once(batch)).withColumn("claim", claim)
         ordered = Timeline(batch, ["id"], "delivery_no").annotate(
             deliveries, held=greatest_before("claim")
         )
-        return ordered.where("held IS NULL OR updated_at > held.updated_at").drop("claim")
+        delivered = ordered.where(F.col("delivery_no") > _BEFORE_ALL_DELIVERIES)
+        return delivered.where("held IS NULL OR updated_at > held.updated_at").drop("claim")
 
 
 def stream_extract_completion(

@@ -44,12 +44,12 @@ TIMES = [
     "2025-01-01T00:00:00Z",
     "1969-12-31T23:59:59.5Z",
 ]
-NUMBERS = [None, "", " ", "0", "12", " 12 ", "-3.5", "+.5", "2.5e4", "0.0000005", "3e45", "$9", "NaN"]
+NUMBERS = [None, "", " ", "0", "12", " 12 ", "-3.5", "+.5", "2.5e4", "5e-7", "3e45", "$9", "NaN"]
 STAGES = [None, "", "prospect", "demo", "Demo", "contract", "closedwon", "closedwon", "closedlost"]
 PIPELINES = [None, "", "default", "default", "Default"]
 EMAILS = [None, "", "a@x.example", " A@X.example ", "b@x.example", "c@y.example", "a@b@c", "@x"]
 PHONES = [None, "n/a", "123 456", "+999 (000) 000-1", "9990000001", "999-000-0002", "9990000003"]
-COMPANIES = [None, " ", "ab", "abc", "Norvel Works", " norvel works", "Norvel Work", "Norvell Works"]
+COMPANIES = [None, " ", "ab", "abc", "Orvel Works", " orvel works", "Orvel Work", "Orvell Works"]
 NAMES = [None, "", "amount", "Amount", "email", "closedate", "flag", "a.b", "calc_a", "calc_b"]
 FORMULAS = [None, None, "", "calc_a * 2", "calc_b+calc_a", "max(amount, gone)", "Amount.a"]
 FLAGS = [None, False, False, False, True]
@@ -120,7 +120,7 @@ class _Draw(random.Random):
         return self.choice([None, {"contacts": None}, *[{"contacts": {"results": entries}}] * 4])
 
     def record(self, ids: list, values: dict[str, list]) -> dict:
-        properties = {key: self.choice(some) for key, some in values.items() if self.random() < 0.85}
+        properties = {key: self.choice(values[key]) for key in values if self.random() < 0.85}
         fields = {
             "archived": self.choice(FLAGS),
             "archived_at": self.choice(TIMES),
@@ -139,7 +139,8 @@ class _Draw(random.Random):
             length = self.randint(1, 4)
             for page_no in range(length + self.choice([0, 0, 1])):
                 records = [self.record(ids, values) for _ in range(self.choice([0, 2, 5, 7]))]
-                landed = page(page_no, records, page_no >= length - 1, number % 3, f"e{number // 3}")
+                is_last = page_no >= length - 1
+                landed = page(page_no, records, is_last, number % 3, f"e{number // 3}")
                 landed["landed_at"] += timedelta(hours=self.randrange(48), microseconds=1)
                 landed["body"] = self.spoil(landed["body"], chance=0.08)
                 if self.random() < 0.05:

@@ -63,7 +63,8 @@ def test_numbers(spark, configure, ansi):
 
 def test_numbers_as_doubles(spark):
     expected = {"0.1234567": 0.1234567, "1e40": 1e40, "NaN": None, "1d": None}
-    assert apply_to_texts(spark, lambda text: coerce_number(text, DoubleType()), expected) == expected
+    found = apply_to_texts(spark, lambda text: coerce_number(text, DoubleType()), expected)
+    assert found == expected
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
@@ -95,7 +96,9 @@ def test_days_and_months_are_utc(spark, configure):
 
 
 def test_negative_durations_are_rounded_down(spark):
-    start = coerce_timestamp(F.lit("2024-03-01T00:00:01.5Z"))
+    def since_start(text):
+        start = coerce_timestamp(F.lit("2024-03-01T00:00:01.5Z"))
+        return whole_seconds_between(start, coerce_timestamp(text))
+
     expected = {"2024-03-01T00:00:01Z": -1, "2024-03-01T00:00:02.4Z": 0, "2024-03-01T00:00:03Z": 1}
-    found = apply_to_texts(spark, lambda end: whole_seconds_between(start, coerce_timestamp(end)), expected)
-    assert found == expected
+    assert apply_to_texts(spark, since_start, expected) == expected

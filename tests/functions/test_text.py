@@ -11,7 +11,7 @@ def test_only_spaces_are_blank(spark):
 
 
 def test_email_addresses(spark):
-    expected = {" Ann@X.example ": "ann@x.example", "a@b@c": None, "@x": None, "a@ ": None, "": None}
+    expected = {" Al@X.example ": "al@x.example", "a@b@c": None, "@x": None, "a@ ": None, "": None}
     assert apply_to_texts(spark, email_address, expected) == expected
 
 

@@ -113,7 +113,7 @@ def test_chains_of_any_depth(spark, inputs):
 
 @pytest.mark.parametrize(
     "formula",
-    ["", "1 +", "a b", ")", "max(", "max()", "max(a", "abs(a, b)", "if a then b", "a % b", "(" * 999],
+    ["", "1 +", "a b", ")", "max(", "max()", "max(a", "abs(a, b)", "if a then b", "a%b", "(" * 999],
 )
 def test_malformed_formulas(formula):
     assert to_postfix(formula) is None

@@ -3,7 +3,6 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from decimal import Decimal
 
 import pytest
 
@@ -21,7 +20,7 @@ def crowded_dir(tmp_path_factory):
     shares = {"often": 1.1, "borderline": 0.7, "seldom": 0.4, "hot": 33, None: 64.8}
     picks = draw.choices(list(shares), list(shares.values()), k=60_000)
     phones = [record("1", phone=pick or str(n)) for n, pick in enumerate(picks)]
-    deals = [{"id": str(n), "amount": Decimal(int(draw.lognormvariate(9, 2)))} for n in range(60_000)]
+    deals = [{"id": str(n), "amount": int(draw.lognormvariate(9, 2))} for n in range(60_000)]
     return write_archives(
         tmp_path_factory.mktemp("crowded"),
         contact_updates=deliveries(*phones),

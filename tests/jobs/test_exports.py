@@ -102,6 +102,7 @@ def test_the_last_deal_is_the_last_active_one_to_arrive(spark, inputs, output_di
 
 def test_dated_snapshots_carry_utc_days(spark, inputs, output_dir):
     deal = {**DEAL, "created_at": "2024-02-28T23:00:00-02:00", "updated_at": "soon"}
+    deal["associations"] = json.dumps(LINKS)
     export_dated_snapshots(spark, inputs(deal_updates=deliveries(deal)), output_dir)
     assert json_lines(spark, f"{output_dir}/dated_snapshots_json") == [
         {"delivery_no": 1, **SNAPSHOT, "created_at": "2024-02-29", "updated_at": None}
@@ -111,7 +112,8 @@ def test_dated_snapshots_carry_utc_days(spark, inputs, output_dir):
 @pytest.mark.parametrize("properties_per_part", [1000, 5])
 def test_the_wide_table_holds_every_property_value(spark, inputs, output_dir, properties_per_part):
     odd_keys = {"": "no name", "a`b": "tick", "${x} y": "space", "always null": None}
-    feed = awkward_tables(seed=1)["deal_updates"] + deliveries(record("1", **odd_keys), first_no=999)
+    feed = awkward_tables(seed=1)["deal_updates"]
+    feed += deliveries(record("1", **odd_keys), first_no=999)
     bags = {row["delivery_no"]: row.get("properties") or {} for row in feed}
     columns = rows_of(
         flatten_all_properties(spark, inputs(deal_updates=feed), output_dir, properties_per_part)

@@ -104,7 +104,8 @@ def test_the_rebuilt_table_is_that_of_merging_load_by_load(spark, awkward_dir, o
             held[key] = (version, name)
 
     replay_staged_loads(spark, awkward_dir, output_dir)
-    rebuilt = rows_of(Table(spark, f"{output_dir}/deals_final").read(), "id", "updated_at", "dealname")
+    final = Table(spark, f"{output_dir}/deals_final").read()
+    rebuilt = rows_of(final, "id", "updated_at", "dealname")
     assert rebuilt == sorted((key, *row) for key, row in held.items())
 
 

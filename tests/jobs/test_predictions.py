@@ -17,9 +17,9 @@ PREDICTIONS = [(predict_deal_wins, "win_chance"), (predict_days_to_close, "predi
 
 def closed_deal(number, version, won, days, **later):
     """A deal's first staged row, and the row that closes it."""
-    known = {"id": str(number), "dealtype": f"type {number % 2}", "amount": 100 + number}
+    first = {"id": str(number), "dealtype": f"type {number % 2}", "amount": 100 + number}
     outcome = {"dealstage": "closedwon" if won else "closedlost", "days_to_close": str(days)}
-    return [{**known, "updated_at": day(-99)}, known | outcome | later | {"updated_at": day(version)}]
+    return [first, {**first, **outcome, **later, "updated_at": day(version)}]
 
 
 def test_wins_are_ranked_well_on_held_out_deals(spark, sample_dir):
@@ -55,11 +55,10 @@ def test_neither_test_outcomes_nor_later_inputs_are_learnt(spark, inputs, predic
 
 
 @pytest.mark.parametrize(("predict", "column"), PREDICTIONS)
-@pytest.mark.parametrize("training_deals", [0, 1, 2])
-def test_every_deal_is_scored_however_little_is_known(spark, inputs, predict, column, training_deals):
-    trained = [row for n in range(training_deals) for row in closed_deal(n, None, n % 2, n)]
+@pytest.mark.parametrize("closed", [0, 1, 2])
+def test_every_deal_is_scored_however_little_is_known(spark, inputs, predict, column, closed):
+    trained = [row for n in range(closed) for row in closed_deal(n, None, n % 2, n)]
     odd = {"id": "odd", "amount": -1, "dealtype": "unseen", "associations": "{", "description": ""}
-    trained = [{**row, "updated_at": None} for row in trained]
     found = predict(spark, inputs(deals_staging=staged(*trained, odd, {"id": "bare"}, {})))
-    assert values_of(found, "used_for") == ["score"] * 2 + ["train"] * training_deals
+    assert values_of(found, "used_for") == ["score"] * 2 + ["train"] * closed
     assert all(0 <= value <= 1 and math.isfinite(value) for value in values_of(found, column))

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 
 from crmflow.plain_sql import plain_sql
@@ -92,7 +90,8 @@ def test_a_late_edit_joins_two_bursts(spark, tmp_path, output_dir):
 
 
 def test_streams_reject_what_they_cannot_load(spark, tmp_path, output_dir):
-    land_rows(tmp_path, "deal_pages", [page(0, body="<html>"), page(7, [record("1"), record(None)])])
+    pages = [page(0, body="<html>"), page(7, [record("1"), record(None)])]
+    land_rows(tmp_path, "deal_pages", pages)
     land_rows(tmp_path, "deal_updates", deliveries(record("1"), record("2", None)) * 2)
     assert values_of(stream_load_deals(spark, str(tmp_path), output_dir), "id") == ["1"]
     assert values_of(stream_stage_once(spark, str(tmp_path), output_dir), "id") == [None, "1"]

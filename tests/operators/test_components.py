@@ -28,7 +28,8 @@ def by_brute_force(edges):
 @pytest.mark.parametrize("edges_per_task", [1000, 20])
 def test_components_with_and_without_contraction(spark, configure, edges_per_task):
     configure({HOT_KEY_ROWS_SETTING: edges_per_task})
-    labelled = rows_of(connected_components(frame(spark, "scope string, a string, b string", EDGES)))
+    edges = frame(spark, "scope string, a string, b string", EDGES)
+    labelled = rows_of(connected_components(edges))
     members = defaultdict(set)
     for node, component in labelled:
         members[component].add(node)
