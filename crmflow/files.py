@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that system names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,3 +27,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if there is one already."""
     system, location = resolve(spark, path)
     system.create(location, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    system, location = resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if not system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")

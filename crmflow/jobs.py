@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from crmflow.plans.catalog.conformance import (
     property_usage,
+    suggest_property_types,
     type_values_by_catalog,
     unique_value_violations,
 )
-from crmflow.plans.catalog.drift import catalog_changes
+from crmflow.plans.catalog.drift import audit_custom_objects, catalog_changes
 from crmflow.plans.catalog.export import (
     build_property_catalog,
     export_catalog_by_object,
@@ -27,7 +28,7 @@ from crmflow.plans.exports.records import export_contacts, export_deals
 from crmflow.plans.exports.reporting import build_reporting_tables
 from crmflow.plans.exports.snapshots import export_dated_snapshots, last_deal_snapshots
 from crmflow.plans.exports.wide import flatten_all_properties
-from crmflow.plans.extracts.audit import check_page_chains, preview_extracts
+from crmflow.plans.extracts.audit import check_page_chains, extract_freshness, preview_extracts
 from crmflow.plans.extracts.diff import diff_deal_extracts
 from crmflow.plans.extracts.salvage import salvage_broken_extracts
 from crmflow.plans.extracts.unpack import unpack_record_pages
@@ -51,7 +52,7 @@ from crmflow.plans.quality.profiles import approx_frequent_values, approx_proper
 from crmflow.plans.quality.quarantine import quarantine_bad_values
 from crmflow.plans.quality.reconcile import reconcile_final_with_source
 from crmflow.plans.sales.funnel import stage_funnel, stage_moves
-from crmflow.plans.sales.monthly import month_end_open_deals, monthly_won_lost
+from crmflow.plans.sales.monthly import month_end_open_deals, monthly_won_lost, open_amount_bridge
 from crmflow.plans.sales.open_deals import (
     close_date_slippage,
     idle_open_deals,
@@ -73,6 +74,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         check_page_chains,
+        extract_freshness,
         preview_extracts,
         diff_deal_extracts,
         salvage_broken_extracts,
@@ -84,8 +86,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         last_deal_snapshots,
         flatten_all_properties,
         property_usage,
+        suggest_property_types,
         type_values_by_catalog,
         unique_value_violations,
+        audit_custom_objects,
         catalog_changes,
         build_property_catalog,
         export_catalog_by_object,
@@ -120,6 +124,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stage_moves,
         month_end_open_deals,
         monthly_won_lost,
+        open_amount_bridge,
         close_date_slippage,
         idle_open_deals,
         top_open_deals,

@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmflow.operators.joins import lookup_join
-from crmflow.operators.timeline import hot_key_rows
 from crmflow.scratch import materialize
-
-_PARTS = 1024
+from crmflow.settings import hot_key_rows, shuffle_partitions
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,31 +20,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``scope``, ``a`` and ``b``. A node belongs to only one scope.
     """
-    part = F.pmod(F.xxhash64("scope"), F.lit(_PARTS)).alias("part")
-    return _components(edges.select(part, "a", "b"), depth=0)
+    return _components(edges.select("scope", "a", "b"), depth=0)
 
 
 def _components(edges: DataFrame, depth: int) -> DataFrame:
     edges = materialize(edges.distinct())
-    sizes = edges.groupBy("part").count()
-    large = [part for part, _ in sizes.where(F.col("count") > hot_key_rows(edges)).collect()]
-    in_large = F.col("part").isin(large)
-    solved = _solve_each_part(edges.where(~in_large))
-    if not large:
+    count, limit = edges.count(), hot_key_rows(edges.sparkSession)
+    # Parts are a quarter full on average, so it takes a large scope to overfill one.
+    part_count = max(shuffle_partitions(edges.sparkSession), 4 * count // limit)
+    edges = edges.withColumn("part", F.pmod(F.xxhash64("scope"), F.lit(part_count)))
+    if count <= limit:
+        return _solve_each_part(edges)
+
+    large = materialize(edges.groupBy("part").count().where(F.col("count") > limit))
+    solved = _solve_each_part(lookup_join(edges, large, ["part"], "left_anti"))
+    if large.isEmpty():
         return solved
+    return solved.unionByName(_contract(lookup_join(edges, large, ["part"], "left_semi"), depth))
+
 
-    remaining = edges.where(in_large)
-    parents = materialize(_choose_parents(remaining, depth))
+def _contract(edges: DataFrame, depth: int) -> DataFrame:
+    """Merge nodes into their parents, solve the smaller graph, and hand its components down."""
+    parents = materialize(_choose_parents(edges, depth))
     for end in ("a", "b"):
-        remaining = lookup_join(remaining, parents.toDF(end, f"{end}_parent"), [end], "inner")
-    contracted = remaining.where("a_parent != b_parent").selectExpr(
-        "part", "least(a_parent, b_parent) AS a", "greatest(a_parent, b_parent) AS b"
+        edges = lookup_join(edges, parents.toDF(end, f"{end}_parent"), [end], "inner")
+    between_parents = edges.where("a_parent != b_parent").selectExpr(
+        "scope", "least(a_parent, b_parent) AS a", "greatest(a_parent, b_parent) AS b"
     )
-    of_parents = _components(contracted, depth + 1).toDF("parent", "component")
-    merged = lookup_join(parents, of_parents, ["parent"]).selectExpr(
+    of_parents = _components(between_parents, depth + 1).toDF("parent", "component")
+    return lookup_join(parents, of_parents, ["parent"]).selectExpr(
         "node", "coalesce(component, parent) AS component"
     )
-    return solved.unionByName(merged)
 
 
 def _choose_parents(edges: DataFrame, depth: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crmflow.operators.joins import group_join
 from crmflow.operators.timeline import Timeline, running_total
+from crmflow.scratch import materialize
 
 # A sketch's quantile is off by at most one in this many of the group's rows.
 _SKETCH_ACCURACY = 2000
@@ -20,10 +21,11 @@ def approximate_quantiles(
     Spark's sketch works in doubles, which hold fewer digits than a decimal. A second look at the
     rows turns each estimate back into the exact value that it came from.
     """
-    values = rows.select(*keys, value)
+    values = materialize(rows.select(*keys, value))
     as_double = F.col(value).cast("double")
     sketch = F.percentile_approx(as_double, list(levels.values()), _SKETCH_ACCURACY)
-    estimates = values.groupBy(*keys).agg(sketch.alias("_estimates"))
+    # A sketch depends on the order of its rows, so a retried task must not compute it anew.
+    estimates = materialize(values.groupBy(*keys).agg(sketch.alias("_estimates")))
     exact = [
         F.min(F.when(as_double == F.get("_estimates", place), F.col(value))).alias(name)
         for place, name in enumerate(levels)

@@ -14,13 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A key with no more rows than this is never split.
-HOT_KEY_ROWS_SETTING = "spark.crmflow.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+from crmflow.settings import hot_key_rows, shuffle_partitions
 
-_KEY_BUCKETS = 4096
-# A bucket is overfull with this many times its fair share, so there are at most 1024 slices.
+# A bucket is overfull with this many times its fair share of the rows. With as many buckets per
+# shuffle partition, that is the point at which it would double the work of a task.
 _OVERFULL = 4
+_MIN_BUCKETS = 4096
 _SAMPLES_PER_SLICE = 20
 
 
@@ -101,7 +100,8 @@ class Timeline:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: str) -> None:
         self._keys = list(keys)
         self._order = order
-        self._bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(_KEY_BUCKETS))
+        self._bucket_count = max(_MIN_BUCKETS, _OVERFULL * shuffle_partitions(rows.sparkSession))
+        self._bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(self._bucket_count))
         hot_sizes, slice_rows = self._find_hot_buckets(rows)
         self._is_hot = self._bucket.isin(sorted(hot_sizes))
         self._cuts = self._find_cuts(rows, slice_rows) if hot_sizes else []
@@ -159,28 +159,23 @@ class Timeline:
 
     def _find_hot_buckets(self, rows: DataFrame) -> tuple[dict[int, int], int]:
         """The sizes of the overfull buckets, and the size above which a bucket is overfull."""
-        least = hot_key_rows(rows)
+        least = hot_key_rows(rows.sparkSession)
         counts = rows.groupBy(self._bucket).count().where(F.col("count") > least)
         sizes = dict(counts.collect())
-        limit = max(least, math.ceil(_OVERFULL * sum(sizes.values()) / _KEY_BUCKETS))
+        limit = max(least, math.ceil(_OVERFULL * sum(sizes.values()) / self._bucket_count))
         return {bucket: size for bucket, size in sizes.items() if size > limit}, limit
 
     def _find_cuts(self, rows: DataFrame, slice_rows: int) -> list[str]:
         """Order values about ``slice_rows`` hot rows apart. Any cuts give the same results."""
         per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.where(self._is_hot).select(self._order).sample(per_slice / slice_rows, seed=0)
-        # At most 1024 slices' worth of samples, however large the table is.
+        # There are fewer slices than buckets, so the sample does not grow with the table.
         (ordered,) = sample.agg(
             F.sort_array(F.collect_list(self._order)).cast("array<string>")
         ).first()
         return list(dict.fromkeys(ordered[per_slice::per_slice]))
 
 
-def hot_key_rows(rows: DataFrame) -> int:
-    """The number of rows of one key that a single task is trusted with."""
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def _boxed(name: str) -> Column:
     """The value in a struct, which tells a row whose value is null from no row at all."""
     return F.struct(F.col(name).alias("value"))

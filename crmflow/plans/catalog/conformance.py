@@ -19,6 +19,7 @@ from crmflow.sources.definitions import (
 from crmflow.sources.feeds import FEED_INPUTS, current_records
 
 _PROPERTY_KEY = (*OBJECT_KEY, "property_name")
+_MIN_READABLE_SHARE = 0.95
 
 
 def property_usage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -109,5 +110,34 @@ def unique_value_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def suggest_property_types(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Propose a type for each property that records fill although the catalog does not define it.
+
+    The proposal is ``bool``, ``number`` or ``datetime`` if at least 95% of the filled values read
+    as such, and otherwise ``string``. ``misfits`` counts the values that would not read.
+    """
+    records = _current_contacts_and_deals(spark, input_dir)
+    readers = {"bool": coerce_boolean, "number": coerce_number, "datetime": coerce_timestamp}
+    readable = [F.count(read(F.col("value"))).alias(kind) for kind, read in readers.items()]
+    names = latest_responses(spark, input_dir, *FEED_INPUTS, attributes=["name"]).select(
+        *OBJECT_KEY, F.col("results.name").alias("defined")
+    )
+    counts = (
+        explode_properties(lookup_join(records, names, OBJECT_KEY), *OBJECT_KEY, "defined")
+        .where(F.expr("array_contains(defined, property_name) IS NOT TRUE") & ~is_blank("value"))
+        .groupBy(*_PROPERTY_KEY)
+        .agg(F.count("*").alias("filled"), *readable)
+    )
+    fits = {kind: F.expr(f"`{kind}` >= {_MIN_READABLE_SHARE} * filled") for kind in readers}
+    suggested = [F.when(fits[kind], kind) for kind in readers]
+    misfits = [F.when(fits[kind], F.col("filled") - F.col(kind)) for kind in readers]
+    return counts.select(
+        *_PROPERTY_KEY,
+        "filled",
+        F.coalesce(*suggested, F.lit("string")).alias("suggested_type"),
+        F.zeroifnull(F.coalesce(*misfits)).alias("misfits"),
+    )
+
+
 def _current_contacts_and_deals(spark: SparkSession, input_dir: str) -> DataFrame:
     return union_by_name(current_records(spark, input_dir, kind) for kind in FEED_INPUTS)

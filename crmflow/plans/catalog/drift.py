@@ -1,10 +1,17 @@
-"""Schema drift between successive lists of property definitions."""
+"""Schema drift: definitions and custom object types that come and go."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow.operators.changes import compare_listings, label_changes
-from crmflow.sources.definitions import OBJECT_KEY, scan_property_definitions, select_attributes
+from crmflow.sources.definitions import (
+    ALL_STANDARD_TYPES,
+    OBJECT_KEY,
+    latest_responses,
+    scan_custom_schemas,
+    scan_property_definitions,
+    select_attributes,
+)
 from crmflow.sources.inputs import read_input
 
 # The attributes whose change can break a report.
@@ -36,3 +43,27 @@ def catalog_changes(spark: SparkSession, input_dir: str) -> DataFrame:
         "old.type AS old_type",
         "new.type AS new_type",
     )
+
+
+def audit_custom_objects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every custom object type, and show the ones that the catalog silently leaves out.
+
+    ``status`` is ``cataloged``, ``no_definitions`` for a schema without properties, or
+    ``no_schema`` for definitions whose schema is gone.
+    """
+    definitions = (
+        latest_responses(spark, input_dir, attributes=["name"])
+        .where(~F.col("object_type").isin(*ALL_STANDARD_TYPES))
+        .select(*OBJECT_KEY, F.size("results").alias("entries"))
+    )
+    status = (
+        F.when(F.isnull("schema_name"), "no_schema")
+        .when(F.col("entries") > 0, "cataloged")
+        .otherwise("no_definitions")
+    )
+    return definitions.join(scan_custom_schemas(spark, input_dir), list(OBJECT_KEY), "full").select(
+        *OBJECT_KEY,
+        F.col("schema_name").alias("custom_object_name"),
+        F.zeroifnull("entries").alias("definitions"),
+        status.alias("status"),
+    )

@@ -14,6 +14,7 @@ from crmflow.scratch import materialize, output_folder
 from crmflow.sinks.exports import write_csv, write_csv_by
 from crmflow.sinks.tables import publish
 from crmflow.sources.definitions import (
+    ALL_STANDARD_TYPES,
     OBJECT_KEY,
     latest_responses,
     scan_custom_schemas,
@@ -22,7 +23,6 @@ from crmflow.sources.definitions import (
 
 CATALOG_CSV = "catalog_csv"
 DEFAULT_STANDARD_TYPES = ("contacts", "deals")
-ALL_STANDARD_TYPES = (*DEFAULT_STANDARD_TYPES, "companies", "tickets")
 
 # Attributes that do not fit into a CSV cell.
 _NESTED_ATTRIBUTES = ("options", "modification_metadata")
@@ -36,10 +36,9 @@ def join_custom_properties(
     The number of custom types grows with the accounts, so their table is not forced into a
     broadcast. Both sides have one row per key.
     """
-    names = schemas.select("account_id", "object_type_id", "name")
     is_standard = F.col("object_type").isin(*standard_types)
     return (
-        responses.join(names.toDF(*OBJECT_KEY, "schema_name"), list(OBJECT_KEY), "left")
+        responses.join(schemas, list(OBJECT_KEY), "left")
         .where(is_standard | F.isnotnull("schema_name"))
         .withColumn("custom_object_name", F.when(~is_standard, F.col("schema_name")))
         .drop("schema_name")

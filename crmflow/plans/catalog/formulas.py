@@ -67,17 +67,13 @@ def evaluate_calculated_properties(spark: SparkSession, input_dir: str) -> DataF
     values = f"""aggregate(
         formulas, CAST(array() AS array<double>), (done, formula) -> concat(done, array({value}))
     )"""
+    results = f"arrays_zip(formulas.property_name, formulas.formula, {values}, formulas.defect)"
     return (
         lookup_join(deals, _ordered_deal_formulas(spark, input_dir), ["account_id"], "inner")
-        .selectExpr("account_id", "id", "formulas", f"posexplode({values}) AS (pos, value)")
-        .selectExpr(
-            "account_id",
-            "id",
-            "formulas[pos].property_name AS property_name",
-            "formulas[pos].formula AS formula",
-            "value",
-            "coalesce(formulas[pos].defect, nvl2(value, 'ok', 'no_value')) AS status",
-        )
+        .selectExpr("account_id", "id", f"inline({results})")
+        .toDF("account_id", "id", "property_name", "formula", "value", "defect")
+        .withColumn("status", F.expr("coalesce(defect, nvl2(value, 'ok', 'no_value'))"))
+        .drop("defect")
     )
 
 

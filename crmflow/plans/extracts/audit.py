@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmflow.functions.dates import to_day
 from crmflow.operators.joins import lookup_join
 from crmflow.operators.records import type_times
 from crmflow.operators.summaries import PREVIEW_ROWS, count_records
@@ -46,3 +47,26 @@ def preview_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
         .join(count_records(records, *EXTRACT_KEY), list(EXTRACT_KEY))
         .select(*EXTRACT_KEY, "row_no", "id", "updated_at", "record_count")
     )
+
+
+def extract_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how old the extract behind each account's export is, and how many have failed since.
+
+    Exports fall back on the newest complete extract without failing, so an account whose
+    extracts keep breaking goes stale unnoticed. ``age_days`` counts up to the last landed page.
+    """
+    extracts = read_extracts(spark, input_dir, *PAGE_INPUTS)
+    account = ["object_type", "account_id"]
+    current = (
+        extracts.reached(extracts.current())
+        .groupBy(*account)
+        .agg(F.max("extract_id").alias("current_extract_id"), F.max("landed_at").alias("landed_at"))
+    )
+    report_day = extracts.pages.agg(to_day(F.max("landed_at"))).scalar()
+    is_later = F.expr("current_extract_id IS NULL OR extract_id > current_extract_id")
+    return (
+        lookup_join(extracts.chains, current, account)
+        .groupBy(*account, "current_extract_id", F.col("landed_at").alias("completed_at"))
+        .agg(F.count_if(is_later).alias("failed_since"))
+        .withColumn("age_days", F.datediff(report_day, to_day("completed_at")))
+    )

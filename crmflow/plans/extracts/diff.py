@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from crmflow.operators.changes import changed_keys, compare_listings, label_changes
 from crmflow.operators.records import filter_keyed
-from crmflow.schemas import record_part
 from crmflow.sources.extracts import read_extracts
 
 
@@ -14,11 +13,11 @@ def diff_deal_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
 
     This is the only way to learn of deletions, which the API does not announce.
     """
-    extracts = read_extracts(spark, input_dir, "deals", outline=record_part("id", "properties"))
+    extracts = read_extracts(spark, input_dir, "deals")
     complete = extracts.complete()
-    deals = filter_keyed(extracts.outlined_records(complete))
+    deals = extracts.whole_records(extracts.reached(complete))
     compared = compare_listings(
-        deals.withColumn("content", F.struct("properties")),
+        filter_keyed(deals).withColumn("content", F.struct("properties")),
         complete.select("account_id", "extract_id"),
         series=["account_id"],
         listing="extract_id",

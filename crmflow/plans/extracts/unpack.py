@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from crmflow.concurrency import run_together
 from crmflow.operators.records import project_envelope, type_times
-from crmflow.scratch import materialize, output_folder
+from crmflow.schemas import record_part
+from crmflow.scratch import output_folder
 from crmflow.sinks.tables import publish
 from crmflow.sources.pages import (
     PAGE_INPUTS,
@@ -27,12 +28,14 @@ def unpack_record_pages(
     written records.
     """
     folder = output_folder(spark, output_dir)
-    pages = materialize(parse_pages(read_pages(spark, input_dir, *PAGE_INPUTS)))
-    records = project_envelope(type_times(scan_records(pages)), *PAGE_KEY, "pos")
+    pages = read_pages(spark, input_dir, *PAGE_INPUTS)
+    records = project_envelope(type_times(scan_records(parse_pages(pages))), *PAGE_KEY, "pos")
+    # Skimming the bodies a second time is cheaper than holding on to all parsed pages.
+    unreadable = unreadable_pages(parse_pages(pages, record_part()))
     written, _ = run_together(
         spark,
         lambda: publish(records, f"{folder}/records", partition_by=["object_type"]),
-        lambda: publish(unreadable_pages(pages), f"{folder}/quarantined_pages"),
+        lambda: publish(unreadable, f"{folder}/quarantined_pages"),
     )
     property_count = F.array_size(F.map_keys("properties")).alias("property_count")
     return written.select(

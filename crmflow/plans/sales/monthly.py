@@ -13,6 +13,14 @@ from crmflow.operators.versions import latest_per_key
 from crmflow.scratch import materialize
 from crmflow.sources.staging import STAGING_ARRIVAL, current_deals, read_staging
 
+_MOVEMENT = """CASE
+    WHEN status != 'open' THEN if(was = 'open', status, NULL)
+    WHEN was IS NULL THEN 'new'
+    WHEN was != 'open' THEN 'reopened'
+    WHEN change > 0 THEN 'raised'
+    WHEN change < 0 THEN 'lowered'
+END"""
+
 
 def monthly_won_lost(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report wins, losses, bookings and the median sales cycle per closing month and deal type."""
@@ -51,8 +59,8 @@ def month_end_open_deals(spark: SparkSession, input_dir: str) -> DataFrame:
     last_month = versions.agg(to_month(F.max("updated_at"))).scalar()
     # States that span the same months are added up before they are repeated for each month.
     spans = (
-        month_end_states(versions)
-        .withColumn("until", F.add_months(F.lead("month").over(months_of_deal()), -1))
+        _month_end_states(versions)
+        .withColumn("until", F.add_months(F.lead("month").over(_months_of_deal()), -1))
         .where(stages.is_open())
         .groupBy("dealstage", "month", "until")
         .agg(F.count("*").alias("deals"), F.sum("amount").alias("amount"))
@@ -65,12 +73,35 @@ def month_end_open_deals(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def month_end_states(versions: DataFrame) -> DataFrame:
+def open_amount_bridge(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Explain why the open amount changed from one month's end to the next.
+
+    A deal's ``movement`` is ``new``, ``reopened``, ``raised``, ``lowered``, ``won`` or ``lost``.
+    The changes up to a month add up to that month's total in ``month_end_open_deals``.
+    """
+    states = _month_end_states(filter_versioned(read_staging(spark, input_dir))).select(
+        "id",
+        "month",
+        stages.status().alias("status"),
+        F.zeroifnull(F.when(stages.is_open(), F.col("amount"))).alias("open_amount"),
+    )
+    before = {name: F.lag(name).over(_months_of_deal()) for name in ("status", "open_amount")}
+    change = F.col("open_amount") - F.zeroifnull(before["open_amount"])
+    return (
+        states.withColumns({"was": before["status"], "change": change})
+        .withColumn("movement", F.expr(_MOVEMENT))
+        .where(F.isnotnull("movement"))
+        .groupBy(F.last_day("month").alias("month_end"), "movement")
+        .agg(F.count("*").alias("deals"), F.sum("change").alias("amount_change"))
+    )
+
+
+def _month_end_states(versions: DataFrame) -> DataFrame:
     """Each deal's last version in every ``month`` in which it changed."""
     monthly = versions.withColumn("month", to_month("updated_at"))
     return latest_per_key(monthly, ["id", "month"], ["updated_at", *STAGING_ARRIVAL])
 
 
-def months_of_deal() -> WindowSpec:
-    """A window over ``month_end_states``. Even the hottest deal has only one row per month."""
+def _months_of_deal() -> WindowSpec:
+    """A window over ``_month_end_states``. Even the hottest deal has only one row per month."""
     return Window.partitionBy("id").orderBy("month")

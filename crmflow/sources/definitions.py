@@ -9,6 +9,7 @@ from crmflow.operators.versions import latest_per_key
 from crmflow.sources.inputs import read_input
 
 OBJECT_KEY = ("account_id", "object_type")
+ALL_STANDARD_TYPES = ("contacts", "deals", "companies", "tickets")
 
 
 def select_attributes(responses: DataFrame, *names: str) -> DataFrame:
@@ -51,5 +52,6 @@ def keep_last_entries(responses: DataFrame) -> DataFrame:
 
 
 def scan_custom_schemas(spark: SparkSession, folder: str) -> DataFrame:
-    """The custom object types that exist now."""
-    return read_input(spark, folder, "custom_schemas")
+    """The custom object types that exist now, each with its ``schema_name``."""
+    schemas = read_input(spark, folder, "custom_schemas")
+    return schemas.selectExpr("account_id", "object_type_id AS object_type", "name AS schema_name")

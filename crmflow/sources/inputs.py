@@ -4,7 +4,7 @@ An input called ``deal_pages`` is the first of these that exists:
 
 - ``deal_pages/``, a table that one of the jobs published;
 - ``deal_pages.parquet``, an archive;
-- ``deal_pages/``, a landing folder of JSON files with one row per line.
+- ``deal_pages/``, a landing folder of ``*.json`` files, at any depth, with one row per line.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from crmflow.schemas import INPUTS
 from crmflow.sinks.formats import JSON
 from crmflow.sinks.tables import Table
 
+_LANDING_OPTIONS = {**JSON.read_options, "recursiveFileLookup": "true", "pathGlobFilter": "*.json*"}
+
 
 def is_archived(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the folder holds the input as a Parquet archive."""
@@ -41,14 +43,14 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read.schema(INPUTS[name])
     if is_archived(spark, folder, name):
         return reader.parquet(f"{folder}/{name}.parquet")
-    return reader.options(**JSON.read_options).json(input_folder(spark, folder, name))
+    return reader.options(**_LANDING_OPTIONS).json(input_folder(spark, folder, name))
 
 
 def stream_input(
     spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The input's landing folder as a stream of its new files, oldest first."""
-    reader = spark.readStream.schema(INPUTS[name]).options(**JSON.read_options)
+    reader = spark.readStream.schema(INPUTS[name]).options(**_LANDING_OPTIONS)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.json(input_folder(spark, folder, name))

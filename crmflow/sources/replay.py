@@ -6,21 +6,16 @@ read them exactly as they read a live landing folder.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmflow import files
 from crmflow.scratch import temporary_folder
 from crmflow.sinks.formats import JSON
 from crmflow.sources.inputs import is_archived, read_input
 
 
-def land(rows: DataFrame, folder: str, name: str) -> None:
-    """Add the rows to the landing folder of the input ``name``."""
-    rows.write.options(**JSON.write_options).json(f"{folder}/{name}", mode="append")
-
-
 @contextmanager
 def landed(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     """A folder that holds the input as JSON files for as long as the block runs."""
@@ -28,14 +23,31 @@ def landed(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
         yield folder
         return
     with temporary_folder(spark, "landing") as landing:
-        land(read_input(spark, folder, name), landing, name)
+        _write_json(read_input(spark, folder, name), f"{landing}/{name}")
         yield landing
 
 
-def waves(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Divide all rows into at most ``count`` successive ranges of the non-null ``order``."""
-    position = F.col(order).cast("double")
+def land_in_waves(
+    spark: SparkSession, folder: str, name: str, arrival: str, count: int
+) -> Iterator[str]:
+    """Land the whole input in up to ``count`` successive ranges of the column ``arrival``.
+
+    Yields the folder that holds the landed input after each wave.
+    """
+    rows = read_input(spark, folder, name)
+    position = F.col(arrival).cast("double")
     levels = [number / count for number in range(1, count)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", levels, 0.01)
-    bounds = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
+    (cuts,) = rows.agg(F.percentile_approx(position, levels, 100)).first()
+    wave = sum((position > cut).cast("int") for cut in cuts or [0.0])
+
+    with temporary_folder(spark, "landing") as landing:
+        waiting = f"{landing}/waiting"
+        _write_json(rows.withColumn("wave", wave), waiting, "wave")
+        for number in range(count):
+            if files.exists(spark, f"{waiting}/wave={number}"):
+                files.move(spark, f"{waiting}/wave={number}", f"{landing}/{name}/wave-{number}")
+                yield landing
+
+
+def _write_json(rows: DataFrame, path: str, *partition_by: str) -> None:
+    rows.write.options(**JSON.write_options).save(path, "json", partitionBy=list(partition_by))

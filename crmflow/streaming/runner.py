@@ -6,17 +6,17 @@ it in tables of the output folder, which a batch looks up by its own keys and ap
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from crmflow.operators.joins import lookup_join
-from crmflow.scratch import temporary_folder
 from crmflow.sinks.tables import Table
 from crmflow.sinks.warehouse import Warehouse
-from crmflow.sources.inputs import is_archived, read_input, stream_input
-from crmflow.sources.replay import land, waves
+from crmflow.sources.inputs import is_archived, stream_input
+from crmflow.sources.replay import land_in_waves
 
 REPLAY_WAVES = 3
 # A log is rewritten as one version once it has this many, which keeps its files few and large.
@@ -77,14 +77,13 @@ class StreamJob(ABC):
         An archive is replayed: it lands in several waves, and the job stops after each and is
         resumed from its saved progress for the next.
         """
-        if not is_archived(self.spark, self.input_dir, self.input_name):
+        if is_archived(self.spark, self.input_dir, self.input_name):
+            source = (self.spark, self.input_dir, self.input_name)
+            with closing(land_in_waves(*source, self.arrival, REPLAY_WAVES)) as waves:
+                for landing in waves:
+                    self.start(landing).awaitTermination()
+        else:
             self.start(every=every).awaitTermination()
-            return self.result()
-        archive = read_input(self.spark, self.input_dir, self.input_name)
-        with temporary_folder(self.spark, "landing") as landing:
-            for wave in waves(archive, self.arrival, REPLAY_WAVES):
-                land(wave, landing, self.input_name)
-                self.start(landing).awaitTermination()
         return self.result()
 
 

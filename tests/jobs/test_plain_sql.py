@@ -3,8 +3,8 @@
 import pytest
 
 from crmflow.jobs import JOBS
-from crmflow.operators.timeline import HOT_KEY_ROWS_SETTING
 from crmflow.plain_sql import jobs_with_plain_sql, plain_sql
+from crmflow.settings import HOT_KEY_ROWS_SETTING
 from tests.comparison import assert_same_rows, query_inputs
 
 pytestmark = pytest.mark.usefixtures("checked_plans")

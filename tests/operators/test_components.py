@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from crmflow.operators.components import connected_components
-from crmflow.operators.timeline import HOT_KEY_ROWS_SETTING
+from crmflow.settings import HOT_KEY_ROWS_SETTING
 from tests.builders import frame, rows_of
 
 draw = random.Random(2)

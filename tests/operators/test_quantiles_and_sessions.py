@@ -6,7 +6,7 @@ import pytest
 
 from crmflow.operators.quantiles import approximate_quantiles, exact_median
 from crmflow.operators.sessions import sessionize
-from crmflow.operators.timeline import HOT_KEY_ROWS_SETTING
+from crmflow.settings import HOT_KEY_ROWS_SETTING
 from tests.builders import day, frame, rows_of
 
 

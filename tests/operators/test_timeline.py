@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from crmflow.operators.timeline import (
-    HOT_KEY_ROWS_SETTING,
     Timeline,
     first_value,
     following,
@@ -12,6 +11,7 @@ from crmflow.operators.timeline import (
     previous,
     running_total,
 )
+from crmflow.settings import HOT_KEY_ROWS_SETTING
 from tests.builders import day, frame, rows_of
 from tests.plans import plan_of
 

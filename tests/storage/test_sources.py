@@ -15,8 +15,8 @@ from crmflow.sources.extracts import (
 )
 from crmflow.sources.inputs import read_input
 from crmflow.sources.pages import read_pages, union_pages
-from crmflow.sources.replay import landed, waves
-from tests.builders import extract, land_rows, page, record, rows_of, values_of
+from crmflow.sources.replay import land_in_waves, landed
+from tests.builders import deliveries, extract, land_rows, page, record, rows_of, values_of
 from tests.plans import plan_of
 
 LAST = {"is_last": True}
@@ -112,8 +112,11 @@ def test_an_archive_lands_unchanged(spark, awkward_dir, name):
         assert sorted(map(repr, replayed.collect())) == sorted(map(repr, archived))
 
 
-def test_waves_hold_every_row_once_and_in_order(spark):
-    parts = [values_of(wave, "id") for wave in waves(spark.range(-5, 95), "id", 3)]
-    assert len(parts) == 3
-    assert all(parts)
-    assert [value for part in parts for value in part] == list(range(-5, 95))
+def test_waves_land_every_row_once_and_in_order(spark, inputs):
+    folder = inputs(deal_updates=deliveries(*[{}] * 100, first_no=-5)[::-1])
+    seen = [
+        values_of(read_input(spark, landing, "deal_updates"), "delivery_no")
+        for landing in land_in_waves(spark, folder, "deal_updates", "delivery_no", 3)
+    ]
+    assert 0 < len(seen[0]) < len(seen[1]) < len(seen[2]) == 100
+    assert all(numbers == list(range(-5, len(numbers) - 5)) for numbers in seen)
