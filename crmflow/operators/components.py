@@ -6,7 +6,7 @@ shrinks them geometrically however long their chains are, until they are small e
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,15 +73,16 @@ def _choose_parents(edges: DataFrame, depth: int) -> DataFrame:
 
 
 def _solve_each_part(edges: DataFrame) -> DataFrame:
-    def solve(part: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([part["a"], part["b"]]))
-        a, b = codes.reshape(2, -1)
+    def solve(part: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(part["a"].chunks + part["b"].chunks).dictionary_encode()
+        nodes, (a, b) = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+        # Hook each root to its least neighbouring root, then point all nodes straight at theirs.
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
+        return pa.table({"node": nodes, "component": nodes.take(root)})
 
     kind = edges.schema["a"].dataType.simpleString()
-    return edges.groupBy("part").applyInPandas(solve, f"node {kind}, component {kind}")
+    return edges.groupBy("part").applyInArrow(solve, f"node {kind}, component {kind}")

@@ -11,6 +11,7 @@ from crmflow.operators.summaries import preview, shape
 from crmflow.plans.report import JobReport
 from crmflow.schemas import PROPERTY_DEFINITION
 from crmflow.scratch import materialize, output_folder
+from crmflow.settings import shuffle_partitions
 from crmflow.sinks.exports import write_csv, write_csv_by
 from crmflow.sinks.tables import publish
 from crmflow.sources.definitions import (
@@ -106,6 +107,9 @@ def export_catalog_by_object(
 ) -> DataFrame:
     """Write the catalog as one CSV folder per object type, under ``catalog_by_object_csv``."""
     catalog = property_catalog(spark, input_dir, standard_types).drop("entry_pos")
+    # A custom type goes to one file and a standard type to many. The work lies in creating the
+    # folders rather than in the bytes, so the tasks must not be merged by size.
+    catalog = catalog.repartition(shuffle_partitions(spark), *OBJECT_KEY)
     path = f"{output_folder(spark, output_dir)}/catalog_by_object_csv"
     return write_csv_by(catalog, path, key="object_type", folder_key="export_of").select(
         "export_of",

@@ -9,7 +9,7 @@ import math
 from datetime import date
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from crmflow.functions.coerce import coerce_number
 from crmflow.functions.dates import to_day
 from crmflow.operators.nested import with_contact_links
 from crmflow.operators.records import filter_keyed
-from crmflow.scratch import materialize
+from crmflow.scratch import cached, materialize
 from crmflow.sources.staging import STAGING_ARRIVAL, read_staging
 
 logger = logging.getLogger(__name__)
@@ -146,7 +146,8 @@ def _training(deals: DataFrame) -> DataFrame:
 
 def _training_quantiles(deals: DataFrame, *values: Column | str) -> tuple[int, list[list[float]]]:
     """The number of training deals, and the low, median and high quantile of each value."""
-    sketches = [F.percentile_approx(value, _LOW_MEDIAN_HIGH) for value in values]
+    # Rounding keeps the sketches from varying with the order in which they see the deals.
+    sketches = [F.percentile_approx(F.round(value, 1), _LOW_MEDIAN_HIGH) for value in values]
     count, *quantiles = _training(deals).agg(F.count("*"), *sketches).first()
     return count, [found or [0.0, 0.0, 0.0] for found in quantiles]
 
@@ -156,14 +157,28 @@ def _fit_and_predict(deals: DataFrame, family: str) -> DataFrame:
     count, quantiles = _training_quantiles(deals, *_NUMERIC_FEATURES)
     for name, (low, median, high) in zip(_NUMERIC_FEATURES, quantiles, strict=True):
         deals = deals.withColumn(name, _clip(F.coalesce(name, F.lit(median)), low, high))
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="flags", vocabSize=_VOCABULARY_SIZE, minDF=math.isqrt(count)
-    ).fit(_training(deals))
+    flagger = CountVectorizerModel.from_vocabulary(_vocabulary(deals, count), "terms", "flags")
     assembler = VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "flags"], outputCol="features")
-    featured = assembler.transform(vocabulary.transform(deals))
+    featured = assembler.transform(flagger.transform(deals))
     # Solves normal equations, which takes one pass over the deals for days and a few for wins.
     learner = GeneralizedLinearRegression(family=family, regParam=_PRIOR_DEALS / count, tol=1e-3)
-    return learner.fit(_training(featured)).transform(featured)
+    with cached(_training(featured).select("label", "features")) as examples:
+        return learner.fit(examples).transform(featured)
+
+
+def _vocabulary(deals: DataFrame, count: int) -> list[str]:
+    """The commonest terms of ``count`` training deals, if often enough seen to learn from."""
+    common = (
+        _training(deals)
+        .select(F.explode("terms").alias("term"))
+        .groupBy("term")
+        .count()
+        .where(F.col("count") >= math.isqrt(count))
+        .orderBy(F.desc("count"), "term")
+        .limit(_VOCABULARY_SIZE)
+    )
+    # A vocabulary cannot be empty; the empty text is no deal's term.
+    return [term for term, _ in common.collect()] or [""]
 
 
 def _clip(value: Column, low: float, high: float) -> Column:

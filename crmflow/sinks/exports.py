@@ -21,9 +21,7 @@ def write_csv_by(rows: DataFrame, path: str, key: str, folder_key: str) -> DataF
 
     Spark leaves a partition column out of the files, so the folders are named by a copy.
     """
-    # Rebalancing gathers a small value into one file and divides a large one among tasks.
-    arranged = rows.withColumn(folder_key, rows[key]).hint("rebalance", folder_key)
-    return publish(arranged, path, CSV, partition_by=[folder_key])
+    return publish(rows.withColumn(folder_key, rows[key]), path, CSV, partition_by=[folder_key])
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:

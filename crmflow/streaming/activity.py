@@ -20,14 +20,18 @@ _BURST = struct_of(id=TEXT, first_edit=TIME, last_edit=TIME, edits=LONG)
 
 
 class DailyActivityStream(StreamJob):
-    """Exact distinct counts: Spark's state store lets each thing to be counted through once."""
+    """Exact distinct counts: Spark's state store lets each thing to be counted through once.
+
+    A batch appends only what it adds to each day, so its cost does not grow with the history. The
+    rows of an account and day in ``daily_activity`` add up to its counts.
+    """
 
     name = "daily_activity"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None) -> None:
         super().__init__(spark, input_dir, output_dir)
-        self._activity = self.warehouse.table("daily_activity")
+        self._activity = StateLog(self.warehouse.table("daily_activity"), _ACTIVITY, _add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         countable = """inline(array(
@@ -55,16 +59,10 @@ class DailyActivityStream(StreamJob):
         increments = batch.selectExpr(
             "account_id", "edit_day", *[f"bigint(counter = '{c}') AS {c}" for c in _COUNTERS]
         )
-        counts = (
-            self.result()
-            .unionByName(increments)
-            .groupBy("account_id", "edit_day")
-            .agg(*[F.sum(name).alias(name) for name in _COUNTERS])
-        )
-        self._activity.replace(counts, tag)
+        self._activity.append(_add_up(increments), tag)
 
     def result(self) -> DataFrame:
-        return self._activity.read(_ACTIVITY)
+        return self._activity.read()
 
 
 class EditBurstStream(StreamJob):
@@ -105,3 +103,8 @@ def stream_edit_bursts(
 ) -> DataFrame:
     """Keep ``edit_bursts`` current: three or more edits of a deal at most half an hour apart."""
     return EditBurstStream(spark, input_dir, output_dir).run(every)
+
+
+def _add_up(activity: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _COUNTERS]
+    return activity.groupBy("account_id", "edit_day").agg(*sums)

@@ -103,6 +103,10 @@ class StateLog:
         self._schema = schema
         self._reduce = reduce
 
+    def has(self, tag: str) -> bool:
+        """Whether a batch's changes are recorded already."""
+        return self._table.has(tag)
+
     def read(self) -> DataFrame:
         """The whole state."""
         return self._reduce(self._table.read(self._schema))
@@ -114,6 +118,6 @@ class StateLog:
 
     def append(self, changes: DataFrame, tag: str) -> DataFrame:
         """Record a batch's changes, once, and read them back."""
-        if not self._table.has(tag) and len(self._table.folders()) >= COMPACT_AFTER:
+        if not self.has(tag) and len(self._table.folders()) >= COMPACT_AFTER:
             self._table.replace(self.read().hint("rebalance"))
         return self._table.append(changes.select(*self._schema.names), tag)
