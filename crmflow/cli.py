@@ -29,6 +29,7 @@ _OPTIONS = {
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '30 seconds', say"},
     "idle_days": {"type": int, "help": "days without an update that make a deal idle"},
     "last_only": {"action": "store_true", "help": "put only the last deal into the snapshot"},
+    "max_files_per_batch": {"type": int, "help": "work through a backlog in batches of this size"},
     "min_similarity": {"type": float, "help": "least share of common trigrams"},
     "only": {"nargs": "+", "metavar": "JOB", "help": "run just these jobs"},
     "properties_per_part": {"type": int, "help": "property columns per part of the wide table"},

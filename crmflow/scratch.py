@@ -36,15 +36,20 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def temporary_folder(
+    spark: SparkSession, purpose: str, keep_on_error: bool = False
+) -> Iterator[str]:
     """A new folder that is removed again when the block ends."""
     folder = new_folder(spark, purpose)
     system, location = files.resolve(spark, folder)
     system.mkdirs(location)
+    succeeded = False
     try:
         yield folder
+        succeeded = True
     finally:
-        system.delete(location, True)
+        if succeeded or not keep_on_error:
+            system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,3 +65,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but gone when the block ends, so a stream can use it in every batch."""
+    with temporary_folder(rows.sparkSession, "table") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

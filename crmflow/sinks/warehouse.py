@@ -74,9 +74,11 @@ class Warehouse:
         stamped = records.withColumn("loaded_at", F.current_timestamp())
         return self.staging.append(conform_records(stamped, self.staging_schema), tag)
 
-    def publish_final(self, staged: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    def publish_final(
+        self, staged: DataFrame, arrival: Sequence[str], tag: str | None = None
+    ) -> DataFrame:
         """Merge staged rows into the final table, and read the new version back."""
-        return self.final.replace(upsert(self.current_final(), pick_winners(staged, arrival)))
+        return self.final.replace(upsert(self.current_final(), pick_winners(staged, arrival)), tag)
 
     def merge(
         self,
@@ -91,7 +93,7 @@ class Warehouse:
             rejects = rejects.unionByName(more_rejects)
         final, _ = run_together(
             self._spark,
-            lambda: self.publish_final(staged, arrival),
+            lambda: self.publish_final(staged, arrival, tag),
             lambda: self.rejects.append(rejects, tag),
         )
         return final

@@ -91,8 +91,7 @@ class Extracts:
     ) -> None:
         self._raw_pages = raw_pages
         self._field_names = field_names
-        parsed = parse_pages(raw_pages, outline or record_part(), field_names)
-        self.pages = materialize(parsed.drop("raw_body"))
+        self.pages = materialize(parse_pages(raw_pages, outline or record_part(), field_names))
         self.chains = materialize(check_page_chain(self.pages))
 
     def complete(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 from crmflow.functions.json_text import with_json
 from crmflow.operators.records import is_active, tag_object_type, union_by_name
 from crmflow.operators.versions import drop_copies
-from crmflow.schemas import RECORD, TEXT, struct_of
+from crmflow.schemas import RECORD, TEXT, record_part, struct_of
 from crmflow.sources.inputs import read_input
 
 PAGE_INPUTS = {"contacts": "contact_pages", "deals": "deal_pages"}
@@ -37,9 +37,9 @@ def parse_pages(
 ) -> DataFrame:
     """Each page once, with its ``results`` and ``next_cursor``.
 
-    A page is ``readable`` if its whole body is a JSON object with a ``results`` array; otherwise
-    ``raw_body`` keeps the body. ``field_names`` gives the spelling in the body of the record
-    fields that differ there, such as ``{"updated_at": "updatedAt"}``.
+    A page is ``readable`` if its whole body is a JSON object with a ``results`` array of records.
+    ``field_names`` gives the spelling in the body of the record fields that differ there, such as
+    ``{"updated_at": "updatedAt"}``.
     """
     # Finding copies takes a shuffle. A few parsed fields are far cheaper to shuffle than their
     # body, but if the input is too few files to keep all cores busy, the shuffle should come first.
@@ -65,11 +65,13 @@ def scan_records(parsed: DataFrame) -> DataFrame:
     return entries.select(*PAGE_KEY, "pos", "record.*")
 
 
-def unreadable_pages(parsed: DataFrame) -> DataFrame:
-    """The pages that could not be parsed, with the ``body`` as it landed."""
-    return parsed.where("NOT readable").selectExpr(
-        *PAGE_KEY, "after_cursor", "landed_at", "raw_body AS body"
-    )
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """The raw pages that cannot be parsed, each once.
+
+    This skims the bodies on its own, which is cheaper than holding on to all parsed pages.
+    """
+    skimmed = with_json(pages, "page", "body", _body_schema(record_part()))
+    return drop_copies(skimmed.where("page.results IS NULL").drop("page"), PAGE_KEY)
 
 
 def active_record_count() -> Column:
@@ -77,17 +79,19 @@ def active_record_count() -> Column:
     return F.array_size(F.filter("results", lambda record: is_active(record["archived"])))
 
 
+def _body_schema(record: StructType) -> StructType:
+    return struct_of(results=ArrayType(record), paging=struct_of(next=struct_of(after=TEXT)))
+
+
 def _parse_bodies(
     pages: DataFrame, record: StructType, field_names: Mapping[str, str] | None
 ) -> DataFrame:
     spelled = struct_of(**{(field_names or {}).get(f.name, f.name): f.dataType for f in record})
-    body = struct_of(results=ArrayType(spelled), paging=struct_of(next=struct_of(after=TEXT)))
-    return with_json(pages, "page", "body", body).selectExpr(
+    return with_json(pages, "page", "body", _body_schema(spelled)).selectExpr(
         *PAGE_KEY,
         "after_cursor",
         "landed_at",
         "page.results IS NOT NULL AS readable",
         f"CAST(page.results AS {ArrayType(record).simpleString()}) AS results",
         "nvl2(page.results, page.paging.next.after, NULL) AS next_cursor",
-        "nvl2(page.results, NULL, body) AS raw_body",
     )

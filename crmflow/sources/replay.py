@@ -40,7 +40,8 @@ def land_in_waves(
     (cuts,) = rows.agg(F.percentile_approx(position, levels, 100)).first()
     wave = sum((position > cut).cast("int") for cut in cuts or [0.0])
 
-    with temporary_folder(spark, "landing") as landing:
+    # A stream that fails needs the files of its unfinished batch when it is started again.
+    with temporary_folder(spark, "landing", keep_on_error=True) as landing:
         waiting = f"{landing}/waiting"
         _write_json(rows.withColumn("wave", wave), waiting, "wave")
         for number in range(count):

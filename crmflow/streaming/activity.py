@@ -92,17 +92,25 @@ class EditBurstStream(StreamJob):
 
 
 def stream_daily_activity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``daily_activity`` current: edits and edited deals per account and day of the edit."""
-    return DailyActivityStream(spark, input_dir, output_dir).run(every)
+    return DailyActivityStream(spark, input_dir, output_dir).run(every, max_files_per_batch)
 
 
 def stream_edit_bursts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``edit_bursts`` current: three or more edits of a deal at most half an hour apart."""
-    return EditBurstStream(spark, input_dir, output_dir).run(every)
+    return EditBurstStream(spark, input_dir, output_dir).run(every, max_files_per_batch)
 
 
 def _add_up(activity: DataFrame) -> DataFrame:

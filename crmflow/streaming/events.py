@@ -5,13 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.concurrency import run_together
 from crmflow.operators.conform import conform_records
 from crmflow.operators.records import filter_active, tag_object_type, versioned_records
 from crmflow.operators.timeline import Timeline, greatest_before
 from crmflow.operators.versions import drop_copies, latest_per_key
 from crmflow.schemas import FLAG, LONG, NUMBER, TEXT, TIME, record_part, struct_of
-from crmflow.scratch import cached
+from crmflow.scratch import cached, temporary_table
 from crmflow.sources.extracts import check_page_chain, reached_pages
 from crmflow.sources.feeds import each_delivery_once
 from crmflow.sources.pages import EXTRACT_KEY, PAGE_KEY, active_record_count, parse_pages
@@ -34,6 +33,7 @@ _ANNOUNCEMENT = struct_of(
 
 _BEFORE_ALL_DELIVERIES = -(2**63)
 _DEAL_STATE = struct_of(delivery_no=LONG, id=TEXT, updated_at=TIME, dealstage=TEXT, amount=NUMBER)
+_ACCEPTED = struct_of(_DEAL_STATE, is_first=FLAG, from_stage=TEXT)
 _STAGE_CHANGE = struct_of(
     delivery_no=LONG, id=TEXT, updated_at=TIME, from_stage=TEXT, to_stage=TEXT, amount=NUMBER
 )
@@ -61,7 +61,7 @@ class ExtractCompletionStream(StreamJob):
         landed = self._headers.append(counted, tag)
 
         extract = ["account_id", "extract_id"]
-        with cached(self._headers.lookup(landed, EXTRACT_KEY)) as pages:
+        with temporary_table(self._headers.lookup(landed, EXTRACT_KEY)) as pages:
             completed = (
                 reached_pages(pages, check_page_chain(pages).where("complete"))
                 .groupBy(*extract)
@@ -84,31 +84,27 @@ class StageChangeStream(StreamJob):
         super().__init__(spark, input_dir, output_dir)
         self._changes = self.warehouse.table("stage_changes")
         self._accepted = StateLog(
-            self.warehouse.table("state/accepted_deliveries"), _DEAL_STATE, _newest_per_deal
+            self.warehouse.table("state/accepted_deliveries"), _ACCEPTED, _newest_per_deal
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return conform_records(versioned_records(filter_active(stream)), _DEAL_STATE)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch), cached(self._accept(batch, tag)) as accepted:
-            moved = accepted.where("held IS NOT NULL AND NOT dealstage <=> held.dealstage")
-            changes = moved.select(
-                "delivery_no", "id", "updated_at", "held.dealstage", "dealstage", "amount"
-            )
-            run_together(
-                self.spark,
-                lambda: self._changes.append(changes.toDF(*_STAGE_CHANGE.names), tag),
-                lambda: self._accepted.append(_newest_per_deal(accepted), tag),
-            )
+        with cached(batch):
+            accepted = self._accepted.append(self._accept(batch, tag), tag)
+        changes = accepted.where("NOT is_first AND NOT dealstage <=> from_stage").selectExpr(
+            "delivery_no", "id", "updated_at", "from_stage", "dealstage AS to_stage", "amount"
+        )
+        self._changes.append(changes, tag)
 
     def result(self) -> DataFrame:
         return self._changes.read(_STAGE_CHANGE)
 
     def _accept(self, batch: DataFrame, tag: str) -> DataFrame:
-        """The deliveries newer than all before them, each with the one it replaces as ``held``."""
+        """The deliveries newer than all before them, each with the stage that it follows."""
         # What earlier batches accepted comes first, even before a late copy of an old delivery.
-        known = self._accepted.lookup(batch, ["id"], before=tag)
+        known = self._accepted.lookup(batch, ["id"], before=tag).select(*batch.columns)
         known = known.withColumn("delivery_no", F.lit(_BEFORE_ALL_DELIVERIES))
         # The delivery that holds a deal has the greatest version, and came first with it.
         claim = F.expr("struct(updated_at, ~delivery_no AS precedence, dealstage)")
@@ -117,21 +113,31 @@ class StageChangeStream(StreamJob):
             deliveries, held=greatest_before("claim")
         )
         delivered = ordered.where(F.col("delivery_no") > _BEFORE_ALL_DELIVERIES)
-        return delivered.where("held IS NULL OR updated_at > held.updated_at").drop("claim")
+        return delivered.where("held IS NULL OR updated_at > held.updated_at").selectExpr(
+            "*", "held IS NULL AS is_first", "held.dealstage AS from_stage"
+        )
 
 
 def stream_extract_completion(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """Announce each contact extract once, in the batch in which its last missing page lands."""
-    return ExtractCompletionStream(spark, input_dir, output_dir).run(every)
+    return ExtractCompletionStream(spark, input_dir, output_dir).run(every, max_files_per_batch)
 
 
 def stream_stage_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append an event whenever a deal enters another stage. Late and tied versions cause none."""
-    return StageChangeStream(spark, input_dir, output_dir).run(every)
+    return StageChangeStream(spark, input_dir, output_dir).run(every, max_files_per_batch)
 
 
 def _newest_per_deal(accepted: DataFrame) -> DataFrame:

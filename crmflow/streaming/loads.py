@@ -27,20 +27,20 @@ class DealLoadStream(StreamJob):
 
     def handle(self, batch: DataFrame, tag: str) -> None:
         warehouse = self.warehouse
-        with cached(parse_pages(tag_object_type(batch, "deals"))) as pages:
-            staged = warehouse.append_staging(filter_active(scan_records(pages)), tag)
-            rejects = unkeyed_rejects(staged).unionByName(
-                as_rejects(unreadable_pages(pages), "unreadable_page")
-            )
-            # Each row of the final table remembers its page, so that a tie between two pages is
-            # decided in the same way whether or not they are in the same batch.
-            held = warehouse.current_final(before=tag, schema=struct_of(FINAL_DEAL, ORIGIN))
-            merged = merge_offers(held, staged.select(*held.columns), PAGE_ARRIVAL)
-            run_together(
-                self.spark,
-                lambda: warehouse.rejects.append(rejects, tag),
-                lambda: warehouse.final.replace(merged, tag),
-            )
+        pages = tag_object_type(batch, "deals")
+        staged = warehouse.append_staging(filter_active(scan_records(parse_pages(pages))), tag)
+        rejects = unkeyed_rejects(staged).unionByName(
+            as_rejects(unreadable_pages(pages), "unreadable_page")
+        )
+        # Each row of the final table remembers its page, so that a tie between two pages is
+        # decided in the same way whether or not they are in the same batch.
+        held = warehouse.current_final(before=tag, schema=struct_of(FINAL_DEAL, ORIGIN))
+        merged = merge_offers(held, staged.select(*held.columns), PAGE_ARRIVAL)
+        run_together(
+            self.spark,
+            lambda: warehouse.rejects.append(rejects, tag),
+            lambda: warehouse.final.replace(merged, tag),
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse.current_final()
@@ -75,14 +75,22 @@ class StageOnceStream(StreamJob):
 
 
 def stream_load_deals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the final deals table current as API pages land, and return it."""
-    return DealLoadStream(spark, input_dir, output_dir).run(every)
+    return DealLoadStream(spark, input_dir, output_dir).run(every, max_files_per_batch)
 
 
 def stream_stage_once(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stage each deal version once, from its first delivery, however often the feed repeats it."""
-    return StageOnceStream(spark, input_dir, output_dir).run(every)
+    return StageOnceStream(spark, input_dir, output_dir).run(every, max_files_per_batch)

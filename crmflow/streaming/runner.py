@@ -40,6 +40,9 @@ class StreamJob(ABC):
         self.input_dir = input_dir
         self.warehouse = Warehouse(spark, input_dir, output_dir)
 
+    def set_up(self) -> None:
+        """Create the tables that the first batch builds on, unless they exist."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output ``handle`` receives batch by batch."""
         return stream
@@ -62,6 +65,7 @@ class StreamJob(ABC):
         source = stream_input(
             self.spark, landing_dir or self.input_dir, self.input_name, max_files_per_batch
         )
+        self.set_up()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(source)
@@ -71,7 +75,7 @@ class StreamJob(ABC):
             .start(checkpointLocation=f"{self.warehouse.folder}/progress/{self.name}")
         )
 
-    def run(self, every: str | None = None) -> DataFrame:
+    def run(self, every: str | None = None, max_files_per_batch: int | None = None) -> DataFrame:
         """Process the input and return the result.
 
         An archive is replayed: it lands in several waves, and the job stops after each and is
@@ -83,7 +87,7 @@ class StreamJob(ABC):
                 for landing in waves:
                     self.start(landing).awaitTermination()
         else:
-            self.start(every=every).awaitTermination()
+            self.start(self.input_dir, every, max_files_per_batch).awaitTermination()
         return self.result()
 
 

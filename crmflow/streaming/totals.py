@@ -10,7 +10,7 @@ from crmflow.operators.merge import merge_offers, strongest_claims
 from crmflow.operators.records import filter_active, union_by_name
 from crmflow.operators.summaries import pipeline_summary
 from crmflow.schemas import LONG, NUMBER, TEXT, TIME, struct_of
-from crmflow.scratch import cached
+from crmflow.scratch import cached, temporary_table
 from crmflow.sources.feeds import FEED_ARRIVAL
 from crmflow.streaming.runner import StateLog, StreamJob
 
@@ -31,33 +31,44 @@ class DealTotalsStream(StreamJob):
             _COUNTED_DEAL,
             partial(strongest_claims, arrival=FEED_ARRIVAL),
         )
+
+    def set_up(self) -> None:
         initial = conform(self.warehouse.initial_final(), _COUNTED_DEAL)
-        self._totals.replace(pipeline_summary(self._counted.append(initial, "initial")), "initial")
+        counted = self._counted.append(initial, tag="initial")
+        self._totals.replace(pipeline_summary(counted), tag="initial")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return conform_records(filter_active(stream), _COUNTED_DEAL)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch), cached(self._counted.lookup(batch, ["id"], before=tag)) as old:
+        with cached(batch), temporary_table(self._counted.lookup(batch, ["id"], before=tag)) as old:
             new = self._counted.append(merge_offers(old, batch, FEED_ARRIVAL), tag)
-            taken_out = pipeline_summary(old).selectExpr(
-                "pipeline", *[f"-{name} AS {name}" for name in _TOTALS.names[1:]]
-            )
-            totals = (
-                union_by_name([self._totals.read(_TOTALS, tag), taken_out, pipeline_summary(new)])
-                .groupBy("pipeline")
-                .agg(*[F.sum(name).alias(name) for name in _TOTALS.names[1:]])
-                .where("deals > 0")
-                .withColumn("total_amount", F.expr("if(priced_deals > 0, total_amount, NULL)"))
-            )
-            self._totals.replace(totals, tag)
+            totals = self._totals.read(_TOTALS, before=tag)
+            self._totals.replace(_exchange(totals, old, new), tag)
 
     def result(self) -> DataFrame:
         return self._totals.read(_TOTALS)
 
 
 def stream_deal_totals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``deal_totals`` current while deliveries change deals or move them between pipelines."""
-    return DealTotalsStream(spark, input_dir, output_dir).run(every)
+    return DealTotalsStream(spark, input_dir, output_dir).run(every, max_files_per_batch)
+
+
+def _exchange(totals: DataFrame, old_deals: DataFrame, new_deals: DataFrame) -> DataFrame:
+    """The totals with the old deals taken out and the new ones put in."""
+    measures = totals.drop("pipeline").columns
+    taken_out = pipeline_summary(old_deals).withColumns({name: -F.col(name) for name in measures})
+    return (
+        union_by_name([totals, taken_out, pipeline_summary(new_deals)])
+        .groupBy("pipeline")
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .where("deals > 0")
+        .withColumn("total_amount", F.expr("if(priced_deals > 0, total_amount, NULL)"))
+    )

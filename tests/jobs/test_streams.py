@@ -8,6 +8,7 @@ from crmflow.streaming.events import (
     ExtractCompletionStream,
     StageChangeStream,
     stream_extract_completion,
+    stream_stage_changes,
 )
 from crmflow.streaming.loads import (
     DealLoadStream,
@@ -55,6 +56,13 @@ def test_crashes_late_copies_and_compaction_change_nothing(
     assert_same_rows(result, query_inputs(folder, plain_sql(f"stream_{stream.name}")))
 
 
+def test_a_failed_replay_of_an_archive_can_be_run_again(spark, awkward_dir, output_dir, stopped_at):
+    with stopped_at("accepted_deliveries", tag="stage_changes-1"):
+        stream_stage_changes(spark, awkward_dir, output_dir)
+    expected = query_inputs(awkward_dir, plain_sql("stream_stage_changes"))
+    assert_same_rows(stream_stage_changes(spark, awkward_dir, output_dir), expected)
+
+
 def test_a_running_stream_moves_deals_between_pipelines(spark, tmp_path, output_dir):
     first = deliveries(record("1", amount="5", pipeline="a"), record("2", pipeline="b"))
     job = DealTotalsStream(spark, land_rows(tmp_path, "deal_updates", first), output_dir)
