@@ -26,8 +26,8 @@ def similar_pairs(
     """
     # Written into SQL, the threshold is a decimal, so the bounds suffer no floating-point error.
     least = f"{threshold:.6f}"
-    prefixes = materialize(_prefixes(names.select(F.col(scope).alias("scope"), "name"), least))
-    candidates = _candidates(prefixes, least, block_names)
+    names = materialize(names.select(F.col(scope).alias("scope"), "name"))
+    candidates = _candidates(materialize(_prefixes(names, least)), least, block_names)
 
     grams = with_evaluated(
         candidates, "grams", F.struct(trigrams("name_a").alias("a"), trigrams("name_b").alias("b"))

@@ -7,8 +7,7 @@ from crmflow.functions.coerce import coerce_boolean, coerce_number, coerce_times
 from crmflow.functions.text import is_blank
 from crmflow.operators.joins import lookup_join
 from crmflow.operators.records import explode_properties, union_by_name
-from crmflow.operators.summaries import count_records
-from crmflow.scratch import output_folder
+from crmflow.scratch import materialize, output_folder
 from crmflow.sinks.tables import publish
 from crmflow.sources.definitions import (
     OBJECT_KEY,
@@ -24,20 +23,27 @@ _MIN_READABLE_SHARE = 0.95
 
 def property_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report how often each property is filled, including the unused and the undefined ones."""
-    records = _current_contacts_and_deals(spark, input_dir)
-    used = explode_properties(records, *OBJECT_KEY)
+    entry = F.posexplode_outer("properties").alias("pos", "property_name", "value")
+    # A record is counted with its first property, so one pass gives both counts.
+    used = (
+        _current_contacts_and_deals(spark, input_dir)
+        .select(*OBJECT_KEY, entry)
+        .withColumn("starts_record", F.zeroifnull("pos") == 0)
+    )
     defined = latest_responses(spark, input_dir, *FEED_INPUTS, attributes=["name"]).select(
         *OBJECT_KEY, F.explode("results.name").alias("property_name"), F.lit(True).alias("defines")
     )
-    usage = (
-        union_by_name([used, defined.where(F.isnotnull("property_name"))])
+    usage = materialize(
+        union_by_name([used, defined])
         .groupBy(*_PROPERTY_KEY)
         .agg(
             (F.count("defines") > 0).alias("is_defined"),
             F.count_if(~is_blank("value")).alias("filled"),
+            F.count_if("starts_record").alias("records_started"),
         )
     )
-    return lookup_join(usage, count_records(records, *OBJECT_KEY), OBJECT_KEY).select(
+    sizes = usage.groupBy(*OBJECT_KEY).agg(F.sum("records_started").alias("record_count"))
+    return lookup_join(usage.where(F.isnotnull("property_name")), sizes, OBJECT_KEY).select(
         *_PROPERTY_KEY,
         "is_defined",
         F.zeroifnull("record_count").alias("record_count"),

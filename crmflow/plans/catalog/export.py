@@ -25,8 +25,10 @@ from crmflow.sources.definitions import (
 CATALOG_CSV = "catalog_csv"
 DEFAULT_STANDARD_TYPES = ("contacts", "deals")
 
-# Attributes that do not fit into a CSV cell.
-_NESTED_ATTRIBUTES = ("options", "modification_metadata")
+# The attributes of a definition that fit into a CSV cell.
+_ATTRIBUTES = [
+    name for name in PROPERTY_DEFINITION.names if name not in ("options", "modification_metadata")
+]
 
 
 def join_custom_properties(
@@ -53,10 +55,9 @@ def flag_custom(definitions: DataFrame) -> DataFrame:
 
 def project_property_definition(definitions: DataFrame, *keep: str) -> DataFrame:
     """The columns of the catalog, followed by the columns ``keep``."""
-    attributes = [name for name in PROPERTY_DEFINITION.names if name not in _NESTED_ATTRIBUTES]
     return (
         type_times(flag_custom(definitions))
-        .select(*OBJECT_KEY, *attributes, "is_custom", "custom_object_name", *keep)
+        .select(*OBJECT_KEY, *_ATTRIBUTES, "is_custom", "custom_object_name", *keep)
         .withColumnRenamed("name", "property_name")
     )
 
@@ -65,10 +66,9 @@ def property_catalog(
     spark: SparkSession, input_dir: str, standard_types: Sequence[str]
 ) -> DataFrame:
     """The catalog, and each definition's place ``entry_pos`` in its response."""
-    responses = join_custom_properties(
-        latest_responses(spark, input_dir), scan_custom_schemas(spark, input_dir), standard_types
-    )
-    return project_property_definition(scan_property_definitions(responses), "entry_pos")
+    responses = latest_responses(spark, input_dir, attributes=_ATTRIBUTES)
+    kept = join_custom_properties(responses, scan_custom_schemas(spark, input_dir), standard_types)
+    return project_property_definition(scan_property_definitions(kept), "entry_pos")
 
 
 def write_catalog(
@@ -127,10 +127,11 @@ def export_property_options(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Overwrite ``property_options``, the lookup table of the values that properties allow."""
-    definitions = scan_property_definitions(latest_responses(spark, input_dir))
-    options = definitions.select(
+    responses = latest_responses(spark, input_dir, attributes=["name", "options"])
+    choices = scan_property_definitions(responses).select(
         *OBJECT_KEY, "entry_pos", "name", F.posexplode("options").alias("option_pos", "choice")
-    ).selectExpr(
+    )
+    options = choices.selectExpr(
         *OBJECT_KEY,
         "entry_pos",
         "option_pos",

@@ -79,13 +79,14 @@ def _describe(wide: DataFrame, paths: Sequence[str], names: Sequence[str]) -> Da
     """How many cells of each named column are filled, and the length of the longest."""
     # Numbering the columns keeps their names, which may hold any character, out of the SQL.
     numbered = [f"c{number}" for number in range(len(wide.columns))]
-    cells = ", ".join(numbered[len(numbered) - len(names) :])
+    lengths = ", ".join(f"length({name})" for name in numbered[len(numbered) - len(names) :])
     place = F.col("pos")
     return (
         wide.toDF(*numbered)
-        .selectExpr(f"posexplode(CAST(array({cells}) AS array<string>)) AS (pos, cell)")
+        .selectExpr(f"CAST(array({lengths}) AS array<int>) AS lengths")
+        .selectExpr("posexplode(lengths) AS (pos, length)")
         .groupBy("pos")
-        .agg(F.count("cell").alias("filled"), F.max(F.length("cell")).alias("longest"))
+        .agg(F.count("length").alias("filled"), F.max("length").alias("longest"))
         .select(
             F.lit(paths).cast("array<string>")[place].alias("path"),
             F.lit(names).cast("array<string>")[place].alias("column_name"),

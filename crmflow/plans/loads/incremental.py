@@ -1,6 +1,6 @@
 """Turn repeated full extracts into incremental loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow.functions.coerce import coerce_timestamp
@@ -10,7 +10,7 @@ from crmflow.operators.timeline import Timeline, greatest_before
 from crmflow.schemas import LONG, TEXT, TIME, record_part, struct_of
 from crmflow.scratch import materialize
 from crmflow.sinks.warehouse import Warehouse
-from crmflow.sources.extracts import read_extracts
+from crmflow.sources.extracts import Extracts, read_extracts
 from crmflow.sources.pages import PAGE_KEY
 
 # Per account: the last extract that was staged, and the newest version seen up to it.
@@ -33,28 +33,44 @@ def stage_incremental_deals(
     saved_marks = warehouse.table("deal_marks")
     saved = saved_marks.read(MARKS)
 
-    last_staged = saved.selectExpr("account_id", "extract_id AS last_staged")
-    unstaged = lookup_join(extracts.complete(), last_staged, ["account_id"]).where(
-        "last_staged IS NULL OR extract_id > last_staged"
-    )
-    outlines = extracts.outlined_records(unstaged)
-    version = coerce_timestamp(F.col("updated_at"))
-    newest = outlines.groupBy(*_EXTRACT).agg(F.max(version).alias("newest"))
-    newest = materialize(union_by_name([saved, newest]))
-    timeline = Timeline(newest, ["account_id"], "extract_id")
-    marks = timeline.annotate(newest, mark=greatest_before("newest")).drop("newest")
-
-    def beyond_mark(records: DataFrame) -> DataFrame:
-        marked = lookup_join(records, marks, _EXTRACT, "inner")
-        return marked.where(F.coalesce(version > F.col("mark"), F.lit(True)))
-
-    # Only the pages with a changed deal are parsed in full.
-    changed = beyond_mark(extracts.whole_records(beyond_mark(outlines).dropDuplicates(PAGE_KEY)))
+    pages = materialize(_unstaged_pages(extracts, saved))
+    marks = materialize(_marks(pages, saved))
+    marked = lookup_join(pages, marks.drop("newest"), _EXTRACT, "inner")
+    # Only the pages with a deal to stage are parsed in full.
+    chosen = marked.where("has_unversioned OR mark IS NULL OR newest > mark")
+    is_beyond_mark = F.coalesce(_version() > F.col("mark"), F.lit(True))
+
     # Staging comes first: a stop in between then repeats rows, which merges ignore, and loses none.
-    staged = warehouse.append_staging(changed)
+    staged = warehouse.append_staging(extracts.whole_records(chosen, "mark").where(is_beyond_mark))
     saved_marks.replace(
-        newest.groupBy("account_id").agg(F.max("extract_id"), F.max("newest")).toDF(*MARKS.names)
+        marks.groupBy("account_id").agg(F.max("extract_id"), F.max("newest")).toDF(*MARKS.names)
     )
     return lookup_join(staged, marks, _EXTRACT, "inner").select(
         *_EXTRACT, "page_no", "pos", "id", "updated_at", "mark"
     )
+
+
+def _version() -> Column:
+    return coerce_timestamp(F.col("updated_at"))
+
+
+def _unstaged_pages(extracts: Extracts, saved: DataFrame) -> DataFrame:
+    """The pages of the complete extracts after the saved ones, with their ``newest`` version."""
+    last_staged = saved.selectExpr("account_id", "extract_id AS last_staged")
+    unstaged = lookup_join(extracts.complete(), last_staged, ["account_id"]).where(
+        "last_staged IS NULL OR extract_id > last_staged"
+    )
+    return (
+        extracts.outlined_records(unstaged)
+        .withColumn("version", _version())
+        .groupBy(*PAGE_KEY)
+        .agg(F.max("version").alias("newest"), F.expr("any(version IS NULL) AS has_unversioned"))
+    )
+
+
+def _marks(pages: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each extract's own ``newest`` version, and the ``mark`` that the ones before it left."""
+    unstaged = pages.groupBy(*_EXTRACT).agg(F.max("newest").alias("newest"))
+    extracts = union_by_name([saved, unstaged])
+    timeline = Timeline(extracts, ["account_id"], "extract_id")
+    return timeline.annotate(extracts, mark=greatest_before("newest"))

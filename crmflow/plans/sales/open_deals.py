@@ -7,10 +7,11 @@ from crmflow.functions import stages
 from crmflow.functions.coerce import coerce_timestamp
 from crmflow.functions.dates import to_day, to_month
 from crmflow.functions.evaluation import with_evaluated
-from crmflow.operators.joins import group_join
+from crmflow.operators.joins import group_join, lookup_join
 from crmflow.operators.records import filter_keyed
 from crmflow.operators.timeline import previous
 from crmflow.operators.versions import top_per_key
+from crmflow.scratch import materialize
 from crmflow.sources.staging import current_deals, deal_timeline, deal_versions, read_staging
 
 IDLE_DAYS = 30
@@ -23,7 +24,7 @@ def idle_open_deals(spark: SparkSession, input_dir: str, idle_days: int = IDLE_D
     Days are counted up to the day of the last load, so the report can be reproduced later.
     """
     staged = read_staging(spark, input_dir)
-    report_day = staged.agg(to_day(F.max("loaded_at"))).scalar()
+    report_day = F.lit(staged.agg(to_day(F.max("loaded_at"))).first()[0])
     since = {
         "idle_days": F.col("updated_at"),
         "overdue_days": coerce_timestamp(F.col("closedate")),
@@ -40,13 +41,16 @@ def idle_open_deals(spark: SparkSession, input_dir: str, idle_days: int = IDLE_D
 
 def top_open_deals(spark: SparkSession, input_dir: str, count: int = TOP_DEALS) -> DataFrame:
     """List the largest open deals of each sales pipeline beside its whole open amount."""
-    deals = current_deals(read_staging(spark, input_dir))
-    priced = deals.where(stages.is_open() & F.isnotnull("amount"))
+    shown = ("id", "dealname", "dealstage", "amount")
+    priced = materialize(
+        current_deals(read_staging(spark, input_dir))
+        .where(stages.is_open() & F.isnotnull("amount"))
+        .select("pipeline", *shown)
+    )
     largest = top_per_key(priced, ["pipeline"], [F.desc("amount"), "id"], count, "place")
     totals = priced.groupBy("pipeline").agg(F.sum("amount").alias("open_amount"))
-    return group_join(largest, totals, ["pipeline"]).select(
-        "pipeline", "place", "id", "dealname", "dealstage", "amount", "open_amount"
-    )
+    listed = group_join(largest, totals, ["pipeline"])
+    return listed.select("pipeline", "place", *shown, "open_amount")
 
 
 def weighted_open_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -55,13 +59,11 @@ def weighted_open_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     A stage's win rate is the share of won deals among the closed deals that ever were in it.
     """
     staged = read_staging(spark, input_dir)
-    deals = current_deals(staged)
+    deals = materialize(current_deals(staged).select("id", "dealstage", "closedate", "amount"))
     outcomes = deals.where(stages.is_closed()).select("id", stages.is_won().alias("won"))
+    visits = filter_keyed(staged).select("id", "dealstage").distinct()
     win_rates = (
-        filter_keyed(staged)
-        .select("id", "dealstage")
-        .distinct()
-        .join(outcomes, "id")
+        lookup_join(visits, outcomes, ["id"], "inner")
         .groupBy("dealstage")
         .agg((F.count_if("won") / F.count("*")).alias("win_rate"))
     )

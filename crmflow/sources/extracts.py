@@ -19,6 +19,7 @@ from crmflow.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES, record_part
 from crmflow.scratch import materialize
 from crmflow.sources.pages import (
     EXTRACT_KEY,
+    PAGE_KEY,
     parse_chosen_pages,
     parse_pages,
     read_pages,
@@ -114,10 +115,11 @@ class Extracts:
         """The outlined fields of the active records on the reached pages of the given chains."""
         return filter_active(scan_records(self.reached(chains)))
 
-    def whole_records(self, pages: DataFrame) -> DataFrame:
-        """The active records on the given pages, each of which is listed once, with all fields."""
-        parsed = parse_chosen_pages(self._raw_pages, pages, self._field_names)
-        return filter_active(scan_records(parsed))
+    def whole_records(self, pages: DataFrame, *keep: str) -> DataFrame:
+        """All fields of the active records on the given pages, and the pages' columns ``keep``."""
+        chosen = pages.select(*PAGE_KEY, *keep)
+        parsed = parse_chosen_pages(self._raw_pages, chosen, self._field_names)
+        return filter_active(scan_records(parsed, *keep))
 
     def report_incomplete(self, strict: bool = False) -> DataFrame:
         """Return the broken chains and warn of them; in strict mode, fail if there are any."""

@@ -52,17 +52,16 @@ def parse_pages(
 def parse_chosen_pages(
     pages: DataFrame, chosen: DataFrame, field_names: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Like ``parse_pages``, for only the pages whose key is in ``chosen``."""
+    """Like ``parse_pages``, for only the pages that ``chosen`` has a row for, with its columns."""
     # Dropping copies leaves the bodies sorted by this key, so the merge join moves none again.
-    keys = chosen.select(*PAGE_KEY).hint("merge")
-    bodies = drop_copies(pages, PAGE_KEY).join(keys, list(PAGE_KEY))
+    bodies = drop_copies(pages, PAGE_KEY).join(chosen.hint("merge"), list(PAGE_KEY))
     return _parse_bodies(bodies, RECORD, field_names)
 
 
-def scan_records(parsed: DataFrame) -> DataFrame:
-    """One row per entry of ``results``, with its page's key and its place ``pos`` on the page."""
-    entries = parsed.select(*PAGE_KEY, F.posexplode("results").alias("pos", "record"))
-    return entries.select(*PAGE_KEY, "pos", "record.*")
+def scan_records(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One row per record: its page's key and ``keep``, then ``pos`` and its fields."""
+    entries = parsed.select(*PAGE_KEY, *keep, F.posexplode("results").alias("pos", "record"))
+    return entries.select(*PAGE_KEY, *keep, "pos", "record.*")
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
@@ -87,10 +86,9 @@ def _parse_bodies(
     pages: DataFrame, record: StructType, field_names: Mapping[str, str] | None
 ) -> DataFrame:
     spelled = struct_of(**{(field_names or {}).get(f.name, f.name): f.dataType for f in record})
-    return with_json(pages, "page", "body", _body_schema(spelled)).selectExpr(
-        *PAGE_KEY,
-        "after_cursor",
-        "landed_at",
+    parsed = with_json(pages, "page", "body", _body_schema(spelled))
+    return parsed.selectExpr(
+        "* EXCEPT (body, page)",
         "page.results IS NOT NULL AS readable",
         f"CAST(page.results AS {ArrayType(record).simpleString()}) AS results",
         "nvl2(page.results, page.paging.next.after, NULL) AS next_cursor",
