@@ -17,6 +17,8 @@ def lookup_join(
     so when the lookup was just grouped by ``keys``. Joining on a hash of the keys as well makes
     both conditions hold.
     """
+    if how == "inner":
+        return _matched_rows(rows, lookup, keys)
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
@@ -29,3 +31,14 @@ def group_join(
     left = rows.withColumn("_group", F.struct(*keys))
     right = groups.withColumn("_group", F.struct(*keys)).drop(*keys)
     return lookup_join(left, right, ["_group"], how).drop("_group")
+
+
+def _matched_rows(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join, as a left join whose unmatched rows a generator then drops.
+
+    Spark may broadcast either side of an inner join, and goes by an estimate that does not grow
+    when arrays are exploded. In a left join it can only ever broadcast the lookup.
+    """
+    boxed = lookup.select(*keys, F.struct(*lookup.drop(*keys).columns).alias("_match"))
+    matched = F.expr("inline(nvl2(_match, array(_match), NULL))")
+    return lookup_join(rows, boxed, keys).select("*", matched).drop("_match")

@@ -3,19 +3,27 @@
 It uses prefix filtering (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
 Detection", 2008): with each name's trigrams ordered from rare to common, two similar names must
 share one of their first few. Common trigrams, such as those of "ltd", thus bring nobody together.
+Names that do meet are told apart by a few integer operations before any pair is emitted.
 """
 
-from pyspark.sql import DataFrame, Window
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmflow.functions.evaluation import with_evaluated
 from crmflow.functions.text import trigrams
 from crmflow.operators.joins import lookup_join
 from crmflow.scratch import materialize
+from crmflow.settings import shuffle_partitions
 
 # The names under one trigram are divided into blocks of about this size, each its own join key.
 BLOCK_NAMES = 2000
 
+# Together these columns are a 128-bit fingerprint, in which each trigram of a name flips one bit.
+_WORDS = [f"bits_{number}" for number in range(2)]
+_GRAM = ["scope", "gram"]
+
 
 def similar_pairs(
     names: DataFrame, scope: str, threshold: float, block_names: int = BLOCK_NAMES
@@ -24,61 +32,97 @@ def similar_pairs(
 
     ``names`` has one row per ``scope`` and ``name``.
     """
-    # Written into SQL, the threshold is a decimal, so the bounds suffer no floating-point error.
-    least = f"{threshold:.6f}"
-    names = materialize(names.select(F.col(scope).alias("scope"), "name"))
-    candidates = _candidates(materialize(_prefixes(names, least)), least, block_names)
-
-    grams = with_evaluated(
-        candidates, "grams", F.struct(trigrams("name_a").alias("a"), trigrams("name_b").alias("b"))
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
+    least = Fraction(threshold).limit_denominator(10**6)
+    # Names travel as numbers, which the checkpoint pins down, so their length costs nothing.
+    numbered = materialize(
+        names.select(
+            F.col(scope).alias("scope"),
+            F.monotonically_increasing_id().alias("number"),
+            "name",
+            trigrams("name").alias("grams"),
+        )
     )
-    counted = with_evaluated(grams, "shared", F.size(F.array_intersect("grams.a", "grams.b")))
+    pairs = _candidates(materialize(_prefixes(numbered, least)), least, block_names)
+    for side in ("a", "b"):
+        texts = numbered.toDF("scope", side, f"name_{side}", f"grams_{side}")
+        pairs = lookup_join(pairs, texts, ["scope", side], "inner")
     return (
-        counted.withColumn("either", F.expr("size(grams.a) + size(grams.b) - shared"))
-        .where(f"shared >= {least} * either")
-        .selectExpr(f"scope AS {scope}", "name_a", "name_b", "shared / either AS similarity")
+        with_evaluated(pairs, "shared", F.size(F.array_intersect("grams_a", "grams_b")))
+        .withColumn("either", F.expr("size(grams_a) + size(grams_b) - shared"))
+        .where(_reaches("shared", "either", least))
+        .selectExpr("scope", "least(name_a, name_b)", "greatest(name_a, name_b)", "shared / either")
+        .toDF(scope, "name_a", "name_b", "similarity")
     )
 
 
-def _prefixes(names: DataFrame, least: str) -> DataFrame:
+def _prefixes(names: DataFrame, least: Fraction) -> DataFrame:
     """Each name's rarest trigrams, with the number of its trigrams ``remaining`` from there on."""
-    postings = names.withColumn("gram", F.explode(trigrams("name")))
-    frequencies = postings.groupBy("scope", "gram").agg(F.count("*").alias("frequency"))
-    of_name = Window.partitionBy("scope", "name").orderBy(F.desc("frequency"), "gram")
+    postings = names.selectExpr("scope", "number", "size(grams) AS size", "explode(grams) AS gram")
+    frequencies = postings.groupBy(*_GRAM).agg(F.count("*").alias("frequency"))
+    of_name = Window.partitionBy("number").orderBy(F.desc("frequency"), "gram")
     whole_name = of_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = lookup_join(postings, frequencies, ["scope", "gram"], "inner").withColumns(
-        {
-            "remaining": F.row_number().over(of_name),
-            "size": F.count("*").over(whole_name),
-            "bits": F.bit_xor(F.expr("shiftleft(1L, hash(gram) & 63)")).over(whole_name),
-        }
+    fingerprint = {
+        word: F.expr(f"bit_xor(if(bit div 64 = {place}, shiftleft(1L, bit), 0))").over(whole_name)
+        for place, word in enumerate(_WORDS)
+    }
+    return (
+        lookup_join(postings, frequencies, _GRAM, "inner")
+        .withColumn("bit", F.pmod(F.hash("gram"), F.lit(64 * len(_WORDS))))
+        .withColumns({"remaining": F.row_number().over(of_name), **fingerprint})
+        .where((F.col("frequency") > 1) & _reaches("remaining", "size", least))
+        .drop("frequency", "bit")
     )
-    return ranked.where(f"frequency > 1 AND remaining >= {least} * size").drop("frequency")
 
 
-def _candidates(prefixes: DataFrame, least: str, block_names: int) -> DataFrame:
-    """The pairs that share a rare trigram and pass every cheap bound on their overlap."""
+def _candidates(prefixes: DataFrame, least: Fraction, block_names: int) -> DataFrame:
+    """The numbers ``a`` and ``b`` of names that share a rare trigram and could be similar."""
+    # Similar names have at least this share of the sum of their sizes in common.
+    overlap = least / (1 + least)
     # The shorter name of a pair has to share more of its trigrams, so fewer of them are needed.
-    indexed = prefixes.where(f"remaining * (1 + {least}) >= 2 * {least} * size")
-    blocks = indexed.groupBy("scope", "gram").agg(
-        F.ceil(F.count("*") / block_names).alias("blocks")
-    )
-    shorter = lookup_join(indexed, blocks, ["scope", "gram"], "inner").withColumn(
-        "block", F.expr("pmod(xxhash64(name), blocks)")
+    shorter = prefixes.where(_reaches("remaining", "2 * size", overlap))
+    shorter = shorter.withColumn("size_class", _size_class("size"))
+    smallest = _size_class(f"greatest(1, size * {least.numerator}L div {least.denominator})")
+    largest = _size_class(
+        f"least(size, remaining * {overlap.denominator}L div {overlap.numerator} - size)"
     )
-    longer = lookup_join(prefixes, blocks, ["scope", "gram"], "inner").withColumn(
-        "block", F.expr("explode(sequence(0, blocks - 1))")
+    longer = prefixes.withColumn("size_class", F.explode(F.sequence(smallest, largest)))
+
+    bucket = [*_GRAM, "size_class"]
+    blocks = shorter.groupBy(*bucket).agg(F.ceil(F.count("*") / block_names).alias("blocks"))
+    # The work lies in the comparisons rather than in the bytes, so tasks are not merged by size.
+    shorter, longer = (
+        lookup_join(side, blocks, bucket, "inner")
+        .withColumn("block", F.expr(block))
+        .repartition(shuffle_partitions(prefixes.sparkSession), *bucket, "block")
+        for side, block in [
+            (shorter, "pmod(xxhash64(number), blocks)"),
+            (longer, "explode(sequence(0, blocks - 1))"),
+        ]
     )
+    met = longer.alias("l").join(shorter.alias("s").hint("merge"), [*bucket, "block"])
+    plausible = met.where(_could_overlap(overlap))
+    return plausible.selectExpr("scope", "s.number AS a", "l.number AS b").distinct()
+
+
+def _could_overlap(overlap: Fraction) -> Column:
+    """Cheap bounds on what a shorter name ``s`` and a longer one ``l`` have in common."""
     # Each bit in which two names differ stands for at least one trigram that only one has.
-    could_match = F.expr(f"""
-        bit_count(s.bits ^ l.bits) * (1 + {least}) <= (1 - {least}) * (s.size + l.size)
-        AND least(s.remaining, l.remaining) * (1 + {least}) >= {least} * (s.size + l.size)
-        AND (s.size < l.size OR (s.size = l.size AND s.name < l.name))
-    """)
+    differing = " + ".join(f"bit_count(s.{word} ^ l.{word})" for word in _WORDS)
+    sizes = "s.size + l.size"
     return (
-        longer.alias("l")
-        .join(shorter.alias("s"), ["scope", "gram", "block"])
-        .where(could_match)
-        .selectExpr("scope", "least(s.name, l.name) name_a", "greatest(s.name, l.name) name_b")
-        .distinct()
+        _reaches(f"{sizes} - ({differing})", sizes, 2 * overlap)
+        & _reaches("least(s.remaining, l.remaining)", sizes, overlap)
+        & F.expr("s.size < l.size OR (s.size = l.size AND s.number < l.number)")
     )
+
+
+def _size_class(size: str) -> Column:
+    """Sizes within about 8% of each other share a class."""
+    return F.expr(f"int(12 * ln({size}))")
+
+
+def _reaches(part: str, whole: str, share: Fraction) -> Column:
+    """Whether ``part / whole >= share``, in integers, which are both exact and fast."""
+    return F.expr(f"({part}) * {share.denominator}L >= ({whole}) * {share.numerator}L")

@@ -26,6 +26,14 @@ def test_a_hot_key_is_split_although_the_lookup_is_grouped_by_it(spark, configur
     assert "skew=true" in plan_of(hottest)
 
 
+def test_exploded_rows_are_not_broadcast_although_they_look_small(spark):
+    rows = spark.range(1).selectExpr("explode(sequence(id, 1000)) AS id")
+    joined = lookup_join(rows, spark.range(500).withColumn("value", F.col("id")), ["id"], "inner")
+    filtered = joined.where("value > 497")
+    assert "BuildLeft" not in plan_of(filtered)
+    assert rows_of(filtered) == [(498, 498), (499, 499)]
+
+
 def test_null_is_a_key_only_in_a_group_join(spark):
     rows = frame(spark, "key string", [("a",), (None,)])
     sizes = rows.groupBy("key").count()
