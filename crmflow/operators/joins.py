@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmflow.settings import max_broadcast_keys
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -33,6 +35,33 @@ def group_join(
     return lookup_join(left, right, ["_group"], how).drop("_group")
 
 
+class BatchKeys:
+    """The keys of a batch, to divide a far larger table into what the batch touches and the rest.
+
+    The batch is counted. If it is small enough, the hashes of its keys are broadcast and the table
+    is only scanned; otherwise both are shuffled. A key whose hash collides counts as touched.
+    """
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str]) -> None:
+        self._hash = F.xxhash64(*keys).alias("_batch_key")
+        self._hashes = batch.select(self._hash)
+        self._is_small = batch.count() <= max_broadcast_keys(batch.sparkSession)
+
+    def touched(self, table: DataFrame) -> DataFrame:
+        """The table's rows with a key of the batch."""
+        return self._join(table, "left_semi")
+
+    def untouched(self, table: DataFrame) -> DataFrame:
+        """All of the table's other rows."""
+        return self._join(table, "left_anti")
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        hashed = table.select("*", self._hash)
+        if self._is_small:
+            return hashed.join(F.broadcast(self._hashes), "_batch_key", how).drop("_batch_key")
+        return lookup_join(hashed, self._hashes.distinct(), ["_batch_key"], how).drop("_batch_key")
+
+
 def _matched_rows(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join, as a left join whose unmatched rows a generator then drops.
 

@@ -1,10 +1,13 @@
 """Counts, previews and totals that jobs report about their output."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmflow.functions.json_text import nested_to_json
+
 PREVIEW_ROWS = 5
 
 
@@ -18,9 +21,11 @@ def shape(rows: DataFrame) -> tuple[int, int]:
     return rows.count(), len(rows.columns)
 
 
-def preview(rows: DataFrame, arrival: Sequence[str], count: int = PREVIEW_ROWS) -> DataFrame:
+def preview(rows: DataFrame, arrival: Sequence[str], count: int = PREVIEW_ROWS) -> list[dict]:
     """The first rows in arrival order. Each task keeps its own few; nothing is fully sorted."""
-    return rows.orderBy(*arrival).limit(count)
+    # Fetched as JSON, because Python's datetime cannot hold every time that a CRM sends.
+    first = rows.orderBy(*arrival).limit(count).select(nested_to_json(F.struct("*")))
+    return [json.loads(text) for (text,) in first.collect()]
 
 
 def last_record(records: DataFrame, arrival: Sequence[str]) -> DataFrame:

@@ -84,7 +84,7 @@ def write_catalog(
         spark,
         lambda: write_csv(catalog, path),
         lambda: shape(catalog),
-        preview(placed, [*OBJECT_KEY, "entry_pos"]).drop("entry_pos").collect,
+        lambda: preview(placed, [*OBJECT_KEY, "entry_pos"]),
     )
     return JobReport(path, written, row_count, first_rows).logged()
 

@@ -83,7 +83,7 @@ def _write_flat(
         records.sparkSession,
         lambda: skip_if_empty(write_csv, flat.drop(*place_only), path),
         records.count,
-        preview(flat, PAGE_ARRIVAL).drop(*place_only).collect,
+        lambda: preview(flat, PAGE_ARRIVAL),
     )
     return JobReport(path, written, count, first_rows, incomplete).logged()
 

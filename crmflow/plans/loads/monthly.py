@@ -11,7 +11,7 @@ from crmflow.functions.dates import to_month
 from crmflow.operators.merge import apply_merge, merged_row, pick_winners, plan_merge
 from crmflow.operators.records import filter_active
 from crmflow.schemas import LONG, NUMBER, struct_of
-from crmflow.scratch import output_folder
+from crmflow.scratch import materialize, output_folder
 from crmflow.sinks.warehouse import Warehouse, unkeyed_rejects
 from crmflow.sources.feeds import FEED_ARRIVAL, each_delivery_once, read_feed
 
@@ -60,12 +60,13 @@ class MonthlyLoads:
         tag, warehouse = _tag(month), self._warehouse
         staged = self.stage(month)
         plan = plan_merge(warehouse.current_final(before=tag), pick_winners(staged, FEED_ARRIVAL))
-        run_together(
+        entry, *_ = run_together(
             self._spark,
+            lambda: materialize(_log_entry(month, staged, plan)),
             lambda: warehouse.rejects.append(unkeyed_rejects(staged), tag),
             lambda: warehouse.final.replace(apply_merge(plan), tag),
         )
-        self._log.append(_log_entry(month, staged, plan), tag)
+        self._log.append(entry, tag)
 
     def log(self) -> DataFrame:
         """One row per finished load."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 logger = logging.getLogger(__name__)
 
@@ -17,7 +17,7 @@ class JobReport:
     path: str
     result: DataFrame
     record_count: int
-    preview: Sequence[Row] = ()
+    preview: Sequence[dict] = ()
     incomplete_extracts: DataFrame | None = None
     staged: DataFrame | None = None
 
@@ -30,5 +30,5 @@ class JobReport:
         """Log the counts and the preview, and return the report."""
         logger.info("%s: %d records, %d columns", self.path, self.record_count, self.column_count)
         for row in self.preview:
-            logger.info("  %s", row.asDict())
+            logger.info("  %s", row)
         return self

@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS_SETTING = "spark.crmflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
+BROADCAST_KEYS_SETTING = "spark.crmflow.maxBroadcastKeys"
+DEFAULT_BROADCAST_KEYS = 2_000_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -11,6 +13,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def max_broadcast_keys(spark: SparkSession) -> int:
+    """The most keys of a batch, at eight bytes each, that are sent to every executor."""
+    return int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle divides its rows among."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

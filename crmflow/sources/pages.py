@@ -41,11 +41,9 @@ def parse_pages(
     ``field_names`` gives the spelling in the body of the record fields that differ there, such as
     ``{"updated_at": "updatedAt"}``.
     """
-    # Finding copies takes a shuffle. A few parsed fields are far cheaper to shuffle than their
-    # body, but if the input is too few files to keep all cores busy, the shuffle should come first.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if record == RECORD or 0 < len(pages.inputFiles()) < cores:
+    if record == RECORD:
         return _parse_bodies(drop_copies(pages, PAGE_KEY), record, field_names)
+    # Finding copies takes a shuffle, and a few parsed fields are far smaller than their body.
     return drop_copies(_parse_bodies(pages, record, field_names), PAGE_KEY)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from crmflow.functions.dates import to_day
+from crmflow.operators.joins import BatchKeys
 from crmflow.operators.records import versioned_records
 from crmflow.operators.sessions import sessionize
 from crmflow.schemas import LONG, TEXT, TIME, struct_of
@@ -81,11 +82,10 @@ class EditBurstStream(StreamJob):
         return versioned_records(stream).select(*_EDIT.names)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        touched = self._edits.append(batch.distinct(), tag).select("id").distinct()
-        edits = self._edits.lookup(touched, ["id"])
-        found = sessionize(edits, "id", "updated_at", BURST_GAP_SECONDS).toDF(*_BURST.names)
-        untouched = self.result().join(touched, "id", "left_anti")
-        self._bursts.replace(untouched.union(found.where(F.col("edits") >= MIN_BURST_EDITS)), tag)
+        keys = BatchKeys(self._edits.append(batch.distinct(), tag), ["id"])
+        sessions = sessionize(self._edits.lookup(keys), "id", "updated_at", BURST_GAP_SECONDS)
+        bursts = sessions.toDF(*_BURST.names).where(F.col("edits") >= MIN_BURST_EDITS)
+        self._bursts.replace(keys.untouched(self.result()).unionByName(bursts), tag)
 
     def result(self) -> DataFrame:
         return self._bursts.read(_BURST)

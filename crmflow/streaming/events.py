@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow.operators.conform import conform_records
+from crmflow.operators.joins import BatchKeys
 from crmflow.operators.records import filter_active, tag_object_type, versioned_records
 from crmflow.operators.timeline import Timeline, greatest_before
 from crmflow.operators.versions import drop_copies, latest_per_key
@@ -13,7 +14,7 @@ from crmflow.schemas import FLAG, LONG, NUMBER, TEXT, TIME, record_part, struct_
 from crmflow.scratch import cached, temporary_table
 from crmflow.sources.extracts import check_page_chain, reached_pages
 from crmflow.sources.feeds import each_delivery_once
-from crmflow.sources.pages import EXTRACT_KEY, PAGE_KEY, active_record_count, parse_pages
+from crmflow.sources.pages import PAGE_KEY, active_record_count, parse_pages
 from crmflow.streaming.runner import StateLog, StreamJob
 
 _PAGE_HEADER = struct_of(
@@ -61,14 +62,15 @@ class ExtractCompletionStream(StreamJob):
         landed = self._headers.append(counted, tag)
 
         extract = ["account_id", "extract_id"]
-        with temporary_table(self._headers.lookup(landed, EXTRACT_KEY)) as pages:
+        keys = BatchKeys(landed, extract)
+        with temporary_table(self._headers.lookup(keys)) as pages:
             completed = (
                 reached_pages(pages, check_page_chain(pages).where("complete"))
                 .groupBy(*extract)
                 .agg(F.count("*"), F.sum("active_records"), F.max("landed_at"))
                 .toDF(*_ANNOUNCEMENT.names)
             )
-            announced = self._announcements.read(_ANNOUNCEMENT, before=tag)
+            announced = keys.touched(self._announcements.read(_ANNOUNCEMENT, before=tag))
             self._announcements.append(completed.join(announced, extract, "left_anti"), tag)
 
     def result(self) -> DataFrame:
@@ -104,7 +106,7 @@ class StageChangeStream(StreamJob):
     def _accept(self, batch: DataFrame, tag: str) -> DataFrame:
         """The deliveries newer than all before them, each with the stage that it follows."""
         # What earlier batches accepted comes first, even before a late copy of an old delivery.
-        known = self._accepted.lookup(batch, ["id"], before=tag).select(*batch.columns)
+        known = self._accepted.lookup(BatchKeys(batch, ["id"]), before=tag).select(*batch.columns)
         known = known.withColumn("delivery_no", F.lit(_BEFORE_ALL_DELIVERIES))
         # The delivery that holds a deal has the greatest version, and came first with it.
         claim = F.expr("struct(updated_at, ~delivery_no AS precedence, dealstage)")

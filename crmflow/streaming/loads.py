@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crmflow.concurrency import run_together
 from crmflow.functions.coerce import coerce_timestamp
+from crmflow.operators.joins import BatchKeys
 from crmflow.operators.merge import merge_offers
 from crmflow.operators.records import filter_active, tag_object_type, versioned_records
 from crmflow.operators.versions import earliest_per_key
@@ -35,11 +36,12 @@ class DealLoadStream(StreamJob):
         # Each row of the final table remembers its page, so that a tie between two pages is
         # decided in the same way whether or not they are in the same batch.
         held = warehouse.current_final(before=tag, schema=struct_of(FINAL_DEAL, ORIGIN))
-        merged = merge_offers(held, staged.select(*held.columns), PAGE_ARRIVAL)
+        keys = BatchKeys(staged, ["id"])
+        merged = merge_offers(keys.touched(held), staged.select(*held.columns), PAGE_ARRIVAL)
         run_together(
             self.spark,
             lambda: warehouse.rejects.append(rejects, tag),
-            lambda: warehouse.final.replace(merged, tag),
+            lambda: warehouse.final.replace(keys.untouched(held).unionByName(merged), tag),
         )
 
     def result(self) -> DataFrame:
@@ -54,10 +56,10 @@ class StageOnceStream(StreamJob):
     def handle(self, batch: DataFrame, tag: str) -> None:
         warehouse = self.warehouse
         with cached(filter_active(batch)) as deliveries:
-            versions = earliest_per_key(versioned_records(deliveries), _VERSION, FEED_ARRIVAL)
+            usable = versioned_records(deliveries)
+            versions = earliest_per_key(usable, _VERSION, FEED_ARRIVAL)
             staged = warehouse.staging.read(warehouse.staging_schema, before=tag).select(*_VERSION)
-            # Narrowing staging to the batch's versions first spares it a shuffle per small batch.
-            seen = staged.join(versions, _VERSION, "left_semi").distinct()
+            seen = BatchKeys(usable, _VERSION).touched(staged).distinct()
             unusable = deliveries.where(
                 F.isnull("id") | F.isnull(coerce_timestamp(F.col("updated_at")))
             )

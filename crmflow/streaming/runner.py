@@ -5,14 +5,14 @@ it in tables of the output folder, which a batch looks up by its own keys and ap
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from crmflow.operators.joins import lookup_join
+from crmflow.operators.joins import BatchKeys
 from crmflow.sinks.tables import Table
 from crmflow.sinks.warehouse import Warehouse
 from crmflow.sources.inputs import is_archived, stream_input
@@ -115,10 +115,9 @@ class StateLog:
         """The whole state."""
         return self._reduce(self._table.read(self._schema))
 
-    def lookup(self, batch: DataFrame, keys: Sequence[str], before: str | None = None) -> DataFrame:
-        """The state of the batch's keys, now or as it was ``before`` a tag."""
-        rows = self._table.read(self._schema, before)
-        return self._reduce(lookup_join(rows, batch.select(*keys).distinct(), keys, "left_semi"))
+    def lookup(self, keys: BatchKeys, before: str | None = None) -> DataFrame:
+        """The state of a batch's keys, now or as it was ``before`` a tag."""
+        return self._reduce(keys.touched(self._table.read(self._schema, before)))
 
     def append(self, changes: DataFrame, tag: str) -> DataFrame:
         """Record a batch's changes, once, and read them back."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow.operators.conform import conform, conform_records
+from crmflow.operators.joins import BatchKeys
 from crmflow.operators.merge import merge_offers, strongest_claims
 from crmflow.operators.records import filter_active, union_by_name
 from crmflow.operators.summaries import pipeline_summary
@@ -41,10 +42,12 @@ class DealTotalsStream(StreamJob):
         return conform_records(filter_active(stream), _COUNTED_DEAL)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch), temporary_table(self._counted.lookup(batch, ["id"], before=tag)) as old:
-            new = self._counted.append(merge_offers(old, batch, FEED_ARRIVAL), tag)
-            totals = self._totals.read(_TOTALS, before=tag)
-            self._totals.replace(_exchange(totals, old, new), tag)
+        with cached(batch):
+            counted = self._counted.lookup(BatchKeys(batch, ["id"]), before=tag)
+            with temporary_table(counted) as old:
+                new = self._counted.append(merge_offers(old, batch, FEED_ARRIVAL), tag)
+                totals = self._totals.read(_TOTALS, before=tag)
+                self._totals.replace(_exchange(totals, old, new), tag)
 
     def result(self) -> DataFrame:
         return self._totals.read(_TOTALS)

@@ -47,11 +47,12 @@ def json_lines(spark, path):
 
 def test_contact_export_reports_count_preview_and_broken_extracts(spark, inputs, output_dir):
     contacts = [record(str(n), email=f"{n}@x.example") for n in (9, 8, 7, 6, 5, 4, 3)]
+    contacts[0]["created_at"] = "0001-01-01T00:00:00+01:00"
     folder = inputs(contact_pages=[*extract(contacts[:3], contacts[3:]), page(0, extract_id="e2")])
     report = write_contact_export(read_extracts(spark, folder, "contacts"), output_dir)
 
     assert report.record_count == 7
-    assert [row.id for row in report.preview] == ["9", "8", "7", "6", "5"]
+    assert [row["id"] for row in report.preview] == ["9", "8", "7", "6", "5"]
     assert rows_of(report.incomplete_extracts, "extract_id", "resume_cursor") == [("e2", "c1")]
     with written_files(spark, report.path)[0].open() as lines:
         assert next(csv.reader(lines)) == [

@@ -4,7 +4,7 @@ import pytest
 
 from crmflow.jobs import JOBS
 from crmflow.plain_sql import jobs_with_plain_sql, plain_sql
-from crmflow.settings import HOT_KEY_ROWS_SETTING
+from crmflow.settings import BROADCAST_KEYS_SETTING, HOT_KEY_ROWS_SETTING
 from tests.comparison import assert_same_rows, query_inputs
 
 pytestmark = pytest.mark.usefixtures("checked_plans")
@@ -33,8 +33,9 @@ def test_on_realistic_inputs(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", jobs_with_plain_sql())
-def test_on_awkward_inputs_with_hot_keys_in_another_zone(spark, configure, awkward_dir, name):
-    configure({HOT_KEY_ROWS_SETTING: 4, "spark.sql.session.timeZone": "America/St_Johns"})
+def test_on_awkward_inputs_as_if_huge_and_in_another_zone(spark, configure, awkward_dir, name):
+    configure({HOT_KEY_ROWS_SETTING: 4, BROADCAST_KEYS_SETTING: 4})
+    configure({"spark.sql.session.timeZone": "America/St_Johns"})
     check(spark, name, awkward_dir)
 
 

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from crmflow.operators.joins import group_join, lookup_join
-from tests.builders import frame, rows_of
+from crmflow.operators.joins import BatchKeys, group_join, lookup_join
+from crmflow.settings import BROADCAST_KEYS_SETTING
+from tests.builders import frame, rows_of, values_of
 from tests.plans import plan_of
 
 # Scales Spark's skew handling down from hundreds of megabytes to the size of a test.
@@ -34,6 +35,16 @@ def test_exploded_rows_are_not_broadcast_although_they_look_small(spark):
     assert rows_of(filtered) == [(498, 498), (499, 499)]
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(4, True), (3, False)])
+def test_batch_keys_are_broadcast_only_up_to_the_limit(spark, configure, limit, is_broadcast):
+    configure({**SMALL_CLUSTER, BROADCAST_KEYS_SETTING: limit})
+    keys = BatchKeys(frame(spark, "id bigint", [(1,), (1,), (3,), (9,)]), ["id"])
+    touched, untouched = keys.touched(spark.range(5)), keys.untouched(spark.range(5))
+    assert ("Broadcast" in plan_of(touched)) == is_broadcast
+    assert ("hashpartitioning" in plan_of(untouched)) != is_broadcast
+    assert (values_of(touched, "id"), values_of(untouched, "id")) == ([1, 3], [0, 2, 4])
+
+
 def test_null_is_a_key_only_in_a_group_join(spark):
     rows = frame(spark, "key string", [("a",), (None,)])
     sizes = rows.groupBy("key").count()

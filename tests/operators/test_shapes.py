@@ -91,5 +91,5 @@ def test_counts_and_previews_follow_arrival_order(spark):
     rows = frame(spark, "page_no int, pos int", places)
     assert shape(rows) == (6, 2)
     assert rows_of(count_records(rows)) == [(6,)]
-    assert rows_of(preview(rows, ["page_no", "pos"])) == sorted(places)[:5]
+    assert [tuple(row.values()) for row in preview(rows, ["page_no", "pos"])] == sorted(places)[:5]
     assert rows_of(last_record(rows, ["page_no", "pos"])) == [(10, 1)]
