@@ -53,10 +53,9 @@ def write_deal_export(
 def export_contacts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Export the active contacts of the landed pages to a flat CSV, and return what it holds."""
-    with landed(spark, input_dir, "contact_pages") as landing:
-        extracts = read_extracts(spark, landing, "contacts")
-        report = write_contact_export(extracts, output_folder(spark, output_dir), strict)
+    """Export the active contacts of the saved pages to a flat CSV, and return what it holds."""
+    extracts = read_extracts(spark, input_dir, "contacts")
+    report = write_contact_export(extracts, output_folder(spark, output_dir), strict)
     return _with_plain_names(report.result)
 
 
@@ -67,13 +66,24 @@ def export_deals(
     strict: bool = False,
     last_only: bool = False,
 ) -> DataFrame:
-    """Export the active deals of the landed pages to CSV and JSON, and return the CSV's rows."""
-    with landed(spark, input_dir, "deal_pages") as landing:
-        extracts = read_extracts(spark, landing, "deals")
-        report = write_deal_export(extracts, output_folder(spark, output_dir), strict, last_only)
+    """Export the active deals of the saved pages to CSV and JSON, and return the CSV's rows."""
+    extracts = read_extracts(spark, input_dir, "deals")
+    report = write_deal_export(extracts, output_folder(spark, output_dir), strict, last_only)
     return _with_plain_names(report.result)
 
 
+def replay_contact_export(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """A trial of ``export_contacts`` on archived pages, landed as JSON files like live ones."""
+    with landed(spark, archive_dir, "contact_pages") as landing:
+        return export_contacts(spark, landing)
+
+
+def replay_deal_export(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """A trial of ``export_deals`` on archived pages, landed as JSON files like live ones."""
+    with landed(spark, archive_dir, "deal_pages") as landing:
+        return export_deals(spark, landing)
+
+
 def _write_flat(
     records: DataFrame, properties: Sequence[str], path: str, incomplete: DataFrame
 ) -> JobReport:

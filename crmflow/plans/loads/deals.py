@@ -36,10 +36,16 @@ def load_extracts(
 def load_deals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Clean and stage the deals of the landed pages, merge them, and return the final table."""
-    with landed(spark, input_dir, "deal_pages") as landing:
+    """Clean and stage the deals of the saved pages, merge them, and return the final table."""
+    extracts = read_extracts(spark, input_dir, "deals")
+    return load_extracts(extracts, Warehouse(spark, input_dir, output_dir), strict).result
+
+
+def replay_deal_load(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """A trial of ``load_deals`` on archived pages, landed as JSON files like live ones."""
+    with landed(spark, archive_dir, "deal_pages") as landing:
         extracts = read_extracts(spark, landing, "deals")
-        return load_extracts(extracts, Warehouse(spark, input_dir, output_dir), strict).result
+        return load_extracts(extracts, Warehouse(spark, archive_dir)).result
 
 
 def load_deals_from_json(

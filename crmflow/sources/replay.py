@@ -1,4 +1,4 @@
-"""Land archived inputs as JSON files again, for backfills and recovery drills.
+"""Land archived inputs as JSON files again, for trial runs and recovery drills.
 
 The rows are not changed. They take the path that they took when they first arrived, so the jobs
 read them exactly as they read a live landing folder.
@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 from crmflow import files
 from crmflow.scratch import temporary_folder
 from crmflow.sinks.formats import JSON
-from crmflow.sources.inputs import is_archived, read_input
+from crmflow.sources.inputs import read_input
 
 
 @contextmanager
 def landed(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     """A folder that holds the input as JSON files for as long as the block runs."""
-    if not is_archived(spark, folder, name):
-        yield folder
-        return
     with temporary_folder(spark, "landing") as landing:
         _write_json(read_input(spark, folder, name), f"{landing}/{name}")
         yield landing

@@ -9,6 +9,7 @@ from crmflow.operators.joins import BatchKeys
 from crmflow.operators.records import versioned_records
 from crmflow.operators.sessions import sessionize
 from crmflow.schemas import LONG, TEXT, TIME, struct_of
+from crmflow.scratch import cached
 from crmflow.streaming.runner import StateLog, StreamJob
 
 BURST_GAP_SECONDS = 30 * 60
@@ -74,15 +75,17 @@ class EditBurstStream(StreamJob):
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None) -> None:
         super().__init__(spark, input_dir, output_dir)
         self._bursts = self.warehouse.table("edit_bursts")
-        self._edits = StateLog(
-            self.warehouse.table("state/deal_edits"), _EDIT, lambda edits: edits.distinct()
-        )
+        self._edits = StateLog(self.warehouse.table("state/deal_edits"), _EDIT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return versioned_records(stream).select(*_EDIT.names)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        keys = BatchKeys(self._edits.append(batch.distinct(), tag), ["id"])
+        # Each edit is logged once, so a hot deal's past can be counted without being shuffled.
+        with cached(batch):
+            known = self._edits.lookup(BatchKeys(batch, _EDIT.names), before=tag)
+            new = self._edits.append(batch.distinct().exceptAll(known), tag)
+        keys = BatchKeys(new, ["id"])
         sessions = sessionize(self._edits.lookup(keys), "id", "updated_at", BURST_GAP_SECONDS)
         bursts = sessions.toDF(*_BURST.names).where(F.col("edits") >= MIN_BURST_EDITS)
         self._bursts.replace(keys.untouched(self.result()).unionByName(bursts), tag)

@@ -4,6 +4,8 @@ import pytest
 
 from crmflow.jobs import JOBS
 from crmflow.plain_sql import jobs_with_plain_sql, plain_sql
+from crmflow.plans.exports.records import replay_contact_export, replay_deal_export
+from crmflow.plans.loads.deals import replay_deal_load
 from crmflow.settings import BROADCAST_KEYS_SETTING, HOT_KEY_ROWS_SETTING
 from tests.comparison import assert_same_rows, query_inputs
 
@@ -42,3 +44,15 @@ def test_on_awkward_inputs_as_if_huge_and_in_another_zone(spark, configure, awkw
 @pytest.mark.parametrize("name", JOBS_FOR_EMPTY_INPUTS)
 def test_on_empty_inputs(spark, inputs, name):
     check(spark, name, inputs())
+
+
+@pytest.mark.parametrize(
+    ("replay", "name"),
+    [
+        (replay_contact_export, "export_contacts"),
+        (replay_deal_export, "export_deals"),
+        (replay_deal_load, "load_deals"),
+    ],
+)
+def test_on_pages_landed_as_json_files(spark, awkward_dir, replay, name):
+    assert_same_rows(replay(spark, awkward_dir), query_inputs(awkward_dir, plain_sql(name)))
