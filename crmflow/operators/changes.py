@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmflow.operators.joins import lookup_join
 from crmflow.operators.timeline import Timeline, following, previous
 
+NEIGHBOURS = ("previous_listing", "next_listing")
+
 
 def changed_keys(old: Column, new: Column) -> Column:
     """The sorted keys whose values differ in two maps. An absent key or map counts as null."""
@@ -16,37 +17,34 @@ def changed_keys(old: Column, new: Column) -> Column:
     return F.sort_array(F.filter(keys, lambda key: ~F.equal_null(old[key], new[key])))
 
 
+def with_neighbours(listings: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add the ``NEIGHBOURS`` of each listing: the one before it and the one after it, or null."""
+    return timeline.annotate(
+        listings, previous_listing=previous(timeline.order), next_listing=following(timeline.order)
+    )
+
+
 def compare_listings(
-    items: DataFrame,
-    listings: DataFrame,
-    series: Sequence[str],
-    listing: str,
-    item: str,
-    arrival: Sequence[str],
+    entries: DataFrame, series: Sequence[str], listing: str, item: str, arrival: Sequence[str]
 ) -> DataFrame:
     """Put every item of a listing beside the same item of the listing before.
 
-    ``listings`` has one row per ``series`` and ``listing``, the empty listings too. ``items``
-    has their entries, each with a ``content``; of an entry's repeats the last to arrive counts.
-    The result has ``previous_listing`` and the contents ``old`` and ``new``, of which one is
-    null where the item is absent. The first listing of a series gives no rows.
+    Each entry has an ``item``, a ``content``, and its ``listing`` with that listing's
+    ``NEIGHBOURS``; of an entry's repeats the last to arrive counts. The result has
+    ``previous_listing`` and the contents ``old`` and ``new``, of which one is null where the item
+    is absent. The first listing of a ``series`` gives no rows.
     """
-    neighbours = Timeline(listings, series, listing).annotate(
-        listings, _before=previous(listing), _after=following(listing)
-    )
     # An entry is the new side of its own listing's comparison and the old side of the next one's.
     roles = F.array(
-        _role(earlier="_before", later=listing, is_new=True),
-        _role(earlier=listing, later="_after", is_new=False),
-    )
-    entries = (
-        lookup_join(items, neighbours, [*series, listing], "inner")
-        .select(*series, item, "content", F.struct(*arrival).alias("arrival"), F.inline(roles))
-        .dropna(subset=["earlier", "later"])
+        _role(earlier="previous_listing", later=listing, is_new=True),
+        _role(earlier=listing, later="next_listing", is_new=False),
     )
+    sides = entries.select(
+        *series, item, "content", F.struct(*arrival).alias("arrival"), F.inline(roles)
+    ).dropna(subset=["earlier", "later"])
     is_new, order = F.col("is_new"), F.col("arrival")
     return (
-        entries.groupBy(*series, "later", "earlier", item)
+        sides.groupBy(*series, "later", "earlier", item)
         .agg(
             F.max_by("content", F.when(~is_new, order)).alias("old"),
             F.max_by("content", F.when(is_new, order)).alias("new"),

@@ -99,7 +99,7 @@ class Timeline:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: str) -> None:
         self._keys = list(keys)
-        self._order = order
+        self.order = order
         self._bucket_count = max(_MIN_BUCKETS, _OVERFULL * shuffle_partitions(rows.sparkSession))
         self._bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(self._bucket_count))
         hot_sizes, slice_rows = self._find_hot_buckets(rows)
@@ -115,7 +115,7 @@ class Timeline:
         summaries = (
             self.with_slice(rows.where(self._is_hot))
             .groupBy(*slice_key)
-            .agg(*[m.summarize(m.value, self._order).alias(name) for name, m in measures.items()])
+            .agg(*[m.summarize(m.value, self.order).alias(name) for name, m in measures.items()])
         )
         across = Window.partitionBy(*self._keys).orderBy("_slice")
         carries = summaries.select(
@@ -129,7 +129,7 @@ class Timeline:
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``. The rows of one key and slice are what a single task has to sort."""
-        kind = rows.schema[self._order].dataType.simpleString()
+        kind = rows.schema[self.order].dataType.simpleString()
         cuts = F.lit(self._cuts).cast(f"array<{kind}>")
         # A binary search for the number of cuts at or before the row.
         strides = [2**power for power in range(len(self._cuts).bit_length(), -1, -1)]
@@ -137,7 +137,7 @@ class Timeline:
             F.lit(strides),
             F.lit(0),
             lambda count, stride: F.when(
-                F.try_element_at(cuts, count + stride) <= F.col(self._order), count + stride
+                F.try_element_at(cuts, count + stride) <= F.col(self.order), count + stride
             ).otherwise(count),
         )
         return rows.withColumn("_slice", F.zeroifnull(F.when(self._is_hot, passed)))
@@ -149,7 +149,7 @@ class Timeline:
         measures: dict[str, Measure],
         carried: Callable[[str], Column],
     ) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(self._order)
+        window = Window.partitionBy(*partition).orderBy(self.order)
         return rows.withColumns(
             {
                 name: measure.combine(measure.scan(measure.value, window), carried(name))
@@ -168,10 +168,10 @@ class Timeline:
     def _find_cuts(self, rows: DataFrame, slice_rows: int) -> list[str]:
         """Order values about ``slice_rows`` hot rows apart. Any cuts give the same results."""
         per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.where(self._is_hot).select(self._order).sample(per_slice / slice_rows, seed=0)
+        sample = rows.where(self._is_hot).select(self.order).sample(per_slice / slice_rows, seed=0)
         # There are fewer slices than buckets, so the sample does not grow with the table.
         (ordered,) = sample.agg(
-            F.sort_array(F.collect_list(self._order)).cast("array<string>")
+            F.sort_array(F.collect_list(self.order)).cast("array<string>")
         ).first()
         return list(dict.fromkeys(ordered[per_slice::per_slice]))
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.operators.changes import compare_listings, label_changes
+from crmflow.operators.changes import compare_listings, label_changes, with_neighbours
+from crmflow.operators.timeline import Timeline
+from crmflow.operators.versions import drop_copies
 from crmflow.sources.definitions import (
     ALL_STANDARD_TYPES,
     OBJECT_KEY,
@@ -21,10 +23,11 @@ WATCHED_ATTRIBUTES = ("archived", "calculation_formula", "field_type", "label",
 def catalog_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the definitions that were added, removed or changed since the response before."""
     responses = read_input(spark, input_dir, "property_responses")
-    entries = scan_property_definitions(select_attributes(responses, "name", *WATCHED_ATTRIBUTES))
+    lists = drop_copies(select_attributes(responses, "name", *WATCHED_ATTRIBUTES), ["response_id"])
+    timeline = Timeline(responses, OBJECT_KEY, "response_id")
+    entries = scan_property_definitions(with_neighbours(lists, timeline))
     compared = compare_listings(
         entries.where(F.isnotnull("name")).withColumn("content", F.struct(*WATCHED_ATTRIBUTES)),
-        responses.select(*OBJECT_KEY, "response_id").distinct(),
         series=OBJECT_KEY,
         listing="response_id",
         item="name",

@@ -9,7 +9,7 @@ from crmflow.operators.records import type_times
 from crmflow.operators.summaries import PREVIEW_ROWS, count_records
 from crmflow.operators.versions import top_per_key
 from crmflow.schemas import record_part
-from crmflow.sources.extracts import IS_REACHED, read_extracts
+from crmflow.sources.extracts import read_extracts
 from crmflow.sources.pages import EXTRACT_KEY, PAGE_INPUTS
 
 
@@ -21,18 +21,20 @@ def check_page_chains(spark: SparkSession, input_dir: str, strict: bool = False)
     extracts = read_extracts(spark, input_dir, *PAGE_INPUTS)
     if strict:
         extracts.report_incomplete(strict=True)
-    pages = extracts.pages.withColumn("entries", F.array_size("results"))
-    reached = F.expr(IS_REACHED)
+    key = list(EXTRACT_KEY)
+    landed = extracts.pages.groupBy(*key).agg(
+        F.count("*").alias("landed_pages"), F.expr("count_if(NOT readable) AS unreadable_pages")
+    )
+    reached = extracts.reached().groupBy(*key).agg(F.sum(F.size("results")).alias("entries"))
     return (
-        lookup_join(pages, extracts.chains, EXTRACT_KEY)
-        .groupBy(*EXTRACT_KEY)
-        .agg(
-            F.count("*").alias("landed_pages"),
-            F.count_if(F.isnull("entries")).alias("unreadable_pages"),
-            F.count_if(reached).alias("reached_pages"),
-            F.sum(F.when(reached, F.col("entries")).otherwise(0)).alias("reached_records"),
-            (F.count_if("complete") > 0).alias("complete"),
-            F.max("resume_cursor").alias("resume_cursor"),
+        extracts.chains.join(landed, key)
+        .join(reached, key, "left")
+        .select(
+            *landed.columns,
+            "reached_pages",
+            F.zeroifnull("entries").alias("reached_records"),
+            "complete",
+            "resume_cursor",
         )
     )
 

@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.operators.changes import changed_keys, compare_listings, label_changes
+from crmflow.operators.changes import (
+    NEIGHBOURS,
+    changed_keys,
+    compare_listings,
+    label_changes,
+    with_neighbours,
+)
 from crmflow.operators.records import filter_keyed
+from crmflow.operators.timeline import Timeline
 from crmflow.sources.extracts import read_extracts
 
 
@@ -15,10 +22,10 @@ def diff_deal_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     extracts = read_extracts(spark, input_dir, "deals")
     complete = extracts.complete()
-    deals = extracts.whole_records(extracts.reached(complete))
+    chains = with_neighbours(complete, Timeline(complete, ["account_id"], "extract_id"))
+    deals = extracts.whole_records(extracts.reached(chains, *NEIGHBOURS), *NEIGHBOURS)
     compared = compare_listings(
         filter_keyed(deals).withColumn("content", F.struct("properties")),
-        complete.select("account_id", "extract_id"),
         series=["account_id"],
         listing="extract_id",
         item="id",

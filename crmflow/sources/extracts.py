@@ -28,8 +28,8 @@ from crmflow.sources.pages import (
 
 logger = logging.getLogger(__name__)
 
-# Holds for a reached page once it is joined to its chain.
-IS_REACHED = "page_no >= 0 AND page_no < reached_pages"
+# A long extract meets its verdict in stretches of this many pages, each a join key of its own.
+_STRETCH_PAGES = 256
 
 
 class IncompleteExtractError(RuntimeError):
@@ -70,10 +70,20 @@ def check_page_chain(pages: DataFrame) -> DataFrame:
     )
 
 
-def reached_pages(pages: DataFrame, chains: DataFrame) -> DataFrame:
-    """The reached pages of the extracts in ``chains``."""
-    joined = lookup_join(pages, chains.select(*EXTRACT_KEY, "reached_pages"), EXTRACT_KEY, "inner")
-    return joined.where(IS_REACHED).drop("reached_pages")
+def reached_pages(pages: DataFrame, chains: DataFrame, *keep: str) -> DataFrame:
+    """The reached pages of the extracts in ``chains``, with the chains' columns ``keep``."""
+    stretches = chains.selectExpr(
+        *EXTRACT_KEY,
+        *keep,
+        "reached_pages",
+        f"explode(sequence(0, reached_pages div {_STRETCH_PAGES})) AS stretch",
+    )
+    pages = pages.withColumn("stretch", F.expr(f"page_no div {_STRETCH_PAGES}"))
+    return (
+        lookup_join(pages, stretches, [*EXTRACT_KEY, "stretch"], "inner")
+        .where("page_no >= 0 AND page_no < reached_pages")
+        .drop("stretch", "reached_pages")
+    )
 
 
 class Extracts:
@@ -107,9 +117,9 @@ class Extracts:
         """The chain of each account's newest complete extract."""
         return newest_per_account(self.complete())
 
-    def reached(self, chains: DataFrame | None = None) -> DataFrame:
-        """The reached pages of the given chains, by default of all."""
-        return reached_pages(self.pages, self.chains if chains is None else chains)
+    def reached(self, chains: DataFrame | None = None, *keep: str) -> DataFrame:
+        """The reached pages of the given chains or of all, with the chains' columns ``keep``."""
+        return reached_pages(self.pages, self.chains if chains is None else chains, *keep)
 
     def outlined_records(self, chains: DataFrame | None = None) -> DataFrame:
         """The outlined fields of the active records on the reached pages of the given chains."""

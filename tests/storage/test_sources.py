@@ -10,6 +10,7 @@ from crmflow.sources.extracts import (
     Extracts,
     IncompleteExtractError,
     check_page_chain,
+    reached_pages,
     read_extracts,
     scan_deals,
 )
@@ -61,6 +62,7 @@ def test_a_long_chain_is_checked_without_sorting_it_in_one_task(spark):
     chains = check_page_chain(pages)
     assert "Window" not in plan_of(chains)
     assert rows_of(chains, "reached_pages", "resume_cursor") == [(40_000, "40000")]
+    assert values_of(reached_pages(pages, chains), "page_no") == list(range(40_000))
 
 
 def test_strict_mode_fails_only_on_a_broken_chain(spark, inputs):
