@@ -12,7 +12,7 @@ from crmflow.concurrency import run_together
 from crmflow.operators.flatten import flatten
 from crmflow.operators.records import project_envelope, project_snapshot, type_times
 from crmflow.operators.summaries import last_record, preview
-from crmflow.plans.report import JobReport
+from crmflow.plans.report import JobReport, report_incomplete
 from crmflow.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES, RECORD_JSON_FIELDS
 from crmflow.scratch import materialize, output_folder
 from crmflow.sinks.exports import skip_if_empty, write_csv, write_json
@@ -20,32 +20,24 @@ from crmflow.sources.extracts import Extracts, read_extracts, scan_contacts, sca
 from crmflow.sources.pages import PAGE_ARRIVAL
 from crmflow.sources.replay import landed
 
-CONTACTS_CSV = "contacts_csv"
-DEALS_CSV = "deals_csv"
-DEALS_JSON = "deals_json"
 
-
-def write_contact_export(extracts: Extracts, output_dir: str, strict: bool = False) -> JobReport:
+def write_contact_export(extracts: Extracts, output_dir: str) -> JobReport:
     """Overwrite ``contacts_csv``, unless there is no contact to export."""
-    incomplete = extracts.report_incomplete(strict)
     contacts = materialize(type_times(scan_contacts(extracts)))
-    return _write_flat(contacts, CONTACT_PROPERTIES, f"{output_dir}/{CONTACTS_CSV}", incomplete)
+    return _write_flat(extracts, contacts, CONTACT_PROPERTIES, f"{output_dir}/contacts")
 
 
-def write_deal_export(
-    extracts: Extracts, output_dir: str, strict: bool = False, last_only: bool = False
-) -> JobReport:
+def write_deal_export(extracts: Extracts, output_dir: str, last_only: bool = False) -> JobReport:
     """Overwrite ``deals_csv`` and the snapshot ``deals_json``, unless there is no deal.
 
     With ``last_only`` the snapshot is a sample: just the deal that arrived last.
     """
-    incomplete = extracts.report_incomplete(strict)
     deals = materialize(type_times(scan_deals(extracts)))
     snapshot = project_snapshot(last_record(deals, PAGE_ARRIVAL) if last_only else deals)
     report, _ = run_together(
         deals.sparkSession,
-        lambda: _write_flat(deals, DEAL_PROPERTIES, f"{output_dir}/{DEALS_CSV}", incomplete),
-        lambda: skip_if_empty(write_json, snapshot, f"{output_dir}/{DEALS_JSON}"),
+        lambda: _write_flat(extracts, deals, DEAL_PROPERTIES, f"{output_dir}/deals"),
+        lambda: skip_if_empty(write_json, snapshot, f"{output_dir}/deals_json"),
     )
     return report
 
@@ -54,8 +46,8 @@ def export_contacts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Export the active contacts of the saved pages to a flat CSV, and return what it holds."""
-    extracts = read_extracts(spark, input_dir, "contacts")
-    report = write_contact_export(extracts, output_folder(spark, output_dir), strict)
+    extracts = read_extracts(spark, input_dir, "contacts", strict=strict)
+    report = write_contact_export(extracts, output_folder(spark, output_dir))
     return _with_plain_names(report.result)
 
 
@@ -67,8 +59,8 @@ def export_deals(
     last_only: bool = False,
 ) -> DataFrame:
     """Export the active deals of the saved pages to CSV and JSON, and return the CSV's rows."""
-    extracts = read_extracts(spark, input_dir, "deals")
-    report = write_deal_export(extracts, output_folder(spark, output_dir), strict, last_only)
+    extracts = read_extracts(spark, input_dir, "deals", strict=strict)
+    report = write_deal_export(extracts, output_folder(spark, output_dir), last_only)
     return _with_plain_names(report.result)
 
 
@@ -85,15 +77,16 @@ def replay_deal_export(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def _write_flat(
-    records: DataFrame, properties: Sequence[str], path: str, incomplete: DataFrame
+    extracts: Extracts, records: DataFrame, properties: Sequence[str], prefix: str
 ) -> JobReport:
+    """Write ``<prefix>_csv`` and ``<prefix>_incomplete_extracts``, or without records neither."""
     flat = flatten(project_envelope(records, *PAGE_ARRIVAL), {"properties": properties})
-    place_only = [name for name in PAGE_ARRIVAL if name != "account_id"]
-    written, count, first_rows = run_together(
+    path, count = f"{prefix}_csv", records.count()
+    written, first_rows, incomplete = run_together(
         records.sparkSession,
-        lambda: skip_if_empty(write_csv, flat.drop(*place_only), path),
-        records.count,
+        lambda: skip_if_empty(write_csv, flat.drop("extract_id", "page_no", "pos"), path),
         lambda: preview(flat, PAGE_ARRIVAL),
+        lambda: report_incomplete(extracts, f"{prefix}_incomplete_extracts" if count else None),
     )
     return JobReport(path, written, count, first_rows, incomplete).logged()
 

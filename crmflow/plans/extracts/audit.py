@@ -18,9 +18,7 @@ def check_page_chains(spark: SparkSession, input_dir: str, strict: bool = False)
 
     With ``strict``, raises ``IncompleteExtractError`` if any extract is incomplete.
     """
-    extracts = read_extracts(spark, input_dir, *PAGE_INPUTS)
-    if strict:
-        extracts.report_incomplete(strict=True)
+    extracts = read_extracts(spark, input_dir, *PAGE_INPUTS, strict=strict)
     key = list(EXTRACT_KEY)
     landed = extracts.pages.groupBy(*key).agg(
         F.count("*").alias("landed_pages"), F.expr("count_if(NOT readable) AS unreadable_pages")

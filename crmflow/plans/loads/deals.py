@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmflow.concurrency import run_together
 from crmflow.operators.conform import conform_records
 from crmflow.operators.merge import pick_winners, upsert
 from crmflow.operators.records import filter_active
 from crmflow.operators.summaries import pipeline_summary
-from crmflow.plans.report import JobReport
+from crmflow.plans.report import JobReport, report_incomplete
 from crmflow.schemas import FINAL_DEAL, record_part
 from crmflow.sinks.warehouse import Warehouse, as_rejects
 from crmflow.sources.documents import DOCUMENT_ARRIVAL, read_records_json
@@ -17,16 +18,18 @@ from crmflow.sources.pages import PAGE_ARRIVAL
 from crmflow.sources.replay import landed
 
 
-def load_extracts(
-    extracts: Extracts, warehouse: Warehouse, strict: bool = False, tag: str | None = None
-) -> JobReport:
+def load_extracts(extracts: Extracts, warehouse: Warehouse, tag: str | None = None) -> JobReport:
     """Stage the active records of all extracts as one batch, and merge them.
 
     A merge never deletes, so the reached pages of a broken extract are safe to load as well.
     With a ``tag``, repeating the call does not stage the batch again.
     """
-    incomplete = extracts.report_incomplete(strict)
-    staged = warehouse.append_staging(extracts.whole_records(extracts.reached()), tag)
+    records = extracts.whole_records(extracts.reached())
+    staged, incomplete = run_together(
+        records.sparkSession,
+        lambda: warehouse.append_staging(records, tag),
+        lambda: report_incomplete(extracts, f"{warehouse.folder}/deals_incomplete_extracts"),
+    )
     final = warehouse.merge(staged, PAGE_ARRIVAL, tag=tag)
     return JobReport(
         warehouse.final.path, final, staged.count(), incomplete_extracts=incomplete, staged=staged
@@ -37,8 +40,8 @@ def load_deals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Clean and stage the deals of the saved pages, merge them, and return the final table."""
-    extracts = read_extracts(spark, input_dir, "deals")
-    return load_extracts(extracts, Warehouse(spark, input_dir, output_dir), strict).result
+    extracts = read_extracts(spark, input_dir, "deals", strict=strict)
+    return load_extracts(extracts, Warehouse(spark, input_dir, output_dir)).result
 
 
 def replay_deal_load(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -7,12 +7,19 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from crmflow.sinks.tables import publish
+from crmflow.sources.extracts import Extracts
+
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class JobReport:
-    """The ``result`` as read back from ``path``, and how many records went into it."""
+    """The ``result`` as read back from ``path``, and how many records went into it.
+
+    Exports add a ``preview``, jobs over pages their ``incomplete_extracts``, and loads the rows
+    that they ``staged``.
+    """
 
     path: str
     result: DataFrame
@@ -32,3 +39,13 @@ class JobReport:
         for row in self.preview:
             logger.info("  %s", row)
         return self
+
+
+def report_incomplete(extracts: Extracts, path: str | None) -> DataFrame:
+    """Warn of the broken extracts, and list them at ``path`` with their cursors to resume from."""
+    broken = extracts.incomplete().drop("complete")
+    if path:
+        broken = publish(broken, path)
+    if count := broken.count():
+        logger.warning("%d extracts are incomplete; see %s", count, path or "check_page_chains")
+    return broken

@@ -5,7 +5,6 @@ with the cursor that the reached page before it returned. An extract is *complet
 page returns no cursor. Only reached pages are trusted.
 """
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,6 @@ from crmflow.sources.pages import (
     scan_records,
 )
 
-logger = logging.getLogger(__name__)
-
 # A long extract meets its verdict in stretches of this many pages, each a join key of its own.
 _STRETCH_PAGES = 256
 
@@ -131,23 +128,25 @@ class Extracts:
         parsed = parse_chosen_pages(self._raw_pages, chosen, self._field_names)
         return filter_active(scan_records(parsed, *keep))
 
-    def report_incomplete(self, strict: bool = False) -> DataFrame:
-        """Return the broken chains and warn of them; in strict mode, fail if there are any."""
-        broken = self.incomplete().drop("complete")
-        count, example = broken.agg(F.count("*"), F.max(F.struct("*"))).first()
+    def require_complete(self) -> None:
+        """Raise ``IncompleteExtractError`` if any chain is broken."""
+        count, example = self.incomplete().agg(F.count("*"), F.max(F.struct("*"))).first()
         if count:
-            message = f"{count} incomplete extracts, for example {example.asDict()}"
-            if strict:
-                raise IncompleteExtractError(message)
-            logger.warning(message)
-        return broken
+            raise IncompleteExtractError(f"{count} incomplete extracts, such as {example.asDict()}")
 
 
 def read_extracts(
-    spark: SparkSession, folder: str, *object_types: str, outline: StructType | None = None
+    spark: SparkSession,
+    folder: str,
+    *object_types: str,
+    outline: StructType | None = None,
+    strict: bool = False,
 ) -> Extracts:
-    """Read and check the pages of the given object types."""
-    return Extracts(read_pages(spark, folder, *object_types), outline)
+    """Read and check the pages of the given object types; if ``strict``, all must be complete."""
+    extracts = Extracts(read_pages(spark, folder, *object_types), outline)
+    if strict:
+        extracts.require_complete()
+    return extracts
 
 
 def newest_per_account(chains: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ def test_a_load_stages_rejects_merges_and_reports(spark, inputs, output_dir, pub
 
     assert (report.record_count, values_of(report.incomplete_extracts, "extract_id")) == (3, ["e2"])
     assert rows_of(report.result, "id", "amount") == [("1", 5), ("3", None), ("4", None)]
+    assert values_of(published("deals_incomplete_extracts"), "resume_cursor") == ["c1"]
     assert published("deals_staging").select(*STAGED_DEAL.names).schema == STAGED_DEAL
     ((reason, row),) = rows_of(published("deals_rejects"))
     assert (reason, json.loads(row)["dealname"]) == ("null_id", "lost")
