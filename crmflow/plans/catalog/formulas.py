@@ -6,7 +6,6 @@ one input row. It is walked there, which needs no join or shuffle per level of d
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from crmflow.functions.coerce import coerce_number
 from crmflow.functions.formulas import formula_steps, run_steps_sql
@@ -51,18 +50,12 @@ def evaluate_calculated_properties(spark: SparkSession, input_dir: str) -> DataF
     not a number, or a divisor is zero; ``circular`` if the formula lies on a circle or depends on
     one; or ``malformed`` if it cannot be read or depends on a formula that cannot.
     """
+    numbers = F.transform_values("properties", lambda _, text: coerce_number(text).cast("double"))
     deals = current_records(spark, input_dir, "deals").select(
-        "account_id",
-        "id",
-        F.map_filter(
-            F.transform_values(
-                "properties", lambda _, text: coerce_number(text).cast(DoubleType())
-            ),
-            lambda _, number: F.isnotnull(number),
-        ).alias("numbers"),
+        "account_id", "id", F.map_filter(numbers, lambda _, n: F.isnotnull(n)).alias("numbers")
     )
     value = run_steps_sql(
-        "formula.steps", lookup="if(step.slot > 0, element_at(done, step.slot), numbers[step.name])"
+        "formula.steps", lookup="if(step.slot > 0, get(done, step.slot - 1), numbers[step.name])"
     )
     values = f"""aggregate(
         formulas, CAST(array() AS array<double>), (done, formula) -> concat(done, array({value}))

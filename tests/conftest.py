@@ -67,6 +67,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_archives(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Inputs without any rows."""
+    return write_archives(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def inputs(tmp_path: Path) -> Callable[..., str]:
     """Write the given rows as input archives, leave the other inputs empty, return the folder."""

@@ -1,34 +1,12 @@
-"""Fixtures that watch or interrupt whole jobs."""
+"""Interrupt jobs between their writes."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from crmflow import files
-from crmflow.sinks.tables import Table
-from tests.plans import plan_of
-
-# Operators that compare all pairs of rows, or hand rows to Python one by one.
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
-
-@pytest.fixture
-def checked_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Fail if a plan that is checkpointed, written or fetched has an operator that cannot scale."""
-
-    def checking(action: Callable) -> Callable:
-        def checked(*arguments: object) -> object:
-            plan = plan_of(next(rows for rows in arguments if isinstance(rows, DataFrame)))
-            assert not [name for name in UNSCALABLE_OPERATORS if name in plan], plan
-            return action(*arguments)
-
-        return checked
-
-    frames = type(spark.range(1))
-    for owner, name in [(frames, "checkpoint"), (frames, "toArrow"), (Table, "_write")]:
-        monkeypatch.setattr(owner, name, checking(getattr(owner, name)))
 
 
 @pytest.fixture

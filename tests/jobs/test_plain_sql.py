@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crmflow.jobs import JOBS
@@ -8,42 +10,41 @@ from crmflow.plans.exports.records import replay_contact_export, replay_deal_exp
 from crmflow.plans.loads.deals import replay_deal_load
 from crmflow.settings import BROADCAST_KEYS_SETTING, HOT_KEY_ROWS_SETTING
 from tests.comparison import assert_same_rows, query_inputs
-
-pytestmark = pytest.mark.usefixtures("checked_plans")
-
-# Between them, these take every path on which an input without rows needs special care.
-JOBS_FOR_EMPTY_INPUTS = [
-    "build_reporting_tables",
-    "cluster_duplicate_contacts",
-    "export_catalog_by_object",
-    "load_deals_to_database",
-    "month_end_open_deals",
-    "resume_stopped_load",
-    "run_all_jobs",
-    "stage_totals_rollup",
-    "stream_deal_totals",
-]
-
-
-def check(spark, name, folder):
-    assert_same_rows(JOBS[name](spark, folder), query_inputs(folder, plain_sql(name)))
+from tests.plans import checked_plans
+
+# The session settings for each kind of input. Those for the awkward one make the jobs take the
+# paths meant for huge inputs, in a time zone that shifts both the day and the minutes.
+SETTINGS = {
+    "sample_dir": {},
+    "empty_dir": {},
+    "awkward_dir": {
+        HOT_KEY_ROWS_SETTING: 4,
+        BROADCAST_KEYS_SETTING: 4,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.session.timeZone": "America/St_Johns",
+    },
+}
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The finished comparison of each selected job. They run side by side to save time."""
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    for setting, value in SETTINGS[request.param].items():
+        session.conf.set(setting, value)
+
+    def compare(name):
+        assert_same_rows(JOBS[name](session, folder), query_inputs(folder, plain_sql(name)))
+
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = sorted({test.callspec.params["name"] for test in tests}, reverse=True)
+    with checked_plans(), ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", jobs_with_plain_sql())
-def test_on_realistic_inputs(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", jobs_with_plain_sql())
-def test_on_awkward_inputs_as_if_huge_and_in_another_zone(spark, configure, awkward_dir, name):
-    configure({HOT_KEY_ROWS_SETTING: 4, BROADCAST_KEYS_SETTING: 4})
-    configure({"spark.sql.session.timeZone": "America/St_Johns"})
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", JOBS_FOR_EMPTY_INPUTS)
-def test_on_empty_inputs(spark, inputs, name):
-    check(spark, name, inputs())
+def test_job_returns_what_its_sql_returns(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

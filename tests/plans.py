@@ -1,13 +1,37 @@
 """Look at physical plans."""
 
-import io
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
+from crmflow.sinks.tables import Table
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+# Operators that compare all pairs of rows, or hand rows to Python one by one.
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action, as adaptive execution left it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode=mode)
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def checked_plans() -> Iterator[None]:
+    """Fail if a plan that is checkpointed, written or fetched has an operator that cannot scale."""
+
+    def checking(action: Callable) -> Callable:
+        def checked(*arguments: object) -> object:
+            plan = plan_of(next(rows for rows in arguments if isinstance(rows, DataFrame)))
+            assert not [name for name in UNSCALABLE_OPERATORS if name in plan], plan
+            return action(*arguments)
+
+        return checked
+
+    actions = [(ClassicDataFrame, "checkpoint"), (ClassicDataFrame, "toArrow"), (Table, "_write")]
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in actions:
+            patch.setattr(owner, name, checking(getattr(owner, name)))
+        yield
