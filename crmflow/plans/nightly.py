@@ -38,10 +38,11 @@ def run_all_jobs(
     run_id: str | None = None,
     only: Sequence[str] = JOB_NAMES,
 ) -> DataFrame:
-    """Run all four jobs, or ``only`` some, and report per account what they delivered.
+    """Run both exports, the catalog and the deal load, and report their counts per account.
 
-    A job that finishes leaves a receipt with its counts in ``runs/<run_id>``. A failed job fails
-    the run; starting again with the same ``run_id`` skips the jobs that have a receipt.
+    ``only`` names the jobs to run. A job that finishes leaves a receipt with its counts in
+    ``runs/<run_id>``. A failed job fails the run; starting again with the same ``run_id`` skips
+    the jobs that have a receipt.
     """
     if unknown := set(only) - set(JOB_NAMES):
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {JOB_NAMES}")
