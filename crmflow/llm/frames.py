@@ -64,26 +64,19 @@ def link_groups(links: DataFrame) -> DataFrame:
     return connected_components(edges).toDF("node", "group")
 
 
+def private_name(purpose: str) -> str:
+    """A name for a working column that none of a caller's columns can have."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
-    name = f"fields_{uuid.uuid4().hex}"
+    name = private_name("fields")
     extended = rows.withColumn(name, fields)
     added = {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
     return extended.withColumns(added).drop(name)
 
 
-def unboxed(rows: DataFrame, **added: Column) -> DataFrame:
-    """Spread out the struct ``row``, which kept a caller's columns apart from the working ones.
-
-    The added columns, which may refer to working columns, replace any of the same names.
-    """
-    if not added:
-        return rows.select("row.*")
-    name = f"added_{uuid.uuid4().hex}"
-    fields = F.struct(*[value.alias(field) for field, value in added.items()])
-    return with_fields(rows.select("row.*", fields.alias(name)), F.col(name)).drop(name)
-
-
 def uniform_hash(*values: Column | str) -> Column:
     """A number from 0 up to but excluding 1 that depends only on the values."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

@@ -29,10 +29,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmflow.llm.arrays import Words, as_lists, offsets_of, sorted_distinct
-from crmflow.llm.frames import Store, join_stored, link_groups, unboxed, working_tables
+from crmflow.llm.frames import Store, join_stored, link_groups, private_name, working_tables
 from crmflow.llm.tasks import map_texts
 from crmflow.operators.joins import lookup_join
-from crmflow.operators.versions import drop_copies, earliest_per_key
+from crmflow.operators.versions import drop_copies
 from crmflow.scratch import materialize
 
 FRAGMENTS = 16
@@ -86,13 +86,16 @@ def drop_near_duplicates(
     A null id comes last, and of repeated rows one stays. Rows without words all stay. All columns
     pass through unchanged.
     """
-    keyed = _keyed(docs, id_column, text_column)
+    key, group, place = map(private_name, ("key", "group", "place"))
     with working_tables(docs.sparkSession) as store:
-        members = _grouped(keyed, shingle_words, threshold, store)
+        members = _grouped(_keyed(docs, id_column, text_column), shingle_words, threshold, store)
         contested = materialize(members.where("group_rows > 1").select("key", "group").distinct())
-    marked = join_stored(keyed, contested, ["key"])
-    firsts = earliest_per_key(marked.where("group IS NOT NULL"), ["group"], ["key.id", "key.hash"])
-    return unboxed(marked.where("group IS NULL").unionByName(firsts))
+    keyed = docs.withColumn(key, _row_key(id_column, text_column))
+    marked = join_stored(keyed, contested.toDF(key, group), [key])
+    in_group = Window.partitionBy(group).orderBy(F.asc_nulls_last(f"{key}.id"), key)
+    ranked = marked.where(F.isnotnull(group)).withColumn(place, F.row_number().over(in_group))
+    firsts = ranked.where(F.col(place) == 1).drop(place)
+    return marked.where(F.isnull(group)).union(firsts).drop(key, group)
 
 
 @dataclass(frozen=True)
@@ -116,11 +119,13 @@ class _Threshold:
         return min(FRAGMENTS, max(1, math.ceil((1 - self.share) * FRAGMENTS * 3 / 2)))
 
 
+def _row_key(id_column: str, text_column: str) -> Column:
+    """Tells documents apart even where ids are null or repeat."""
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"))
+
+
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("hash"))
-    return docs.select(
-        key.alias("key"), F.col(text_column).alias("text"), F.struct("*").alias("row")
-    )
+    return docs.select(_row_key(id_column, text_column), text_column).toDF("key", "text")
 
 
 def _grouped(keyed: DataFrame, shingle_words: int, similarity: float, store: Store) -> DataFrame:

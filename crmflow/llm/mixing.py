@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmflow.llm.frames import join_stored, unboxed, uniform_hash
+from crmflow.llm.frames import join_stored, private_name, uniform_hash
 from crmflow.scratch import materialize
 from crmflow.settings import shuffle_partitions
 
@@ -71,32 +71,32 @@ def mix_sources(
     both, so rows that agree in them get equally many copies. Nulls, empty and long texts are values
     like any other, and an empty table gives an empty one.
     """
-    spark = docs.sparkSession
+    origin, rate, draw, copies, first, number = map(
+        private_name, ("origin", "rate", "draw", "copies", "first", "number")
+    )
     rates = repetition_rates(docs, weights, temperature, total, size, source_column)
-    boxed = docs.select(
-        F.struct(F.col(source_column).alias("source")).alias("origin"),
-        F.xxhash64(F.lit(seed), *key_columns).alias("seed"),
-        F.struct("*").alias("row"),
+    # In a struct, the null source joins like any other.
+    rates = rates.select(F.struct("source").alias(origin), F.col("rate").alias(rate))
+    labelled = docs.withColumn(origin, F.struct(F.col(source_column).alias("source")))
+    runs = (
+        join_stored(labelled, rates, [origin])
+        .withColumn(draw, F.xxhash64(F.lit(seed), *key_columns))
+        .withColumn(copies, poisson_quantile(uniform_hash(draw), F.col(rate)))
+        .withColumn(first, F.explode(_counting(F.lit(0), F.col(copies), _COPIES_PER_RUN)))
     )
-    rated = join_stored(boxed, rates.select(F.struct("source").alias("origin"), "rate"), ["origin"])
-    copies = poisson_quantile(uniform_hash("seed"), F.col("rate"))
-    runs = rated.select("row", "seed", copies.alias("copies")).withColumn(
-        "first", F.explode(_counting(F.lit(0), F.col("copies"), _COPIES_PER_RUN))
+    partitions = shuffle_partitions(docs.sparkSession)
+    if not rates.where(F.col(rate) > _COPIES_PER_RUN).isEmpty():
+        runs = runs.repartition(partitions, draw, first)
+
+    stop = F.least(F.col(first) + _COPIES_PER_RUN, F.col(copies))
+    mixed = (
+        runs.withColumn(number, F.explode(_counting(F.col(first), stop)))
+        .withColumns({"copy_no": F.col(number), "shuffle_key": uniform_hash(draw, number)})
+        .drop(origin, rate, draw, copies, first, number)
     )
-    partitions = shuffle_partitions(spark)
-    if not rates.where(F.col("rate") > _COPIES_PER_RUN).isEmpty():
-        runs = runs.repartition(partitions, "seed", "first")
-
-    stop = F.least(F.col("first") + _COPIES_PER_RUN, F.col("copies"))
-    mixed = runs.select("row", "seed", F.explode(_counting(F.col("first"), stop)).alias("copy_no"))
-    mixed = mixed.select("row", "copy_no", uniform_hash("seed", "copy_no").alias("shuffle_key"))
     # The keys are uniform, so equal ranges are equally full and no sample has to be drawn first.
     ranges = mixed.repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
-    return unboxed(
-        ranges.sortWithinPartitions("shuffle_key"),
-        copy_no=F.col("copy_no"),
-        shuffle_key=F.col("shuffle_key"),
-    )
+    return ranges.sortWithinPartitions("shuffle_key")
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:

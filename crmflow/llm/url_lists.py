@@ -9,7 +9,7 @@ their product, and the timeline of a very common host is cut into slices.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmflow.llm.frames import join_stored, sortable, unboxed, working_tables
+from crmflow.llm.frames import join_stored, private_name, sortable, working_tables
 from crmflow.operators.joins import lookup_join
 from crmflow.operators.timeline import Timeline, following, greatest_before
 from crmflow.operators.versions import latest_per_key
@@ -77,22 +77,22 @@ def judge_captures(
     capture = F.struct(
         F.col(url_column).alias("url"), F.col(time_column).cast("timestamp").alias("at")
     )
-    boxed = captures.select(capture.alias("capture"), F.struct("*").alias("row"))
+    dated = captures.select(capture.alias("capture")).where("capture.at IS NOT NULL")
     with working_tables(captures.sparkSession) as store:
         intervals = store(validity_intervals(entries))
         listed = store(intervals.select(*_LIST_KEY).distinct())
         deepest = intervals.agg(F.max("labels"), F.max("segments")).first()
         patterns = _covering_patterns(F.col("capture.url"), deepest[0] or 1, deepest[1] or 0)
-        probes = boxed.where("capture.at IS NOT NULL").select(
-            "capture", F.explode(patterns).alias("pattern")
-        )
+        probes = dated.withColumn("pattern", F.explode(patterns))
         active = _as_of(store(join_stored(probes, listed, ["pattern"], "inner")), intervals)
         ranked = active.withColumn("allows", F.col("action") == "allow")
         deciding = latest_per_key(ranked, ["capture"], ["labels", "segments", "allows", "list_name"])
-        rule = F.struct(*_LIST_KEY, "action", "valid_from", "valid_to")
-        rules = materialize(deciding.select("capture", rule.alias("rule")))
-    judged = lookup_join(boxed, rules, ["capture"])
-    return unboxed(judged, blocked=F.col("rule.action").eqNullSafe("block"), rule=F.col("rule"))
+        interval = F.struct(*_LIST_KEY, "action", "valid_from", "valid_to")
+        rules = materialize(deciding.select("capture", interval))
+    key, rule = private_name("capture"), private_name("rule")
+    judged = lookup_join(captures.withColumn(key, capture), rules.toDF(key, rule), [key])
+    verdict = {"blocked": F.col(rule)["action"].eqNullSafe("block"), "rule": F.col(rule)}
+    return judged.withColumns(verdict).drop(key, rule)
 
 
 def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
