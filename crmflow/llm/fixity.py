@@ -54,15 +54,14 @@ def audit_replicas(
 
     with working_tables(leaves.sparkSession) as store:
         leaves = store(leaves.select(*_PLACE, "length", "digest").distinct())
-        levels = [leaves.where(is_placed), *merkle_levels(leaves.where(is_placed), range_bytes, store)]
-        roots = store(_compare(levels.pop(), len(replicas)))
-
-        suspects = roots.where("NOT agreed")
-        for width in (None, *reversed(range_bytes)):
-            parents = store(suspects.selectExpr("file", "offset AS parent"))
-            children = levels.pop().withColumn("parent", _range_start(width))
-            children = join_stored(children, parents, ["file", "parent"], "left_semi")
-            suspects = _compare(children, len(replicas)).where("NOT agreed")
+        placed = leaves.where(is_placed)
+        *branches, roots = merkle_levels(placed, range_bytes, store)
+        compared = roots = store(_compare(roots, len(replicas)))
+        width = None
+        for nodes, own_width in reversed(list(zip(branches, range_bytes, strict=True))):
+            compared = _compare(_below_mismatches(nodes, compared, width, store), len(replicas))
+            width = own_width
+        suspects = _below_mismatches(placed, compared, width, store)
 
         intact = roots.where("agreed").selectExpr(
             "file", "'intact' AS status", "digest AS found", "digest AS expected"
@@ -70,7 +69,7 @@ def audit_replicas(
         unplaced = leaves.where(~is_placed.eqNullSafe(True)).selectExpr(
             *_PLACE, "'unplaced' AS status", "length", "digest AS found"
         )
-        report = _outvoted(children, replicas).unionByName(intact, allowMissingColumns=True)
+        report = _outvoted(suspects, replicas).unionByName(intact, allowMissingColumns=True)
         return materialize(report.unionByName(unplaced, allowMissingColumns=True))
 
 
@@ -110,7 +109,16 @@ def _range_start(width: int | None) -> Column:
 def _compare(nodes: DataFrame, replica_count: int) -> DataFrame:
     everywhere = (F.count("*") == replica_count) & (F.count("digest") == replica_count)
     agreed = everywhere & (F.min("digest") == F.max("digest"))
-    return nodes.groupBy("file", "offset").agg(agreed.alias("agreed"), F.min("digest").alias("digest"))
+    verdict = [agreed.alias("agreed"), F.min("digest").alias("digest")]
+    return nodes.groupBy("file", "offset").agg(*verdict)
+
+
+def _below_mismatches(
+    nodes: DataFrame, parents: DataFrame, parent_width: int | None, store: Store
+) -> DataFrame:
+    mismatches = store(parents.where("NOT agreed").selectExpr("file", "offset AS parent"))
+    children = nodes.withColumn("parent", _range_start(parent_width))
+    return join_stored(children, mismatches, ["file", "parent"], "left_semi")
 
 
 def _outvoted(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
