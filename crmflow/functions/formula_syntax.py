@@ -1,7 +1,8 @@
 """Put a calculation formula into postfix order, the form in which Spark evaluates it.
 
 A formula is made of numbers, property names, ``+ - * /``, comparisons, brackets,
-``min(...)``, ``max(...)``, ``abs(x)`` and ``if x then y else z``.
+``min(...)``, ``max(...)``, ``abs(x)`` and ``if x then y else z``. What is not finished yet waits on
+a list, so formulas may be nested to any depth.
 """
 
 import re
@@ -10,62 +11,66 @@ from collections import deque
 # A step is its operation, and the number or the property name that it pushes, if any.
 Step = tuple[str, float | None, str | None]
 
-# Binary operators, from the loosest to the tightest.
-_LEVELS = (("<", "<=", ">", ">=", "=", "!="), ("+", "-"), ("*", "/"))
+# How tightly each operator binds. An ``else`` branch reaches as far as it can.
+_BINARY = {**dict.fromkeys(("<", "<=", ">", ">=", "=", "!="), 1), "+": 2, "-": 2, "*": 3, "/": 3}
+_BINDING = {"else": 0, **_BINARY, "negate": 4, "abs": 4}
 _NUMBER = re.compile(r"[0-9]*\.[0-9]+|[0-9]+")
 _NAME = re.compile(r"[A-Za-z0-9_]+")
 _TOKEN = re.compile(rf"[0-9]*\.[0-9]+|{_NAME.pattern}|[<>!]=|\S")
+_EDGE = ""
 
 
 def to_postfix(formula: str) -> list[Step] | None:
     """The formula's steps, or ``None`` if it is malformed."""
-    tokens = deque([*_TOKEN.findall(formula), ""])
+    tokens = deque([*_TOKEN.findall(formula), _EDGE])
+    steps, waiting = [], [_EDGE]
     try:
-        return _until(tokens, "")
-    except (ValueError, RecursionError):
+        while tokens:
+            steps.append(_read_operand(tokens, waiting))
+            while tokens and not _read_operator(tokens.popleft(), waiting, steps):
+                pass
+    except ValueError:
         return None
-
-
-def _apply(operation: str) -> list[Step]:
-    return [(operation, None, None)]
-
-
-def _until(tokens: deque[str], closing: str) -> list[Step]:
-    steps = _expression(tokens)
-    if tokens.popleft() != closing:
-        raise ValueError(f"Expected {closing!r}")
     return steps
 
 
-def _expression(tokens: deque[str], level: int = 0) -> list[Step]:
-    if level == len(_LEVELS):
-        return _operand(tokens)
-    steps = _expression(tokens, level + 1)
-    while tokens[0] in _LEVELS[level]:
-        operator = tokens.popleft()
-        steps += _expression(tokens, level + 1) + _apply(operator)
-    return steps
+def _read_operand(tokens: deque[str], waiting: list[str]) -> Step:
+    """The next number or name. All that opens before it is put on ``waiting``."""
+    while True:
+        token = tokens.popleft()
+        if token in ("(", "if") or (token == "abs" and tokens[0] == "("):
+            waiting.append(token)
+        elif token == "-":
+            waiting.append("negate")
+        elif token in ("min", "max") and tokens[0] == "(":
+            waiting.append(token + tokens.popleft())
+        elif _NUMBER.fullmatch(token):
+            return "number", float(token), None
+        elif _NAME.fullmatch(token):
+            return "property", None, token
+        else:
+            raise ValueError(f"Unexpected {token!r}")
+
 
+def _read_operator(token: str, waiting: list[str], steps: list[Step]) -> bool:
+    """Finish what the token after an operand ends, and say whether another operand must follow."""
+    while _BINDING.get(waiting[-1], -1) >= _BINARY.get(token, 0):
+        operator = waiting.pop()
+        steps.append(("if" if operator == "else" else operator, None, None))
+    if token in _BINARY:
+        waiting.append(token)
+        return True
 
-def _operand(tokens: deque[str]) -> list[Step]:
-    token = tokens.popleft()
-    if token == "(":
-        return _until(tokens, ")")
-    if token == "-":
-        return _operand(tokens) + _apply("negate")
-    if token == "if":
-        return _until(tokens, "then") + _until(tokens, "else") + _expression(tokens) + _apply("if")
-    if token == "abs" and tokens[0] == "(":
-        return _operand(tokens) + _apply("abs")
-    if token in ("min", "max") and tokens[0] == "(":
-        tokens.popleft()
-        steps = _expression(tokens)
-        while (separator := tokens.popleft()) == ",":
-            steps += _expression(tokens) + _apply(token)
-        if separator == ")":
-            return steps
-    elif _NUMBER.fullmatch(token):
-        return [("number", float(token), None)]
-    elif _NAME.fullmatch(token):
-        return [("property", None, token)]
+    match waiting.pop(), token:
+        case ("(", ")") | ("", ""):
+            return False
+        case ("if", "then") | ("then", "else"):
+            waiting.append(token)
+            return True
+        case ("min(" | "max(" | "min," | "max," as call, "," | ")"):
+            if call.endswith(","):
+                steps.append((call[:-1], None, None))
+            if token == ",":
+                waiting.append(f"{call[:-1]},")
+            return token == ","
     raise ValueError(f"Unexpected {token!r}")

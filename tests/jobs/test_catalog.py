@@ -117,3 +117,14 @@ def test_chains_of_any_depth(spark, inputs):
 )
 def test_malformed_formulas(formula):
     assert to_postfix(formula) is None
+
+
+def test_formulas_of_any_depth(spark, inputs):
+    branches = " ".join(f"if amount = {n} then {2 * n} else" for n in range(1000))
+    entries = calculated(chosen=f"{branches} -1", nested=f"{'-(' * 3001}amount{')' * 3001}")
+    folder = inputs(
+        property_responses=[response({"name": "amount"}, *entries)],
+        deal_updates=deliveries(record("1", amount="999")),
+    )
+    values = evaluate_calculated_properties(spark, folder)
+    assert rows_of(values, "property_name", "value") == [("chosen", 1998), ("nested", -999)]
