@@ -8,16 +8,24 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from crmflow import files
 from crmflow.jobs import JOBS
 from crmflow.session import build_session
 from crmflow.sinks.database import DatabaseSettings
+from crmflow.sinks.exports import current_folder
 from crmflow.sinks.tables import publish
+from crmflow.sources.inputs import RAW_FIELD_NAMES, InputFolder
 
 
 def _database_settings(path: str) -> DatabaseSettings:
     return DatabaseSettings(**json.loads(Path(path).read_text()))
 
 
+def _field_name(pair: str) -> tuple[str, str]:
+    name, spelling = pair.split("=")
+    return name, spelling
+
+
 # How each keyword argument of a job is given on the command line.
 _OPTIONS = {
     "count": {"type": int, "help": "deals to list per sales pipeline"},
@@ -28,11 +36,12 @@ _OPTIONS = {
     },
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '30 seconds', say"},
     "idle_days": {"type": int, "help": "days without an update that make a deal idle"},
+    "keep_days": {"type": int, "help": "days for which superseded extracts are kept"},
     "last_only": {"action": "store_true", "help": "put only the last deal into the snapshot"},
     "max_files_per_batch": {"type": int, "help": "work through a backlog in batches of this size"},
     "min_similarity": {"type": float, "help": "least share of common trigrams"},
     "only": {"nargs": "+", "metavar": "JOB", "help": "run just these jobs"},
-    "properties_per_part": {"type": int, "help": "property columns per part of the wide table"},
+    "properties": {"metavar": "COLUMNS", "help": "with types, as in 'region string, seats int'"},
     "run_id": {"help": "names the run; repeat it to resume a failed one"},
     "standard_types": {"nargs": "+", "metavar": "TYPE", "help": "standard object types to include"},
     "strict": {"action": "store_true", "help": "fail if any extract is incomplete"},
@@ -42,8 +51,19 @@ _OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name. A report is published, or else its start is shown."""
-    options = vars(build_parser().parse_args(arguments))
+    """Run the job that the arguments name. A report is published, or else its start is shown.
+
+    After a job that writes tables, the current folder of each export in the output is printed.
+    """
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    field_names = dict(options.pop("field_names", ()))
+    options["input_dir"] = [
+        *[InputFolder(path, field_names) for path in options.pop("input", ())],
+        *[InputFolder(path, RAW_FIELD_NAMES) for path in options.pop("raw_input", ())],
+    ]
+    if not options["input_dir"]:
+        parser.error("--input or --raw-input is required")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("crmflow").setLevel(logging.INFO)
 
@@ -52,6 +72,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.pop("master", None))
     if _writes_tables(job):
         job(spark, **options)
+        for table in files.list_names(spark, options["output_dir"]):
+            if folder := current_folder(spark, f"{options['output_dir']}/{table}"):
+                print(f"{table}: {folder}")
     elif output_dir := options.pop("output_dir", None):
         publish(job(spark, **options), f"{output_dir}/{name}")
     else:
@@ -70,7 +93,17 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             argument_default=argparse.SUPPRESS,
         )
-        command.add_argument("--input", dest="input_dir", required=True, help="folder to read")
+        command.add_argument("--input", nargs="+", metavar="DIR", help="folders to read as one")
+        command.add_argument(
+            "--raw-input", nargs="+", metavar="DIR", help="the same, for pages in camelCase"
+        )
+        command.add_argument(
+            "--field-names",
+            nargs="+",
+            type=_field_name,
+            metavar="NAME=SPELLING",
+            help="record fields that the pages of --input spell otherwise",
+        )
         command.add_argument(
             "--output", dest="output_dir", required=_writes_tables(job), help="folder to write to"
         )

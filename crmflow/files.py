@@ -1,5 +1,7 @@
 """Folder operations on whichever file system Spark is configured for."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are spellings of the same place."""
+    (system, location), (other_system, other_location) = resolve(spark, path), resolve(spark, other)
+    return system.makeQualified(location) == other_system.makeQualified(other_location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
     system, location = resolve(spark, folder)
@@ -27,6 +35,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """When the file or folder last changed, in milliseconds since 1970."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Make one line the whole content of a file."""
+    system, location = resolve(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(f"{line}\n".encode())
+
+
+def read_line(spark: SparkSession, path: str) -> str:
+    """What ``write_line`` wrote."""
+    system, location = resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode().removesuffix("\n")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if there is one already."""
     system, location = resolve(spark, path)

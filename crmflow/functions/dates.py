@@ -1,5 +1,7 @@
 """Calendar arithmetic in UTC that does not depend on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ def to_month(time: Column | str) -> Column:
     return F.trunc(to_day(time), "month")
 
 
+def start_of_day(day: date) -> Column:
+    """The instant at which a UTC day begins."""
+    return F.expr(f"TIMESTAMP '{day}T00:00:00Z'")
+
+
+def month_after(month: date) -> date:
+    """The first day of the following month."""
+    return date(month.year + month.month // 12, month.month % 12 + 1, 1)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The exact time from ``start`` to ``end`` in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

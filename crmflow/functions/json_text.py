@@ -1,38 +1,73 @@
 """Move between JSON text and nested values."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from crmflow.functions.evaluation import with_evaluated
-from crmflow.schemas import FLAG, TEXT, struct_of
+from crmflow.schemas import TEXT, struct_of
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+# A field name that no text can know, and so none can imitate the envelope around it.
+_SECRET = f"k{uuid.uuid4().hex}"
+
+
+def parse_whole(
+    text: Column,
+    schema: DataType,
+    strict_types: bool = False,
+    then: Callable[[Column], Column] = lambda value: value,
+) -> Column:
+    """The text parsed, or null unless all of it is JSON. ``then`` may use the value many times.
+
+    The schema is a struct, or a map of texts or arrays. A field of the wrong type becomes null;
+    with ``strict_types`` the whole value does.
+
+    Spark's parser stops after the first value and may keep the start of a broken one. The text
+    is therefore put into an array before an end mark, which comes second only if the text is
+    exactly one value.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":[]}}]}}'))
+    is_struct = isinstance(schema, StructType)
+    marked = struct_of(schema, **{_SECRET: TEXT}) if is_struct else schema
+    envelope = struct_of(**{_SECRET: ArrayType(marked)}, misfit=TEXT)
+
+    def unwrap(parsed: Column) -> Column:
+        sound = parsed["misfit"].isNull()
+        if not strict_types:
+            sound = sound | F.isnotnull(F.try_parse_json(wrapped))
+        value, end = F.get(parsed[_SECRET], 0), F.get(parsed[_SECRET], 1)
+        result = then(value.dropFields(_SECRET) if is_struct else value)
+        return F.when(end[_SECRET].isNotNull() & sound, result)
+
+    return F.transform(F.array(F.from_json(wrapped, envelope, _STANDARD_JSON)), unwrap)[0]
 
 
 def with_json(
     rows: DataFrame, name: str, text: str, schema: DataType, strict_types: bool = False
 ) -> DataFrame:
-    """Add the column ``name``: the column ``text`` parsed, or null unless all of it is JSON.
+    """Add the column ``name``: ``parse_whole`` of the column ``text``, computed once per row."""
+    return with_evaluated(rows, name, parse_whole(F.col(text), schema, strict_types))
 
-    A field of the wrong type becomes null; with ``strict_types`` the whole value does.
 
-    Spark's parser stops after the first value and may keep the start of a broken one. The text
-    is therefore put into an envelope whose last field is only reached if the text ends cleanly.
-    """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
-    envelope = struct_of(values=ArrayType(schema), ended=FLAG, misfit=TEXT)
-    parsed = with_evaluated(rows, "_envelope", F.from_json(wrapped, envelope, _STANDARD_JSON))
-    sound = F.isnull("_envelope.misfit")
-    if not strict_types:
-        sound = sound | F.isnotnull(F.try_parse_json(wrapped))
-    whole = F.expr("_envelope.ended AND size(_envelope.values) = 1")
-    value = F.when(whole & sound, F.get("_envelope.values", 0))
-    return parsed.withColumn(name, value).drop("_envelope")
+def array_entries(text: Column, name: str) -> Column:
+    """The JSON text of each entry in the array ``name`` of a JSON object."""
+    texts = F.from_json(text, f"{name} array<string>")[name]
+    values = F.from_json(text, f"{name} array<variant>")[name]
+
+    # Read as text, an entry stays as it was written, except that a string loses its quotes.
+    def spelled(entry: Column, value: Column) -> Column:
+        quoted = F.when(F.schema_of_variant(value) == "STRING", F.to_json(value))
+        return F.coalesce(quoted, entry, F.lit("null"))
+
+    return F.zip_with(texts, F.coalesce(values, F.array()), spelled)
 
 
 def nested_to_json(value: Column | str, indent: bool = False) -> Column:

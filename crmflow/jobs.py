@@ -17,6 +17,7 @@ from crmflow.plans.catalog.export import (
     export_property_options,
 )
 from crmflow.plans.catalog.formulas import evaluate_calculated_properties, formula_lineage
+from crmflow.plans.contacts.cohorts import contact_conversion_cohorts
 from crmflow.plans.contacts.duplicates import (
     cluster_duplicate_contacts,
     merge_contacts_by_email,
@@ -25,6 +26,7 @@ from crmflow.plans.contacts.duplicates import (
 from crmflow.plans.contacts.links import deal_contact_links, won_amount_by_company
 from crmflow.plans.contacts.marketing import marketable_contacts_by_domain
 from crmflow.plans.exports.records import export_contacts, export_deals
+from crmflow.plans.exports.refresh import refresh_current_exports
 from crmflow.plans.exports.reporting import build_reporting_tables
 from crmflow.plans.exports.snapshots import export_dated_snapshots, last_deal_snapshots
 from crmflow.plans.exports.wide import flatten_all_properties
@@ -35,7 +37,7 @@ from crmflow.plans.extracts.unpack import unpack_record_pages
 from crmflow.plans.history.contacts import contact_property_changes
 from crmflow.plans.history.deals import deal_version_history, unpack_property_history
 from crmflow.plans.loads.contacts import load_contacts
-from crmflow.plans.loads.database import load_deals_to_database
+from crmflow.plans.loads.database import load_deals_to_database, stage_deals_in_database
 from crmflow.plans.loads.deals import deal_totals_after_load, load_deals, load_deals_from_json
 from crmflow.plans.loads.dry_run import (
     pending_deal_inserts,
@@ -43,8 +45,10 @@ from crmflow.plans.loads.dry_run import (
     plan_merge_changes,
 )
 from crmflow.plans.loads.incremental import stage_incremental_deals
+from crmflow.plans.loads.landing_folders import stage_landing_folders
 from crmflow.plans.loads.monthly import load_deals_monthly, resume_stopped_load
 from crmflow.plans.loads.rebuild import replay_staged_loads
+from crmflow.plans.loads.snapshots import load_deal_snapshots, load_exported_deals
 from crmflow.plans.loads.staging import compact_staging, merge_staging_to_final, stage_deal_updates
 from crmflow.plans.nightly import run_all_jobs
 from crmflow.plans.quality.lateness import measure_feed_lateness
@@ -65,6 +69,10 @@ from crmflow.plans.sales.totals import (
     final_deal_totals,
     stage_totals_rollup,
 )
+from crmflow.plans.upkeep.backfill import backfill_new_properties
+from crmflow.plans.upkeep.deletions import mark_deleted_deals
+from crmflow.plans.upkeep.erasure import erase_archived_contacts
+from crmflow.plans.upkeep.retention import expire_old_extracts
 from crmflow.streaming.activity import stream_daily_activity, stream_edit_bursts
 from crmflow.streaming.events import stream_extract_completion, stream_stage_changes
 from crmflow.streaming.loads import stream_load_deals, stream_stage_once
@@ -85,6 +93,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         export_dated_snapshots,
         last_deal_snapshots,
         flatten_all_properties,
+        refresh_current_exports,
         property_usage,
         suggest_property_types,
         type_values_by_catalog,
@@ -111,6 +120,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         compact_staging,
         merge_staging_to_final,
         stage_deal_updates,
+        load_deal_snapshots,
+        load_exported_deals,
+        stage_landing_folders,
+        stage_deals_in_database,
+        backfill_new_properties,
+        mark_deleted_deals,
+        erase_archived_contacts,
+        expire_old_extracts,
         run_all_jobs,
         measure_feed_lateness,
         approx_frequent_values,
@@ -140,6 +157,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         deal_contact_links,
         won_amount_by_company,
         marketable_contacts_by_domain,
+        contact_conversion_cohorts,
         stream_daily_activity,
         stream_edit_bursts,
         stream_extract_completion,

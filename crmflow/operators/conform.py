@@ -29,7 +29,7 @@ def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Da
     typed = [
         field.name
         if rows.schema[field.name].dataType == field.dataType
-        else _convert(rows[field.name], rows.schema[field.name].dataType, field.dataType)
+        else convert(rows[field.name], rows.schema[field.name].dataType, field.dataType)
         for field in schema
     ]
     return rows.select(*keep, *typed).toDF(*keep, *schema.names)
@@ -43,7 +43,8 @@ def conform_records(records: DataFrame, schema: StructType, keep: Sequence[str]
     return conform(records, schema, keep)
 
 
-def _convert(value: Column, source: DataType, target: DataType) -> Column:
+def convert(value: Column, source: DataType, target: DataType) -> Column:
+    """One value in another type, as ``conform`` makes it."""
     if source == TEXT:
         if isinstance(target, NumericType):
             return coerce_number(value, target)

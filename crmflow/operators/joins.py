@@ -36,7 +36,7 @@ def group_join(
 
 
 class BatchKeys:
-    """The keys of a batch, to divide a far larger table into what the batch touches and the rest.
+    """The keys of a batch, to find what the batch touches in a far larger table.
 
     The batch is counted. If it is small enough, the hashes of its keys are broadcast and the table
     is only scanned; otherwise both are shuffled. A key whose hash collides counts as touched.
@@ -45,21 +45,25 @@ class BatchKeys:
     def __init__(self, batch: DataFrame, keys: Sequence[str]) -> None:
         self._hash = F.xxhash64(*keys).alias("_batch_key")
         self._hashes = batch.select(self._hash)
-        self._is_small = batch.count() <= max_broadcast_keys(batch.sparkSession)
+        self._remainders: dict[int, set[int]] = {}
+        self.count = batch.count()
+        self.is_small = self.count <= max_broadcast_keys(batch.sparkSession)
 
     def touched(self, table: DataFrame) -> DataFrame:
         """The table's rows with a key of the batch."""
-        return self._join(table, "left_semi")
-
-    def untouched(self, table: DataFrame) -> DataFrame:
-        """All of the table's other rows."""
-        return self._join(table, "left_anti")
-
-    def _join(self, table: DataFrame, how: str) -> DataFrame:
         hashed = table.select("*", self._hash)
-        if self._is_small:
-            return hashed.join(F.broadcast(self._hashes), "_batch_key", how).drop("_batch_key")
-        return lookup_join(hashed, self._hashes.distinct(), ["_batch_key"], how).drop("_batch_key")
+        if self.is_small:
+            found = hashed.join(F.broadcast(self._hashes), "_batch_key", "left_semi")
+        else:
+            found = lookup_join(hashed, self._hashes.distinct(), ["_batch_key"], "left_semi")
+        return found.drop("_batch_key")
+
+    def remainders(self, divisor: int) -> set[int]:
+        """What the keys' hashes leave when divided: at most ``divisor`` numbers."""
+        if divisor not in self._remainders:
+            found = self._hashes.select(F.pmod("_batch_key", F.lit(divisor))).distinct()
+            self._remainders[divisor] = {remainder for (remainder,) in found.collect()}
+        return self._remainders[divisor]
 
 
 def _matched_rows(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

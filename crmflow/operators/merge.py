@@ -6,11 +6,13 @@ source row replaces the target's as a whole, nulls included, and nothing is ever
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmflow.operators.versions import latest_per_key
 
+_IS_CHANGE = "action IN ('insert', 'update')"
+
 
 def pick_winners(
     rows: DataFrame, arrival: Sequence[str], key: str = "id", version: str = "updated_at"
@@ -41,16 +43,6 @@ def plan_merge(
     return old.join(new, key, "full").withColumn("action", action)
 
 
-def merged_row() -> Column:
-    """The side of a ``plan_merge`` row that the merged table holds."""
-    return F.expr("if(action IN ('insert', 'update'), new, old)")
-
-
-def apply_merge(plan: DataFrame) -> DataFrame:
-    """The table that results from a ``plan_merge``."""
-    return plan.select(merged_row().alias("merged")).select("merged.*")
-
-
 def upsert(
     target: DataFrame, source: DataFrame, key: str = "id", version: str = "updated_at"
 ) -> DataFrame:
@@ -58,7 +50,15 @@ def upsert(
 
     A tie keeps the target's row, so merging the same source twice changes nothing.
     """
-    return apply_merge(plan_merge(target, source, key, version))
+    plan = plan_merge(target, source, key, version)
+    return plan.selectExpr(f"if({_IS_CHANGE}, new, old) AS merged").select("merged.*")
+
+
+def merge_changes(
+    target: DataFrame, source: DataFrame, key: str = "id", version: str = "updated_at"
+) -> DataFrame:
+    """Only the rows that an ``upsert`` inserts or replaces others with."""
+    return plan_merge(target, source, key, version).where(_IS_CHANGE).select("new.*")
 
 
 def merge_offers(
@@ -73,13 +73,7 @@ def merge_offers(
     Held rows keep their ``arrival`` columns, which are null in the rows that were there before
     any offer. Only those win ties, and block all offers if they have no version.
     """
-    return strongest_claims(held.unionByName(offers), arrival, key, version)
-
-
-def strongest_claims(
-    rows: DataFrame, arrival: Sequence[str], key: str = "id", version: str = "updated_at"
-) -> DataFrame:
-    """The row of each non-null key that ``merge_offers`` keeps among held and offered ones."""
+    rows = held.unionByName(offers)
     original = F.isnull(arrival[-1])
     ranked = rows.where(F.isnotnull(key)).withColumns(
         {"_frozen": original & F.isnull(version), "_original": original}

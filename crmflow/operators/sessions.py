@@ -16,10 +16,16 @@ def sessionize(events: DataFrame, key: str, time: str, gap_seconds: int) -> Data
     slots = events.groupBy(key, F.floor(F.unix_seconds(time) / gap_seconds).alias("slot")).agg(
         F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("events")
     )
-    in_order = Window.partitionBy(key).orderBy("slot")
-    pause = micros_between(F.lag("last").over(in_order), "first")
+    return merge_sessions(slots.drop("slot"), key, gap_seconds)
+
+
+def merge_sessions(parts: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """Join the parts of sessions, with the columns of ``sessionize``, that no pause divides."""
+    in_order = Window.partitionBy(key).orderBy("first", "last")
+    busy_until = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = micros_between(busy_until, "first")
     return (
-        slots.withColumn("after_pause", pause > gap_seconds * MICROS_PER_SECOND)
+        parts.withColumn("after_pause", pause > gap_seconds * MICROS_PER_SECOND)
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy(key, "session")
         .agg(F.min("first"), F.max("last"), F.sum("events"))

@@ -94,15 +94,18 @@ class Timeline:
 
     ``rows`` only decides where to cut, so it may be any cheap superset of the rows annotated
     later. In those, ``order`` is never null and is unique within a key. A key that can be null
-    has to be wrapped in a struct.
+    has to be wrapped in a struct. Keys of up to ``whole_rows`` rows, by default the session's
+    setting for hot keys, are never cut.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: str) -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: str, whole_rows: int | None = None
+    ) -> None:
         self._keys = list(keys)
         self.order = order
         self._bucket_count = max(_MIN_BUCKETS, _OVERFULL * shuffle_partitions(rows.sparkSession))
         self._bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(self._bucket_count))
-        hot_sizes, slice_rows = self._find_hot_buckets(rows)
+        hot_sizes, slice_rows = self._find_hot_buckets(rows, whole_rows)
         self._is_hot = self._bucket.isin(sorted(hot_sizes))
         self._cuts = self._find_cuts(rows, slice_rows) if hot_sizes else []
 
@@ -157,9 +160,9 @@ class Timeline:
             }
         )
 
-    def _find_hot_buckets(self, rows: DataFrame) -> tuple[dict[int, int], int]:
+    def _find_hot_buckets(self, rows: DataFrame, least: int | None) -> tuple[dict[int, int], int]:
         """The sizes of the overfull buckets, and the size above which a bucket is overfull."""
-        least = hot_key_rows(rows.sparkSession)
+        least = least or hot_key_rows(rows.sparkSession)
         counts = rows.groupBy(self._bucket).count().where(F.col("count") > least)
         sizes = dict(counts.collect())
         limit = max(least, math.ceil(_OVERFULL * sum(sizes.values()) / self._bucket_count))

@@ -5,11 +5,13 @@ therefore sends only its best rows of a key, and a key with a third of all rows
 than any other. Unlike an aggregate over a struct, this also lets unused columns be pruned.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crmflow.operators.records import union_by_name
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -34,3 +36,26 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, where all rows of a key are known to be identical."""
     return top_per_key(rows, keys, keys, 1, "_place").drop("_place")
+
+
+def topmost(
+    layers: Sequence[DataFrame],
+    keys: Sequence[str],
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """All rows of each key from the last layer that has it. ``narrow`` may first leave keys out."""
+    if len(layers) == 1:
+        return narrow(layers[0])
+    numbered = union_by_name(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
+    depth = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
+    return narrow(numbered).withColumn("_layer", depth).where("_layer = 1").drop("_layer")
+
+
+def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """``topmost`` for non-null keys. The first layer is not shuffled if the others are small."""
+    base, *changes = layers
+    if not changes:
+        return base
+    changed = union_by_name(rows.select(*keys) for rows in changes)
+    unchanged = base.join(changed, [base[key] == changed[key] for key in keys], "left_anti")
+    return union_by_name([unchanged, topmost(changes, keys)])

@@ -31,7 +31,12 @@ _SHORTHAND_USE = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([^()]+)\)")
 def plain_sql(job_name: str) -> str:
     """One self-contained statement. Its timestamps are UTC without a zone."""
     (path,) = _PACKAGE.rglob(f"{job_name}.sql")
-    statement = f"{_SHARED_VIEWS.read_text()}\nSELECT * FROM (\n{path.read_text()})"
+    return with_shared_views(path.read_text())
+
+
+def with_shared_views(query: str) -> str:
+    """The query after the shared views, with all shorthands spelled out."""
+    statement = f"{_SHARED_VIEWS.read_text()}\nSELECT * FROM (\n{query})"
     return _SHORTHAND_USE.sub(lambda use: _SHORTHANDS[use[1]].replace("@", use[2]), statement)
 
 

@@ -16,12 +16,13 @@ from crmflow.sources.definitions import (
     scan_property_definitions,
 )
 from crmflow.sources.feeds import FEED_INPUTS, current_records
+from crmflow.sources.inputs import Inputs
 
 _PROPERTY_KEY = (*OBJECT_KEY, "property_name")
 _MIN_READABLE_SHARE = 0.95
 
 
-def property_usage(spark: SparkSession, input_dir: str) -> DataFrame:
+def property_usage(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Report how often each property is filled, including the unused and the undefined ones."""
     entry = F.posexplode_outer("properties").alias("pos", "property_name", "value")
     # A record is counted with its first property, so one pass gives both counts.
@@ -53,7 +54,7 @@ def property_usage(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def type_values_by_catalog(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Type and validate every filled property of the current deals by its declared type.
 
@@ -91,7 +92,7 @@ def type_values_by_catalog(
     return publish(checked, f"{output_folder(spark, output_dir)}/typed_deal_values")
 
 
-def unique_value_violations(spark: SparkSession, input_dir: str) -> DataFrame:
+def unique_value_violations(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Find the values that current records share although their property is declared unique."""
     responses = latest_responses(
         spark, input_dir, *FEED_INPUTS, attributes=["name", "has_unique_value"]
@@ -116,7 +117,7 @@ def unique_value_violations(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def suggest_property_types(spark: SparkSession, input_dir: str) -> DataFrame:
+def suggest_property_types(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Propose a type for each property that records fill although the catalog does not define it.
 
     The proposal is ``bool``, ``number`` or ``datetime`` if at least 95% of the filled values read
@@ -145,5 +146,5 @@ def suggest_property_types(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _current_contacts_and_deals(spark: SparkSession, input_dir: str) -> DataFrame:
+def _current_contacts_and_deals(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     return union_by_name(current_records(spark, input_dir, kind) for kind in FEED_INPUTS)

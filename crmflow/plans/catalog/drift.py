@@ -14,13 +14,13 @@ from crmflow.sources.definitions import (
     scan_property_definitions,
     select_attributes,
 )
-from crmflow.sources.inputs import read_input
+from crmflow.sources.inputs import Inputs, read_input
 
 # The attributes whose change can break a report.
 WATCHED_ATTRIBUTES = ("archived", "calculation_formula", "field_type", "label", "type")
 
 
-def catalog_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+def catalog_changes(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """List the definitions that were added, removed or changed since the response before."""
     responses = read_input(spark, input_dir, "property_responses")
     lists = drop_copies(select_attributes(responses, "name", *WATCHED_ATTRIBUTES), ["response_id"])
@@ -48,7 +48,7 @@ def catalog_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def audit_custom_objects(spark: SparkSession, input_dir: str) -> DataFrame:
+def audit_custom_objects(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """List every custom object type, and show the ones that the catalog silently leaves out.
 
     ``status`` is ``cataloged``, ``no_definitions`` for a schema without properties, or

@@ -12,7 +12,7 @@ from crmflow.plans.report import JobReport
 from crmflow.schemas import PROPERTY_DEFINITION
 from crmflow.scratch import materialize, output_folder
 from crmflow.settings import shuffle_partitions
-from crmflow.sinks.exports import write_csv, write_csv_by
+from crmflow.sinks.exports import current_folder, write_csv, write_csv_by
 from crmflow.sinks.tables import publish
 from crmflow.sources.definitions import (
     ALL_STANDARD_TYPES,
@@ -21,6 +21,7 @@ from crmflow.sources.definitions import (
     scan_custom_schemas,
     scan_property_definitions,
 )
+from crmflow.sources.inputs import Inputs
 
 CATALOG_CSV = "catalog_csv"
 DEFAULT_STANDARD_TYPES = ("contacts", "deals")
@@ -63,7 +64,7 @@ def project_property_definition(definitions: DataFrame, *keep: str) -> DataFrame
 
 
 def property_catalog(
-    spark: SparkSession, input_dir: str, standard_types: Sequence[str]
+    spark: SparkSession, input_dir: Inputs, standard_types: Sequence[str]
 ) -> DataFrame:
     """The catalog, and each definition's place ``entry_pos`` in its response."""
     responses = latest_responses(spark, input_dir, attributes=_ATTRIBUTES)
@@ -73,7 +74,7 @@ def property_catalog(
 
 def write_catalog(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Inputs,
     output_dir: str,
     standard_types: Sequence[str] = DEFAULT_STANDARD_TYPES,
 ) -> JobReport:
@@ -86,12 +87,12 @@ def write_catalog(
         lambda: shape(catalog),
         lambda: preview(placed, [*OBJECT_KEY, "entry_pos"]),
     )
-    return JobReport(path, written, row_count, first_rows).logged()
+    return JobReport(current_folder(spark, path), written, row_count, first_rows).logged()
 
 
 def build_property_catalog(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Inputs,
     output_dir: str | None = None,
     standard_types: Sequence[str] = DEFAULT_STANDARD_TYPES,
 ) -> DataFrame:
@@ -101,7 +102,7 @@ def build_property_catalog(
 
 def export_catalog_by_object(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Inputs,
     output_dir: str | None = None,
     standard_types: Sequence[str] = ALL_STANDARD_TYPES,
 ) -> DataFrame:
@@ -124,7 +125,7 @@ def export_catalog_by_object(
 
 
 def export_property_options(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Overwrite ``property_options``, the lookup table of the values that properties allow."""
     responses = latest_responses(spark, input_dir, attributes=["name", "options"])

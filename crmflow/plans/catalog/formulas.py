@@ -12,6 +12,7 @@ from crmflow.functions.formulas import formula_steps, run_steps_sql
 from crmflow.operators.joins import lookup_join
 from crmflow.sources.definitions import OBJECT_KEY, keep_last_entries, latest_responses
 from crmflow.sources.feeds import current_records
+from crmflow.sources.inputs import Inputs
 
 # Breadth-first search from one formula; level n holds the properties n + 1 steps away. A path
 # passes each formula at most once, so their number bounds the depth.
@@ -29,7 +30,7 @@ _DEPENDENCY_LEVELS = """aggregate(
 )"""
 
 
-def formula_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
+def formula_lineage(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Trace every property that each calculated property depends on, and in how few steps.
 
     A property that depends on itself lies on a circle and can never be computed.
@@ -43,7 +44,7 @@ def formula_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def evaluate_calculated_properties(spark: SparkSession, input_dir: str) -> DataFrame:
+def evaluate_calculated_properties(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Compute the calculated properties of each current deal from its account's formulas.
 
     One row per deal and formula. ``status`` is ``ok``; ``no_value`` if an input is missing or
@@ -70,7 +71,7 @@ def evaluate_calculated_properties(spark: SparkSession, input_dir: str) -> DataF
     )
 
 
-def _formulas(spark: SparkSession, input_dir: str, *object_types: str) -> DataFrame:
+def _formulas(spark: SparkSession, input_dir: Inputs, *object_types: str) -> DataFrame:
     """One row per current ``formula``, with the ``levels`` of properties that it depends on."""
     responses = latest_responses(
         spark, input_dir, *object_types, attributes=["name", "calculation_formula"]
@@ -92,7 +93,7 @@ def _formulas(spark: SparkSession, input_dir: str, *object_types: str) -> DataFr
     )
 
 
-def _ordered_deal_formulas(spark: SparkSession, input_dir: str) -> DataFrame:
+def _ordered_deal_formulas(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Each account's deal ``formulas`` in an order in which they can be computed.
 
     A formula depends on more properties than any formula that it uses, so that count sorts them.

@@ -10,11 +10,12 @@ from crmflow.operators.similarity import similar_pairs
 from crmflow.schemas import CONTACT_PROPERTIES
 from crmflow.scratch import materialize
 from crmflow.sources.feeds import FEED_ARRIVAL, current_contacts
+from crmflow.sources.inputs import Inputs
 
 MIN_NAME_SIMILARITY = 0.6
 
 
-def merge_contacts_by_email(spark: SparkSession, input_dir: str) -> DataFrame:
+def merge_contacts_by_email(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Collapse the contacts that share an address into one, with each field's newest value."""
     recency = F.struct("updated_at", *FEED_ARRIVAL)
     best_values = [
@@ -35,7 +36,7 @@ def merge_contacts_by_email(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def cluster_duplicate_contacts(spark: SparkSession, input_dir: str) -> DataFrame:
+def cluster_duplicate_contacts(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Group the contacts of an account that a chain of shared addresses or phone numbers links.
 
     Addresses and numbers are the nodes of a graph, and a contact is the edge between its two. A
@@ -64,7 +65,7 @@ def cluster_duplicate_contacts(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def similar_company_names(
-    spark: SparkSession, input_dir: str, min_similarity: float = MIN_NAME_SIMILARITY
+    spark: SparkSession, input_dir: Inputs, min_similarity: float = MIN_NAME_SIMILARITY
 ) -> DataFrame:
     """Find the pairs of company names in an account that probably mean the same company."""
     names = current_contacts(spark, input_dir).select("account_id", fold("company").alias("name"))

@@ -11,11 +11,12 @@ from crmflow.operators.records import is_active
 from crmflow.scratch import output_folder
 from crmflow.sinks.tables import publish
 from crmflow.sources.feeds import current_contacts, latest_records, read_feed
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.staging import current_deals, read_staging
 
 
 def deal_contact_links(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Write the table ``deal_contact_links``, flagging links to archived or unknown contacts."""
     links = (
@@ -37,7 +38,7 @@ def deal_contact_links(
     return publish(flagged, f"{output_folder(spark, output_dir)}/deal_contact_links")
 
 
-def won_amount_by_company(spark: SparkSession, input_dir: str) -> DataFrame:
+def won_amount_by_company(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Credit each won deal to the company of its first linked contact that has one.
 
     Deals without such a contact form the row with a null account and company.

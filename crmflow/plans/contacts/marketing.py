@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from crmflow.functions.coerce import coerce_boolean
 from crmflow.functions.text import email_address, fold
 from crmflow.sources.feeds import current_contacts
+from crmflow.sources.inputs import Inputs
 
 
-def marketable_contacts_by_domain(spark: SparkSession, input_dir: str) -> DataFrame:
+def marketable_contacts_by_domain(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Count each account's contacts, addresses and marketable contacts by email domain."""
     contacts = current_contacts(spark, input_dir).select(
         "account_id",

@@ -15,8 +15,9 @@ from crmflow.operators.summaries import last_record, preview
 from crmflow.plans.report import JobReport, report_incomplete
 from crmflow.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES, RECORD_JSON_FIELDS
 from crmflow.scratch import materialize, output_folder
-from crmflow.sinks.exports import skip_if_empty, write_csv, write_json
+from crmflow.sinks.exports import current_folder, skip_if_empty, write_csv, write_json
 from crmflow.sources.extracts import Extracts, read_extracts, scan_contacts, scan_deals
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.pages import PAGE_ARRIVAL
 from crmflow.sources.replay import landed
 
@@ -24,7 +25,8 @@ from crmflow.sources.replay import landed
 def write_contact_export(extracts: Extracts, output_dir: str) -> JobReport:
     """Overwrite ``contacts_csv``, unless there is no contact to export."""
     contacts = materialize(type_times(scan_contacts(extracts)))
-    return _write_flat(extracts, contacts, CONTACT_PROPERTIES, f"{output_dir}/contacts")
+    prefix = f"{output_dir}/contacts"
+    return _write_flat(extracts, contacts, contacts.count(), CONTACT_PROPERTIES, prefix)
 
 
 def write_deal_export(extracts: Extracts, output_dir: str, last_only: bool = False) -> JobReport:
@@ -33,17 +35,18 @@ def write_deal_export(extracts: Extracts, output_dir: str, last_only: bool = Fal
     With ``last_only`` the snapshot is a sample: just the deal that arrived last.
     """
     deals = materialize(type_times(scan_deals(extracts)))
+    count = deals.count()
     snapshot = project_snapshot(last_record(deals, PAGE_ARRIVAL) if last_only else deals)
     report, _ = run_together(
         deals.sparkSession,
-        lambda: _write_flat(extracts, deals, DEAL_PROPERTIES, f"{output_dir}/deals"),
-        lambda: skip_if_empty(write_json, snapshot, f"{output_dir}/deals_json"),
+        lambda: _write_flat(extracts, deals, count, DEAL_PROPERTIES, f"{output_dir}/deals"),
+        lambda: skip_if_empty(write_json, snapshot, f"{output_dir}/deals_json", count),
     )
     return report
 
 
 def export_contacts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Export the active contacts of the saved pages to a flat CSV, and return what it holds."""
     extracts = read_extracts(spark, input_dir, "contacts", strict=strict)
@@ -53,7 +56,7 @@ def export_contacts(
 
 def export_deals(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Inputs,
     output_dir: str | None = None,
     strict: bool = False,
     last_only: bool = False,
@@ -77,18 +80,18 @@ def replay_deal_export(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def _write_flat(
-    extracts: Extracts, records: DataFrame, properties: Sequence[str], prefix: str
+    extracts: Extracts, records: DataFrame, count: int, properties: Sequence[str], prefix: str
 ) -> JobReport:
     """Write ``<prefix>_csv`` and ``<prefix>_incomplete_extracts``, or without records neither."""
     flat = flatten(project_envelope(records, *PAGE_ARRIVAL), {"properties": properties})
-    path, count = f"{prefix}_csv", records.count()
+    spark, path = records.sparkSession, f"{prefix}_csv"
     written, first_rows, incomplete = run_together(
-        records.sparkSession,
-        lambda: skip_if_empty(write_csv, flat.drop("extract_id", "page_no", "pos"), path),
+        spark,
+        lambda: skip_if_empty(write_csv, flat.drop("extract_id", "page_no", "pos"), path, count),
         lambda: preview(flat, PAGE_ARRIVAL),
         lambda: report_incomplete(extracts, f"{prefix}_incomplete_extracts" if count else None),
     )
-    return JobReport(path, written, count, first_rows, incomplete).logged()
+    return JobReport(current_folder(spark, path), written, count, first_rows, incomplete).logged()
 
 
 def _with_plain_names(exported: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from crmflow.schemas import STAGED_DEAL
 from crmflow.scratch import materialize, output_folder
 from crmflow.sinks.tables import Table
 from crmflow.sources.feeds import FEED_ARRIVAL, read_feed
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.staging import STAGING_ARRIVAL, read_staging
 
 
 def build_reporting_tables(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Publish ``reporting/deals`` and ``reporting/calendar`` together, and return the deals.
 

@@ -21,11 +21,12 @@ from crmflow.sinks.exports import write_json
 from crmflow.sinks.tables import publish
 from crmflow.sources.extracts import read_extracts
 from crmflow.sources.feeds import each_delivery_once, read_feed
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.pages import EXTRACT_KEY, PAGE_KEY, active_record_count
 
 
 def last_deal_snapshots(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Save the last active deal that each extract fetched as an indented JSON document.
 
@@ -45,7 +46,7 @@ def last_deal_snapshots(
 
 
 def export_dated_snapshots(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Export each active deal delivery as JSON, dated with its creation and update days.
 

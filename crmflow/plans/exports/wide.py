@@ -1,96 +1,51 @@
 """A wide table of deal deliveries with a column for every property found in the data."""
 
-from collections.abc import Sequence
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.operators.flatten import discover_keys, distinct_names, flatten
-from crmflow.operators.records import union_by_name
-from crmflow.scratch import output_folder, temporary_folder
-from crmflow.sinks.tables import Table, publish
+from crmflow.operators.flatten import discover_keys, flatten
+from crmflow.scratch import output_folder
+from crmflow.sinks.tables import publish
 from crmflow.sources.feeds import each_delivery_once
-from crmflow.sources.inputs import read_input
-
-# Parquet writers buffer every column, and planning slows down with the width of a table.
-PROPERTIES_PER_PART = 1000
+from crmflow.sources.inputs import Inputs, read_input
 
 
 def flatten_all_properties(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    properties_per_part: int = PROPERTIES_PER_PART,
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Flatten every deal delivery into ``deals_wide``, and describe its property columns.
 
-    ``part_0`` has a row per delivery with its own fields and the property columns. Accounts can
-    invent keys without end, so the keys beyond ``properties_per_part`` continue in ``part_1``
-    and so on. These hold the deliveries that have any of their keys and join on ``delivery_no``.
+    The table has a row per delivery: its own fields, then a column for every key, however many.
     """
     feed = read_input(spark, input_dir, "deal_updates")
     keys = discover_keys(feed, "properties")
-    paths = [f"properties.{key}" for key in keys]
-    names = distinct_names(paths)
-    starts = range(0, max(len(keys), 1), properties_per_part)
-    spans = [slice(start, start + properties_per_part) for start in starts]
-
-    table = Table(spark, f"{output_folder(spark, output_dir)}/deals_wide")
-    with temporary_folder(spark, "parts") as scratch:
-        deliveries = each_delivery_once(feed)
-        sources = [deliveries, *_split_by_keys(deliveries, [keys[n] for n in starts[1:]], scratch)]
-        parts = {
-            f"part_{number}": _flatten_as(rows, keys[span], names[span])
-            for number, (rows, span) in enumerate(zip(sources, spans, strict=True))
-        }
-        table.replace_together(parts)
-
-    written = [table.read(rows.schema, member=part) for part, rows in parts.items()]
-    columns = union_by_name(
-        _describe(rows, paths[span], names[span]) for rows, span in zip(written, spans, strict=True)
-    )
-    return columns.withColumn("table_rows", written[0].agg(F.count("*")).scalar())
-
-
-def _split_by_keys(deliveries: DataFrame, first_keys: list[str], folder: str) -> list[DataFrame]:
-    """For each range that starts at one of ``first_keys``, the deliveries with a key in it.
-
-    They are written once, split by range, so that no part has to scan all deliveries again.
-    """
-    if not first_keys:
-        return []
-    ranges = F.transform(
-        F.map_keys("properties"),
-        lambda key: F.size(F.filter(F.lit(first_keys), lambda first: first <= key)),
-    )
-    assigned = deliveries.select(
-        "delivery_no", "properties", F.explode(F.array_distinct(ranges)).alias("part")
+    flat = flatten(each_delivery_once(feed), {"properties": keys})
+    wide = publish(flat, f"{output_folder(spark, output_dir)}/deals_wide")
+
+    places = range(len(wide.columns) - len(keys), len(wide.columns))
+    columns = {
+        "place": [f"c{place}" for place in places],
+        "path": [f"properties.{key}" for key in keys],
+        "column_name": wide.columns[places.start :],
+    }
+    return (
+        spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
+        .join(_measure(wide, places), "place", "left")
+        .selectExpr("path", "column_name", "zeroifnull(filled) AS filled", "longest")
+        .withColumn("table_rows", wide.agg(F.count("*")).scalar())
     )
-    split = publish(assigned.where("part > 0"), folder, partition_by=["part"])
-    return [split.where(F.col("part") == n + 1).drop("part") for n in range(len(first_keys))]
-
-
-def _flatten_as(deliveries: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    own_fields = deliveries.drop("properties").columns
-    return flatten(deliveries, {"properties": keys}).toDF(*own_fields, *names)
 
 
-def _describe(wide: DataFrame, paths: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """How many cells of each named column are filled, and the length of the longest."""
+def _measure(wide: DataFrame, places: range) -> DataFrame:
+    """How many cells are ``filled`` in the columns at these places, and the ``longest`` of them."""
     # Numbering the columns keeps their names, which may hold any character, out of the SQL.
-    numbered = [f"c{number}" for number in range(len(wide.columns))]
-    lengths = ", ".join(f"length({name})" for name in numbered[len(numbered) - len(names) :])
-    place = F.col("pos")
+    numbered = wide.toDF(*[f"c{place}" for place in range(places.stop)])
+    lengths = ", ".join(f"length(c{place}) AS c{place}" for place in places)
+    # JSON leaves nulls out, so a row gives one entry per filled cell and not one per column.
+    filled = F.to_json(F.expr(f"struct({lengths})"), {"ignoreNullFields": "true"})
     return (
-        wide.toDF(*numbered)
-        .selectExpr(f"CAST(array({lengths}) AS array<int>) AS lengths")
-        .selectExpr("posexplode(lengths) AS (pos, length)")
-        .groupBy("pos")
-        .agg(F.count("length").alias("filled"), F.max("length").alias("longest"))
-        .select(
-            F.lit(paths).cast("array<string>")[place].alias("path"),
-            F.lit(names).cast("array<string>")[place].alias("column_name"),
-            "filled",
-            "longest",
-        )
+        numbered.select(F.explode(F.from_json(filled, "map<string, int>")).alias("place", "length"))
+        .groupBy("place")
+        .agg(F.count("*").alias("filled"), F.max("length").alias("longest"))
     )

@@ -10,10 +10,11 @@ from crmflow.operators.summaries import PREVIEW_ROWS, count_records
 from crmflow.operators.versions import top_per_key
 from crmflow.schemas import record_part
 from crmflow.sources.extracts import read_extracts
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.pages import EXTRACT_KEY, PAGE_INPUTS
 
 
-def check_page_chains(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
+def check_page_chains(spark: SparkSession, input_dir: Inputs, strict: bool = False) -> DataFrame:
     """Audit every extract: whether it ended cleanly, and from which cursor to fetch it again.
 
     With ``strict``, raises ``IncompleteExtractError`` if any extract is incomplete.
@@ -37,7 +38,7 @@ def check_page_chains(spark: SparkSession, input_dir: str, strict: bool = False)
     )
 
 
-def preview_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
+def preview_extracts(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Show each extract's number of active records and the first five to arrive."""
     outline = record_part("id", "updated_at")
     records = read_extracts(spark, input_dir, *PAGE_INPUTS, outline=outline).outlined_records()
@@ -49,7 +50,7 @@ def preview_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def extract_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
+def extract_freshness(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Show how old the extract behind each account's export is, and how many have failed since.
 
     Exports fall back on the newest complete extract without failing, so an account whose

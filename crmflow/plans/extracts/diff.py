@@ -13,9 +13,10 @@ from crmflow.operators.changes import (
 from crmflow.operators.records import filter_keyed
 from crmflow.operators.timeline import Timeline
 from crmflow.sources.extracts import read_extracts
+from crmflow.sources.inputs import Inputs
 
 
-def diff_deal_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
+def diff_deal_extracts(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """List the deals added, removed or changed between an account's successive complete extracts.
 
     This is the only way to learn of deletions, which the API does not announce.

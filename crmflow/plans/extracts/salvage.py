@@ -10,6 +10,7 @@ from crmflow.schemas import STAGED_DEAL, record_part
 from crmflow.scratch import output_folder
 from crmflow.sinks.tables import publish
 from crmflow.sources.extracts import read_extracts
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.pages import scan_records
 
 _PLACE = ("account_id", "extract_id", "page_no", "pos")
@@ -17,7 +18,7 @@ _VERSION = ("account_id", "id", "updated_at")
 
 
 def salvage_broken_extracts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Recover the active deals on the reached pages of incomplete extracts.
 

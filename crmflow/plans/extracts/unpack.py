@@ -7,18 +7,20 @@ from crmflow.concurrency import run_together
 from crmflow.operators.records import project_envelope, type_times
 from crmflow.scratch import output_folder
 from crmflow.sinks.tables import publish
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.pages import (
     PAGE_INPUTS,
     PAGE_KEY,
     parse_pages,
-    read_pages,
     scan_records,
-    unreadable_pages,
+    skim_for_unreadable,
+    spellings_of,
+    union_pages,
 )
 
 
 def unpack_record_pages(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Turn all contact and deal pages into one table, so that later jobs need not parse JSON.
 
@@ -27,12 +29,13 @@ def unpack_record_pages(
     written records.
     """
     folder = output_folder(spark, output_dir)
-    pages = read_pages(spark, input_dir, *PAGE_INPUTS)
-    records = project_envelope(type_times(scan_records(parse_pages(pages))), *PAGE_KEY, "pos")
+    pages = union_pages(spark, input_dir, *PAGE_INPUTS)
+    parsed = parse_pages(pages, spellings=spellings_of(input_dir))
+    records = project_envelope(type_times(scan_records(parsed)), *PAGE_KEY, "pos")
     written, _ = run_together(
         spark,
         lambda: publish(records, f"{folder}/records", partition_by=["object_type"]),
-        lambda: publish(unreadable_pages(pages), f"{folder}/quarantined_pages"),
+        lambda: publish(skim_for_unreadable(pages), f"{folder}/quarantined_pages"),
     )
     property_count = F.array_size(F.map_keys("properties")).alias("property_count")
     return written.select(

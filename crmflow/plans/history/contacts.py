@@ -8,12 +8,13 @@ from crmflow.operators.records import versioned_records
 from crmflow.operators.timeline import Timeline, previous
 from crmflow.operators.versions import latest_per_key
 from crmflow.sources.feeds import FEED_ARRIVAL, read_feed
+from crmflow.sources.inputs import Inputs
 
 # Changes with every version, and so says nothing.
 _BOOKKEEPING_PROPERTY = "lastmodifieddate"
 
 
-def contact_property_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+def contact_property_changes(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """List which property of which contact changed, when, and from what to what."""
     deliveries = versioned_records(read_feed(spark, input_dir, "contacts"))
     versions = latest_per_key(deliveries, ["id", "updated_at"], FEED_ARRIVAL).select(

@@ -11,6 +11,7 @@ from crmflow.operators.timeline import Timeline, following, previous, running_to
 from crmflow.operators.versions import latest_per_key
 from crmflow.scratch import materialize, output_folder
 from crmflow.sinks.tables import publish
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.staging import STAGING_ARRIVAL, deal_timeline, deal_versions, read_staging
 
 # A change in any of these starts a new period.
@@ -18,7 +19,7 @@ TRACKED_COLUMNS = ("dealname", "amount", "pipeline", "dealstage")
 
 
 def deal_version_history(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Write ``deal_history``: from when to when each state of each deal held.
 
@@ -43,7 +44,7 @@ def deal_version_history(
     return publish(periods, f"{output_folder(spark, output_dir)}/deal_history")
 
 
-def unpack_property_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def unpack_property_history(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """List the past values of deal properties, each once, with the time it was replaced.
 
     Every version of a deal repeats its whole history; the copy that was staged last counts.

@@ -6,13 +6,16 @@ from crmflow.operators.records import filter_active, union_by_name
 from crmflow.sinks.warehouse import Warehouse
 from crmflow.sources.extracts import read_extracts
 from crmflow.sources.feeds import FEED_ARRIVAL, each_delivery_once, read_feed
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.pages import PAGE_ARRIVAL
 
 
-def load_contacts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_contacts(
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+) -> DataFrame:
     """Stage the active contacts of both sources, merge them, and return ``contacts_final``."""
     extracts = read_extracts(spark, input_dir, "contacts")
-    listed = extracts.whole_records(extracts.reached())
+    listed = extracts.all_records()
     delivered = each_delivery_once(filter_active(read_feed(spark, input_dir, "contacts")))
     warehouse = Warehouse(spark, input_dir, output_dir, "contacts")
     staged = warehouse.append_staging(union_by_name([listed, delivered]))

@@ -13,7 +13,7 @@ from crmflow.schemas import FINAL_DEAL, record_part
 from crmflow.sinks.warehouse import Warehouse, as_rejects
 from crmflow.sources.documents import DOCUMENT_ARRIVAL, read_records_json
 from crmflow.sources.extracts import Extracts, read_extracts
-from crmflow.sources.inputs import read_input
+from crmflow.sources.inputs import Inputs, read_input
 from crmflow.sources.pages import PAGE_ARRIVAL
 from crmflow.sources.replay import landed
 
@@ -24,7 +24,7 @@ def load_extracts(extracts: Extracts, warehouse: Warehouse, tag: str | None = No
     A merge never deletes, so the reached pages of a broken extract are safe to load as well.
     With a ``tag``, repeating the call does not stage the batch again.
     """
-    records = extracts.whole_records(extracts.reached())
+    records = extracts.all_records()
     staged, incomplete = run_together(
         records.sparkSession,
         lambda: warehouse.append_staging(records, tag),
@@ -37,7 +37,7 @@ def load_extracts(extracts: Extracts, warehouse: Warehouse, tag: str | None = No
 
 
 def load_deals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Clean and stage the deals of the saved pages, merge them, and return the final table."""
     extracts = read_extracts(spark, input_dir, "deals", strict=strict)
@@ -52,7 +52,7 @@ def replay_deal_load(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def load_deals_from_json(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Load the deals of indented JSON snapshots, and return the final table.
 
@@ -67,7 +67,7 @@ def load_deals_from_json(
     return warehouse.merge(staged, DOCUMENT_ARRIVAL, as_rejects(unreadable, "unreadable_document"))
 
 
-def listed_deals(spark: SparkSession, input_dir: str) -> DataFrame:
+def listed_deals(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """The deals that the newest complete extracts list, one row each, as final-table rows."""
     outline = record_part("id", "updated_at", properties=["dealname", "amount", "pipeline"])
     extracts = read_extracts(spark, input_dir, "deals", outline=outline)
@@ -75,7 +75,7 @@ def listed_deals(spark: SparkSession, input_dir: str) -> DataFrame:
     return pick_winners(conform_records(records, FINAL_DEAL, PAGE_ARRIVAL), PAGE_ARRIVAL)
 
 
-def deal_totals_after_load(spark: SparkSession, input_dir: str) -> DataFrame:
+def deal_totals_after_load(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Report the deals and money per sales pipeline once the newest complete extracts are merged.
 
     No table is changed.

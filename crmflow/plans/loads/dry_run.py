@@ -8,11 +8,11 @@ from crmflow.operators.merge import new_keys, newer_matches, pick_winners, plan_
 from crmflow.operators.records import filter_active
 from crmflow.schemas import FINAL_DEAL
 from crmflow.sources.feeds import FEED_ARRIVAL, read_feed
-from crmflow.sources.inputs import read_input
+from crmflow.sources.inputs import Inputs, read_input
 from crmflow.sources.staging import current_deals, read_staging
 
 
-def plan_merge_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+def plan_merge_changes(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Say for each delivered deal whether a merge would insert, update or ignore it, and why."""
     deliveries = filter_active(read_feed(spark, input_dir, "deals"))
     winners = pick_winners(conform_records(deliveries, FINAL_DEAL, FEED_ARRIVAL), FEED_ARRIVAL)
@@ -26,16 +26,16 @@ def plan_merge_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def pending_deal_updates(spark: SparkSession, input_dir: str) -> DataFrame:
+def pending_deal_updates(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """List the staged deals that are newer than their row in the final table."""
     return newer_matches(*_final_and_staged(spark, input_dir))
 
 
-def pending_deal_inserts(spark: SparkSession, input_dir: str) -> DataFrame:
+def pending_deal_inserts(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """List the staged deals that the final table does not have yet."""
     return new_keys(*_final_and_staged(spark, input_dir))
 
 
-def _final_and_staged(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+def _final_and_staged(spark: SparkSession, input_dir: Inputs) -> tuple[DataFrame, DataFrame]:
     staged = current_deals(read_staging(spark, input_dir)).select(*FINAL_DEAL.names)
     return read_input(spark, input_dir, "deals_final"), staged

@@ -4,37 +4,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow.functions.coerce import coerce_timestamp
-from crmflow.operators.joins import lookup_join
+from crmflow.operators.joins import BatchKeys, lookup_join
 from crmflow.operators.records import union_by_name
 from crmflow.operators.timeline import Timeline, greatest_before
 from crmflow.schemas import LONG, TEXT, TIME, record_part, struct_of
 from crmflow.scratch import materialize
 from crmflow.sinks.warehouse import Warehouse
-from crmflow.sources.extracts import Extracts, read_extracts
-from crmflow.sources.pages import PAGE_KEY
+from crmflow.sources.extracts import Extracts
+from crmflow.sources.inputs import Inputs
+from crmflow.sources.pages import PAGE_KEY, spellings_of, union_pages
 
-# Per account: the last extract that was staged, and the newest version seen up to it.
+# Each extract that was staged, with its newest version. An account's mark is the newest of all.
 MARKS = struct_of(account_id=LONG, extract_id=TEXT, newest=TIME)
 
-_EXTRACT = ("account_id", "extract_id")
+_EXTRACT = ["account_id", "extract_id"]
 
 
 def stage_incremental_deals(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Stage only the deals that changed since their account's high-water mark, and list them.
 
     An extract's ``mark`` is the newest version in the account's earlier complete extracts. A
     broken extract may have missed older changes, so it never moves the mark. Deals without a
-    version are always staged. The next run carries on from the table ``deal_marks``.
+    version are always staged.
+
+    The next run parses only the extracts that the table ``deal_marks`` lacks. Among them is one
+    that a late page has completed, even if newer ones were staged meanwhile.
     """
-    extracts = read_extracts(spark, input_dir, "deals", outline=record_part("updated_at"))
+    raw_pages = union_pages(spark, input_dir, "deals")
     warehouse = Warehouse(spark, input_dir, output_dir)
     saved_marks = warehouse.table("deal_marks")
     saved = saved_marks.read(MARKS)
+    if saved_marks.exists():
+        unstaged = raw_pages.select(*_EXTRACT).distinct().join(saved, _EXTRACT, "left_anti")
+        raw_pages = BatchKeys(materialize(unstaged), _EXTRACT).touched(raw_pages)
+    extracts = Extracts(raw_pages, record_part("updated_at"), spellings_of(input_dir))
+    due = extracts.complete().join(saved, _EXTRACT, "left_anti")
 
-    pages = materialize(_unstaged_pages(extracts, saved))
-    marks = materialize(_marks(pages, saved))
+    pages = materialize(_page_versions(extracts, due))
+    marks = materialize(_marks(due, pages, saved))
     marked = lookup_join(pages, marks.drop("newest"), _EXTRACT, "inner")
     # Only the pages with a deal to stage are parsed in full.
     chosen = marked.where("has_unversioned OR mark IS NULL OR newest > mark")
@@ -42,9 +51,7 @@ def stage_incremental_deals(
 
     # Staging comes first: a stop in between then repeats rows, which merges ignore, and loses none.
     staged = warehouse.append_staging(extracts.whole_records(chosen, "mark").where(is_beyond_mark))
-    saved_marks.replace(
-        marks.groupBy("account_id").agg(F.max("extract_id"), F.max("newest")).toDF(*MARKS.names)
-    )
+    saved_marks.append(marks.select(*MARKS.names))
     return lookup_join(staged, marks, _EXTRACT, "inner").select(
         *_EXTRACT, "page_no", "pos", "id", "updated_at", "mark"
     )
@@ -54,23 +61,21 @@ def _version() -> Column:
     return coerce_timestamp(F.col("updated_at"))
 
 
-def _unstaged_pages(extracts: Extracts, saved: DataFrame) -> DataFrame:
-    """The pages of the complete extracts after the saved ones, with their ``newest`` version."""
-    last_staged = saved.selectExpr("account_id", "extract_id AS last_staged")
-    unstaged = lookup_join(extracts.complete(), last_staged, ["account_id"]).where(
-        "last_staged IS NULL OR extract_id > last_staged"
-    )
+def _page_versions(extracts: Extracts, chains: DataFrame) -> DataFrame:
+    """The chains' pages that have active deals, with their ``newest`` version."""
     return (
-        extracts.outlined_records(unstaged)
+        extracts.outlined_records(chains)
         .withColumn("version", _version())
         .groupBy(*PAGE_KEY)
         .agg(F.max("version").alias("newest"), F.expr("any(version IS NULL) AS has_unversioned"))
     )
 
 
-def _marks(pages: DataFrame, saved: DataFrame) -> DataFrame:
-    """Each extract's own ``newest`` version, and the ``mark`` that the ones before it left."""
-    unstaged = pages.groupBy(*_EXTRACT).agg(F.max("newest").alias("newest"))
+def _marks(due: DataFrame, pages: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each due extract's own ``newest`` version, and the ``mark`` that the ones before it left."""
+    versions = union_by_name([due.select(*_EXTRACT), pages]).groupBy(*_EXTRACT)
+    unstaged = versions.agg(F.max("newest").alias("newest"), F.lit(True).alias("is_due"))
     extracts = union_by_name([saved, unstaged])
     timeline = Timeline(extracts, ["account_id"], "extract_id")
-    return timeline.annotate(extracts, mark=greatest_before("newest"))
+    marked = timeline.annotate(extracts, mark=greatest_before("newest"))
+    return marked.where("is_due").drop("is_due")

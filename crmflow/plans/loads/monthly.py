@@ -7,119 +7,122 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from crmflow.concurrency import run_together
-from crmflow.functions.dates import to_month
-from crmflow.operators.merge import apply_merge, merged_row, pick_winners, plan_merge
-from crmflow.operators.records import filter_active
 from crmflow.schemas import LONG, NUMBER, struct_of
-from crmflow.scratch import materialize, output_folder
+from crmflow.scratch import output_folder
 from crmflow.sinks.warehouse import Warehouse, unkeyed_rejects
-from crmflow.sources.feeds import FEED_ARRIVAL, each_delivery_once, read_feed
+from crmflow.sources.feeds import FEED_ARRIVAL, MonthlyBatch, due_batches, read_feed
+from crmflow.sources.inputs import Inputs
 
+_COUNTS = ("staged", "rejected", "inserted", "updated")
 LOAD_LOG = struct_of(
     load_month=DateType(),
-    staged=LONG,
-    rejected=LONG,
-    inserted=LONG,
-    updated=LONG,
+    last_delivery_no=LONG,
+    **dict.fromkeys(_COUNTS, LONG),
     final_rows=LONG,
     final_amount=NUMBER,
 )
 
 
 class MonthlyLoads:
-    """One load per UTC month in which deliveries were received.
+    """One load per UTC month in which deliveries were received, and more if the month goes on.
 
-    Every write is tagged with its month and so happens once. A load is finished when it is in
-    the table ``deal_load_log``, which is written last.
+    Every write is tagged with its batch's name and so happens once. A load is finished when it is
+    in the table ``deal_load_log``, which is written last and says up to which delivery it went.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, input_dir: Inputs, output_dir: str) -> None:
         self._spark = spark
         self._feed = read_feed(spark, input_dir, "deals")
         self._warehouse = Warehouse(spark, input_dir, output_dir)
         self._log = self._warehouse.table("deal_load_log")
 
-    def pending(self, until: date | None = None) -> list[date]:
-        """The first days of the unfinished months that begin before ``until``, in order."""
-        months = self._feed.select(to_month("received_at")).distinct().collect()
-        due = sorted(month for (month,) in months if until is None or month < until)
-        return [month for month in due if not self._log.has(_tag(month))]
-
-    def stage(self, month: date) -> DataFrame:
-        """Append the month's active deliveries to staging, unless they are there, and read them."""
-        following = date(month.year + month.month // 12, month.month % 12 + 1, 1)
-        received = self._feed.where(
-            f"received_at >= TIMESTAMP '{month}T00:00:00Z' "
-            f"AND received_at < TIMESTAMP '{following}T00:00:00Z'"
-        )
-        deliveries = each_delivery_once(filter_active(received))
-        return self._warehouse.append_staging(deliveries, _tag(month))
-
-    def load(self, month: date) -> None:
-        """Stage, publish and log one month, skipping the steps that an earlier run completed."""
-        tag, warehouse = _tag(month), self._warehouse
-        staged = self.stage(month)
-        plan = plan_merge(warehouse.current_final(before=tag), pick_winners(staged, FEED_ARRIVAL))
-        entry, *_ = run_together(
+    def pending(self, until: date | None = None) -> list[MonthlyBatch]:
+        """What is not loaded yet of the months that begin before ``until``, in order."""
+        loaded = self._log.read(LOAD_LOG).groupBy("load_month").agg(F.max("last_delivery_no"))
+        due = due_batches(self._feed, dict(loaded.collect()))
+        return [batch for batch in due if until is None or batch.month < until]
+
+    def is_staged(self, batch: MonthlyBatch) -> bool:
+        """Whether an earlier run staged the batch, as far as it had arrived by then."""
+        return self._warehouse.staging.has(batch.name)
+
+    def stage(self, batch: MonthlyBatch) -> DataFrame:
+        """Append the batch's deliveries to staging, unless they are there, and read them."""
+        return self._warehouse.append_staging(batch.deliveries(self._feed), batch.name)
+
+    def load(self, batch: MonthlyBatch) -> None:
+        """Stage, publish and log one batch, skipping the steps that an earlier run completed."""
+        tag, warehouse = batch.name, self._warehouse
+        staged, _ = run_together(self._spark, lambda: self.stage(batch), warehouse.adopt_final)
+        changes, _ = run_together(
             self._spark,
-            lambda: materialize(_log_entry(month, staged, plan)),
+            lambda: warehouse.publish_changes(staged, FEED_ARRIVAL, tag),
             lambda: warehouse.rejects.append(unkeyed_rejects(staged), tag),
-            lambda: warehouse.final.replace(apply_merge(plan), tag),
         )
-        self._log.append(entry, tag)
+        before, after = warehouse.current_final(before=tag), warehouse.current_final()
+        self._log.append(_log_entry(batch.month, staged, changes, before, after), tag)
 
     def log(self) -> DataFrame:
-        """One row per finished load."""
-        return self._log.read(LOAD_LOG)
+        """One row per month: the sums of its loads, and the final table as its last one left it."""
+        latest = F.struct("last_delivery_no")
+        return (
+            self._log.read(LOAD_LOG)
+            .groupBy("load_month")
+            .agg(
+                *[F.sum(name).alias(name) for name in _COUNTS],
+                *[F.max_by(name, latest).alias(name) for name in ("final_rows", "final_amount")],
+            )
+        )
 
 
 def load_deals_monthly(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, until: date | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None, until: date | None = None
 ) -> DataFrame:
-    """Run the unfinished monthly loads of the deal feed in order, and return the log of all loads.
+    """Run the unfinished monthly loads of the deal feed in order, and return the log of all months.
 
-    A finished month is never loaded again, so while a month is still receiving deliveries, pass
-    its first day as ``until``.
+    Deliveries that a month receives after it was loaded are loaded by the next run.
     """
     loads = MonthlyLoads(spark, input_dir, output_folder(spark, output_dir))
-    for month in loads.pending(until):
-        loads.load(month)
+    pending = loads.pending(until)
+    # A stopped load is completed first, as it was staged. More may have arrived for it since.
+    if stopped := [batch for batch in pending if loads.is_staged(batch)]:
+        for batch in stopped:
+            loads.load(batch)
+        pending = loads.pending(until)
+    for batch in pending:
+        loads.load(batch)
     return loads.log()
 
 
 def resume_stopped_load(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Recovery drill: stop the last monthly load between staging and publishing, then restart.
 
-    The restarted job knows only what is in the output folder. Returns the log of all loads.
+    The restarted job knows only what is in the output folder. Returns the log of all months.
     """
     folder = output_folder(spark, output_dir)
     stopped = MonthlyLoads(spark, input_dir, folder)
-    months = stopped.pending()
-    for month in months[:-1]:
-        stopped.load(month)
-    if months:
-        stopped.stage(months[-1])
+    if pending := stopped.pending():
+        load_deals_monthly(spark, input_dir, folder, until=pending[-1].month)
+        stopped.stage(pending[-1])
     return load_deals_monthly(spark, input_dir, folder)
 
 
-def _tag(month: date) -> str:
-    return f"{month:%Y-%m}"
-
-
-def _log_entry(month: date, staged: DataFrame, plan: DataFrame) -> DataFrame:
-    staged_counts = staged.selectExpr(
-        "struct(count(*) AS staged, count_if(id IS NULL) AS rejected)"
+def _log_entry(
+    month: date, staged: DataFrame, changes: DataFrame, before: DataFrame, after: DataFrame
+) -> DataFrame:
+    """A merge never deletes, so the final table grew by the inserts; the other changes updated."""
+    final = after.selectExpr("struct(count(*) AS final_rows, sum(amount) AS final_amount)")
+    counts = staged.agg(
+        F.max("delivery_no").alias("last_delivery_no"),
+        F.count("*").alias("staged"),
+        F.count_if(F.isnull("id")).alias("rejected"),
     )
     return (
-        plan.agg(
-            F.expr("count_if(action = 'insert') AS inserted"),
-            F.expr("count_if(action = 'update') AS updated"),
-            F.count("*").alias("final_rows"),
-            F.sum(merged_row()["amount"]).alias("final_amount"),
-        )
-        .withColumns({"load_month": F.lit(month), "counts": staged_counts.scalar()})
-        .select("*", "counts.*")
+        counts.withColumns({"load_month": F.lit(month), "final": final.scalar()})
+        .select("*", "final.*")
+        .withColumn("inserted", F.col("final_rows") - before.agg(F.count("*")).scalar())
+        .withColumn("updated", changes.agg(F.count("*")).scalar() - F.col("inserted"))
         .select(*LOAD_LOG.names)
     )

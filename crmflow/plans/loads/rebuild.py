@@ -21,11 +21,12 @@ from crmflow.operators.versions import latest_per_key
 from crmflow.schemas import FINAL_DEAL
 from crmflow.scratch import materialize
 from crmflow.sinks.warehouse import Warehouse
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.staging import STAGING_ARRIVAL, read_staging
 
 
 def replay_staged_loads(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the table that merging the staged loads in order gives, and report each load."""
     staged = read_staging(spark, input_dir)
@@ -33,7 +34,7 @@ def replay_staged_loads(
     final = accepted.where(F.isnull("replaced_at")).select(*FINAL_DEAL.names)
     _, loads = run_together(
         spark,
-        lambda: Warehouse(spark, input_dir, output_dir).final.replace(final),
+        lambda: Warehouse(spark, input_dir, output_dir).final.rebuild(final, final.count()),
         lambda: materialize(_changes_per_load(staged, accepted)),
     )
     totals = Timeline(loads, [], "loaded_at").annotate(

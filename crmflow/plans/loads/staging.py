@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.operators.conform import conform
+from crmflow.concurrency import run_together
+from crmflow.operators.conform import add_missing_columns
 from crmflow.operators.records import filter_active, filter_keyed
 from crmflow.operators.versions import latest_per_key
-from crmflow.schemas import STAGED_DEAL
+from crmflow.schemas import LONG, STAGED_DEAL, TIME, struct_of
 from crmflow.sinks.warehouse import Warehouse, unkeyed_rejects
 from crmflow.sources.feeds import each_delivery_once, read_feed
-from crmflow.sources.staging import STAGING_ARRIVAL, read_staging
+from crmflow.sources.inputs import Inputs
+from crmflow.sources.staging import STAGING_ARRIVAL
 
 # What a merge copies into the final table, beside the key and the version.
 _MERGED_VALUES = ("dealname", "amount", "pipeline")
+_REPEATS = struct_of(times_staged=LONG, first_loaded_at=TIME, variants=LONG)
 
 
 def stage_deal_updates(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Append the active deal deliveries to staging in its typed columns, and return the new rows.
 
@@ -28,34 +31,43 @@ def stage_deal_updates(
 
 
 def merge_staging_to_final(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the whole staging table into the final table, newer version winning, and return it."""
-    staged = read_staging(spark, input_dir)
-    return Warehouse(spark, input_dir, output_dir).merge(staged, STAGING_ARRIVAL)
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    return warehouse.merge(warehouse.all_staged_deals(), STAGING_ARRIVAL)
 
 
 def compact_staging(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Shrink staging to the last row of each deal version, which gives every merge the same result.
 
-    Replaces ``deals_staging`` in the output folder. Each kept row says how often its version was
-    staged; ``variants`` above 1 shows that the version came with conflicting contents.
+    Staging is the input's table and all that loads appended in the output folder, where it is
+    replaced. Each kept row says how often its version was ever staged; ``variants`` above 1 shows
+    that the version came with conflicting contents.
     """
-    staged = read_staging(spark, input_dir)
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    staged = warehouse.all_staged_deals()
     # In a struct, the rows without a version join like any others.
     keyed = filter_keyed(staged).withColumn("version", F.struct("updated_at"))
+    keyed = add_missing_columns(keyed, struct_of(warehouse.staging_schema, _REPEATS))
     key = ["id", "version"]
+
+    # The contents of dropped rows are remembered, so that no later compaction counts one twice.
+    seen = warehouse.table("state/staged_variants")
+    contents = keyed.select(*key, F.xxhash64(F.to_json(F.struct(*_MERGED_VALUES))).alias("content"))
+    contents, _ = run_together(
+        spark,
+        lambda: seen.replace(contents.union(seen.read(contents.schema)).distinct()),
+        lambda: warehouse.rejects.append(unkeyed_rejects(staged)),
+    )
     repeats = keyed.groupBy(*key).agg(
-        F.count("*").alias("times_staged"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.count_distinct(F.struct(*_MERGED_VALUES)).alias("variants"),
+        F.sum(F.coalesce("times_staged", F.lit(1))).alias("times_staged"),
+        F.min(F.coalesce("first_loaded_at", "loaded_at")).alias("first_loaded_at"),
     )
-    counts = repeats.drop(*key).columns
-    kept = latest_per_key(keyed, key, STAGING_ARRIVAL).join(repeats, key)
-
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    warehouse.rejects.append(unkeyed_rejects(staged))
-    written = warehouse.staging.replace(conform(kept, warehouse.staging_schema, keep=counts))
-    return written.select("staged_no", "id", "updated_at", *_MERGED_VALUES, *counts)
+    variants = contents.groupBy(*key).agg(F.count("*").alias("variants"))
+    kept = latest_per_key(keyed.drop(*_REPEATS.names), key, STAGING_ARRIVAL)
+    compacted = kept.join(repeats.join(variants, key), key).drop("version", *STAGING_ARRIVAL)
+    written = warehouse.staging.replace(compacted)
+    return written.select("staged_no", "id", "updated_at", *_MERGED_VALUES, *_REPEATS.names)

@@ -18,7 +18,7 @@ from crmflow.scratch import output_folder
 from crmflow.sinks.tables import Table, publish
 from crmflow.sinks.warehouse import Warehouse
 from crmflow.sources.extracts import Extracts, read_extracts
-from crmflow.sources.inputs import read_input
+from crmflow.sources.inputs import Inputs, read_input
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ _RECEIPT = struct_of(account_id=LONG, **dict.fromkeys(_COUNTS, LONG))
 
 def run_all_jobs(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Inputs,
     output_dir: str | None = None,
     run_id: str | None = None,
     only: Sequence[str] = JOB_NAMES,
@@ -55,7 +55,9 @@ def run_all_jobs(
 class _Run:
     """One run. Each job method writes its outputs and returns its counts per account."""
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str, run_id: str) -> None:
+    def __init__(
+        self, spark: SparkSession, input_dir: Inputs, output_dir: str, run_id: str
+    ) -> None:
         self._spark = spark
         self._input_dir = input_dir
         self._output_dir = output_dir

@@ -7,9 +7,10 @@ from crmflow.functions.dates import to_day, whole_seconds_between
 from crmflow.operators.records import type_times, union_by_name
 from crmflow.operators.timeline import Timeline, greatest_before
 from crmflow.sources.feeds import FEED_INPUTS, read_feed
+from crmflow.sources.inputs import Inputs
 
 
-def measure_feed_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
+def measure_feed_lateness(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Count per feed and day the deliveries that came twice, without a version or out of order.
 
     ``max_lag_seconds`` shows how far back an incremental load has to look.

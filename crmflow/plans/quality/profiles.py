@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crmflow.operators.records import explode_properties, union_by_name
 from crmflow.sources.feeds import FEED_INPUTS, each_delivery_once, read_feed
+from crmflow.sources.inputs import Inputs
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 _CARDINALITY_PRECISION = 14
@@ -15,7 +16,7 @@ _FREQUENT_SHARE = 0.0075
 _MOST_FREQUENT_VALUES = 200
 
 
-def approx_property_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_property_cardinality(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Estimate each property's number of distinct values, to tell categories from free text."""
     values = union_by_name(_filled_values(spark, input_dir, kind) for kind in FEED_INPUTS)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", _CARDINALITY_PRECISION))
@@ -24,7 +25,7 @@ def approx_property_cardinality(spark: SparkSession, input_dir: str) -> DataFram
     )
 
 
-def approx_frequent_values(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_frequent_values(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Find the values that make up 1% or more of a contact property, such as placeholders."""
     top = F.expr(f"approx_top_k(value, {_MOST_FREQUENT_VALUES}, {_TRACKED_VALUES})")
     return (
@@ -36,6 +37,6 @@ def approx_frequent_values(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _filled_values(spark: SparkSession, input_dir: str, object_type: str) -> DataFrame:
+def _filled_values(spark: SparkSession, input_dir: Inputs, object_type: str) -> DataFrame:
     deliveries = each_delivery_once(read_feed(spark, input_dir, object_type))
     return explode_properties(deliveries, "object_type").where("value != ''")

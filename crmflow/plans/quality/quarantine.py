@@ -12,11 +12,11 @@ from crmflow.operators.records import filter_active
 from crmflow.scratch import output_folder
 from crmflow.sinks.tables import publish
 from crmflow.sources.feeds import each_delivery_once
-from crmflow.sources.inputs import read_input
+from crmflow.sources.inputs import Inputs, read_input
 
 
 def quarantine_bad_values(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """List each unreadable value and each missing id or version of the active deal deliveries.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crmflow.operators.merge import plan_merge
 from crmflow.plans.loads.deals import listed_deals
-from crmflow.sources.inputs import read_input
+from crmflow.sources.inputs import Inputs, read_input
 
 _FINDING = """CASE
     WHEN action = 'insert' THEN 'missing'
@@ -18,7 +18,7 @@ _FINDING = """CASE
 END"""
 
 
-def reconcile_final_with_source(spark: SparkSession, input_dir: str) -> DataFrame:
+def reconcile_final_with_source(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Find the deals on which the final table and the newest complete extracts disagree.
 
     The next merge repairs ``missing`` and ``stale`` deals. It never repairs the others:

@@ -17,11 +17,11 @@ logger = logging.getLogger(__name__)
 class JobReport:
     """The ``result`` as read back from ``path``, and how many records went into it.
 
-    Exports add a ``preview``, jobs over pages their ``incomplete_extracts``, and loads the rows
-    that they ``staged``.
+    An export's path is its current folder, if it has one. Exports add a ``preview``, jobs over
+    pages their ``incomplete_extracts``, and loads the rows that they ``staged``.
     """
 
-    path: str
+    path: str | None
     result: DataFrame
     record_count: int
     preview: Sequence[dict] = ()

@@ -7,10 +7,11 @@ from crmflow.functions import stages
 from crmflow.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between
 from crmflow.operators.records import filter_keyed
 from crmflow.operators.timeline import previous
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.staging import STAGING_ARRIVAL, deal_timeline, deal_versions, read_staging
 
 
-def stage_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+def stage_funnel(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Show per sales pipeline how many deals got at least as far as each stage."""
     progress = (
         filter_keyed(read_staging(spark, input_dir))
@@ -36,7 +37,7 @@ def stage_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def stage_moves(spark: SparkSession, input_dir: str) -> DataFrame:
+def stage_moves(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Count the moves between stages, and how long deals sat in a stage before each move."""
     staged = read_staging(spark, input_dir)
     timeline = deal_timeline(staged)

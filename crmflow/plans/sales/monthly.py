@@ -11,6 +11,7 @@ from crmflow.operators.quantiles import exact_median
 from crmflow.operators.records import filter_versioned
 from crmflow.operators.versions import latest_per_key
 from crmflow.scratch import materialize
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.staging import STAGING_ARRIVAL, current_deals, read_staging
 
 _MOVEMENT = """CASE
@@ -22,7 +23,7 @@ _MOVEMENT = """CASE
 END"""
 
 
-def monthly_won_lost(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_won_lost(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Report wins, losses, bookings and the median sales cycle per closing month and deal type."""
     key, won = ["close_month", "dealtype"], stages.is_won()
     # Counting deals per cycle length first leaves the median only a small histogram to order.
@@ -53,7 +54,7 @@ def monthly_won_lost(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def month_end_open_deals(spark: SparkSession, input_dir: str) -> DataFrame:
+def month_end_open_deals(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Reconstruct how many deals were open in each stage at every month's end, and for how much."""
     versions = filter_versioned(read_staging(spark, input_dir))
     last_month = versions.agg(to_month(F.max("updated_at"))).scalar()
@@ -73,7 +74,7 @@ def month_end_open_deals(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def open_amount_bridge(spark: SparkSession, input_dir: str) -> DataFrame:
+def open_amount_bridge(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Explain why the open amount changed from one month's end to the next.
 
     A deal's ``movement`` is ``new``, ``reopened``, ``raised``, ``lowered``, ``won`` or ``lost``.

@@ -12,13 +12,16 @@ from crmflow.operators.records import filter_keyed
 from crmflow.operators.timeline import previous
 from crmflow.operators.versions import top_per_key
 from crmflow.scratch import materialize
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.staging import current_deals, deal_timeline, deal_versions, read_staging
 
 IDLE_DAYS = 30
 TOP_DEALS = 10
 
 
-def idle_open_deals(spark: SparkSession, input_dir: str, idle_days: int = IDLE_DAYS) -> DataFrame:
+def idle_open_deals(
+    spark: SparkSession, input_dir: Inputs, idle_days: int = IDLE_DAYS
+) -> DataFrame:
     """List the open deals that nobody has touched lately or whose close date has passed.
 
     Days are counted up to the day of the last load, so the report can be reproduced later.
@@ -39,7 +42,7 @@ def idle_open_deals(spark: SparkSession, input_dir: str, idle_days: int = IDLE_D
     )
 
 
-def top_open_deals(spark: SparkSession, input_dir: str, count: int = TOP_DEALS) -> DataFrame:
+def top_open_deals(spark: SparkSession, input_dir: Inputs, count: int = TOP_DEALS) -> DataFrame:
     """List the largest open deals of each sales pipeline beside its whole open amount."""
     shown = ("id", "dealname", "dealstage", "amount")
     priced = materialize(
@@ -53,7 +56,7 @@ def top_open_deals(spark: SparkSession, input_dir: str, count: int = TOP_DEALS)
     return listed.select("pipeline", "place", *shown, "open_amount")
 
 
-def weighted_open_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+def weighted_open_forecast(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Forecast bookings per expected close month, weighting each stage by its past win rate.
 
     A stage's win rate is the share of won deals among the closed deals that ever were in it.
@@ -84,7 +87,7 @@ def weighted_open_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def close_date_slippage(spark: SparkSession, input_dir: str) -> DataFrame:
+def close_date_slippage(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """List the deals whose expected close date was pushed back, how often and how far."""
     staged = read_staging(spark, input_dir)
     open_versions = deal_versions(staged).where(stages.is_open())

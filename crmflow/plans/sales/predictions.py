@@ -5,12 +5,14 @@ updated before ``test_from`` train a model, the later ones test it, and the rest
 """
 
 import logging
-import math
 from datetime import date
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from crmflow.functions.dates import to_day
 from crmflow.operators.nested import with_contact_links
 from crmflow.operators.records import filter_keyed
 from crmflow.scratch import cached, materialize
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.staging import STAGING_ARRIVAL, read_staging
 
 logger = logging.getLogger(__name__)
@@ -29,25 +32,23 @@ TEST_FROM = date(2024, 3, 1)
 _KNOWN_AT_START = ("amount", "dealtype", "pipeline", "description", "associations")
 _KNOWN_AT_END = ("dealstage", "days_to_close", "updated_at")
 _NUMERIC_FEATURES = ("log_amount", "log_contacts")
-# The commonest categories and words become features.
-_VOCABULARY_SIZE = 256
-# Shrinks each feature's effect as if this many further deals had shown none.
-_PRIOR_DEALS = 15
+# Every category of the training deals is a feature of its own. All words are hashed into these.
+_WORD_FEATURES = 1 << 12
+# How strongly effects are shrunk towards none, in units of what a single deal can show.
+_WIN_PRIOR = 2.0
+_DAYS_PRIOR = 6.0
 # Values beyond these quantiles of the training deals are taken for typing errors and clipped.
 _LOW_MEDIAN_HIGH = [0.02, 0.5, 0.98]
 
-_TERMS = r"""array_distinct(concat(
-    array(
-        'type=' || coalesce(lower(trim(dealtype)), ''),
-        'pipeline=' || coalesce(lower(trim(pipeline)), '')
-    ),
-    transform(coalesce(array_compact(links.type), array()), role -> 'link=' || role),
-    regexp_extract_all(lower(coalesce(description, '')), r'[\p{L}\p{M}]+', 0)
+_CATEGORIES = """array_distinct(concat(
+    array(concat_ws('=', 'type', dealtype), concat_ws('=', 'pipeline', pipeline)),
+    transform(coalesce(array_compact(links.type), array()), role -> 'link=' || role)
 ))"""
+_WORDS = r"array_distinct(regexp_extract_all(lower(nvl(description, '')), r'[\p{L}\p{M}]+', 0))"
 
 
 def predict_deal_wins(
-    spark: SparkSession, input_dir: str, test_from: date = TEST_FROM
+    spark: SparkSession, input_dir: Inputs, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Give every deal a chance of being won, and log the area under the ROC curve on test deals."""
     won = F.when(stages.is_closed(), stages.is_won())
@@ -57,7 +58,8 @@ def predict_deal_wins(
     if win_rate in (None, 0, 1):
         scored = deals.withColumn("prediction", F.lit(0.5 if win_rate is None else win_rate))
     else:
-        scored = _fit_and_predict(deals, "binomial")
+        scored = _fit_and_predict(deals, LogisticRegression(), _WIN_PRIOR)
+        scored = scored.withColumn("prediction", vector_to_array("probability")[1])
 
     result = materialize(
         scored.selectExpr("id", "used_for", "outcome AS won", "prediction AS win_chance")
@@ -67,7 +69,7 @@ def predict_deal_wins(
 
 
 def predict_days_to_close(
-    spark: SparkSession, input_dir: str, test_from: date = TEST_FROM
+    spark: SparkSession, input_dir: Inputs, test_from: date = TEST_FROM
 ) -> DataFrame:
     """Estimate how many days every deal takes to close, and log the error on test deals.
 
@@ -80,7 +82,8 @@ def predict_days_to_close(
     log_days = F.log1p("outcome")
     _, [(low, median, high)] = _training_quantiles(deals, log_days)
     if low < high:
-        scored = _fit_and_predict(deals.withColumn("label", _clip(log_days, low, high)), "gaussian")
+        labelled = deals.withColumn("label", _clip(log_days, low, high))
+        scored = _fit_and_predict(labelled, LinearRegression(), _DAYS_PRIOR)
     else:
         scored = deals.withColumn("prediction", F.lit(median))
 
@@ -107,7 +110,7 @@ def mean_absolute_error(estimates: DataFrame) -> float | None:
 
 
 def _labelled_deals(
-    spark: SparkSession, input_dir: str, outcome: Column, test_from: date
+    spark: SparkSession, input_dir: Inputs, outcome: Column, test_from: date
 ) -> DataFrame:
     """Per deal: the ``outcome`` of its newest row, what it is ``used_for``, and its inputs."""
     arrival = F.struct(*STAGING_ARRIVAL)
@@ -135,7 +138,8 @@ def _labelled_deals(
             "used_for",
             "ln(amount) AS log_amount",
             "ln(1 + zeroifnull(array_size(array_distinct(links.id)))) AS log_contacts",
-            f"{_TERMS} AS terms",
+            f"{_CATEGORIES} AS categories",
+            f"{_WORDS} AS words",
         )
     )
 
@@ -152,34 +156,25 @@ def _training_quantiles(deals: DataFrame, *values: Column | str) -> tuple[int, l
     return count, [found or [0.0, 0.0, 0.0] for found in quantiles]
 
 
-def _fit_and_predict(deals: DataFrame, family: str) -> DataFrame:
-    """Add the ``prediction`` of ``label``. All that is learnt comes from the training deals."""
+def _fit_and_predict(
+    deals: DataFrame, learner: LogisticRegression | LinearRegression, prior: float
+) -> DataFrame:
+    """Add what the learner makes of ``label``. All that is learnt comes from the training deals."""
     count, quantiles = _training_quantiles(deals, *_NUMERIC_FEATURES)
     for name, (low, median, high) in zip(_NUMERIC_FEATURES, quantiles, strict=True):
         deals = deals.withColumn(name, _clip(F.coalesce(name, F.lit(median)), low, high))
-    flagger = CountVectorizerModel.from_vocabulary(_vocabulary(deals, count), "terms", "flags")
-    assembler = VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "flags"], outputCol="features")
-    featured = assembler.transform(flagger.transform(deals))
-    # Solves normal equations, which takes one pass over the deals for days and a few for wins.
-    learner = GeneralizedLinearRegression(family=family, regParam=_PRIOR_DEALS / count, tol=1e-3)
+    steps = [
+        CountVectorizer(inputCol="categories", outputCol="flags", vocabSize=2**31 - 1),
+        HashingTF(inputCol="words", outputCol="hashed_words", numFeatures=_WORD_FEATURES),
+        # A description weighs as much as one category, however many words it has.
+        Normalizer(inputCol="hashed_words", outputCol="wording"),
+        VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "flags", "wording"], outputCol="features"),
+    ]
+    featured = Pipeline(stages=steps).fit(_training(deals)).transform(deals)
+    learner.setParams(regParam=prior / count, standardization=False, tol=1e-4)
     with cached(_training(featured).select("label", "features")) as examples:
         return learner.fit(examples).transform(featured)
 
 
-def _vocabulary(deals: DataFrame, count: int) -> list[str]:
-    """The commonest terms of ``count`` training deals, if often enough seen to learn from."""
-    common = (
-        _training(deals)
-        .select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count") >= math.isqrt(count))
-        .orderBy(F.desc("count"), "term")
-        .limit(_VOCABULARY_SIZE)
-    )
-    # A vocabulary cannot be empty; the empty text is no deal's term.
-    return [term for term, _ in common.collect()] or [""]
-
-
 def _clip(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

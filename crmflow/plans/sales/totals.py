@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from crmflow.operators.quantiles import approximate_quantiles
 from crmflow.operators.records import union_by_name
 from crmflow.operators.summaries import deal_totals, pipeline_summary
-from crmflow.sources.inputs import read_input
+from crmflow.sources.inputs import Inputs, read_input
 from crmflow.sources.staging import current_deals, read_staging
 
 AMOUNT_QUANTILES = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def final_deal_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def final_deal_totals(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Report the deals and money per sales pipeline in the final table as it stands."""
     return pipeline_summary(read_input(spark, input_dir, "deals_final"))
 
 
-def stage_totals_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+def stage_totals_rollup(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Report deals and amounts by sales pipeline and stage, with subtotals and a grand total."""
     level = F.expr("CASE grouping_id() WHEN 0 THEN 'stage' WHEN 1 THEN 'subtotal' ELSE 'total' END")
     # Spark's rollup of no rows has no grand total, so one row that is no deal is always there.
@@ -39,7 +39,7 @@ def stage_totals_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def approx_amount_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """Estimate typical and large amounts per deal type and stage, unswayed by mistyped ones."""
     priced = current_deals(read_staging(spark, input_dir)).where(F.isnotnull("amount"))
     quantiles = approximate_quantiles(priced, ["dealtype", "dealstage"], "amount", AMOUNT_QUANTILES)

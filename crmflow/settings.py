@@ -6,6 +6,8 @@ HOT_KEY_ROWS_SETTING = "spark.crmflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 BROADCAST_KEYS_SETTING = "spark.crmflow.maxBroadcastKeys"
 DEFAULT_BROADCAST_KEYS = 2_000_000
+BUCKET_ROWS_SETTING = "spark.crmflow.bucketRows"
+DEFAULT_BUCKET_ROWS = 100_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -18,6 +20,11 @@ def max_broadcast_keys(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
 
 
+def bucket_rows(spark: SparkSession) -> int:
+    """About how many rows of a keyed table's version are read to look up one key."""
+    return int(spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle divides its rows among."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

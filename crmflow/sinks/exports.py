@@ -1,19 +1,26 @@
-"""CSV and JSON exports. Each overwrites the one before and returns its rows as read back."""
+"""CSV and JSON exports. Each overwrites the one before and returns its rows as read back.
+
+Other tools find an export through the text file ``CURRENT`` in its folder. That holds one line, the
+name of the subfolder with the current rows, and changes only once they are all written.
+"""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from crmflow.sinks.formats import CSV, JSON
-from crmflow.sinks.tables import publish
+from crmflow import files
+from crmflow.sinks.formats import CSV, JSON, FileFormat
+from crmflow.sinks.tables import Table
 
 logger = logging.getLogger(__name__)
 
+POINTER = "CURRENT"
+
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV files with a header. Empty text reads back as null, other text unchanged."""
-    return publish(rows, path, CSV)
+    return _export(rows, path, CSV)
 
 
 def write_csv_by(rows: DataFrame, path: str, key: str, folder_key: str) -> DataFrame:
@@ -21,19 +28,42 @@ def write_csv_by(rows: DataFrame, path: str, key: str, folder_key: str) -> DataF
 
     Spark leaves a partition column out of the files, so the folders are named by a copy.
     """
-    return publish(rows.withColumn(folder_key, rows[key]), path, CSV, partition_by=[folder_key])
+    return _export(rows.withColumn(folder_key, rows[key]), path, CSV, [folder_key])
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per line, with nulls written out."""
-    return publish(rows, path, JSON)
+    return _export(rows, path, JSON)
 
 
 def skip_if_empty(
-    write: Callable[[DataFrame, str], DataFrame], rows: DataFrame, path: str
+    write: Callable[[DataFrame, str], DataFrame],
+    rows: DataFrame,
+    path: str,
+    count: int | None = None,
 ) -> DataFrame:
-    """Call ``write`` unless there are no rows, so that an empty run leaves the last export."""
-    if rows.isEmpty():
+    """Call ``write`` unless there are no rows, so that an empty run leaves the last export.
+
+    A caller that knows the ``count`` of the rows spares the look at them.
+    """
+    if rows.isEmpty() if count is None else count == 0:
         logger.warning("No rows to write to %s", path)
         return rows
     return write(rows, path)
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder with the current rows of the export at ``path``; none before its first run."""
+    pointer = f"{path}/{POINTER}"
+    return f"{path}/{files.read_line(spark, pointer)}" if files.exists(spark, pointer) else None
+
+
+def _export(
+    rows: DataFrame, path: str, file_format: FileFormat, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    table = Table(rows.sparkSession, path, file_format)
+    written = table.replace(rows, partition_by=partition_by)
+    (folder,) = table.folders()
+    files.write_line(table.spark, f"{path}/{POINTER}", folder.rpartition("/")[2])
+    logger.info("The current export is %s", folder)
+    return written

@@ -8,8 +8,12 @@ marker file of the same name publishes it::
     deals_staging/v000002-append-2024-08/part-....parquet
     deals_staging/_published/v000001-append
 
-Readers see the newest published ``replace`` and the published appends after it. A table has one
-writer at a time. Nothing is deleted; ``superseded`` lists what a retention rule may remove.
+Readers see the newest published ``replace`` and the versions after it. In a table with a key, those
+are ``update`` versions, whose rows take the place of all earlier rows with the same keys. A version
+such as ``v000040-update.12`` holds the folded content of all versions from the twelfth on.
+
+A table has one writer at a time. Nothing is deleted; ``superseded`` lists what a retention rule may
+remove.
 """
 
 import re
@@ -21,15 +25,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crmflow import files
+from crmflow.operators.records import union_by_name
+from crmflow.operators.versions import overlay
 from crmflow.sinks.formats import PARQUET, FileFormat
 
+# With this many versions, the newer ones are folded into one, which keeps files few and large.
+FOLD_AFTER = 32
+
 _MARKERS = "_published"
-_VERSION_NAME = re.compile(r"v(\d+)-(append|replace)(?:-(.+))?")
+_KEY_MARKER = "key-"
+_VERSION_NAME = re.compile(r"v(\d+)-(append|replace|update)(?:\.(\d+))?(?:-(.+))?")
 
 
 class _Version(NamedTuple):
     number: int
     kind: str
+    hides_from: int
     tag: str | None
     name: str
 
@@ -38,17 +49,29 @@ class Table:
     """A folder of published versions.
 
     A write with a ``tag`` happens once: it is skipped if that tag is published already, which
-    makes restarted loads and replayed micro-batches harmless.
+    makes restarted loads and replayed micro-batches harmless. A stream opens its tables as
+    ``streamed``: it remembers their markers instead of listing them anew, and folds its appends.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: FileFormat = PARQUET,
+        streamed: bool = False,
+    ) -> None:
         self.spark = spark
         self.path = path
         self._format = file_format
+        self._streamed = streamed
+        self._known_markers: list[str] | None = None
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add all of the rows or none, creating the table if it is absent; read them back."""
-        return self._publish("append", rows, tag, ())
+        if self._streamed and not self.has(tag) and (due := self._due_for_folding()):
+            folded = union_by_name(self._load([self._folder(version)]) for version in due)
+            self._publish(f"append.{due[0].number}", folded.hint("rebalance"))
+        return self._publish("append", rows, tag)
 
     def replace(
         self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()
@@ -72,11 +95,17 @@ class Table:
         folders = [f"{folder}/{member}" for folder in self.folders(before)]
         if not folders and schema is None:
             raise FileNotFoundError(f"No table is published at {self.path}")
+        if folders and (key := self._declared_key()):
+            return overlay([self._load([folder], schema, nested=True) for folder in folders], key)
         return self._load(folders, schema)
 
     def exists(self, before: str | None = None) -> bool:
         """Whether anything is published, now or ``before`` a tag was."""
-        return bool(self.folders(before))
+        return bool(self._current(before))
+
+    def was_replaced(self) -> bool:
+        """Whether the table has ever been overwritten, rather than only added to."""
+        return any(version.kind == "replace" for version in self._published())
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag was published."""
@@ -84,24 +113,23 @@ class Table:
 
     def folders(self, before: str | None = None) -> list[str]:
         """The folders that hold the table's rows, now or ``before`` a tag was published."""
-        current: list[str] = []
-        for version in self._published():
-            if before is not None and version.tag == before:
-                break
-            if version.kind == "replace":
-                current.clear()
-            current.append(f"{self.path}/{version.name}")
-        return current
+        return [self._folder(version) for version in self._current(before)]
 
     def superseded(self) -> list[str]:
-        """The folders of replaced versions, and of failed writes that a later one followed."""
+        """The folders of hidden versions, and of failed writes that a later one followed."""
         newest = max((version.number for version in self._published()), default=0)
-        older = [f"{self.path}/{v.name}" for v in self._versions(self.path) if v.number < newest]
+        written = _versions(files.list_names(self.spark, self.path))
+        older = [self._folder(version) for version in written if version.number < newest]
         current = set(self.folders())
         return [folder for folder in older if folder not in current]
 
+    def has_other_entries(self) -> bool:
+        """Whether the folder also holds something that is not part of the table."""
+        names = files.list_names(self.spark, self.path)
+        return any(name != _MARKERS and not _VERSION_NAME.fullmatch(name) for name in names)
+
     def _publish(
-        self, kind: str, rows: DataFrame, tag: str | None, partition_by: Sequence[str]
+        self, kind: str, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         folder = self._folder_of(tag)
         if folder is None:
@@ -111,31 +139,73 @@ class Table:
 
     @contextmanager
     def _publishing(self, kind: str, tag: str | None) -> Iterator[str]:
-        number = 1 + max((version.number for version in self._versions(self.path)), default=0)
-        name = f"v{number:06d}-{kind}" + (f"-{tag}" if tag else "")
         if tag is not None and not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"A tag holds only letters, digits, '_', '.' and '-': {tag!r}")
+        # A failed write leaves a folder without a marker, so only success is remembered.
+        taken = self._known_markers or files.list_names(self.spark, self.path)
+        markers, self._known_markers = self._markers() if self._streamed else None, None
+        number = 1 + max((version.number for version in _versions(taken)), default=0)
+        name = f"v{number:06d}-{kind}" + (f"-{tag}" if tag else "")
         yield f"{self.path}/{name}"
         files.create_marker(self.spark, f"{self.path}/{_MARKERS}/{name}")
+        if markers is not None:
+            self._known_markers = [*markers, name]
 
     def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
         writer.save(folder, mode="errorifexists", partitionBy=list(partition_by) or None)
 
-    def _load(self, folders: list[str], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read.options(**self._format.read_options)
+    def _load(
+        self, folders: list[str], schema: StructType | None = None, nested: bool = False
+    ) -> DataFrame:
+        reader = self.spark.read.options(**self._format.read_options, recursiveFileLookup=nested)
         return reader.load(folders, self._format.name, schema)
 
+    def _due_for_folding(self) -> list[_Version]:
+        """The newer half of too many versions, and older ones unless they are much larger.
+
+        A row is thus rewritten only when the version that holds it grows by half or more.
+        """
+        versions = self._current()
+        if len(versions) < FOLD_AFTER:
+            return []
+        sizes = [files.size(self.spark, self._folder(version)) for version in versions]
+        start = min(len(versions) // 2, len(versions) - 2)
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return versions[start:]
+
+    def _declare_key(self, key: Sequence[str]) -> None:
+        if not self._declared_key():
+            files.create_marker(self.spark, f"{self.path}/{_MARKERS}/{_KEY_MARKER}{'-'.join(key)}")
+            self._known_markers = None
+
+    def _declared_key(self) -> list[str]:
+        declared = [name for name in self._markers() if name.startswith(_KEY_MARKER)]
+        return declared[0].split("-")[1:] if declared else []
+
+    def _current(self, before: str | None = None) -> list[_Version]:
+        current: list[_Version] = []
+        for version in self._published():
+            if before is not None and version.tag == before:
+                break
+            while current and current[-1].number >= version.hides_from:
+                current.pop()
+            current.append(version)
+        return current
+
+    def _folder(self, version: _Version) -> str:
+        return f"{self.path}/{version.name}"
+
     def _folder_of(self, tag: str | None) -> str | None:
-        tagged = [v.name for v in self._published() if v.tag == tag] if tag else []
-        return f"{self.path}/{tagged[0]}" if tagged else None
+        tagged = [version for version in self._published() if version.tag == tag] if tag else []
+        return self._folder(tagged[0]) if tagged else None
 
     def _published(self) -> list[_Version]:
-        return self._versions(f"{self.path}/{_MARKERS}")
+        return _versions(self._markers())
 
-    def _versions(self, folder: str) -> list[_Version]:
-        matches = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, folder))
-        return sorted(_Version(int(m[1]), m[2], m[3], m[0]) for m in matches if m)
+    def _markers(self) -> list[str]:
+        return self._known_markers or files.list_names(self.spark, f"{self.path}/{_MARKERS}")
 
 
 def publish(
@@ -143,3 +213,11 @@ def publish(
 ) -> DataFrame:
     """Overwrite the table at ``path`` and return its rows as read back from the files."""
     return Table(rows.sparkSession, path, file_format).replace(rows, partition_by=partition_by)
+
+
+def _versions(names: Sequence[str]) -> list[_Version]:
+    return sorted(
+        _Version(int(m[1]), m[2], 0 if m[2] == "replace" else int(m[3] or m[1]), m[4], m[0])
+        for m in map(_VERSION_NAME.fullmatch, names)
+        if m
+    )

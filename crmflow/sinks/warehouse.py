@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crmflow import files
 from crmflow.concurrency import run_together
 from crmflow.functions.json_text import nested_to_json
 from crmflow.operators.conform import conform, conform_records
-from crmflow.operators.merge import pick_winners, upsert
+from crmflow.operators.flatten import quoted
+from crmflow.operators.merge import merge_changes, pick_winners, upsert
 from crmflow.schemas import CONTACT_STAGING_TABLE, DEAL_STAGING_TABLE, FINAL_CONTACT, FINAL_DEAL
 from crmflow.scratch import output_folder
+from crmflow.sinks.keyed import KeyedTable
 from crmflow.sinks.tables import Table
-from crmflow.sources.inputs import has_input, read_input
+from crmflow.sources.inputs import Inputs, has_input, input_folders, read_input
+from crmflow.sources.staging import read_staging
 
 _SCHEMAS = {
     "contacts": (CONTACT_STAGING_TABLE, FINAL_CONTACT),
@@ -37,22 +41,40 @@ class Warehouse:
     def __init__(
         self,
         spark: SparkSession,
-        input_dir: str,
+        input_dir: Inputs,
         output_dir: str | None = None,
         object_type: str = "deals",
+        streamed: bool = False,
     ) -> None:
         self._spark = spark
+        self._streamed = streamed
         self._input_dir = input_dir
         self._final_name = f"{object_type}_final"
         self.staging_schema, self.final_schema = _SCHEMAS[object_type]
         self.folder = output_folder(spark, output_dir)
         self.staging = self.table(f"{object_type}_staging")
         self.rejects = self.table(f"{object_type}_rejects")
-        self.final = self.table(self._final_name)
+        self.final = self.keyed_table(self._final_name, ["id"], self.final_schema)
 
     def table(self, name: str) -> Table:
         """A table in the output folder."""
-        return Table(self._spark, f"{self.folder}/{name}")
+        return Table(self._spark, f"{self.folder}/{name}", streamed=self._streamed)
+
+    def keyed_table(self, name: str, key: Sequence[str], schema: StructType) -> KeyedTable:
+        """A table in the output folder that is changed by key."""
+        return KeyedTable(self._spark, f"{self.folder}/{name}", key, schema, self._streamed)
+
+    def all_staged_deals(self) -> DataFrame:
+        """The job's own copy of staging: the input's rows and all that loads have added here.
+
+        Columns that earlier jobs added to this copy are kept.
+        """
+        spark, own = self._spark, self.staging.folders()
+        if not own:
+            return read_staging(spark, self._input_dir)
+        inputs = input_folders(self._input_dir)
+        others = [folder for folder in inputs if not files.is_same(spark, folder.path, self.folder)]
+        return read_staging(spark, [*others, self.folder], spark.read.parquet(own[0]).schema)
 
     def initial_final(self) -> DataFrame:
         """The final table that loads start from: the input folder's, or else an empty one."""
@@ -60,6 +82,12 @@ class Warehouse:
             return read_input(self._spark, self._input_dir, self._final_name)
         return conform(self._spark.range(0), self.final_schema)
 
+    def adopt_final(self) -> None:
+        """Copy the initial final table to the output folder, unless that has one."""
+        if not self.final.exists():
+            initial = self.initial_final()
+            self.final.rebuild(initial, initial.count())
+
     def current_final(
         self, before: str | None = None, schema: StructType | None = None
     ) -> DataFrame:
@@ -69,16 +97,47 @@ class Warehouse:
             return self.final.read(schema, before)
         return conform(self.initial_final(), schema)
 
-    def append_staging(self, records: DataFrame, tag: str | None = None) -> DataFrame:
-        """Conform records to the typed staging columns, append them, and read them back."""
+    def append_staging(
+        self, records: DataFrame, tag: str | None = None, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """Append records in the typed staging columns and those to ``keep``; read them back."""
         stamped = records.withColumn("loaded_at", F.current_timestamp())
-        return self.staging.append(conform_records(stamped, self.staging_schema), tag)
+        return self.staging.append(conform_records(stamped, self.staging_schema, keep), tag)
 
     def publish_final(
         self, staged: DataFrame, arrival: Sequence[str], tag: str | None = None
     ) -> DataFrame:
-        """Merge staged rows into the final table, and read the new version back."""
-        return self.final.replace(upsert(self.current_final(), pick_winners(staged, arrival)), tag)
+        """Merge staged rows into the final table, and read it back.
+
+        The first merge in an output folder writes the whole table, later ones only their changes.
+        """
+        if self.final.exists(before=tag):
+            self.publish_changes(staged, arrival, tag)
+            return self.current_final()
+        initial = self.initial_final()
+        at_most = initial.select().union(staged.select()).count()
+        return self.final.rebuild(upsert(initial, pick_winners(staged, arrival)), at_most, tag)
+
+    def publish_changes(
+        self, staged: DataFrame, arrival: Sequence[str], tag: str | None = None
+    ) -> DataFrame:
+        """Publish the rows that a merge inserts into or replaces in the output's final table."""
+        keys = self.final.keys_of(staged)
+        changes = merge_changes(self.final.lookup(keys, before=tag), pick_winners(staged, arrival))
+        return self.final.update(changes, keys.count, tag)
+
+    def widen_final(self, additions: DataFrame, keys: Sequence[str], **defaults: str) -> DataFrame:
+        """Publish the final table with the columns of ``additions``, which has a row per key.
+
+        Columns that other jobs added stay in the table, but are not returned.
+        """
+        added = additions.drop(*keys).columns
+        final = (self.final.read() if self.final.exists() else self.initial_final()).drop(*added)
+        filled = {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
+        joined = final.join(additions, list(keys), "left").withColumns(filled)
+        widened = joined.select(*map(quoted, final.columns + added))
+        written = self.final.rebuild(widened, final.count())
+        return written.select(*self.final_schema.names, *map(quoted, added))
 
     def merge(
         self,

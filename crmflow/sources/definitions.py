@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow.operators.versions import latest_per_key
-from crmflow.sources.inputs import read_input
+from crmflow.sources.inputs import Inputs, read_input
 
 OBJECT_KEY = ("account_id", "object_type")
 ALL_STANDARD_TYPES = ("contacts", "deals", "companies", "tickets")
@@ -19,13 +19,13 @@ def select_attributes(responses: DataFrame, *names: str) -> DataFrame:
 
 
 def latest_responses(
-    spark: SparkSession, folder: str, *object_types: str, attributes: Sequence[str] = ()
+    spark: SparkSession, inputs: Inputs, *object_types: str, attributes: Sequence[str] = ()
 ) -> DataFrame:
     """The newest list of definitions per account and object type.
 
     Without ``object_types`` all types are read, and without ``attributes`` all attributes.
     """
-    responses = read_input(spark, folder, "property_responses")
+    responses = read_input(spark, inputs, "property_responses")
     if object_types:
         responses = responses.where(F.col("object_type").isin(*object_types))
     if attributes:
@@ -51,7 +51,7 @@ def keep_last_entries(responses: DataFrame) -> DataFrame:
     return responses.withColumn("results", kept)
 
 
-def scan_custom_schemas(spark: SparkSession, folder: str) -> DataFrame:
+def scan_custom_schemas(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The custom object types that exist now, each with its ``schema_name``."""
-    schemas = read_input(spark, folder, "custom_schemas")
+    schemas = read_input(spark, inputs, "custom_schemas")
     return schemas.selectExpr("account_id", "object_type_id AS object_type", "name AS schema_name")

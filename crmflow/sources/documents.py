@@ -1,31 +1,71 @@
-"""Snapshot documents: one deal record per file, as indented JSON."""
+"""Snapshots: one deal record per document, as indented JSON files or as the exports write them."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmflow import files
 from crmflow.functions.json_text import with_json
+from crmflow.operators.records import union_by_name
+from crmflow.operators.versions import drop_copies
 from crmflow.schemas import DOCUMENT, RECORD
-from crmflow.sources.inputs import input_folder, is_archived, read_input
+from crmflow.sinks.tables import Table
+from crmflow.sources.inputs import Inputs, input_folders, input_path, read_archive, require_input
 
 DOCUMENT_ARRIVAL = ("document_id",)
 
+# Spark reports a file's name as it would stand in an address.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS name"
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents' texts, from their archive or from ``deal_documents/<document_id>.json``.
 
-    Prefer the archive for large numbers of documents: opening a file costs more than parsing it.
+def read_documents(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The documents' texts, from archives and from ``deal_documents/<document_id>.json``.
+
+    Prefer archives for large numbers of documents: opening a file costs more than parsing it.
     """
-    if is_archived(spark, folder, "deal_documents"):
-        return read_input(spark, folder, "deal_documents")
-    texts = spark.read.text(input_folder(spark, folder, "deal_documents"), wholetext=True)
-    number_in_name = F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).try_cast("bigint")
-    documents = texts.select(number_in_name, "_metadata.file_modification_time", "value")
-    return documents.toDF(*DOCUMENT.names)
+    require_input(spark, inputs, "deal_documents")
+    parts = []
+    for folder in input_folders(inputs):
+        parts += read_archive(spark, folder, "deal_documents")
+        if files.exists(spark, path := input_path(spark, folder, "deal_documents")):
+            parts.append(_read_files(spark, path))
+    documents = union_by_name(parts)
+    return drop_copies(documents, ["document_id", "content"]) if len(parts) > 1 else documents
 
 
-def read_records_json(spark: SparkSession, folder: str) -> DataFrame:
+def read_records_json(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The documents with their ``record``, which is null unless the whole text is a JSON object.
 
-    Raises ``FileNotFoundError`` if the folder has no documents input.
+    Raises ``FileNotFoundError`` if there is no documents input.
     """
-    return with_json(read_documents(spark, folder), "record", "content", RECORD)
+    return with_json(read_documents(spark, inputs), "record", "content", RECORD)
+
+
+def read_exported_records(
+    spark: SparkSession, inputs: Inputs, with_samples: bool = True
+) -> DataFrame | None:
+    """The same for the current snapshots that exports left in the folders, if there are any.
+
+    A document is then a line of ``deals_json`` or, as a sample, a row of ``last_deal_snapshots``.
+    """
+    parts = []
+    for folder in input_folders(inputs):
+        if lines := Table(spark, f"{folder.path}/deals_json").folders():
+            parts.append(spark.read.text(lines).toDF("content"))
+        samples = Table(spark, f"{folder.path}/last_deal_snapshots")
+        if with_samples and samples.exists():
+            parts.append(samples.read().selectExpr("snapshot AS content"))
+    return with_json(union_by_name(parts), "record", "content", RECORD) if parts else None
+
+
+def _read_files(spark: SparkSession, folder: str) -> DataFrame:
+    texts = spark.read.text(folder, wholetext=True).selectExpr(
+        _FILE_NAME, "_metadata.file_modification_time AS saved_at", "value"
+    )
+    # Spark passes over empty files, so they are found in the listing, without opening any file.
+    listed = [name for name in files.list_names(spark, folder) if not name.startswith(("_", "."))]
+    filled = spark.read.format("binaryFile").load(folder).selectExpr(_FILE_NAME)
+    names = spark.createDataFrame(pa.table({"name": pa.array(listed, pa.string())}))
+    number_in_name = F.regexp_extract("name", r"(\d+)\D*$", 1).try_cast("bigint")
+    documents = union_by_name([texts, names.join(filled, "name", "left_anti")])
+    return documents.select(number_in_name, "saved_at", "value").toDF(*DOCUMENT.names)

@@ -5,9 +5,10 @@ with the cursor that the reached page before it returned. An extract is *complet
 page returns no cursor. Only reached pages are trusted.
 """
 
-from collections.abc import Mapping
+from copy import copy
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,13 +17,17 @@ from crmflow.operators.records import filter_active, select_properties
 from crmflow.operators.versions import latest_per_key
 from crmflow.schemas import CONTACT_PROPERTIES, DEAL_PROPERTIES, record_part
 from crmflow.scratch import materialize
+from crmflow.sources.inputs import Inputs
 from crmflow.sources.pages import (
     EXTRACT_KEY,
     PAGE_KEY,
+    Spellings,
+    narrow_scan,
     parse_chosen_pages,
     parse_pages,
-    read_pages,
     scan_records,
+    spellings_of,
+    union_pages,
 )
 
 # A long extract meets its verdict in stretches of this many pages, each a join key of its own.
@@ -92,16 +97,22 @@ class Extracts:
     """
 
     def __init__(
-        self,
-        raw_pages: DataFrame,
-        outline: StructType | None = None,
-        field_names: Mapping[str, str] | None = None,
+        self, raw_pages: DataFrame, outline: StructType | None = None, spellings: Spellings = ()
     ) -> None:
-        self._raw_pages = raw_pages
-        self._field_names = field_names
-        self.pages = materialize(parse_pages(raw_pages, outline or record_part(), field_names))
+        self.raw_pages = raw_pages
+        self._spellings = spellings
+        outlined = parse_pages(raw_pages, outline or record_part(), spellings)
+        self.pages = materialize(outlined.drop("body"))
         self.chains = materialize(check_page_chain(self.pages))
 
+    def landed_before(self, time: Column) -> Self:
+        """The extracts as they stood before a time, without outlining any page again."""
+        earlier = copy(self)
+        earlier.raw_pages = self.raw_pages.where(F.col("landed_at") < time)
+        earlier.pages = self.pages.where(F.col("landed_at") < time)
+        earlier.chains = materialize(check_page_chain(earlier.pages))
+        return earlier
+
     def complete(self) -> DataFrame:
         """The chains that ended cleanly."""
         return self.chains.where("complete")
@@ -123,10 +134,16 @@ class Extracts:
         return filter_active(scan_records(self.reached(chains)))
 
     def whole_records(self, pages: DataFrame, *keep: str) -> DataFrame:
-        """All fields of the active records on the given pages, and the pages' columns ``keep``."""
-        chosen = pages.select(*PAGE_KEY, *keep)
-        parsed = parse_chosen_pages(self._raw_pages, chosen, self._field_names)
-        return filter_active(scan_records(parsed, *keep))
+        """All fields of the active records on the given pages, and the pages' columns ``keep``.
+
+        The bodies of other pages are left behind before any is shuffled.
+        """
+        chosen = materialize(pages.select(*PAGE_KEY, *keep))
+        return self._records(narrow_scan(self.raw_pages, chosen), chosen, *keep)
+
+    def all_records(self) -> DataFrame:
+        """The ``whole_records`` of all reached pages, which leave too few behind to look for."""
+        return self._records(self.raw_pages, self.reached().select(*PAGE_KEY))
 
     def require_complete(self) -> None:
         """Raise ``IncompleteExtractError`` if any chain is broken."""
@@ -134,16 +151,20 @@ class Extracts:
         if count:
             raise IncompleteExtractError(f"{count} incomplete extracts, such as {example.asDict()}")
 
+    def _records(self, raw_pages: DataFrame, chosen: DataFrame, *keep: str) -> DataFrame:
+        parsed = parse_chosen_pages(raw_pages, chosen, self._spellings)
+        return filter_active(scan_records(parsed, *keep))
+
 
 def read_extracts(
     spark: SparkSession,
-    folder: str,
+    inputs: Inputs,
     *object_types: str,
     outline: StructType | None = None,
     strict: bool = False,
 ) -> Extracts:
     """Read and check the pages of the given object types; if ``strict``, all must be complete."""
-    extracts = Extracts(read_pages(spark, folder, *object_types), outline)
+    extracts = Extracts(union_pages(spark, inputs, *object_types), outline, spellings_of(inputs))
     if strict:
         extracts.require_complete()
     return extracts

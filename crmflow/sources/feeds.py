@@ -1,22 +1,33 @@
 """Change feeds: one changed contact or deal per delivery, numbered in arrival order."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crmflow.functions.dates import month_after, start_of_day, to_month
 from crmflow.operators.merge import pick_winners
-from crmflow.operators.records import filter_active, promote_properties, tag_object_type, type_times
+from crmflow.operators.records import (
+    filter_active,
+    is_active,
+    promote_properties,
+    tag_object_type,
+    type_times,
+)
 from crmflow.operators.versions import drop_copies
 from crmflow.schemas import CONTACT_PROPERTIES
-from crmflow.sources.inputs import read_input
+from crmflow.sources.inputs import Inputs, read_input
 
 FEED_INPUTS = {"contacts": "contact_updates", "deals": "deal_updates"}
 FEED_ARRIVAL = ("delivery_no",)
+BEFORE_ALL_DELIVERIES = -(2**63)
 
 
-def read_feed(spark: SparkSession, folder: str, object_type: str) -> DataFrame:
+def read_feed(spark: SparkSession, inputs: Inputs, object_type: str) -> DataFrame:
     """Every row of a feed, copies included, labelled with its ``object_type``."""
-    return tag_object_type(read_input(spark, folder, FEED_INPUTS[object_type]), object_type)
+    return tag_object_type(read_input(spark, inputs, FEED_INPUTS[object_type]), object_type)
 
 
 def each_delivery_once(feed: DataFrame) -> DataFrame:
@@ -34,12 +45,50 @@ def latest_records(feed: DataFrame, properties: Sequence[str] = ()) -> DataFrame
 
 
 def current_records(
-    spark: SparkSession, folder: str, object_type: str, properties: Sequence[str] = ()
+    spark: SparkSession, inputs: Inputs, object_type: str, properties: Sequence[str] = ()
 ) -> DataFrame:
     """The records that exist now: the newest delivery of each id, unless it archives it."""
-    return filter_active(latest_records(read_feed(spark, folder, object_type), properties))
+    return filter_active(latest_records(read_feed(spark, inputs, object_type), properties))
 
 
-def current_contacts(spark: SparkSession, folder: str) -> DataFrame:
+def current_contacts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The contacts that exist now, with a column for each standard property."""
-    return current_records(spark, folder, "contacts", CONTACT_PROPERTIES)
+    return current_records(spark, inputs, "contacts", CONTACT_PROPERTIES)
+
+
+@dataclass(frozen=True)
+class MonthlyBatch:
+    """A UTC month's active deliveries numbered above ``after``, if given, up to ``last``."""
+
+    month: date
+    after: int | None
+    last: int | None
+
+    @property
+    def name(self) -> str:
+        """Says where the batch starts, and so stays the same while more deliveries arrive."""
+        return f"{self.month:%Y-%m}" + ("" if self.after is None else f".after{self.after}")
+
+    def deliveries(self, feed: DataFrame) -> DataFrame:
+        """The batch's rows of the feed, each once."""
+        at = F.col("received_at")
+        wanted = (at >= start_of_day(self.month)) & (at < start_of_day(month_after(self.month)))
+        if self.after is not None:
+            wanted &= F.col("delivery_no") > self.after
+        return each_delivery_once(filter_active(feed.where(wanted)))
+
+
+def due_batches(feed: DataFrame, loaded: Mapping[date, int | None]) -> list[MonthlyBatch]:
+    """In order, what each month has received beyond its last ``loaded`` delivery.
+
+    A month that was loaded without having any active delivery is given with ``None``.
+    """
+    newest = F.max(F.when(is_active(), F.col("delivery_no")))
+    batches = []
+    for month, last in sorted(feed.groupBy(to_month("received_at")).agg(newest).collect()):
+        after = BEFORE_ALL_DELIVERIES if loaded.get(month) is None else loaded[month]
+        if month not in loaded:
+            batches.append(MonthlyBatch(month, None, last))
+        elif last is not None and last > after:
+            batches.append(MonthlyBatch(month, after, last))
+    return batches

@@ -1,56 +1,112 @@
-"""Find a named input in a folder and read it with its declared schema.
+"""Find a named input in one or several folders and read it with its declared schema.
 
-An input called ``deal_pages`` is the first of these that exists:
+An input called ``deal_pages`` is all of these that exist, in all folders:
 
-- ``deal_pages/``, a table that one of the jobs published;
 - ``deal_pages.parquet``, an archive;
-- ``deal_pages/``, a landing folder of ``*.json`` files, at any depth, with one row per line.
+- ``deal_pages/``, a landing folder of ``*.json`` files, at any depth, with one row per line;
+- ``deal_pages/``, a table that one of the jobs published.
+
+A folder in which a job published several inputs together stands for its current version.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crmflow import files
+from crmflow.operators.records import union_by_name
 from crmflow.schemas import INPUTS
 from crmflow.sinks.formats import JSON
 from crmflow.sinks.tables import Table
 
+# How the raw API spells the record fields whose names have several words.
+RAW_FIELD_NAMES = {
+    "archived_at": "archivedAt",
+    "created_at": "createdAt",
+    "object_write_trace_id": "objectWriteTraceId",
+    "properties_with_history": "propertiesWithHistory",
+    "updated_at": "updatedAt",
+}
+
+# These describe how things stand rather than what arrived, so only the last one found counts.
+_STATES = ("deals_final", "custom_schemas")
 _LANDING_OPTIONS = {**JSON.read_options, "recursiveFileLookup": "true", "pathGlobFilter": "*.json*"}
 
 
-def is_archived(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether the folder holds the input as a Parquet archive."""
-    return files.exists(spark, f"{folder}/{name}.parquet")
+@dataclass(frozen=True)
+class InputFolder:
+    """A folder of inputs, and the spelling of the record fields that differ in its pages."""
+
+    path: str
+    field_names: Mapping[str, str] = field(default_factory=dict)
+
+
+# What every job takes as its input: a folder or several, each a path or an ``InputFolder``.
+Inputs = str | InputFolder | Sequence[str | InputFolder]
+
+
+def input_folders(inputs: Inputs) -> list[InputFolder]:
+    """The folders, in the order given."""
+    listed = [inputs] if isinstance(inputs, str | InputFolder) else inputs
+    return [InputFolder(folder) if isinstance(folder, str) else folder for folder in listed]
 
 
-def has_input(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether the folder holds the input in any form."""
-    return is_archived(spark, folder, name) or files.exists(spark, f"{folder}/{name}")
+def has_input(spark: SparkSession, inputs: Inputs, name: str) -> bool:
+    """Whether any of the folders holds the input in any form."""
+    paths = [input_path(spark, folder, name) for folder in input_folders(inputs)]
+    return any(files.exists(spark, path + ending) for path in paths for ending in (".parquet", ""))
 
 
-def input_folder(spark: SparkSession, folder: str, name: str) -> str:
-    """The path of the input's own folder. Raises ``FileNotFoundError`` if it is missing."""
-    path = f"{folder}/{name}"
+def require_input(spark: SparkSession, inputs: Inputs, name: str) -> None:
+    """Raise ``FileNotFoundError`` if one of the folders is missing, or none holds the input."""
+    paths = [folder.path for folder in input_folders(inputs)]
+    if not (has_input(spark, inputs, name) and all(files.exists(spark, path) for path in paths)):
+        raise FileNotFoundError(f"The input {name} is missing from {', '.join(paths)}")
+
+
+def input_path(spark: SparkSession, folder: InputFolder, name: str) -> str:
+    """Where the input's own folder is or would be."""
+    *_, root = folder.path, *Table(spark, folder.path).folders()
+    return f"{root}/{name}"
+
+
+def read_archive(spark: SparkSession, folder: InputFolder, name: str) -> list[DataFrame]:
+    """The input's archive, in a list that is empty if there is none."""
+    path = f"{input_path(spark, folder, name)}.parquet"
+    return [spark.read.schema(INPUTS[name]).parquet(path)] if files.exists(spark, path) else []
+
+
+def read_parts(
+    spark: SparkSession, folder: InputFolder, name: str, published_as: StructType | None = None
+) -> list[DataFrame]:
+    """The input's archive, landed files and published table, as far as the folder has them."""
+    parts, path = read_archive(spark, folder, name), input_path(spark, folder, name)
     if not files.exists(spark, path):
-        raise FileNotFoundError(f"The input {name} is missing from {folder}")
-    return path
+        return parts
+    published = Table(spark, path)
+    if not published.exists() or published.has_other_entries():
+        parts.append(spark.read.schema(INPUTS[name]).options(**_LANDING_OPTIONS).json(path))
+    if published.exists():
+        parts.append(published.read(published_as or INPUTS[name]))
+    return parts
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """The whole input. A missing one fails at once, and a malformed line fails the scan."""
-    published = Table(spark, f"{folder}/{name}")
-    if published.exists():
-        return published.read(INPUTS[name])
-    reader = spark.read.schema(INPUTS[name])
-    if is_archived(spark, folder, name):
-        return reader.parquet(f"{folder}/{name}.parquet")
-    return reader.options(**_LANDING_OPTIONS).json(input_folder(spark, folder, name))
+    require_input(spark, inputs, name)
+    parts = [part for folder in input_folders(inputs) for part in read_parts(spark, folder, name)]
+    return parts[-1] if name in _STATES else union_by_name(parts)
 
 
-def stream_input(
-    spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
+def stream_landing(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """The input's landing folder as a stream of its new files, oldest first."""
-    reader = spark.readStream.schema(INPUTS[name]).options(**_LANDING_OPTIONS)
+    """A landing folder, which need not exist yet, as a stream of its new files, oldest first."""
+    reader = spark.readStream.schema(schema).options(**_LANDING_OPTIONS)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.json(input_folder(spark, folder, name))
+    # Unlike a plain path, a pattern may match nothing.
+    parent, _, name = path.rpartition("/")
+    return reader.json(f"{parent}/{{{name}}}")

@@ -1,16 +1,18 @@
 """Saved API responses that list contacts or deals, one page per row."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from crmflow.functions.json_text import with_json
+from crmflow.functions.evaluation import with_evaluated
+from crmflow.functions.json_text import array_entries, parse_whole
+from crmflow.operators.joins import BatchKeys
 from crmflow.operators.records import is_active, tag_object_type, union_by_name
 from crmflow.operators.versions import drop_copies
-from crmflow.schemas import RECORD, TEXT, record_part, struct_of
-from crmflow.sources.inputs import read_input
+from crmflow.schemas import PAGE, RECORD, TEXT, record_part, struct_of
+from crmflow.sources.inputs import Inputs, input_folders, read_parts, require_input
 
 PAGE_INPUTS = {"contacts": "contact_pages", "deals": "deal_pages"}
 
@@ -19,41 +21,76 @@ PAGE_KEY = (*EXTRACT_KEY, "page_no")
 # The order in which records arrived; ``pos`` is a record's place on its page.
 PAGE_ARRIVAL = ("extract_id", "account_id", "page_no", "pos")
 
+# For each input folder, the record fields that its pages spell otherwise.
+Spellings = Sequence[Mapping[str, str]]
 
-def read_pages(spark: SparkSession, folder: str, *object_types: str) -> DataFrame:
-    """The raw pages of the given object types, each labelled with its ``object_type``."""
+
+def union_pages(spark: SparkSession, inputs: Inputs, *object_types: str) -> DataFrame:
+    """The raw pages of all folders, each with its ``object_type`` and its ``folder_no`` from 0."""
+    for kind in object_types:
+        require_input(spark, inputs, PAGE_INPUTS[kind])
     return union_by_name(
-        tag_object_type(read_input(spark, folder, PAGE_INPUTS[kind]), kind) for kind in object_types
+        tag_object_type(part, kind).withColumn("folder_no", F.lit(number))
+        for kind in object_types
+        for number, folder in enumerate(input_folders(inputs))
+        for part in read_parts(spark, folder, PAGE_INPUTS[kind])
     )
 
 
-def union_pages(spark: SparkSession, folders: Iterable[str], *object_types: str) -> DataFrame:
-    """The raw pages of several input folders, such as an archive and today's landing folder."""
-    return union_by_name(read_pages(spark, folder, *object_types) for folder in folders)
+def spellings_of(inputs: Inputs) -> Spellings:
+    """The ``field_names`` of each folder."""
+    return [folder.field_names for folder in input_folders(inputs)]
 
 
 def parse_pages(
-    pages: DataFrame, record: StructType = RECORD, field_names: Mapping[str, str] | None = None
+    pages: DataFrame, record: StructType = RECORD, spellings: Spellings = ()
 ) -> DataFrame:
     """Each page once, with its ``results`` and ``next_cursor``.
 
-    A page is ``readable`` if its whole body is a JSON object with a ``results`` array of records.
-    ``field_names`` gives the spelling in the body of the record fields that differ there, such as
-    ``{"updated_at": "updatedAt"}``.
+    A page is ``readable`` if its whole body is a JSON object with a ``results`` array. An entry
+    that is no object is a record without fields. Only unreadable pages keep their ``body``.
     """
     if record == RECORD:
-        return _parse_bodies(drop_copies(pages, PAGE_KEY), record, field_names)
+        return parse_bodies(drop_copies(pages, PAGE_KEY), record, spellings)
     # Finding copies takes a shuffle, and a few parsed fields are far smaller than their body.
-    return drop_copies(_parse_bodies(pages, record, field_names), PAGE_KEY)
+    return drop_copies(parse_bodies(pages, record, spellings), PAGE_KEY)
 
 
-def parse_chosen_pages(
-    pages: DataFrame, chosen: DataFrame, field_names: Mapping[str, str] | None = None
-) -> DataFrame:
+def parse_chosen_pages(pages: DataFrame, chosen: DataFrame, spellings: Spellings = ()) -> DataFrame:
     """Like ``parse_pages``, for only the pages that ``chosen`` has a row for, with its columns."""
     # Dropping copies leaves the bodies sorted by this key, so the merge join moves none again.
     bodies = drop_copies(pages, PAGE_KEY).join(chosen.hint("merge"), list(PAGE_KEY))
-    return _parse_bodies(bodies, RECORD, field_names)
+    return parse_bodies(bodies, RECORD, spellings)
+
+
+def narrow_scan(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Leave out, as they are read, pages that are not among the ``chosen``; some may remain.
+
+    The chosen pages' keys are broadcast if they are counted few enough, or else their extracts'.
+    """
+    keys = BatchKeys(chosen, PAGE_KEY)
+    if not keys.is_small:
+        keys = BatchKeys(chosen.select(*EXTRACT_KEY).distinct(), EXTRACT_KEY)
+    return keys.touched(pages) if keys.is_small else pages
+
+
+def parse_bodies(pages: DataFrame, record: StructType, spellings: Spellings = ()) -> DataFrame:
+    """``parse_pages`` without dropping copies."""
+    folders_by_names: dict[tuple[str, ...], list[int]] = {}
+    for number, spelling in enumerate(spellings or [{}]):
+        names = tuple(spelling.get(name, name) for name in record.names)
+        folders_by_names.setdefault(names, []).append(number)
+    (names, _), *others = folders_by_names.items()
+    page = _parsed_body(record, names)
+    for names, numbers in others:
+        page = F.when(F.col("folder_no").isin(numbers), _parsed_body(record, names)).otherwise(page)
+    return with_evaluated(pages, "page", page).selectExpr(
+        "* EXCEPT (body, page)",
+        "nvl2(page, NULL, body) AS body",
+        "page IS NOT NULL AS readable",
+        "page.results",
+        "page.paging.next.after AS next_cursor",
+    )
 
 
 def scan_records(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -62,13 +99,14 @@ def scan_records(parsed: DataFrame, *keep: str) -> DataFrame:
     return entries.select(*PAGE_KEY, *keep, "pos", "record.*")
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The raw pages that cannot be parsed, each once.
+def unreadable_pages(parsed: DataFrame) -> DataFrame:
+    """The pages that could not be parsed, as they landed."""
+    return parsed.where("NOT readable").select(*PAGE.names, "object_type")
 
-    This skims the bodies on its own, which is cheaper than holding on to all parsed pages.
-    """
-    skimmed = with_json(pages, "page", "body", _body_schema(record_part()))
-    return drop_copies(skimmed.where("page.results IS NULL").drop("page"), PAGE_KEY)
+
+def skim_for_unreadable(pages: DataFrame) -> DataFrame:
+    """The ``unreadable_pages`` of raw pages, each once, without holding on to all parsed ones."""
+    return drop_copies(unreadable_pages(parse_bodies(pages, record_part())), PAGE_KEY)
 
 
 def active_record_count() -> Column:
@@ -76,18 +114,24 @@ def active_record_count() -> Column:
     return F.array_size(F.filter("results", lambda record: is_active(record["archived"])))
 
 
-def _body_schema(record: StructType) -> StructType:
-    return struct_of(results=ArrayType(record), paging=struct_of(next=struct_of(after=TEXT)))
+def _body_schema(entry: DataType) -> StructType:
+    return struct_of(results=ArrayType(entry), paging=struct_of(next=struct_of(after=TEXT)))
 
 
-def _parse_bodies(
-    pages: DataFrame, record: StructType, field_names: Mapping[str, str] | None
-) -> DataFrame:
-    spelled = struct_of(**{(field_names or {}).get(f.name, f.name): f.dataType for f in record})
-    parsed = with_json(pages, "page", "body", _body_schema(spelled))
-    return parsed.selectExpr(
-        "* EXCEPT (body, page)",
-        "page.results IS NOT NULL AS readable",
-        f"CAST(page.results AS {ArrayType(record).simpleString()}) AS results",
-        "nvl2(page.results, page.paging.next.after, NULL) AS next_cursor",
+def _parsed_body(record: StructType, names: Sequence[str]) -> Column:
+    """The ``body`` as a page whose records have fields of these names; null if it is unreadable."""
+    spelled = struct_of(**{name: f.dataType for name, f in zip(names, record, strict=True)})
+    body, standard = F.col("body"), _body_schema(record)
+
+    def if_listing(page: Column, result: Column) -> Column:
+        return F.when(page["results"].isNotNull(), result.cast(standard))
+
+    # One entry of another kind spoils the whole array, so such a page is parsed entry by entry.
+    def entry_by_entry(page: Column) -> Column:
+        records = F.transform(array_entries(body, "results"), lambda e: F.from_json(e, spelled))
+        return if_listing(page, F.struct(records, page["paging"]))
+
+    return F.coalesce(
+        parse_whole(body, _body_schema(spelled), then=lambda page: if_listing(page, page)),
+        parse_whole(body, _body_schema(TEXT), then=entry_by_entry),
     )

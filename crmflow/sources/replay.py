@@ -1,50 +1,109 @@
-"""Land archived inputs as JSON files again, for trial runs and recovery drills.
+"""Land archived inputs as JSON files again, for streams, trial runs and recovery drills.
 
 The rows are not changed. They take the path that they took when they first arrived, so the jobs
 read them exactly as they read a live landing folder.
 """
 
-from collections.abc import Iterator
+import hashlib
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow import files
+from crmflow.operators.records import union_by_name
+from crmflow.schemas import INPUTS, INT, struct_of
 from crmflow.scratch import temporary_folder
 from crmflow.sinks.formats import JSON
-from crmflow.sources.inputs import read_input
+from crmflow.sinks.tables import Table
+from crmflow.sources.inputs import (
+    InputFolder,
+    Inputs,
+    has_input,
+    input_folders,
+    input_path,
+    read_archive,
+    read_input,
+    stream_landing,
+)
 
 
 @contextmanager
-def landed(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+def landed(spark: SparkSession, inputs: Inputs, name: str) -> Iterator[str]:
     """A folder that holds the input as JSON files for as long as the block runs."""
     with temporary_folder(spark, "landing") as landing:
-        _write_json(read_input(spark, folder, name), f"{landing}/{name}")
+        _write_json(read_input(spark, inputs, name), f"{landing}/{name}")
         yield landing
 
 
-def land_in_waves(
-    spark: SparkSession, folder: str, name: str, arrival: str, count: int
-) -> Iterator[str]:
-    """Land the whole input in up to ``count`` successive ranges of the column ``arrival``.
+class Replay:
+    """The archives of an input, landed for one stream in a ``folder`` that is kept between runs.
 
-    Yields the folder that holds the landed input after each wave.
+    The stream's saved progress names those files, so no archived row reaches it twice.
     """
-    rows = read_input(spark, folder, name)
-    position = F.col(arrival).cast("double")
-    levels = [number / count for number in range(1, count)]
-    (cuts,) = rows.agg(F.percentile_approx(position, levels, 100)).first()
-    wave = sum((position > cut).cast("int") for cut in cuts or [0.0])
-
-    # A stream that fails needs the files of its unfinished batch when it is started again.
-    with temporary_folder(spark, "landing", keep_on_error=True) as landing:
-        waiting = f"{landing}/waiting"
-        _write_json(rows.withColumn("wave", wave), waiting, "wave")
-        for number in range(count):
-            if files.exists(spark, f"{waiting}/wave={number}"):
-                files.move(spark, f"{waiting}/wave={number}", f"{landing}/{name}/wave-{number}")
-                yield landing
+
+    def __init__(self, spark: SparkSession, inputs: Inputs, name: str, folder: str) -> None:
+        self._spark = spark
+        self._inputs = input_folders(inputs)
+        self._name = name
+        self._folder = folder
+
+    def stream(self) -> DataFrame:
+        """The landed rows, each with the ``folder_no`` of its archive."""
+        schema = struct_of(INPUTS[self._name], folder_no=INT)
+        return stream_landing(self._spark, f"{self._folder}/{self._name}", schema)
+
+    def waves(self, key: Sequence[str], arrival: str, count: int) -> Iterator[None]:
+        """Land the rows whose ``key`` has not landed, in up to ``count`` ranges of ``arrival``.
+
+        Yields after each wave, and at least once, unless these very archives were replayed to the
+        end before.
+        """
+        spark = self._spark
+        archives = [
+            rows.withColumn("folder_no", F.lit(number))
+            for number, folder in enumerate(self._inputs)
+            for rows in self._stored(folder)
+        ]
+        if not archives or files.exists(spark, receipt := self._receipt()):
+            return
+        rows = union_by_name(archives)
+        if has_input(spark, self._folder, self._name):
+            rows = rows.join(read_input(spark, self._folder, self._name), list(key), "left_anti")
+
+        position = F.col(arrival).cast("double")
+        levels = [number / count for number in range(1, count)]
+        (cuts,) = rows.agg(F.percentile_approx(position, levels, 100)).first()
+        if not cuts:
+            yield
+        else:
+            waiting = f"{self._folder}/waiting-{uuid.uuid4().hex}"
+            wave = sum((position > cut).cast("int") for cut in cuts)
+            _write_json(rows.withColumn("wave", wave), waiting, "wave")
+            for name in files.list_names(spark, waiting):
+                if name.startswith("wave="):
+                    target = f"{self._folder}/{self._name}/{uuid.uuid4().hex}"
+                    files.move(spark, f"{waiting}/{name}", target)
+                    yield
+        files.create_marker(spark, receipt)
+
+    def _stored(self, folder: InputFolder) -> list[DataFrame]:
+        """The folder's archive. A table that a job published counts as one too."""
+        table = Table(self._spark, input_path(self._spark, folder, self._name))
+        published = [table.read(INPUTS[self._name])] if table.exists() else []
+        return read_archive(self._spark, folder, self._name) + published
+
+    def _receipt(self) -> str:
+        """A path named after the sizes and times of the archives."""
+        spark, state = self._spark, []
+        for folder in self._inputs:
+            path = input_path(spark, folder, self._name)
+            for part in (f"{path}.parquet", *Table(spark, path).folders()):
+                if files.exists(spark, part):
+                    state.append((files.size(spark, part), files.modified(spark, part)))
+        return f"{self._folder}/replayed-{hashlib.sha256(repr(state).encode()).hexdigest()[:32]}"
 
 
 def _write_json(rows: DataFrame, path: str, *partition_by: str) -> None:

@@ -42,6 +42,7 @@ page_records AS (
            TIME_TEXT(record.created_at) AS created_at,
            TIME_TEXT(record.updated_at) AS updated_at,
            record.object_write_trace_id AS object_write_trace_id,
+           record.properties_with_history IS NOT NULL AS has_history,
            record.properties['dealname'] AS dealname,
            NUMBER_TEXT(record.properties['amount']) AS amount,
            record.properties['pipeline'] AS pipeline
@@ -51,6 +52,7 @@ page_records AS (
                from_json(unnest(results), '{
                    "id": "VARCHAR", "archived": "BOOLEAN", "archived_at": "VARCHAR",
                    "created_at": "VARCHAR", "updated_at": "VARCHAR",
+                   "properties_with_history": "VARCHAR",
                    "object_write_trace_id": "VARCHAR", "properties": "MAP(VARCHAR, VARCHAR)"
                }') AS record
         FROM readable_pages
@@ -88,6 +90,14 @@ deal_deliveries AS (
     FROM deliveries
     WHERE object_type = 'deals'
 ),
+monthly_batches AS (
+    SELECT CAST(date_trunc('month', received_at) AS DATE) AS batch_month,
+           count(*) FILTER (is_active) AS staged, count(DISTINCT id) FILTER (is_active) AS deals,
+           sum(amount) FILTER (is_active) AS total_amount,
+           max(updated_at) FILTER (is_active) AS newest_version
+    FROM (SELECT *, archived IS NOT TRUE AS is_active FROM deal_deliveries)
+    GROUP BY ALL
+),
 latest_deliveries AS (
     SELECT DISTINCT ON (object_type, id) * FROM deliveries WHERE id IS NOT NULL
     ORDER BY updated_at DESC NULLS LAST, delivery_no DESC

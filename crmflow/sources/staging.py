@@ -2,29 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from crmflow.operators.conform import add_missing_columns
 from crmflow.operators.merge import pick_winners
-from crmflow.operators.records import filter_versioned
+from crmflow.operators.records import filter_versioned, union_by_name
 from crmflow.operators.timeline import Timeline
 from crmflow.operators.versions import latest_per_key
 from crmflow.schemas import DEAL_STAGING_TABLE, ORIGIN
 from crmflow.sinks.tables import Table
-from crmflow.sources.inputs import read_input
+from crmflow.sources.inputs import Inputs, input_folders, input_path, read_parts, require_input
 
 STAGING_ARRIVAL = ("arrival",)
 
 
-def read_staging(spark: SparkSession, folder: str) -> DataFrame:
+def read_staging(
+    spark: SparkSession, inputs: Inputs, schema: StructType = DEAL_STAGING_TABLE
+) -> DataFrame:
     """All staged rows, with a column ``arrival`` that sorts them in the order they were staged.
 
+    What loads appended adds to an archive and to earlier folders. A table that a job replaced, as
+    compaction does, was made from those and stands for them. Published tables have the ``schema``.
+
     A table taken over from a database numbers its rows in ``staged_no``. Numbering a load would
     take a global sort, so the rows that these jobs add follow by their load time and origin.
     """
-    published = Table(spark, f"{folder}/deals_staging")
-    if not published.exists():
-        return read_input(spark, folder, "deals_staging").withColumn("arrival", F.col("staged_no"))
+    require_input(spark, inputs, "deals_staging")
+    parts, has_published = [], False
+    for folder in input_folders(inputs):
+        published = Table(spark, input_path(spark, folder, "deals_staging"))
+        parts += read_parts(spark, folder, "deals_staging", schema)
+        has_published |= published.exists()
+        if has_published and published.was_replaced():
+            parts = parts[-1:]
+    if not has_published:
+        return union_by_name(parts).withColumn("arrival", F.col("staged_no"))
     arrival = F.struct(F.isnull("staged_no"), "staged_no", "loaded_at", *ORIGIN.names)
-    return published.read(DEAL_STAGING_TABLE).withColumn("arrival", arrival)
+    return add_missing_columns(union_by_name(parts), ORIGIN).withColumn("arrival", arrival)
 
 
 def current_deals(staged: DataFrame) -> DataFrame:

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from crmflow.functions.dates import to_day
-from crmflow.operators.joins import BatchKeys
 from crmflow.operators.records import versioned_records
-from crmflow.operators.sessions import sessionize
+from crmflow.operators.sessions import merge_sessions, sessionize
 from crmflow.schemas import LONG, TEXT, TIME, struct_of
-from crmflow.scratch import cached
-from crmflow.streaming.runner import StateLog, StreamJob
+from crmflow.scratch import cached, temporary_table
+from crmflow.sources.inputs import Inputs
+from crmflow.streaming.runner import StreamJob
 
 BURST_GAP_SECONDS = 30 * 60
 MIN_BURST_EDITS = 3
 
+_DAY = ("account_id", "edit_day")
 _COUNTERS = ("edits", "edited_deals", "archived_deals")
 _ACTIVITY = struct_of(account_id=LONG, edit_day=DateType(), **dict.fromkeys(_COUNTERS, LONG))
 _EDIT = struct_of(id=TEXT, updated_at=TIME)
@@ -24,16 +25,17 @@ _BURST = struct_of(id=TEXT, first_edit=TIME, last_edit=TIME, edits=LONG)
 class DailyActivityStream(StreamJob):
     """Exact distinct counts: Spark's state store lets each thing to be counted through once.
 
-    A batch appends only what it adds to each day, so its cost does not grow with the history. The
-    rows of an account and day in ``daily_activity`` add up to its counts.
+    A batch adds those to the counts of the days that it touches, and replaces just their rows.
     """
 
     name = "daily_activity"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+    ) -> None:
         super().__init__(spark, input_dir, output_dir)
-        self._activity = StateLog(self.warehouse.table("daily_activity"), _ACTIVITY, _add_up)
+        self._activity = self.warehouse.keyed_table("daily_activity", _DAY, _ACTIVITY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         countable = """inline(array(
@@ -61,34 +63,47 @@ class DailyActivityStream(StreamJob):
         increments = batch.selectExpr(
             "account_id", "edit_day", *[f"bigint(counter = '{c}') AS {c}" for c in _COUNTERS]
         )
-        self._activity.append(_add_up(increments), tag)
+        with temporary_table(_add_up(increments)) as added:
+            days = self._activity.keys_of(added)
+            counts = _add_up(self._activity.lookup(days).unionByName(added))
+            self._activity.update(counts, days.count, tag)
 
     def result(self) -> DataFrame:
-        return self._activity.read()
+        return self._activity.read(_ACTIVITY)
 
 
 class EditBurstStream(StreamJob):
-    """A late edit can extend or join bursts, so those of every touched deal are found anew."""
+    """Merges new edits into their deals' sessions, of which the short ones are kept too.
+
+    A late edit can thus extend or join bursts without a deal's past edits being read again.
+    """
 
     name = "edit_bursts"
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+    ) -> None:
         super().__init__(spark, input_dir, output_dir)
-        self._bursts = self.warehouse.table("edit_bursts")
-        self._edits = StateLog(self.warehouse.table("state/deal_edits"), _EDIT)
+        self._bursts = self.warehouse.keyed_table("edit_bursts", ["id"], _BURST)
+        self._sessions = self.warehouse.keyed_table("state/edit_sessions", ["id"], _BURST)
+        self._edits = self.warehouse.keyed_table("state/deal_edits", _EDIT.names, _EDIT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return versioned_records(stream).select(*_EDIT.names)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        # Each edit is logged once, so a hot deal's past can be counted without being shuffled.
         with cached(batch):
-            known = self._edits.lookup(BatchKeys(batch, _EDIT.names), before=tag)
-            new = self._edits.append(batch.distinct().exceptAll(known), tag)
-        keys = BatchKeys(new, ["id"])
-        sessions = sessionize(self._edits.lookup(keys), "id", "updated_at", BURST_GAP_SECONDS)
-        bursts = sessions.toDF(*_BURST.names).where(F.col("edits") >= MIN_BURST_EDITS)
-        self._bursts.replace(keys.untouched(self.result()).unionByName(bursts), tag)
+            edits = self._edits.keys_of(batch)
+            known = self._edits.lookup(edits, before=tag)
+            unknown = batch.distinct().join(known, _EDIT.names, "left_anti")
+            new = self._edits.update(unknown, edits.count, tag)
+        deals = self._sessions.keys_of(new)
+        parts = sessionize(new, "id", "updated_at", BURST_GAP_SECONDS)
+        parts = parts.union(self._sessions.lookup(deals, before=tag))
+        merged = merge_sessions(parts, "id", BURST_GAP_SECONDS).toDF(*_BURST.names)
+        sessions = self._sessions.update(merged, deals.count, tag)
+        # Sessions only grow, so a deal that had a burst always has one to replace it with.
+        self._bursts.update(sessions.where(F.col("edits") >= MIN_BURST_EDITS), deals.count, tag)
 
     def result(self) -> DataFrame:
         return self._bursts.read(_BURST)
@@ -96,7 +111,7 @@ class EditBurstStream(StreamJob):
 
 def stream_daily_activity(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Inputs,
     output_dir: str | None = None,
     every: str | None = None,
     max_files_per_batch: int | None = None,
@@ -107,7 +122,7 @@ def stream_daily_activity(
 
 def stream_edit_bursts(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Inputs,
     output_dir: str | None = None,
     every: str | None = None,
     max_files_per_batch: int | None = None,
@@ -118,4 +133,4 @@ def stream_edit_bursts(
 
 def _add_up(activity: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in _COUNTERS]
-    return activity.groupBy("account_id", "edit_day").agg(*sums)
+    return activity.groupBy(*_DAY).agg(*sums)

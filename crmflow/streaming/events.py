@@ -1,22 +1,23 @@
 """Events for automation: an extract is complete, a deal has entered another stage."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.operators.conform import conform_records
-from crmflow.operators.joins import BatchKeys
+from crmflow.concurrency import run_together
+from crmflow.operators.conform import conform, conform_records
+from crmflow.operators.joins import lookup_join
 from crmflow.operators.records import filter_active, tag_object_type, versioned_records
 from crmflow.operators.timeline import Timeline, greatest_before
 from crmflow.operators.versions import drop_copies, latest_per_key
 from crmflow.schemas import FLAG, LONG, NUMBER, TEXT, TIME, record_part, struct_of
 from crmflow.scratch import cached, temporary_table
 from crmflow.sources.extracts import check_page_chain, reached_pages
-from crmflow.sources.feeds import each_delivery_once
-from crmflow.sources.pages import PAGE_KEY, active_record_count, parse_pages
-from crmflow.streaming.runner import StateLog, StreamJob
+from crmflow.sources.feeds import BEFORE_ALL_DELIVERIES, each_delivery_once
+from crmflow.sources.inputs import Inputs
+from crmflow.sources.pages import PAGE_KEY, active_record_count, parse_pages, spellings_of
+from crmflow.streaming.runner import PageStreamJob, StreamJob
 
+_EXTRACT = ["account_id", "extract_id"]
 _PAGE_HEADER = struct_of(
     object_type=TEXT,
     account_id=LONG,
@@ -27,51 +28,48 @@ _PAGE_HEADER = struct_of(
     after_cursor=TEXT,
     next_cursor=TEXT,
     active_records=LONG,
+    announced=FLAG,
 )
 _ANNOUNCEMENT = struct_of(
     account_id=LONG, extract_id=TEXT, page_count=LONG, active_records=LONG, completed_at=TIME
 )
 
-_BEFORE_ALL_DELIVERIES = -(2**63)
 _DEAL_STATE = struct_of(delivery_no=LONG, id=TEXT, updated_at=TIME, dealstage=TEXT, amount=NUMBER)
-_ACCEPTED = struct_of(_DEAL_STATE, is_first=FLAG, from_stage=TEXT)
 _STAGE_CHANGE = struct_of(
     delivery_no=LONG, id=TEXT, updated_at=TIME, from_stage=TEXT, to_stage=TEXT, amount=NUMBER
 )
 
 
-class ExtractCompletionStream(StreamJob):
-    """Remembers each page without its records, and rechecks the chains that a batch adds to."""
+class ExtractCompletionStream(PageStreamJob):
+    """Remembers the pages of unfinished extracts, and rechecks the chains that a batch adds to.
+
+    Pages are kept without their records. Of an announced extract only one row stays, saying so.
+    """
 
     name = "extract_completion"
     input_name = "contact_pages"
-    arrival = "landed_at"
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+    ) -> None:
         super().__init__(spark, input_dir, output_dir)
         self._announcements = self.warehouse.table("completed_contact_extracts")
-        self._headers = StateLog(
-            self.warehouse.table("state/contact_page_headers"),
-            _PAGE_HEADER,
-            partial(drop_copies, keys=PAGE_KEY),
-        )
+        self._headers = self.warehouse.keyed_table("state/contact_headers", _EXTRACT, _PAGE_HEADER)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        parsed = parse_pages(tag_object_type(batch, "contacts"), record_part())
-        counted = parsed.withColumn("active_records", active_record_count().cast(LONG))
-        landed = self._headers.append(counted, tag)
-
-        extract = ["account_id", "extract_id"]
-        keys = BatchKeys(landed, extract)
-        with temporary_table(self._headers.lookup(keys)) as pages:
-            completed = (
-                reached_pages(pages, check_page_chain(pages).where("complete"))
-                .groupBy(*extract)
-                .agg(F.count("*"), F.sum("active_records"), F.max("landed_at"))
-                .toDF(*_ANNOUNCEMENT.names)
-            )
-            announced = keys.touched(self._announcements.read(_ANNOUNCEMENT, before=tag))
-            self._announcements.append(completed.join(announced, extract, "left_anti"), tag)
+        raw_pages = tag_object_type(batch, "contacts")
+        parsed = parse_pages(raw_pages, record_part(), spellings_of(self.input_dir))
+        headers = conform(parsed.withColumn("active_records", active_record_count()), _PAGE_HEADER)
+        with cached(headers):
+            keys = self._headers.keys_of(headers)
+            known = self._headers.lookup(keys, before=tag)
+            all_pages = drop_copies(known.unionByName(headers), PAGE_KEY)
+            announced = known.where("announced").select(*_EXTRACT)
+            with temporary_table(lookup_join(all_pages, announced, _EXTRACT, "left_anti")) as pages:
+                completed = self._announcements.append(_completed(pages), tag).select(*_EXTRACT)
+                finished = conform(completed.withColumn("announced", F.lit(True)), _PAGE_HEADER)
+                waiting = lookup_join(pages, completed, _EXTRACT, "left_anti")
+                self._headers.update(finished.unionByName(waiting), keys.count, tag)
 
     def result(self) -> DataFrame:
         return self._announcements.read(_ANNOUNCEMENT)
@@ -82,39 +80,44 @@ class StageChangeStream(StreamJob):
 
     name = "stage_changes"
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+    ) -> None:
         super().__init__(spark, input_dir, output_dir)
         self._changes = self.warehouse.table("stage_changes")
-        self._accepted = StateLog(
-            self.warehouse.table("state/accepted_deliveries"), _ACCEPTED, _newest_per_deal
-        )
+        self._held = self.warehouse.keyed_table("state/accepted_deliveries", ["id"], _DEAL_STATE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return conform_records(versioned_records(filter_active(stream)), _DEAL_STATE)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
         with cached(batch):
-            accepted = self._accepted.append(self._accept(batch, tag), tag)
-        changes = accepted.where("NOT is_first AND NOT dealstage <=> from_stage").selectExpr(
-            "delivery_no", "id", "updated_at", "from_stage", "dealstage AS to_stage", "amount"
-        )
-        self._changes.append(changes, tag)
+            keys = self._held.keys_of(batch)
+            with temporary_table(self._accept(batch, self._held.lookup(keys, tag))) as accepted:
+                moves = accepted.where("NOT is_first AND NOT dealstage <=> from_stage")
+                changes = conform(moves.withColumnRenamed("dealstage", "to_stage"), _STAGE_CHANGE)
+                newest = latest_per_key(accepted.select(*batch.columns), ["id"], ["updated_at"])
+                run_together(
+                    self.spark,
+                    lambda: self._changes.append(changes, tag),
+                    lambda: self._held.update(newest, keys.count, tag),
+                )
 
     def result(self) -> DataFrame:
         return self._changes.read(_STAGE_CHANGE)
 
-    def _accept(self, batch: DataFrame, tag: str) -> DataFrame:
+    @staticmethod
+    def _accept(batch: DataFrame, known: DataFrame) -> DataFrame:
         """The deliveries newer than all before them, each with the stage that it follows."""
         # What earlier batches accepted comes first, even before a late copy of an old delivery.
-        known = self._accepted.lookup(BatchKeys(batch, ["id"]), before=tag).select(*batch.columns)
-        known = known.withColumn("delivery_no", F.lit(_BEFORE_ALL_DELIVERIES))
+        known = known.withColumn("delivery_no", F.lit(BEFORE_ALL_DELIVERIES))
         # The delivery that holds a deal has the greatest version, and came first with it.
         claim = F.expr("struct(updated_at, ~delivery_no AS precedence, dealstage)")
         deliveries = known.unionByName(each_delivery_once(batch)).withColumn("claim", claim)
         ordered = Timeline(batch, ["id"], "delivery_no").annotate(
             deliveries, held=greatest_before("claim")
         )
-        delivered = ordered.where(F.col("delivery_no") > _BEFORE_ALL_DELIVERIES)
+        delivered = ordered.where(F.col("delivery_no") > BEFORE_ALL_DELIVERIES)
         return delivered.where("held IS NULL OR updated_at > held.updated_at").selectExpr(
             "*", "held IS NULL AS is_first", "held.dealstage AS from_stage"
         )
@@ -122,7 +125,7 @@ class StageChangeStream(StreamJob):
 
 def stream_extract_completion(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Inputs,
     output_dir: str | None = None,
     every: str | None = None,
     max_files_per_batch: int | None = None,
@@ -133,7 +136,7 @@ def stream_extract_completion(
 
 def stream_stage_changes(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Inputs,
     output_dir: str | None = None,
     every: str | None = None,
     max_files_per_batch: int | None = None,
@@ -142,5 +145,10 @@ def stream_stage_changes(
     return StageChangeStream(spark, input_dir, output_dir).run(every, max_files_per_batch)
 
 
-def _newest_per_deal(accepted: DataFrame) -> DataFrame:
-    return latest_per_key(accepted, ["id"], ["updated_at"])
+def _completed(pages: DataFrame) -> DataFrame:
+    return (
+        reached_pages(pages, check_page_chain(pages).where("complete"))
+        .groupBy(*_EXTRACT)
+        .agg(F.count("*"), F.sum("active_records"), F.max("landed_at"))
+        .toDF(*_ANNOUNCEMENT.names)
+    )

@@ -5,61 +5,84 @@ from pyspark.sql import functions as F
 
 from crmflow.concurrency import run_together
 from crmflow.functions.coerce import coerce_timestamp
-from crmflow.operators.joins import BatchKeys
 from crmflow.operators.merge import merge_offers
-from crmflow.operators.records import filter_active, tag_object_type, versioned_records
+from crmflow.operators.records import (
+    filter_active,
+    filter_versioned,
+    tag_object_type,
+    versioned_records,
+)
 from crmflow.operators.versions import earliest_per_key
-from crmflow.schemas import FINAL_DEAL, ORIGIN, struct_of
+from crmflow.schemas import FINAL_DEAL, ORIGIN, TEXT, TIME, struct_of
 from crmflow.scratch import cached
 from crmflow.sinks.warehouse import as_rejects, unkeyed_rejects
 from crmflow.sources.feeds import FEED_ARRIVAL, each_delivery_once
-from crmflow.sources.pages import PAGE_ARRIVAL, parse_pages, scan_records, unreadable_pages
-from crmflow.streaming.runner import StreamJob
+from crmflow.sources.inputs import Inputs
+from crmflow.sources.pages import (
+    PAGE_ARRIVAL,
+    parse_pages,
+    scan_records,
+    spellings_of,
+    unreadable_pages,
+)
+from crmflow.streaming.runner import PageStreamJob, StreamJob
 
-_VERSION = ["id", "updated_at"]
+_VERSION = struct_of(id=TEXT, updated_at=TIME)
 
 
-class DealLoadStream(StreamJob):
+class DealLoadStream(PageStreamJob):
     """Stages and merges every readable page. A merge never deletes, so chains need no check."""
 
     name = "load_deals"
     input_name = "deal_pages"
-    arrival = "landed_at"
+
+    def set_up(self) -> None:
+        self.warehouse.adopt_final()
 
     def handle(self, batch: DataFrame, tag: str) -> None:
-        warehouse = self.warehouse
-        pages = tag_object_type(batch, "deals")
-        staged = warehouse.append_staging(filter_active(scan_records(parse_pages(pages))), tag)
-        rejects = unkeyed_rejects(staged).unionByName(
-            as_rejects(unreadable_pages(pages), "unreadable_page")
-        )
-        # Each row of the final table remembers its page, so that a tie between two pages is
-        # decided in the same way whether or not they are in the same batch.
-        held = warehouse.current_final(before=tag, schema=struct_of(FINAL_DEAL, ORIGIN))
-        keys = BatchKeys(staged, ["id"])
-        merged = merge_offers(keys.touched(held), staged.select(*held.columns), PAGE_ARRIVAL)
-        run_together(
-            self.spark,
-            lambda: warehouse.rejects.append(rejects, tag),
-            lambda: warehouse.final.replace(keys.untouched(held).unionByName(merged), tag),
-        )
+        pages = parse_pages(tag_object_type(batch, "deals"), spellings=spellings_of(self.input_dir))
+        with cached(pages):
+            staged = self.warehouse.append_staging(filter_active(scan_records(pages)), tag)
+            unreadable = as_rejects(unreadable_pages(pages), "unreadable_page")
+            rejects = unkeyed_rejects(staged).union(unreadable)
+            run_together(
+                self.spark,
+                lambda: self.warehouse.rejects.append(rejects, tag),
+                lambda: self._publish_changes(staged, tag),
+            )
 
     def result(self) -> DataFrame:
         return self.warehouse.current_final()
 
+    def _publish_changes(self, staged: DataFrame, tag: str) -> None:
+        # Each row of the final table remembers its page, so that a tie between two pages is
+        # decided in the same way whether or not they are in the same batch.
+        final, columns = self.warehouse.final, struct_of(FINAL_DEAL, ORIGIN)
+        keys = final.keys_of(staged)
+        held = final.lookup(keys, tag, columns).withColumn("is_offer", F.lit(False))
+        offers = staged.select(*columns.names, F.lit(True).alias("is_offer"))
+        changes = merge_offers(held, offers, PAGE_ARRIVAL).where("is_offer").drop("is_offer")
+        final.update(changes, keys.count, tag)
+
 
 class StageOnceStream(StreamJob):
-    """Appends the versions that staging lacks. Staging itself is the memory of what was seen."""
+    """Appends the versions that staging lacked at first and that no earlier batch has added."""
 
     name = "stage_once"
 
+    def __init__(
+        self, spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+    ) -> None:
+        super().__init__(spark, input_dir, output_dir)
+        self._seen = self.warehouse.keyed_table("state/staged_versions", _VERSION.names, _VERSION)
+
+    def set_up(self) -> None:
+        if not self._seen.exists() and self.warehouse.staging.exists():
+            versions = filter_versioned(self.result()).select(*_VERSION.names)
+            self._seen.rebuild(versions.distinct(), versions.count())
+
     def handle(self, batch: DataFrame, tag: str) -> None:
-        warehouse = self.warehouse
         with cached(filter_active(batch)) as deliveries:
-            usable = versioned_records(deliveries)
-            versions = earliest_per_key(usable, _VERSION, FEED_ARRIVAL)
-            staged = warehouse.staging.read(warehouse.staging_schema, before=tag).select(*_VERSION)
-            seen = BatchKeys(usable, _VERSION).touched(staged).distinct()
             unusable = deliveries.where(
                 F.isnull("id") | F.isnull(coerce_timestamp(F.col("updated_at")))
             )
@@ -67,18 +90,25 @@ class StageOnceStream(StreamJob):
             rejects = as_rejects(each_delivery_once(unusable), reason)
             run_together(
                 self.spark,
-                lambda: warehouse.append_staging(versions.join(seen, _VERSION, "left_anti"), tag),
-                lambda: warehouse.rejects.append(rejects, tag),
+                lambda: self._stage_unseen(versioned_records(deliveries), tag),
+                lambda: self.warehouse.rejects.append(rejects, tag),
             )
 
     def result(self) -> DataFrame:
         staged = self.warehouse.staging.read(self.warehouse.staging_schema)
-        return staged.select(*_VERSION, "delivery_no", "dealname", "amount", "pipeline")
+        return staged.select(*_VERSION.names, "delivery_no", "dealname", "amount", "pipeline")
+
+    def _stage_unseen(self, deliveries: DataFrame, tag: str) -> None:
+        keys = self._seen.keys_of(deliveries)
+        versions = earliest_per_key(deliveries, _VERSION.names, FEED_ARRIVAL)
+        unseen = versions.join(self._seen.lookup(keys, before=tag), _VERSION.names, "left_anti")
+        staged = self.warehouse.append_staging(unseen, tag)
+        self._seen.update(staged.select(*_VERSION.names), keys.count, tag)
 
 
 def stream_load_deals(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Inputs,
     output_dir: str | None = None,
     every: str | None = None,
     max_files_per_batch: int | None = None,
@@ -89,7 +119,7 @@ def stream_load_deals(
 
 def stream_stage_once(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Inputs,
     output_dir: str | None = None,
     every: str | None = None,
     max_files_per_batch: int | None = None,

@@ -1,30 +1,28 @@
-"""What the streaming jobs have in common: progress, replayed batches and growing logs.
+"""What the streaming jobs have in common: their sources, progress and replayed batches.
 
-No delivery is ever too late for these jobs, so no watermark could expire their state. Most keep
-it in tables of the output folder, which a batch looks up by its own keys and appends to.
+No delivery is ever too late for these jobs, so no watermark could expire their state. Most keep it
+in keyed tables of the output folder, where a batch reads and writes only its own keys.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from crmflow.operators.joins import BatchKeys
-from crmflow.sinks.tables import Table
+from crmflow import files
+from crmflow.operators.records import union_by_name
+from crmflow.schemas import INPUTS
 from crmflow.sinks.warehouse import Warehouse
-from crmflow.sources.inputs import is_archived, stream_input
-from crmflow.sources.replay import land_in_waves
+from crmflow.sources.inputs import Inputs, input_folders, require_input, stream_landing
+from crmflow.sources.replay import Replay
 
 REPLAY_WAVES = 3
-# A log is rewritten as one version once it has this many, which keeps its files few and large.
-COMPACT_AFTER = 32
 
 
 class StreamJob(ABC):
-    """A job over the landing folder ``input_name``, whose rows arrive in the order of ``arrival``.
+    """A job over the input ``input_name``, whose rows have a ``key`` and an order of ``arrival``.
 
     Spark runs a batch again if the job stopped before that batch was recorded as done. ``handle``
     therefore tags every write, and reads its state as it was before that tag.
@@ -32,13 +30,18 @@ class StreamJob(ABC):
 
     name: str
     input_name = "deal_updates"
+    key: Sequence[str] = ("delivery_no",)
     arrival = "delivery_no"
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+    ) -> None:
         self.spark = spark
         self.input_dir = input_dir
-        self.warehouse = Warehouse(spark, input_dir, output_dir)
+        self.warehouse = Warehouse(spark, input_dir, output_dir, streamed=True)
+        replayed = f"{self.warehouse.folder}/replays/{self.name}"
+        self._replay = Replay(spark, input_dir, self.input_name, replayed)
 
     def set_up(self) -> None:
         """Create the tables that the first batch builds on, unless they exist."""
@@ -57,18 +60,23 @@ class StreamJob(ABC):
 
     def start(
         self,
-        landing_dir: str | None = None,
+        landing_dir: Inputs | None = None,
         every: str | None = None,
         max_files_per_batch: int | None = None,
     ) -> StreamingQuery:
-        """Resume from the saved progress: ``every`` interval, or until nothing new is left."""
-        source = stream_input(
-            self.spark, landing_dir or self.input_dir, self.input_name, max_files_per_batch
-        )
+        """Resume from the saved progress: ``every`` interval, or until nothing new is left.
+
+        The progress covers the replayed archives and each landing folder, so a job has to be
+        resumed with the same folders in the same order.
+        """
+        schema, sources = INPUTS[self.input_name], [self._replay.stream()]
+        for number, path in enumerate(self._landing_paths(landing_dir or self.input_dir)):
+            landing = stream_landing(self.spark, path, schema, max_files_per_batch)
+            sources.append(landing.withColumn("folder_no", F.lit(number)))
         self.set_up()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(source)
+            self.prepare(union_by_name(sources))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, number: self.handle(batch, f"{self.name}-{number}"))
             .trigger(**trigger)
@@ -76,51 +84,26 @@ class StreamJob(ABC):
         )
 
     def run(self, every: str | None = None, max_files_per_batch: int | None = None) -> DataFrame:
-        """Process the input and return the result.
+        """Process the archives, then the landing folders, and return the result.
 
-        An archive is replayed: it lands in several waves, and the job stops after each and is
-        resumed from its saved progress for the next.
+        Archives are replayed: they land in several waves, and the job stops after each and is
+        resumed from its saved progress for the next. Landed files came later, so they wait.
         """
-        if is_archived(self.spark, self.input_dir, self.input_name):
-            source = (self.spark, self.input_dir, self.input_name)
-            with closing(land_in_waves(*source, self.arrival, REPLAY_WAVES)) as waves:
-                for landing in waves:
-                    self.start(landing).awaitTermination()
-        else:
+        require_input(self.spark, self.input_dir, self.input_name)
+        landing_paths = self._landing_paths(self.input_dir)
+        nowhere = [f"{self.warehouse.folder}/progress"] * len(landing_paths)
+        for _ in self._replay.waves(self.key, self.arrival, REPLAY_WAVES):
+            self.start(nowhere).awaitTermination()
+        if every or any(files.exists(self.spark, path) for path in landing_paths):
             self.start(self.input_dir, every, max_files_per_batch).awaitTermination()
         return self.result()
 
+    def _landing_paths(self, inputs: Inputs) -> list[str]:
+        return [f"{folder.path}/{self.input_name}" for folder in input_folders(inputs)]
 
-class StateLog:
-    """State as a table to which each batch appends only what it changed.
 
-    ``reduce`` turns the appended rows into the state, for example by keeping each key's newest.
-    """
+class PageStreamJob(StreamJob):
+    """A job over saved API pages."""
 
-    def __init__(
-        self,
-        table: Table,
-        schema: StructType,
-        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
-        self._table = table
-        self._schema = schema
-        self._reduce = reduce
-
-    def has(self, tag: str) -> bool:
-        """Whether a batch's changes are recorded already."""
-        return self._table.has(tag)
-
-    def read(self) -> DataFrame:
-        """The whole state."""
-        return self._reduce(self._table.read(self._schema))
-
-    def lookup(self, keys: BatchKeys, before: str | None = None) -> DataFrame:
-        """The state of a batch's keys, now or as it was ``before`` a tag."""
-        return self._reduce(keys.touched(self._table.read(self._schema, before)))
-
-    def append(self, changes: DataFrame, tag: str) -> DataFrame:
-        """Record a batch's changes, once, and read them back."""
-        if not self.has(tag) and len(self._table.folders()) >= COMPACT_AFTER:
-            self._table.replace(self.read().hint("rebalance"))
-        return self._table.append(changes.select(*self._schema.names), tag)
+    key = ("account_id", "extract_id", "page_no")
+    arrival = "landed_at"

@@ -1,19 +1,17 @@
 """Live totals per sales pipeline."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow.operators.conform import conform, conform_records
-from crmflow.operators.joins import BatchKeys
-from crmflow.operators.merge import merge_offers, strongest_claims
+from crmflow.operators.merge import merge_offers
 from crmflow.operators.records import filter_active, union_by_name
 from crmflow.operators.summaries import pipeline_summary
 from crmflow.schemas import LONG, NUMBER, TEXT, TIME, struct_of
 from crmflow.scratch import cached, temporary_table
 from crmflow.sources.feeds import FEED_ARRIVAL
-from crmflow.streaming.runner import StateLog, StreamJob
+from crmflow.sources.inputs import Inputs
+from crmflow.streaming.runner import StreamJob
 
 _COUNTED_DEAL = struct_of(id=TEXT, amount=NUMBER, pipeline=TEXT, updated_at=TIME, delivery_no=LONG)
 _TOTALS = struct_of(pipeline=TEXT, deals=LONG, priced_deals=LONG, total_amount=NUMBER)
@@ -24,28 +22,26 @@ class DealTotalsStream(StreamJob):
 
     name = "deal_totals"
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+    ) -> None:
         super().__init__(spark, input_dir, output_dir)
         self._totals = self.warehouse.table("deal_totals")
-        self._counted = StateLog(
-            self.warehouse.table("state/counted_deals"),
-            _COUNTED_DEAL,
-            partial(strongest_claims, arrival=FEED_ARRIVAL),
-        )
+        self._counted = self.warehouse.keyed_table("state/counted_deals", ["id"], _COUNTED_DEAL)
 
     def set_up(self) -> None:
-        initial = conform(self.warehouse.initial_final(), _COUNTED_DEAL)
-        counted = self._counted.append(initial, tag="initial")
-        self._totals.replace(pipeline_summary(counted), tag="initial")
+        if not self._totals.exists():
+            initial = conform(self.warehouse.initial_final(), _COUNTED_DEAL)
+            self._totals.replace(pipeline_summary(self._counted.rebuild(initial, initial.count())))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return conform_records(filter_active(stream), _COUNTED_DEAL)
 
     def handle(self, batch: DataFrame, tag: str) -> None:
         with cached(batch):
-            counted = self._counted.lookup(BatchKeys(batch, ["id"]), before=tag)
-            with temporary_table(counted) as old:
-                new = self._counted.append(merge_offers(old, batch, FEED_ARRIVAL), tag)
+            keys = self._counted.keys_of(batch)
+            with temporary_table(self._counted.lookup(keys, before=tag)) as old:
+                new = self._counted.update(merge_offers(old, batch, FEED_ARRIVAL), keys.count, tag)
                 totals = self._totals.read(_TOTALS, before=tag)
                 self._totals.replace(_exchange(totals, old, new), tag)
 
@@ -55,7 +51,7 @@ class DealTotalsStream(StreamJob):
 
 def stream_deal_totals(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Inputs,
     output_dir: str | None = None,
     every: str | None = None,
     max_files_per_batch: int | None = None,

@@ -65,6 +65,11 @@ def deliveries(*records: dict, first_no: int = 1, received: float = 1) -> list[d
     ]
 
 
+def row(key: str | None, version: float | None = 1, **columns: object) -> dict:
+    """A deal in the staging or the final table that was last updated on the day ``version``."""
+    return {"id": key, "updated_at": day(version), **columns}
+
+
 def staged(*rows: dict) -> list[dict]:
     """The rows as consecutive rows of the staging table."""
     return [{"staged_no": n, "loaded_at": day(31), **row} for n, row in enumerate(rows, 1)]

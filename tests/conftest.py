@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from crmflow.session import build_session
+from crmflow.sinks.tables import Table
 from tests.awkward import awkward_tables
 from tests.builders import write_archives
 
@@ -82,3 +83,9 @@ def inputs(tmp_path: Path) -> Callable[..., str]:
 @pytest.fixture
 def output_dir(tmp_path: Path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def published(spark: SparkSession, output_dir: str) -> Callable[[str], DataFrame]:
+    """Read a table of the output folder as any user would."""
+    return lambda name: Table(spark, f"{output_dir}/{name}").read()

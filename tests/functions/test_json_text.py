@@ -17,6 +17,8 @@ NOT_ONE_OBJECT = [
     '{"a": "x"} trailing',
     '{"a": "x"}}',
     '{"a": "x"}]',
+    '{"a": "x"}],"ended":true} junk',
+    '{"a": "x"},{}],"more":[1',
     '{"a": "x"}{"a": "y"}',
     '{"a": "x"},{"a": "y"}',
     '[{"a": "x"}]',

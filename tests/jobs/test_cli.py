@@ -6,7 +6,7 @@ import pytest
 from crmflow.cli import build_parser, main
 from crmflow.jobs import JOBS
 from crmflow.sinks.tables import Table
-from tests.builders import extract, record, rows_of
+from tests.builders import extract, land_rows, record, rows_of
 
 
 def test_help_lists_every_job():
@@ -37,3 +37,14 @@ def test_load_then_report(spark, inputs, output_dir, capsys):
     assert "retail" in capsys.readouterr().out
     main(["final_deal_totals", "--input", output_dir, "--output", output_dir])
     assert rows_of(Table(spark, f"{output_dir}/final_deal_totals").read()) == [("retail", 1, 1, 5)]
+
+
+def test_an_export_of_several_folders_names_its_current_one(spark, tmp_path, output_dir, capsys):
+    first, last = extract([{"id": "1", "changed": "2024-03-01"}], [{"updatedAt": "2024-03-02"}])
+    own = land_rows(tmp_path / "own", "contact_pages", [first])
+    raw = land_rows(tmp_path / "raw", "contact_pages", [last])
+    folders = ["--input", own, "--field-names", "updated_at=changed", "--raw-input", raw]
+    main(["export_contacts", *folders, "--output", output_dir])
+    current = capsys.readouterr().out.removeprefix("contacts_csv: ").strip()
+    versions = spark.read.csv(current, header=True).selectExpr("left(updated_at, 10)")
+    assert rows_of(versions) == [("2024-03-01",), ("2024-03-02",)]

@@ -1,5 +1,6 @@
 import csv
 import json
+import random
 from datetime import date
 from pathlib import Path
 
@@ -7,16 +8,19 @@ import pytest
 
 from crmflow.operators.flatten import quoted
 from crmflow.plans.exports.records import export_contacts, export_deals, write_contact_export
+from crmflow.plans.exports.refresh import refresh_current_exports
 from crmflow.plans.exports.reporting import build_reporting_tables
 from crmflow.plans.exports.snapshots import export_dated_snapshots, last_deal_snapshots
 from crmflow.plans.exports.wide import flatten_all_properties
 from crmflow.plans.extracts.salvage import salvage_broken_extracts
 from crmflow.plans.extracts.unpack import unpack_record_pages
 from crmflow.schemas import CONTACT_PROPERTIES, RECORD
+from crmflow.settings import BROADCAST_KEYS_SETTING
 from crmflow.sinks.tables import Table
-from crmflow.sources.extracts import IncompleteExtractError, read_extracts
+from crmflow.sources.extracts import IncompleteExtractError, read_extracts, scan_deals
 from tests.awkward import awkward_tables
 from tests.builders import (
+    day,
     deliveries,
     extract,
     land_rows,
@@ -26,6 +30,7 @@ from tests.builders import (
     values_of,
     written_files,
 )
+from tests.plans import shuffled_bytes
 
 LINKS = {"contacts": {"paging": None, "results": [{"id": "9", "type": "billing"}]}}
 DEAL = {**record("1", dealname='say "hi"\n', amount=None), "associations": LINKS}
@@ -54,7 +59,7 @@ def test_contact_export_reports_count_preview_and_broken_extracts(spark, inputs,
     assert report.record_count == 7
     assert [row["id"] for row in report.preview] == ["9", "8", "7", "6", "5"]
     assert rows_of(report.incomplete_extracts, "extract_id", "resume_cursor") == [("e2", "c1")]
-    with written_files(spark, report.path)[0].open() as lines:
+    with next(Path(report.path).glob("part-*")).open() as lines:
         assert next(csv.reader(lines)) == [
             "account_id",
             *[name for name in RECORD.names if name != "properties"],
@@ -110,20 +115,14 @@ def test_dated_snapshots_carry_utc_days(spark, inputs, output_dir):
     ]
 
 
-@pytest.mark.parametrize("properties_per_part", [1000, 5])
-def test_the_wide_table_holds_every_property_value(spark, inputs, output_dir, properties_per_part):
+def test_the_wide_table_holds_every_property_value(spark, inputs, output_dir, published):
     odd_keys = {"": "no name", "a`b": "tick", "${x} y": "space", "always null": None}
     feed = awkward_tables(seed=1)["deal_updates"]
     feed += deliveries(record("1", **odd_keys), first_no=999)
     bags = {row["delivery_no"]: row.get("properties") or {} for row in feed}
-    columns = rows_of(
-        flatten_all_properties(spark, inputs(deal_updates=feed), output_dir, properties_per_part)
-    )
+    columns = rows_of(flatten_all_properties(spark, inputs(deal_updates=feed), output_dir))
 
-    table = Table(spark, f"{output_dir}/deals_wide")
-    wide = table.read(member="part_0")
-    for number in range(1, -(-len(columns) // properties_per_part)):
-        wide = wide.join(table.read(member=f"part_{number}"), "delivery_no", "left")
+    wide = published("deals_wide")
     keys = sorted({key for bag in bags.values() for key in bag})
     for key, (path, name, *measures) in zip(keys, columns, strict=True):
         expected = {number: bag.get(key) for number, bag in bags.items()}
@@ -136,7 +135,7 @@ def test_the_wide_table_holds_every_property_value(spark, inputs, output_dir, pr
 def test_deliveries_without_properties_keep_their_rows(spark, inputs, output_dir):
     folder = inputs(deal_updates=deliveries(record("1"), {"id": "2"}))
     assert flatten_all_properties(spark, folder, output_dir).count() == 0
-    assert Table(spark, f"{output_dir}/deals_wide").read(member="part_0").count() == 2
+    assert Table(spark, f"{output_dir}/deals_wide").read().count() == 2
 
 
 def test_the_calendar_covers_whole_years(spark, inputs, output_dir):
@@ -162,3 +161,51 @@ def test_salvaged_deals_are_marked_as_partial(spark, inputs, output_dir):
     salvage_broken_extracts(spark, inputs(deal_pages=[page(0, [DEAL])]), output_dir)
     salvaged = Table(spark, f"{output_dir}/deals_partial").read()
     assert rows_of(salvaged, "id", "is_partial") == [("1", True)]
+
+
+def test_thousands_of_keys_give_one_table(spark, inputs, output_dir, published):
+    deals = [record(str(n), **{f"k{n}-{k}": "xy" for k in range(1000)}) for n in range(3)]
+    columns = flatten_all_properties(spark, inputs(deal_updates=deliveries(*deals)), output_dir)
+    assert rows_of(columns, "filled", "longest", "table_rows") == [(1, 2, 3)] * 3000
+    wide = published("deals_wide")
+    assert sum(name.startswith("properties.") for name in wide.columns) == 3000
+    assert rows_of(wide, "id", "`properties.k2-999`") == [("0", None), ("1", None), ("2", "xy")]
+
+
+def test_another_tool_finds_exactly_the_current_export(spark, inputs, output_dir, stopped_at):
+    def ids_found():
+        root = Path(output_dir, "deals_csv")
+        files = (root / (root / "CURRENT").read_text().strip()).rglob("*.csv")
+        lines = [line for file in files for line in csv.DictReader(file.read_text().splitlines())]
+        return sorted(line["id"] for line in lines)
+
+    first, late = extract([record("2", 3)], [record("2"), record("")], extract_id="e2")
+    pages = [*extract([record("1")]), first, {**late, "landed_at": day(32)}]
+    folder = inputs(deal_pages=pages + extract([], extract_id="e3", landed_at=day(62)))
+    with stopped_at("deals_csv", tag="2-replace"):
+        refresh_current_exports(spark, folder, output_dir)
+    assert ids_found() == ["1"]
+
+    assert rows_of(refresh_current_exports(spark, folder, output_dir)) == [
+        ("deals", date(2024, 3, 1), 1, 1, 1, day(1)),
+        ("deals", date(2024, 4, 1), 1, 3, 1, day(3)),
+        ("deals", date(2024, 5, 1), 1, 3, 1, day(3)),
+    ]
+    assert ids_found() == ["", "2", "2"]
+
+
+@pytest.mark.parametrize("broadcast_keys", [1000, 2])
+def test_an_export_shuffles_only_the_bodies_it_needs(spark, inputs, configure, broadcast_keys):
+    configure({BROADCAST_KEYS_SETTING: broadcast_keys})
+
+    def bytes_shuffled(nights):
+        pages = [
+            page(n, [record("1", description=noise)], n == 2, account, f"e{night:02d}")
+            for account in (1, 2)
+            for night in nights
+            for n in range(3)
+            for noise in [random.Random(f"{account} {night} {n}").randbytes(5000).hex()]
+        ]
+        return shuffled_bytes(scan_deals(read_extracts(spark, inputs(deal_pages=pages), "deals")))
+
+    assert 30_000 < bytes_shuffled(range(30)) < 1.05 * bytes_shuffled([29])

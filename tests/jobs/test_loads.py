@@ -4,23 +4,35 @@ from pathlib import Path
 
 import pytest
 
+from crmflow.plans.exports.records import export_deals
+from crmflow.plans.exports.snapshots import last_deal_snapshots
+from crmflow.plans.loads import incremental
 from crmflow.plans.loads.contacts import load_contacts
 from crmflow.plans.loads.deals import load_deals, load_deals_from_json, load_extracts
 from crmflow.plans.loads.incremental import stage_incremental_deals
-from crmflow.plans.loads.monthly import load_deals_monthly
+from crmflow.plans.loads.landing_folders import stage_landing_folders
+from crmflow.plans.loads.monthly import load_deals_monthly, resume_stopped_load
 from crmflow.plans.loads.rebuild import replay_staged_loads
+from crmflow.plans.loads.snapshots import load_deal_snapshots, load_exported_deals
 from crmflow.plans.loads.staging import compact_staging, merge_staging_to_final, stage_deal_updates
 from crmflow.schemas import STAGED_DEAL
 from crmflow.sinks.tables import Table
 from crmflow.sinks.warehouse import Warehouse
-from crmflow.sources.extracts import read_extracts
+from crmflow.sources.extracts import Extracts, read_extracts
+from crmflow.sources.inputs import RAW_FIELD_NAMES, InputFolder
 from crmflow.sources.staging import current_deals, read_staging
-from tests.builders import day, deliveries, extract, page, record, rows_of, staged, values_of
-
-
-@pytest.fixture
-def published(spark, output_dir):
-    return lambda name: Table(spark, f"{output_dir}/{name}").read()
+from tests.builders import (
+    day,
+    deliveries,
+    extract,
+    land_rows,
+    page,
+    record,
+    row,
+    rows_of,
+    staged,
+    values_of,
+)
 
 
 def test_a_load_stages_rejects_merges_and_reports(spark, inputs, output_dir, published):
@@ -36,8 +48,8 @@ def test_a_load_stages_rejects_merges_and_reports(spark, inputs, output_dir, pub
     assert rows_of(report.result, "id", "amount") == [("1", 5), ("3", None), ("4", None)]
     assert values_of(published("deals_incomplete_extracts"), "resume_cursor") == ["c1"]
     assert published("deals_staging").select(*STAGED_DEAL.names).schema == STAGED_DEAL
-    ((reason, row),) = rows_of(published("deals_rejects"))
-    assert (reason, json.loads(row)["dealname"]) == ("null_id", "lost")
+    ((reason, rejected),) = rows_of(published("deals_rejects"))
+    assert (reason, json.loads(rejected)["dealname"]) == ("null_id", "lost")
     assert rows_of(load_deals(spark, folder, output_dir)) == rows_of(report.result)
 
 
@@ -107,7 +119,7 @@ def test_the_rebuilt_table_is_that_of_merging_load_by_load(spark, awkward_dir, o
     replay_staged_loads(spark, awkward_dir, output_dir)
     final = Table(spark, f"{output_dir}/deals_final").read()
     rebuilt = rows_of(final, "id", "updated_at", "dealname")
-    assert rebuilt == sorted((key, *row) for key, row in held.items())
+    assert rebuilt == sorted((key, *values) for key, values in held.items())
 
 
 def test_the_next_incremental_run_starts_from_the_marks(spark, inputs, output_dir, published):
@@ -117,7 +129,7 @@ def test_the_next_incremental_run_starts_from_the_marks(spark, inputs, output_di
     changed = stage_incremental_deals(spark, inputs(deal_pages=pages), output_dir)
     assert rows_of(changed, "id", "mark") == [("3", day(5))]
     assert values_of(published("deals_staging"), "id") == ["1", "2", "3"]
-    assert rows_of(published("deal_marks")) == [(1, "e2", day(6))]
+    assert rows_of(published("deal_marks")) == [(1, "e1", day(5)), (1, "e2", day(6))]
 
 
 @pytest.mark.parametrize(
@@ -140,3 +152,118 @@ def test_monthly_loads_resume_from_any_stop(
     ]
     assert values_of(published("deals_staging"), "delivery_no") == [1, 2, 3, 4]
     assert published("deals_rejects").count() == 1
+
+
+def test_later_deliveries_of_a_loaded_month_are_loaded(
+    spark, inputs, output_dir, published, stopped_at
+):
+    feed = deliveries(record("1", amount="1"))
+    resume_stopped_load(spark, inputs(deal_updates=feed), output_dir)
+    feed += deliveries(record("2", amount="2"), first_no=2, received=20)
+    with stopped_at("deals_final"):
+        load_deals_monthly(spark, inputs(deal_updates=feed), output_dir)
+    feed += deliveries(record("1", 2, amount="4"), first_no=3, received=21)
+    feed += deliveries(record("3", amount="8"), first_no=4, received=32)
+
+    assert rows_of(resume_stopped_load(spark, inputs(deal_updates=feed), output_dir)) == [
+        (date(2024, 3, 1), 3, 0, 2, 1, 2, 6),
+        (date(2024, 4, 1), 1, 0, 1, 0, 3, 14),
+    ]
+    assert values_of(published("deals_staging"), "delivery_no") == [1, 2, 3, 4]
+    assert rows_of(published("deals_final"), "id", "amount") == [("1", 4), ("2", 2), ("3", 8)]
+
+
+def test_a_late_page_gets_its_extract_staged_and_no_other_parsed(
+    spark, inputs, output_dir, monkeypatch
+):
+    first, late = extract([record("2", 2)], [record("3", 3), record("old", 1)], extract_id="e2")
+    pages = [*extract([record("1", 1)]), first, *extract([record("4", 4)], extract_id="e3")]
+    staged_first = stage_incremental_deals(spark, inputs(deal_pages=pages), output_dir)
+    assert values_of(staged_first, "id") == ["1", "4"]
+
+    parsed = []
+
+    def noting(raw_pages, *options):
+        parsed.extend(values_of(raw_pages, "extract_id"))
+        return Extracts(raw_pages, *options)
+
+    monkeypatch.setattr(incremental, "Extracts", noting)
+    staged_later = stage_incremental_deals(spark, inputs(deal_pages=[*pages, late]), output_dir)
+    assert rows_of(staged_later, "id", "mark") == [("2", day(1)), ("3", day(1))]
+    assert parsed == ["e2", "e2"]
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_compaction_keeps_what_loads_appended_and_its_own_counts(
+    spark, inputs, output_dir, in_place
+):
+    folder = inputs(
+        deals_staging=staged(*[row("1", dealname=name) for name in "aab"], row(None)),
+        deal_updates=deliveries(record("1", dealname="a"), record("2")),
+    )
+    target = folder if in_place else output_dir
+    for runs in (1, 2):
+        stage_deal_updates(spark, folder, target)
+        kept = compact_staging(spark, folder, target)
+        counts = rows_of(kept, "id", "dealname", "times_staged", "variants")
+        assert counts == [("1", "a", 3 + runs, 2), ("2", None, runs, 1)]
+        assert values_of(kept, "first_loaded_at")[0] == day(31)
+    assert read_staging(spark, target).count() == 2
+    assert Table(spark, f"{target}/deals_rejects").read().count() == 1
+
+
+def test_a_second_merge_writes_only_what_it_changes(spark, inputs, output_dir, published):
+    final = [row(str(key), 2) for key in range(100)]
+    merge_staging_to_final(spark, inputs(deals_final=final), output_dir)
+    offers = staged(row("1", 3, amount=1), row("2", 2, amount=2), row("new", 1, amount=3))
+    merge_staging_to_final(spark, inputs(deals_staging=offers), output_dir)
+    newest = Table(spark, f"{output_dir}/deals_final").folders()[-1]
+    assert values_of(spark.read.parquet(newest), "id") == ["1", "new"]
+    assert values_of(published("deals_final"), "amount") == [None] * 99 + [1, 3]
+
+
+def test_an_archive_and_the_landing_folder_beside_it_are_both_loaded(spark, inputs, output_dir):
+    archived = extract([record("old")])
+    folder = inputs(deal_pages=archived)
+    land_rows(Path(folder), "deal_pages", archived + extract([record("new")], extract_id="e2"))
+    assert values_of(load_deals(spark, folder, output_dir), "id") == ["new", "old"]
+    assert read_staging(spark, output_dir).count() == 2
+
+
+def test_chains_run_across_folders_with_their_own_spellings(spark, tmp_path, output_dir, published):
+    def deal(key, field):
+        return [{"id": key, field: "2024-03-02", "properties": {"updatedAt": "kept"}}]
+
+    raw_pages = [page(0, deal("0", "updatedAt")), page(1, deal("1", "updatedAt"))]
+    plain_pages = [page(1, deal("1", "updated_at")), page(2, deal("2", "updatedAt"))]
+    raw = land_rows(tmp_path / "a", "deal_pages", raw_pages)
+    plain = land_rows(tmp_path / "b", "deal_pages", plain_pages)
+    found = stage_landing_folders(spark, [InputFolder(raw, RAW_FIELD_NAMES), plain], output_dir)
+    assert rows_of(found, "id", "updated_at", "found_in") == [
+        ("0", day(2), [raw]),
+        ("1", day(2), [raw, plain]),
+        ("2", None, [plain]),
+    ]
+    assert values_of(published("deals_staging"), "properties") == ['{"updatedAt":"kept"}'] * 3
+    assert values_of(published("deals_incomplete_extracts"), "resume_cursor") == ["c3"]
+
+
+@pytest.mark.parametrize(("export", "keys"), [(export_deals, "12"), (last_deal_snapshots, "2")])
+def test_exported_snapshots_can_be_loaded(spark, inputs, tmp_path, output_dir, export, keys):
+    name = 'say "hi"\r\n\\ é'
+    deals = [record(key, dealname=name, amount="1e1", pipeline="") for key in "12"]
+    export(spark, inputs(deal_pages=extract(deals)), str(tmp_path / "exports"))
+    final = load_deal_snapshots(spark, str(tmp_path / "exports"), output_dir)
+    assert rows_of(final) == [(key, name, 10, "", None) for key in keys]
+
+
+def test_snapshots_insert_but_never_update(spark, inputs, output_dir, published):
+    twice = [record("2", amount="1", hs_lastmodifieddate="2024-03-01"), record("2", 9, amount="2")]
+    pages = extract([record("1", 9, amount="5"), *twice, record(None)])
+    folder = inputs(deal_pages=pages, deals_final=[row("1"), row("3")])
+    assert rows_of(load_exported_deals(spark, folder, output_dir).drop("dealname", "pipeline")) == [
+        ("1", None, day(1), 1),
+        ("2", 1, None, 2),
+        ("3", None, day(1), 0),
+    ]
+    assert values_of(published("deals_rejects"), "reason") == ["null_id"]

@@ -8,7 +8,7 @@ from crmflow.jobs import JOBS
 from crmflow.plain_sql import jobs_with_plain_sql, plain_sql
 from crmflow.plans.exports.records import replay_contact_export, replay_deal_export
 from crmflow.plans.loads.deals import replay_deal_load
-from crmflow.settings import BROADCAST_KEYS_SETTING, HOT_KEY_ROWS_SETTING
+from crmflow.settings import BROADCAST_KEYS_SETTING, BUCKET_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from tests.comparison import assert_same_rows, query_inputs
 from tests.plans import checked_plans
 
@@ -20,6 +20,7 @@ SETTINGS = {
     "awkward_dir": {
         HOT_KEY_ROWS_SETTING: 4,
         BROADCAST_KEYS_SETTING: 4,
+        BUCKET_ROWS_SETTING: 32,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.session.timeZone": "America/St_Johns",
     },

@@ -1,7 +1,10 @@
 import math
 import random
 import statistics
+from collections import defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from crmflow.plans.sales.predictions import (
@@ -10,6 +13,7 @@ from crmflow.plans.sales.predictions import (
     predict_days_to_close,
     predict_deal_wins,
 )
+from crmflow.sources.staging import read_staging
 from tests.builders import day, rows_of, staged, values_of
 
 PREDICTIONS = [(predict_deal_wins, "win_chance"), (predict_days_to_close, "predicted_days")]
@@ -62,3 +66,43 @@ def test_every_deal_is_scored_however_little_is_known(spark, inputs, predict, co
     found = predict(spark, inputs(deals_staging=staged(*trained, odd, {"id": "bare"}, {})))
     assert values_of(found, "used_for") == ["score"] * 2 + ["train"] * closed
     assert all(0 <= value <= 1 and math.isfinite(value) for value in values_of(found, column))
+
+
+@pytest.fixture(params=["many deal types", "large sample"])
+def many_deals(request, inputs, sample_dir):
+    """Over a thousand deals each to train and to test with."""
+    if request.param == "large sample":
+        return str(Path(sample_dir).with_name("sf0.1"))
+    draw, rows = random.Random(0), []
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(400)]
+    for number in range(3000):
+        kind, is_large = number % 100, draw.randrange(2)
+        won = draw.random() < 0.05 + 0.7 * (kind % 2) + 0.2 * is_large
+        days = (10 if kind % 2 else 100) + draw.randrange(5)
+        first = {"dealtype": f"type {kind}", "amount": 100 + 900 * is_large}
+        first["description"] = " ".join(draw.sample(words, 40))
+        rows.append({**closed_deal(number, number // 1500, won, days)[1], **first})
+    return inputs(deals_staging=staged(*rows))
+
+
+def test_both_models_beat_their_baselines(spark, many_deals):
+    kinds = read_staging(spark, many_deals).orderBy("staged_no", ascending=False)
+    first_kind = dict(kinds.select("id", "dealtype").collect())
+    deals = rows_of(predict_deal_wins(spark, many_deals))
+    trained, outcomes = [deal for deal in deals if deal[1] == "train"], defaultdict(list)
+    for key, _, won, _ in trained:
+        outcomes[first_kind[key]].append(won)
+    rates = defaultdict(lambda: np.mean([deal[2] for deal in trained]))
+    rates |= {kind: np.mean(wins) for kind, wins in outcomes.items()}
+    keys, _, won, chances = map(np.array, zip(*[deal for deal in deals if deal[1] == "test"]))
+
+    def area(scores):
+        return np.mean(np.sign(scores[won, None] - scores[~won])) / 2 + 0.5
+
+    assert min(len(trained), len(keys)) >= 1000
+    assert area(chances) > max(0.6, area(np.array([rates[first_kind[key]] for key in keys])))
+
+    estimates = predict_days_to_close(spark, many_deals)
+    median = statistics.median(values_of(estimates.where("used_for = 'train'"), "actual_days"))
+    actual = values_of(estimates.where("used_for = 'test'"), "actual_days")
+    assert mean_absolute_error(estimates) < 0.8 * float(np.mean([abs(a - median) for a in actual]))

@@ -1,9 +1,20 @@
+from datetime import date
+from pathlib import Path
+
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from crmflow.plain_sql import plain_sql
+from crmflow.settings import BUCKET_ROWS_SETTING
+from crmflow.sinks.keyed import KeyedTable
 from crmflow.sinks.tables import Table
-from crmflow.streaming import runner
-from crmflow.streaming.activity import DailyActivityStream, EditBurstStream, stream_edit_bursts
+from crmflow.sources.inputs import RAW_FIELD_NAMES, InputFolder
+from crmflow.streaming.activity import (
+    DailyActivityStream,
+    EditBurstStream,
+    stream_daily_activity,
+    stream_edit_bursts,
+)
 from crmflow.streaming.events import (
     ExtractCompletionStream,
     StageChangeStream,
@@ -18,7 +29,17 @@ from crmflow.streaming.loads import (
 )
 from crmflow.streaming.totals import DealTotalsStream
 from tests.awkward import awkward_tables
-from tests.builders import deliveries, extract, land_rows, page, record, rows_of, values_of
+from tests.builders import (
+    day,
+    deliveries,
+    extract,
+    land_rows,
+    page,
+    record,
+    row,
+    rows_of,
+    values_of,
+)
 from tests.comparison import assert_same_rows, query_inputs
 
 # Each job, and the table that is its result.
@@ -35,12 +56,13 @@ STREAMS = [
 
 @pytest.mark.parametrize(("stream", "table"), STREAMS)
 def test_crashes_late_copies_and_compaction_change_nothing(
-    spark, inputs, tmp_path, output_dir, stopped_at, monkeypatch, stream, table
+    spark, inputs, tmp_path, output_dir, stopped_at, monkeypatch, configure, stream, table
 ):
-    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
+    monkeypatch.setattr("crmflow.sinks.tables.FOLD_AFTER", 2)
+    configure({BUCKET_ROWS_SETTING: 16})
     tables = awkward_tables(seed=2)
     folder = inputs(**tables)
-    rows = sorted(tables[stream.input_name], key=lambda row: row[stream.arrival])
+    rows = sorted(tables[stream.input_name], key=lambda landed: landed[stream.arrival])
     third = len(rows) // 3
 
     def land_and_run(wave):
@@ -105,3 +127,76 @@ def test_streams_reject_what_they_cannot_load(spark, tmp_path, output_dir):
     assert values_of(stream_stage_once(spark, str(tmp_path), output_dir), "id") == [None, "1"]
     reasons = values_of(Table(spark, f"{output_dir}/deals_rejects").read(), "reason")
     assert reasons == ["no_version", "null_id", "unreadable_page"]
+
+
+def test_the_activity_table_has_one_row_per_day_after_every_batch(
+    spark, tmp_path, output_dir, published
+):
+    def deliver(*records):
+        folder = land_rows(tmp_path, "deal_updates", deliveries(*records))
+        stream_daily_activity(spark, folder, output_dir)
+        return rows_of(published("daily_activity"))
+
+    second_day = (1, date(2024, 3, 2), 1, 1, 0)
+    assert deliver(record("1", 1), record("1", 2), record(None), record("9", None)) == [
+        (1, date(2024, 3, 1), 1, 1, 0),
+        second_day,
+    ]
+    respelled = {"id": "1", "updated_at": "2024-03-01T02:00:00+02:00"}
+    assert deliver(respelled, record("1", 1.5), record("2", 1.99, archived=True)) == [
+        (1, date(2024, 3, 1), 3, 2, 1),
+        second_day,
+    ]
+
+
+def test_no_archived_page_is_streamed_twice(spark, inputs, output_dir, published):
+    pages = [page(0, [record("1"), record(None)])]
+    folder = inputs(deal_pages=pages)
+    for _ in range(2):
+        stream_load_deals(spark, folder, output_dir)
+        assert (published("deals_staging").count(), published("deals_rejects").count()) == (2, 1)
+    stream_load_deals(spark, inputs(deal_pages=[*pages, page(1, [record("2")])]), output_dir)
+    assert values_of(published("deals_staging"), "id") == [None, "1", "2"]
+
+
+def test_a_stream_keeps_watching_the_landing_folder_after_its_archive(
+    spark, inputs, output_dir, monkeypatch
+):
+    feed = deliveries(*[record("1", n, dealstage=stage) for n, stage in enumerate("abc", 1)])
+    folder = Path(inputs(deal_updates=feed[:1]))
+    land_rows(folder, "deal_updates", feed[1:2])
+    queries = []
+
+    def land_more_and_stop(query):
+        queries.append(query)
+        query.processAllAvailable()
+        if len(queries) == 2:
+            land_rows(folder, "deal_updates", feed[2:])
+            query.processAllAvailable()
+        query.stop()
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", land_more_and_stop)
+    events = stream_stage_changes(spark, str(folder), output_dir, every="100 milliseconds")
+    assert rows_of(events, "from_stage", "to_stage") == [("a", "b"), ("b", "c")]
+
+
+def test_a_small_batch_reads_and_writes_little_of_a_large_table(
+    spark, inputs, output_dir, published, configure, monkeypatch
+):
+    configure({BUCKET_ROWS_SETTING: 100})
+    folder = inputs(deals_final=[row(str(key), 2) for key in range(3000)])
+    deals = [{"id": key, "updatedAt": day(at).isoformat()} for key, at in (("1", 3), ("2", 1))]
+    land_rows(Path(folder), "deal_pages", [page(0, deals)])
+    read, lookup = [], KeyedTable.lookup
+
+    def noting(*arguments):
+        found = lookup(*arguments)
+        read.extend(path for path in found.inputFiles() if "/deals_final/" in path)
+        return found
+
+    monkeypatch.setattr(KeyedTable, "lookup", noting)
+    stream_load_deals(spark, InputFolder(folder, RAW_FIELD_NAMES), output_dir)
+    assert 0 < spark.read.parquet(*read).count() < 300
+    newest = Table(spark, f"{output_dir}/deals_final").folders()[-1]
+    assert values_of(spark.read.parquet(newest), "id") == ["1"]
+    assert values_of(published("deals_final"), "updated_at") == [day(2)] * 2999 + [day(3)]

@@ -39,10 +39,10 @@ def test_exploded_rows_are_not_broadcast_although_they_look_small(spark):
 def test_batch_keys_are_broadcast_only_up_to_the_limit(spark, configure, limit, is_broadcast):
     configure({**SMALL_CLUSTER, BROADCAST_KEYS_SETTING: limit})
     keys = BatchKeys(frame(spark, "id bigint", [(1,), (1,), (3,), (9,)]), ["id"])
-    touched, untouched = keys.touched(spark.range(5)), keys.untouched(spark.range(5))
+    touched = keys.touched(spark.range(5))
     assert ("Broadcast" in plan_of(touched)) == is_broadcast
-    assert ("hashpartitioning" in plan_of(untouched)) != is_broadcast
-    assert (values_of(touched, "id"), values_of(untouched, "id")) == ([1, 3], [0, 2, 4])
+    assert ("hashpartitioning" in plan_of(touched)) != is_broadcast
+    assert values_of(touched, "id") == [1, 3]
 
 
 def test_null_is_a_key_only_in_a_group_join(spark):

@@ -35,3 +35,16 @@ def checked_plans() -> Iterator[None]:
         for owner, name in actions:
             patch.setattr(owner, name, checking(getattr(owner, name)))
         yield
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute the rows, and add up what the exchanges of their plan wrote."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.metrics().contains("shuffleBytesWritten"):
+            total += node.metrics().apply("shuffleBytesWritten").value()
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return total

@@ -1,23 +1,32 @@
 import json
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from crmflow.plans.extracts.audit import check_page_chains
+from crmflow.plans.extracts.unpack import unpack_record_pages
 from crmflow.sources.documents import read_records_json
 from crmflow.sources.extracts import (
-    Extracts,
     IncompleteExtractError,
     check_page_chain,
     reached_pages,
     read_extracts,
     scan_deals,
 )
-from crmflow.sources.inputs import read_input
-from crmflow.sources.pages import read_pages, union_pages
-from crmflow.sources.replay import land_in_waves, landed
-from tests.builders import deliveries, extract, land_rows, page, record, rows_of, values_of
+from crmflow.sources.inputs import InputFolder, read_input
+from crmflow.sources.replay import Replay, landed
+from tests.builders import (
+    deliveries,
+    extract,
+    land_rows,
+    page,
+    record,
+    response,
+    rows_of,
+    values_of,
+)
 from tests.plans import plan_of
 
 LAST = {"is_last": True}
@@ -76,13 +85,13 @@ def test_the_newest_complete_extract_of_several_folders_is_scanned(spark, inputs
     deals = [record("new", amount="1", custom="x"), record("gone", archived=True)]
     recent = [*extract(deals, extract_id="e2"), page(0, [record("partial")], extract_id="e3")]
     landing = land_rows(tmp_path / "landing", "deal_pages", recent)
-    scanned = scan_deals(Extracts(union_pages(spark, [archive, landing], "deals")))
+    scanned = scan_deals(read_extracts(spark, [archive, landing], "deals"))
     assert rows_of(scanned, "id", "properties") == [("new", [("amount", "1")])]
 
 
 def test_record_fields_may_be_spelled_differently(spark, inputs):
     folder = inputs(deal_pages=extract([{"id": "1", "updatedAt": "2024-03-01"}]))
-    extracts = Extracts(read_pages(spark, folder, "deals"), field_names={"updated_at": "updatedAt"})
+    extracts = read_extracts(spark, InputFolder(folder, {"updated_at": "updatedAt"}), "deals")
     assert rows_of(scan_deals(extracts), "id", "updated_at") == [("1", "2024-03-01")]
 
 
@@ -92,9 +101,11 @@ def test_documents_are_read_from_their_own_files(spark, tmp_path):
     (tmp_path / "deal_documents" / "deal-12.json").write_text(text)
     # Cut off on purpose.
     (tmp_path / "deal_documents" / "deal-13.json").write_text(text[:-1])
+    (tmp_path / "deal_documents" / "deal-14.json").touch()
+    (tmp_path / "deal_documents" / "copy of é+%20 15.json").write_text(text)
     documents = read_records_json(spark, str(tmp_path))
     found = rows_of(documents, "document_id", "record.properties.dealname")
-    assert found == [(12, "two\nlines"), (13, None)]
+    assert found == [(12, "two\nlines"), (13, None), (14, None), (15, "two\nlines")]
 
 
 def test_a_missing_or_malformed_input_fails(spark, tmp_path):
@@ -114,11 +125,44 @@ def test_an_archive_lands_unchanged(spark, awkward_dir, name):
         assert sorted(map(repr, replayed.collect())) == sorted(map(repr, archived))
 
 
-def test_waves_land_every_row_once_and_in_order(spark, inputs):
+def test_waves_land_every_row_once_and_in_order(spark, inputs, output_dir):
     folder = inputs(deal_updates=deliveries(*[{}] * 100, first_no=-5)[::-1])
+    replay = Replay(spark, folder, "deal_updates", output_dir)
     seen = [
-        values_of(read_input(spark, landing, "deal_updates"), "delivery_no")
-        for landing in land_in_waves(spark, folder, "deal_updates", "delivery_no", 3)
+        values_of(read_input(spark, output_dir, "deal_updates"), "delivery_no")
+        for _ in range(2)
+        for _ in replay.waves(["delivery_no"], "delivery_no", 3)
     ]
+    assert len(seen) == 3
     assert 0 < len(seen[0]) < len(seen[1]) < len(seen[2]) == 100
     assert all(numbers == list(range(-5, len(numbers) - 5)) for numbers in seen)
+
+
+@pytest.mark.parametrize(
+    ("name", "key", "rows"),
+    [
+        ("deal_updates", "delivery_no", deliveries({}, {})),
+        ("property_responses", "response_id", [response(), response(number=2)]),
+    ],
+)
+def test_an_archive_does_not_hide_the_landing_folder(spark, inputs, name, key, rows):
+    folder = land_rows(Path(inputs(**{name: rows[:1]})), name, rows[1:])
+    assert values_of(read_input(spark, folder, name), key) == [1, 2]
+    with pytest.raises(FileNotFoundError):
+        read_input(spark, [folder, f"{folder}/mistyped"], name)
+
+
+def test_odd_entries_spoil_no_page_and_no_body_can_fake_its_end(spark, inputs):
+    # Made up for the test; the last two are invalid on purpose.
+    bodies = [
+        '{"results":[{"id":"a"},7]}',
+        '{"results":["{\\"id\\":\\"x\\"}",[{"id":"y"}],null,true,{"id":"b"}],"paging":null}',
+        '{"results":[{"id":"c"}]}],"ended":true} junk',
+        '{"results":[{"id":"d"},7,]}',
+    ]
+    pages = [page(0, body=body, account_id=number) for number, body in enumerate(bodies)]
+    folder = inputs(deal_pages=pages)
+    chains = rows_of(check_page_chains(spark, folder), "account_id", "reached_records", "complete")
+    assert chains == [(0, 2, True), (1, 5, True), (2, 0, False), (3, 0, False)]
+    records = unpack_record_pages(spark, folder).where("id IS NOT NULL")
+    assert rows_of(records, "id", "pos") == [("a", 0), ("b", 4)]
