@@ -134,7 +134,8 @@ def _count_words(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunks in map(Words.of, text_slices(batch["text"], _SLICE_BYTES)):
-                yield pa.record_batch({"chunk": chunks.vocabulary, "uses": np.bincount(chunks.codes)})
+                counts = np.bincount(chunks.codes)
+                yield pa.record_batch({"chunk": chunks.vocabulary, "uses": counts})
 
     uses = F.sum("uses").alias("uses")
     chunks = texts.mapInArrow(count_chunks, "chunk string, uses long").groupBy("chunk").agg(uses)

@@ -71,7 +71,7 @@ class Vocabulary:
         return pa.array(words, pa.list_(pa.string()))
 
     def merge(self, words: pa.StringArray) -> pa.ListArray:
-        """The ids of non-empty words: the best-ranked pair is merged first, the leftmost on ties."""
+        """The ids of non-empty words: the leftmost of the best-ranked pairs is merged first."""
         data, offsets = utf8_bytes(words)
         symbols, lengths = self._inner_ids[data], np.diff(offsets)
         symbols[offsets[1:] - 1] = self._ending_ids[data[offsets[1:] - 1]]
@@ -164,4 +164,4 @@ def _word_pattern(definition: dict) -> str:
             "decoder": None,
         } if normalizers == _NORMALIZERS:
             return pattern
-    raise ValueError("Only a lower-casing byte-level BPE with word ends and no decoder is supported")
+    raise ValueError("Expected a lower-casing byte-level BPE with word ends and no decoder")

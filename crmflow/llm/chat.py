@@ -165,7 +165,7 @@ def read_back(segments: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     arrow_schema = to_arrow_schema(schema)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         summaries = (
             (conv_id, *_summary(own, template)) for conv_id, own in groupby(rows, itemgetter(0))
         )

@@ -59,7 +59,7 @@ def join_stored(
 
 
 def link_groups(links: DataFrame) -> DataFrame:
-    """Map each ``node`` that occurs in the links ``a``-``b`` to the ``group`` it is connected to."""
+    """Map each ``node`` of the links ``a``-``b`` to the ``group`` that it is connected to."""
     edges = links.select(F.lit(0).alias("scope"), "a", "b")
     return connected_components(edges).toDF("node", "group")
 

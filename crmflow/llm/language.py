@@ -95,7 +95,9 @@ def fit_language_model(
     return LanguageModel(tuple(languages), longest_gram, kernel.folded(coefficients))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, its share of all languages' positive regression values.
 
     Only the text is read, all of it. A text that is null or has no letter gets ``und`` and 0, as
@@ -185,9 +187,10 @@ def _normal_equations(
         if sums is not None:
             yield pa.record_batch({"row": np.arange(len(sums)), "sums": list(sums)})
 
-    partial_sums = sample.coalesce(_TRAINING_TASKS).mapInArrow(add_up, "row long, sums array<double>")
     cells = (
-        partial_sums.select("row", F.posexplode("sums"))
+        sample.coalesce(_TRAINING_TASKS)
+        .mapInArrow(add_up, "row long, sums array<double>")
+        .select("row", F.posexplode("sums"))
         .groupBy("row", "pos")
         .agg(F.sum("col").alias("total"))
         .toArrow()
@@ -208,7 +211,7 @@ def _predict(texts: list[str], model: LanguageModel) -> pa.StructArray:
         positive = np.maximum(values, 1e-12)
         names[lettered] = np.array(model.languages, object)[values.argmax(axis=1)]
         scores[lettered] = (positive.max(axis=1) / positive.sum(axis=1)).round(6)
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+    return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
 def _presence_product(

@@ -51,12 +51,14 @@ WITH RECURSIVE split AS (
     ) AS words
     FROM documents
 ), words AS (
-    SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS total, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
     FROM split
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT
         doc_id,
-        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w)
+            AS shingle
     FROM words
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(total - 3, 1)

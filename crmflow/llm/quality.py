@@ -94,7 +94,8 @@ def fit_quality_model(
         .distinct()
         .select("text", measures, features.alias("features"))
         .where("measures.words > 0")
-        .select("features.*", labels.posterior(votes).alias("label"), F.xxhash64("text").alias("at"))
+        .withColumns({"label": labels.posterior(votes), "at": F.xxhash64("text")})
+        .select("features.*", "label", "at")
         .withColumn("shard", F.pmod("at", F.lit(shards)).cast("int"))
         .repartitionById(shards, "shard")
         .groupBy("shard")

@@ -1,4 +1,4 @@
-"""The operators applied to whole tables of a corpus folder, with the settings meant for production."""
+"""The operators applied to whole tables of a corpus folder, with production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def best_matching_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Encode and decode every document, and give its token count and the digests of both results."""
+    """Encode and decode every document, and give its token count and digests of both results."""
     docs = read_table(spark, input_dir, "documents")
     return encode(docs, build_codec(docs), with_decoded=True).selectExpr(
         "doc_id",
@@ -38,7 +38,7 @@ def token_digests(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def duplicate_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the embeddings that cosines of 0.9 or more connect, and keep the first of each group."""
+    """Group the embeddings that cosines of 0.9 or more connect, and keep the first of each."""
     return near_duplicate_vectors(read_table(spark, input_dir, "embeddings"), min_cosine=0.9)
 
 

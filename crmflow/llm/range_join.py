@@ -205,7 +205,8 @@ def _join_tile(tile: pa.Table, width: int, min_cosine: float) -> pa.Table:
             close = np.triu(close, 1)
         left = some.start + np.flatnonzero(close.any(axis=1))
         right = others.start + np.flatnonzero(close.any(axis=0))
-        cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
+        lengths = np.sqrt(np.outer(squares[left], squares[right]))
+        cosines = vectors[left] @ vectors[right].T / lengths
         linked = (cosines >= min_cosine) & (left[:, None] < right)
         links[left] += linked @ copies[right]
         links[right] += copies[left] @ linked

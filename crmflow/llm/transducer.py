@@ -95,7 +95,7 @@ class Lexicon:
 
 @dataclass
 class _OpenState:
-    """A state on the path of the last word. An arc is its byte, its output and, later, its target."""
+    """A state on the last word's path. An arc is its byte, its output and, later, its target."""
 
     arcs: list[list] = field(default_factory=list)
     final: Ids | None = None
@@ -121,7 +121,8 @@ def _serialize(states: Iterable[tuple]) -> bytes:
     outputs: dict[Ids, int] = {(): 0}
     arcs, targets, arc_outputs, final_outputs = [], [], [], []
     for number, (final, *leaving) in enumerate(states):
-        final_outputs.append(_NOT_FINAL if final is None else outputs.setdefault(final, len(outputs)))
+        output = _NOT_FINAL if final is None else outputs.setdefault(final, len(outputs))
+        final_outputs.append(output)
         for byte, ids, target in leaving:
             arcs.append(number << 8 | byte)
             targets.append(target)

@@ -18,7 +18,10 @@ from crmflow.scratch import materialize
 # Among entries of the same list, pattern and time, the action named later wins.
 ACTIONS = ("block", "allow", "remove")
 
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/:?#\s]*)[^/?#]*([^?#]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"  # scheme and user
+    r"(\[[^\]/]*\]|[^/:?#\s]*)[^/?#]*([^?#]*)"  # host, port and path
+)
 _ADDRESS = r"^(\[.*|[0-9.]+)$"
 _LIST_KEY = ("list_name", "pattern")
 
@@ -62,7 +65,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def judge_captures(
-    captures: DataFrame, entries: DataFrame, url_column: str = "url", time_column: str = "fetched_at"
+    captures: DataFrame,
+    entries: DataFrame,
+    url_column: str = "url",
+    time_column: str = "fetched_at",
 ) -> DataFrame:
     """Add ``blocked``, and as ``rule`` the one of the ``validity_intervals`` that decides it.
 
@@ -86,7 +92,8 @@ def judge_captures(
         probes = dated.withColumn("pattern", F.explode(patterns))
         active = _as_of(store(join_stored(probes, listed, ["pattern"], "inner")), intervals)
         ranked = active.withColumn("allows", F.col("action") == "allow")
-        deciding = latest_per_key(ranked, ["capture"], ["labels", "segments", "allows", "list_name"])
+        precedence = ["labels", "segments", "allows", "list_name"]
+        deciding = latest_per_key(ranked, ["capture"], precedence)
         interval = F.struct(*_LIST_KEY, "action", "valid_from", "valid_to")
         rules = materialize(deciding.select("capture", interval))
     key, rule = private_name("capture"), private_name("rule")

@@ -9,7 +9,7 @@ from crmflow.scratch import materialize
 
 _VERSION = "WARC/1."
 _LINE_END = "\r\n"
-# What follows the version's first characters where a record begins: named fields, then a blank line.
+# What follows where a record begins: the version's last digit, named fields and a blank line.
 _HEADER_REST = r"\A[01]\r\n(?:[\w-]+:[^\r\n]*\r\n)+\r\n"
 
 
@@ -80,7 +80,8 @@ def hash_warc_folder(spark: SparkSession, folder: str, replica: str) -> DataFram
     record_start = F.when(F.col("has_header"), F.col("start")).otherwise(0)
     pieces = _running(pieces.where("end > 0"), F.max, record_start, "offset", F.greatest)
     digests = F.sort_array(F.collect_list(F.struct("start", "digest")))["digest"]
-    combined = F.when(F.count("*") == 1, digests[0]).otherwise(F.sha2(F.concat_ws("", digests), 256))
+    of_digests = F.sha2(F.concat_ws("", digests), 256)
+    combined = F.when(F.count("*") == 1, digests[0]).otherwise(of_digests)
     return (
         pieces.groupBy("file", "offset")
         .agg((F.max("end") - F.col("offset")).alias("length"), combined.alias("digest"))

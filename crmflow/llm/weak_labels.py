@@ -28,7 +28,7 @@ _TOLERANCE = 1e-7
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of each class, and how often each labeller objects to it. Class 0 is the good one."""
+    """The share of each class, and how often each labeller objects to it. Class 0 is good."""
 
     labellers: Sequence[str]
     shares: np.ndarray
@@ -73,7 +73,8 @@ def fit_label_model(rows: DataFrame, votes: Mapping[str, Column]) -> LabelModel:
     patterns = np.array([pattern for pattern, _ in seen]).reshape(len(seen), len(votes))
     counts = np.array([count for _, count in seen], float)[:, None]
     approves, objects = (patterns > 0).astype(float), (patterns < 0).astype(float)
-    prior_against, prior_for = np.array([_PRIOR_ON_GOOD] + [_PRIOR_ON_BAD] * len(votes)).T[..., None]
+    prior_votes = np.array([_PRIOR_ON_GOOD] + [_PRIOR_ON_BAD] * len(votes))
+    prior_against, prior_for = prior_votes[:, :1], prior_votes[:, 1:]
     prior_rows = np.array([_PRIOR_GOOD_ROWS] + [_PRIOR_BAD_ROWS / len(votes)] * len(votes))
 
     # To begin with, one objection is probably a mistake and two are probably not, and each

@@ -83,7 +83,7 @@ def test_any_text_gets_the_ids_of_the_library(tokenizer, vocabulary, specials_on
     assert found.to_pylist() == ids_of(tokenizer, texts)
 
 
-def test_every_early_code_point_is_classed_as_the_library_does(tokenizer, vocabulary, specials_only):
+def test_code_points_are_classed_as_the_library_does(tokenizer, vocabulary, specials_only):
     texts = [f"a{c}{c}1{c}.{c} '{c}" for c in map(chr, range(0x3100))]
     found = encode_texts(pa.array(texts), vocabulary, specials_only)
     assert found.to_pylist() == ids_of(tokenizer, texts)

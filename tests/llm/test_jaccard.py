@@ -55,7 +55,8 @@ def drifting_copies(seed):
 @pytest.mark.parametrize(("width", "percent", "keys"), [(4, 85, 10**6), (5, 80, 0), (1, 60, 10**6)])
 def test_groups_are_those_of_comparing_all_pairs(spark, configure, width, percent, keys):
     configure({BROADCAST_KEYS_SETTING: keys})
-    odd = [None, "", " \t\n", "", "One", "one ", "one\x0btwo", "ONE\r\ntwo", "É", "é", "a\xa0b", "a b"]
+    odd = [None, "", " \t\n", "", "One", "one ", "one\x0btwo", "ONE\r\ntwo"]
+    odd += ["É", "é", "a\xa0b", "a b"]
     texts = [*drifting_copies(width), *odd, numbered(0, 60_000), numbered(900, 60_000)]
     found = near_duplicate_groups(texts_frame(spark, texts), width, percent / 100)
     assert rows_of(found) == brute_force(texts, width, percent)
@@ -85,11 +86,11 @@ def test_large_groups_and_common_passages_are_not_paired_off(spark, monkeypatch)
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     same, other = numbered(0, 9), numbered(20, 29)
-    rows = [(None, same), (7, same), (7, same), (7, other), (3, other), (None, "x"), (5, ""), (5, "")]
+    rows = [(None, same), (7, same), (7, same), (7, other), (3, other), (None, "x")]
+    rows += [(5, ""), (5, "")]
     docs = with_clashing(frame(spark, "doc_id long, text string", rows), "key", "row", "group")
-    assert rows_of(near_duplicate_groups(docs), "doc_id", "component_id") == [
-        *[(None, None), (None, 7), (3, 3), (5, 5), (5, 5), (7, 3), (7, 7), (7, 7)]
-    ]
+    found = rows_of(near_duplicate_groups(docs), "doc_id", "component_id")
+    assert found == [(None, None), (None, 7), (3, 3), (5, 5), (5, 5), (7, 3), (7, 7), (7, 7)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [(None, "x"), (3, other), (5, ""), (5, ""), (7, same)]

@@ -42,5 +42,6 @@ def test_an_empty_table_stays_empty(spark, name, stage):
 
 
 def test_texts_stay_if_there_is_no_language_to_learn(spark):
-    docs = frame(spark, DOCUMENTS, [(n, t, None, None, None) for n, t in enumerate(["a", "1", None])])
+    rows = [(number, text, None, None, None) for number, text in enumerate(["a", "1", None])]
+    docs = frame(spark, DOCUMENTS, rows)
     assert values_of(keep_known_languages(spark, docs, "unused"), "doc_id") == [0]

@@ -34,7 +34,7 @@ def model(spark):
 
 
 def test_accuracies_are_recovered_without_any_label(spark):
-    truth = {"a": (0.95, 0.9), "b": (0.9, 0.85), "c": (0.99, 0.7), "d": (0.97, 0.8), "e": (0.8, 0.9)}
+    truth = dict(a=(0.95, 0.9), b=(0.9, 0.85), c=(0.99, 0.7), d=(0.97, 0.8), e=(0.8, 0.9))
     draw = np.random.default_rng(0)
     is_good = draw.random(30_000) < 0.7
     right = draw.random((30_000, 5)) < np.where(is_good[:, None], *np.array(list(truth.values())).T)
@@ -94,7 +94,8 @@ def test_an_empty_table_teaches_and_gives_nothing(spark):
 
 
 def test_the_sample_corpus_is_judged_as_its_labels_say(spark, sample_dir):
-    judged = document_quality(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    judged = document_quality(spark, sample_dir).join(labels, "doc_id")
     kept = dict(rows_of(judged.groupBy("quality").agg(F.avg(F.col("keep").cast("int")))))
     assert kept[1] > 0.99
     assert kept[0] < 0.05

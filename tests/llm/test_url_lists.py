@@ -9,7 +9,9 @@ from crmflow.settings import BROADCAST_KEYS_SETTING, HOT_KEY_ROWS_SETTING
 from tests.builders import day, frame, rows_of, values_of
 from tests.llm.corpus import with_clashing
 
-ENTRIES = "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+)
 CAPTURES = "n int, url string, fetched_at timestamp"
 
 
@@ -89,6 +91,7 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark):
     log = entries(spark, ("l", "a.example", "block", None, None))
     judged = judge_captures(rows, log)
     assert judged.columns == rows.columns
-    assert rows_of(judged, "n", "blocked", "row") == [(0, True, "mine")] * 2 + [(1, False, "mine")] * 2
+    found = rows_of(judged, "n", "blocked", "row")
+    assert found == [(0, True, "mine")] * 2 + [(1, False, "mine")] * 2
     assert values_of(judge_captures(rows, entries(spark)), "blocked") == [False] * 4
     assert judge_captures(captures(spark, []), log).count() == 0
