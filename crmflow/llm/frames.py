@@ -15,6 +15,7 @@ from crmflow.settings import max_broadcast_keys
 
 Store = Callable[[DataFrame], DataFrame]
 
+_ROW_OVERHEAD = 32
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -49,11 +50,14 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
 def join_stored(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join to a stored table of short values: by broadcast if it is counted small enough.
+    """Join to a stored table: by broadcast if it is measured small enough, else by a shuffle.
 
     That spares ``rows`` the shuffle, which adaptive execution would have begun before it knew.
+    The limit is the size of as many eight-byte keys as the session allows a batch to broadcast.
     """
-    if lookup.count() * len(lookup.columns) <= max_broadcast_keys(rows.sparkSession) // 4:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD
+    (size,) = lookup.agg(F.sum(row_bytes)).first()
+    if (size or 0) <= 8 * max_broadcast_keys(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return lookup_join(rows, lookup, keys, how)
 
