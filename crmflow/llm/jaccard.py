@@ -10,7 +10,8 @@ none of them loses a link between groups:
 2. Linked sets share one of their rarest shingles, so only those are indexed. Passages that many
    documents share come last in each of them and bring no pairs.
 3. The sets under an indexed shingle are first compared with two leaders. Afterwards only sets that
-   are not connected yet are compared, so a large group of near copies is not paired off.
+   are not connected yet are compared, a few partners at first and then more and more, until all
+   have met. A large group of near copies is thus connected long before it would be paired off.
 
 Equal sets count as one throughout.
 """
@@ -39,6 +40,12 @@ FRAGMENTS = 16
 
 # Shingles of at most this many sets all count as equally rare, so only the others need a rank.
 _RARE = 8
+# How many unconnected sets each set meets at first, and by what factor that grows with each pass.
+_FIRST_PARTNERS = 64
+_GROWTH = 8
+_ENTRIES_PER_TASK = 4096
+# A signature has a bit for the parity of each class of shingles, in so many 64-bit words.
+_SIGNATURE_WORDS = 16
 _MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 _FRAGMENT_ENDS = np.array(
     [(number << 64) // FRAGMENTS - (1 << 63) - 1 for number in range(1, FRAGMENTS + 1)]
@@ -136,11 +143,11 @@ def _grouped(keyed: DataFrame, shingle_words: int, similarity: float, store: Sto
 
     def shingled(rows: DataFrame, fragments: int) -> DataFrame:
         cut = partial(_cut_into_segments, shingle_words=shingle_words, fragments=fragments)
-        kind = "struct<digest: binary, size: int, segments: array<array<long>>>"
+        kind = "digest binary, size int, signature array<long>, segments array<array<long>>"
         sets = map_texts(rows.sparkSession, "text", cut, kind)
         return rows.select("key", sets.alias("shingles")).select("key", "shingles.*")
 
-    heads = store(shingled(keyed, threshold.leading_fragments))
+    heads = store(shingled(keyed, threshold.leading_fragments).drop("signature"))
     classes = store(
         heads.where("size > 0")
         .groupBy("digest", "size")
@@ -163,29 +170,33 @@ def _grouped(keyed: DataFrame, shingle_words: int, similarity: float, store: Sto
 
 
 def _cut_into_segments(texts: pa.StringArray, shingle_words: int, fragments: int) -> pa.Array:
-    """The digest and size of each text's whole set, and its segments in the first fragments."""
+    """The digest, size and signature of each text's set, and its first ``fragments`` segments."""
     words = Words.of(pc.ascii_lower(texts))
     hashes = words.hashes()
     digests, sizes, kept, lengths = [], [], [], []
-    for start, end in pairwise(words.offsets.tolist()):
+    parities = np.zeros((len(texts), 64 * _SIGNATURE_WORDS), np.uint8)
+    for parity, (start, end) in zip(parities, pairwise(words.offsets.tolist()), strict=True):
         width = min(shingle_words, end - start)
         shingles = np.zeros(end - start - width + 1 if width else 0, np.int64)
         for first in range(start, start + width):
             shingles = shingles * _MULTIPLIER + hashes[first : first + len(shingles)]
         shingles = sorted_distinct(shingles)
         ends = shingles.searchsorted(_FRAGMENT_ENDS[:fragments], "right")
+        parity[:] = np.bincount(shingles & (len(parity) - 1), minlength=len(parity)) & 1
         digests.append(xxhash.xxh3_128_digest(shingles))
         sizes.append(len(shingles))
         kept.append(shingles[: ends[-1]])
         lengths.append(ends)
     segments = as_lists(np.concatenate(kept), offsets_of(np.diff(lengths, prepend=0).ravel()))
+    signatures = np.packbits(parities).view(np.int64)
     return pa.StructArray.from_arrays(
         [
             pa.array(digests, pa.binary()),
             pa.array(sizes, pa.int32()),
+            as_lists(signatures, np.arange(len(texts) + 1) * _SIGNATURE_WORDS),
             as_lists(segments, np.arange(len(texts) + 1) * fragments),
         ],
-        ["digest", "size", "segments"],
+        ["digest", "size", "signature", "segments"],
     )
 
 
@@ -215,14 +226,22 @@ def _linkable_keys(heads: DataFrame, classes: DataFrame, threshold: _Threshold)
 def _connect(sets: DataFrame, threshold: _Threshold, store: Store) -> DataFrame:
     """The ``group`` of each ``node`` that has a link."""
     index = store(_with_leaders(store(_prefixes(sets, threshold, store)), threshold))
-    with_leaders = store(_pairs(index.withColumn("other", F.explode("leaders")), threshold))
-    links = store(_count_overlaps(with_leaders, sets, threshold, store))
+    counted = store(_pairs(index.withColumn("other", F.explode("leaders")), threshold))
+    links = store(_count_overlaps(counted, sets, threshold, store))
     labels = store(link_groups(links))
 
-    unsettled = _pairs(_across_groups(index, labels), threshold)
-    unsettled = store(unsettled.join(with_leaders, ["a", "b"], "left_anti"))
-    more_links = store(_count_overlaps(unsettled, sets, threshold, store))
-    return labels if more_links.isEmpty() else store(link_groups(links.unionByName(more_links)))
+    partners, have_all_met = _FIRST_PARTNERS, False
+    while not have_all_met:
+        index = store(_in_divided_lists(index, labels, sets))
+        (most_outsiders,) = index.agg(F.zeroifnull(F.max("outsiders"))).first()
+        pairs = _pairs(_meet_outsiders(index, partners, threshold), threshold)
+        pairs = store(pairs.join(counted, ["a", "b"], "left_anti"))
+        if not pairs.isEmpty():
+            counted = counted.union(pairs)
+            links = links.union(store(_count_overlaps(pairs, sets, threshold, store)))
+            labels = store(link_groups(links))
+        partners, have_all_met = partners * _GROWTH, most_outsiders <= partners
+    return labels
 
 
 def _prefixes(sets: DataFrame, threshold: _Threshold, store: Store) -> DataFrame:
@@ -274,23 +293,55 @@ def _with_leaders(prefixes: DataFrame, threshold: _Threshold) -> DataFrame:
     )
 
 
-def _across_groups(index: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each ``entry`` outside its shingle's largest group, with each ``other`` not in its own."""
+def _in_divided_lists(index: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """The entries of the shingles that have several groups, with ``group`` and ``signature``.
+
+    Each also has its shingle's number of ``entries``, its ``largest`` group, and how many entries
+    are ``outsiders`` to that.
+    """
     entries = index.select("shingle", "entry", "entry.node")
-    entries = join_stored(entries, labels, ["node"]).select(
-        "shingle", "entry", F.coalesce("group", "node").alias("group")
-    )
+    entries = join_stored(entries, labels, ["node"]).withColumn("group", F.nvl("group", "node"))
     divided = (
         entries.groupBy("shingle", "group")
         .count()
         .groupBy("shingle")
-        .agg(F.count("*").alias("groups"), F.max(F.struct("count", "group")).alias("largest"))
-        .where("groups > 1")
+        .agg(
+            F.sum("count").alias("entries"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+            F.max_by("group", F.struct("count", "group")).alias("largest"),
+        )
+        .where("outsiders > 0")
     )
     entries = lookup_join(entries, divided, ["shingle"], "inner")
-    others = entries.selectExpr("shingle", "entry AS other", "group AS other_group")
-    outsiders = entries.where("group != largest.group")
-    return outsiders.join(others, "shingle").where("group != other_group")
+    return lookup_join(entries, sets.select("node", "signature"), ["node"])
+
+
+def _meet_outsiders(entries: DataFrame, partners: int, threshold: _Threshold) -> DataFrame:
+    """Bring each ``entry`` together with about ``partners`` outsiders, or all if there are no more.
+
+    Two sets differ in at least as many shingles as their signatures do in bits, which rules out
+    most of the meetings on the spot.
+    """
+    cells = F.ceil(F.col("outsiders") / partners)
+    pieces = F.ceil(F.col("entries") / (cells * _ENTRIES_PER_TASK))
+    dealt = entries.withColumn("cell", F.pmod(F.xxhash64("node", "shingle"), cells))
+    outsiders = dealt.where("group != largest").select(
+        "shingle",
+        "cell",
+        F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"),
+        F.col("entry").alias("other"),
+        F.col("group").alias("other_group"),
+        F.col("signature").alias("other_signature"),
+    )
+    own, other = F.col("signature"), F.col("other_signature")
+    differences = sum(F.bit_count(own[n].bitwiseXOR(other[n])) for n in range(_SIGNATURE_WORDS))
+    size, other_size = F.col("entry.size"), F.col("other.size")
+    return (
+        dealt.withColumn("piece", F.pmod(F.xxhash64("node"), pieces))
+        .join(outsiders, ["shingle", "cell", "piece"])
+        .where("group != other_group")
+        .where(threshold.is_met(F.shiftright(size + other_size - differences, 1), size, other_size))
+    )
 
 
 def _pairs(meetings: DataFrame, threshold: _Threshold) -> DataFrame:

@@ -69,14 +69,33 @@ def test_the_threshold_itself_links_and_links_chain(spark):
     assert rows_of(found) == [(0, 20, 0), (1, 17, 0), (2, 15, 0), (3, 12, 3)]
 
 
-def test_large_groups_and_common_passages_are_not_paired_off(spark, monkeypatch):
-    counted, count_overlaps = [], jaccard._count_overlaps
+@pytest.fixture
+def counted(monkeypatch):
+    """How many pairs had their overlaps counted, pass by pass."""
+    numbers, count_overlaps = [], jaccard._count_overlaps
 
     def counting(pairs, *others):
-        counted.append(pairs.count())
+        numbers.append(pairs.count())
         return count_overlaps(pairs, *others)
 
     monkeypatch.setattr(jaccard, "_count_overlaps", counting)
+    return numbers
+
+
+def test_copies_of_a_lost_original_that_barely_link_are_not_paired_off(spark, counted, monkeypatch):
+    monkeypatch.setattr(jaccard, "_ENTRIES_PER_TASK", 50)
+    draw, texts = random.Random(0), []
+    for number in range(700):
+        words = numbered(0, 153).split()
+        for at in draw.sample(range(3, 150), 2 + number % 2):
+            words[at] = f"own{number}-{at}"
+        texts.append(" ".join(words))
+    found = near_duplicate_groups(texts_frame(spark, texts), shingle_words=4, threshold=0.85)
+    assert rows_of(found) == brute_force(texts, 4, 85)
+    assert len(counted) > 2 and sum(counted) < 30 * len(texts)
+
+
+def test_large_groups_and_common_passages_are_not_paired_off(spark, counted):
     near = [f"{numbered(0, 60)} own{n}" for n in range(600)]
     sharing = [f"{numbered(100, 124)} a{n} b{n} c{n}" for n in range(600)]
     found = near_duplicate_groups(texts_frame(spark, near + [near[0]] * 600 + sharing))
