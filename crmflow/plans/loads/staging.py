@@ -48,7 +48,7 @@ def compact_staging(
     that the version came with conflicting contents.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    staged = warehouse.all_staged_deals()
+    staged = warehouse.staging_copy()
     # In a struct, the rows without a version join like any others.
     keyed = filter_keyed(staged).withColumn("version", F.struct("updated_at"))
     keyed = add_missing_columns(keyed, struct_of(warehouse.staging_schema, _REPEATS))

@@ -32,13 +32,13 @@ def backfill_new_properties(
     if taken := standard.intersection(name.lower() for name in wanted.names):
         raise ValueError(f"The tables have the columns {sorted(taken)} already")
     warehouse = Warehouse(spark, input_dir, output_dir)
-    staged = warehouse.all_staged_deals().drop(*STAGING_ARRIVAL)
+    staged = warehouse.staging_copy().drop(*STAGING_ARRIVAL)
     as_texts = struct_of(**dict.fromkeys(wanted.names, TEXT))
     texts = with_json(staged, "_texts", "properties", as_texts)
     values = {f.name: convert(F.col("_texts")[f.name], TEXT, f.dataType) for f in wanted}
     warehouse.staging.replace(texts.withColumns(values).drop("_texts"))
 
-    sources = deal_versions(warehouse.all_staged_deals()).select(
+    sources = deal_versions(warehouse.staging_copy()).select(
         "id", "updated_at", *map(quoted, wanted.names), F.col("staged_no").alias("filled_from")
     )
     return warehouse.widen_final(sources, ["id", "updated_at"])

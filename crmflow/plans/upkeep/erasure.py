@@ -16,6 +16,7 @@ from crmflow.sources.pages import (
     PAGE_KEY,
     parse_bodies,
     parse_pages,
+    require_one_spelling,
     scan_records,
     spellings_of,
     union_pages,
@@ -33,6 +34,7 @@ def erase_archived_contacts(
     input folder of other jobs. Pages keep their other entries and their cursors. Unreadable pages
     cannot be cleaned and lose their body. Removing the original input is left to its owner.
     """
+    require_one_spelling(input_dir)
     feed = read_feed(spark, input_dir, "contacts")
     raw_pages = union_pages(spark, input_dir, "contacts")
     erased = materialize(latest_records(feed).where("archived").select("id"))

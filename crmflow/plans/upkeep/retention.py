@@ -15,7 +15,13 @@ from crmflow.scratch import materialize, output_folder
 from crmflow.sinks.tables import publish
 from crmflow.sources.extracts import Extracts, read_extracts
 from crmflow.sources.inputs import Inputs
-from crmflow.sources.pages import EXTRACT_KEY, PAGE_INPUTS, PAGE_KEY, narrow_scan
+from crmflow.sources.pages import (
+    EXTRACT_KEY,
+    PAGE_INPUTS,
+    PAGE_KEY,
+    narrow_scan,
+    require_one_spelling,
+)
 
 
 def expire_old_extracts(
@@ -27,6 +33,7 @@ def expire_old_extracts(
     pages may complete them. So the exports give what they gave. Others are ``recent`` and stay if
     a page of theirs landed within ``keep_days`` of the last page of all; the rest are ``expired``.
     """
+    require_one_spelling(input_dir)
     expire = partial(_expire, spark, input_dir, output_folder(spark, output_dir), keep_days)
     return union_by_name(run_together(spark, *[partial(expire, kind) for kind in PAGE_INPUTS]))
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from crmflow import files
 from crmflow.concurrency import run_together
 from crmflow.functions.json_text import nested_to_json
-from crmflow.operators.conform import conform, conform_records
+from crmflow.operators.conform import add_missing_columns, conform, conform_records
 from crmflow.operators.flatten import quoted
 from crmflow.operators.merge import merge_changes, pick_winners, upsert
 from crmflow.schemas import CONTACT_STAGING_TABLE, DEAL_STAGING_TABLE, FINAL_CONTACT, FINAL_DEAL
@@ -65,16 +65,22 @@ class Warehouse:
         return KeyedTable(self._spark, f"{self.folder}/{name}", key, schema, self._streamed)
 
     def all_staged_deals(self) -> DataFrame:
-        """The job's own copy of staging: the input's rows and all that loads have added here.
+        """The input's staged rows and those in the output folder, which may repeat some of them."""
+        folders = input_folders(self._input_dir)
+        is_input = any(files.is_same(self._spark, folder.path, self.folder) for folder in folders)
+        own = [self.folder] if self.staging.exists() and not is_input else []
+        return read_staging(self._spark, [*folders, *own])
 
-        Columns that earlier jobs added to this copy are kept.
+    def staging_copy(self) -> DataFrame:
+        """What a job that replaces staging starts from, so that no row is lost or taken twice.
+
+        At first that is ``all_staged_deals``, later the output's table with its added columns.
         """
-        spark, own = self._spark, self.staging.folders()
-        if not own:
-            return read_staging(spark, self._input_dir)
-        inputs = input_folders(self._input_dir)
-        others = [folder for folder in inputs if not files.is_same(spark, folder.path, self.folder)]
-        return read_staging(spark, [*others, self.folder], spark.read.parquet(own[0]).schema)
+        if not self.staging.was_replaced():
+            return self.all_staged_deals()
+        own = self._spark.read.parquet(self.staging.folders()[0])
+        schema = add_missing_columns(own, self.staging_schema).schema
+        return read_staging(self._spark, self.folder, schema)
 
     def initial_final(self) -> DataFrame:
         """The final table that loads start from: the input folder's, or else an empty one."""

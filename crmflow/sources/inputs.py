@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from crmflow import files
 from crmflow.operators.records import union_by_name
+from crmflow.operators.versions import overlay
 from crmflow.schemas import INPUTS
 from crmflow.sinks.formats import JSON
 from crmflow.sinks.tables import Table
@@ -30,8 +31,10 @@ RAW_FIELD_NAMES = {
     "updated_at": "updatedAt",
 }
 
-# These describe how things stand rather than what arrived, so only the last one found counts.
-_STATES = ("deals_final", "custom_schemas")
+# These hold one row per key, so of a key that is found in several places the last one counts.
+_KEYS = {"deals_final": ["id"], "custom_schemas": ["object_type_id"]}
+# A job that replaces one of these starts from all that the folder had, and so stands for it.
+_TAKEN_OVER = ("deals_final", "deals_staging")
 _LANDING_OPTIONS = {**JSON.read_options, "recursiveFileLookup": "true", "pathGlobFilter": "*.json*"}
 
 
@@ -86,7 +89,9 @@ def read_parts(
     if not files.exists(spark, path):
         return parts
     published = Table(spark, path)
-    if not published.exists() or published.has_other_entries():
+    if name in _TAKEN_OVER and published.was_replaced():
+        parts = []
+    elif not published.exists() or published.has_other_entries():
         parts.append(spark.read.schema(INPUTS[name]).options(**_LANDING_OPTIONS).json(path))
     if published.exists():
         parts.append(published.read(published_as or INPUTS[name]))
@@ -97,7 +102,7 @@ def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """The whole input. A missing one fails at once, and a malformed line fails the scan."""
     require_input(spark, inputs, name)
     parts = [part for folder in input_folders(inputs) for part in read_parts(spark, folder, name)]
-    return parts[-1] if name in _STATES else union_by_name(parts)
+    return overlay(parts, _KEYS[name]) if name in _KEYS else union_by_name(parts)
 
 
 def stream_landing(

@@ -42,6 +42,13 @@ def spellings_of(inputs: Inputs) -> Spellings:
     return [folder.field_names for folder in input_folders(inputs)]
 
 
+def require_one_spelling(inputs: Inputs) -> None:
+    """Raise ``ValueError`` if the folders' raw pages could not be read from one table."""
+    first, *others = spellings_of(inputs)
+    if any(spelling != first for spelling in others):
+        raise ValueError("Folders that spell record fields differently need an output each")
+
+
 def parse_pages(
     pages: DataFrame, record: StructType = RECORD, spellings: Spellings = ()
 ) -> DataFrame:

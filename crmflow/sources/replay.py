@@ -5,6 +5,7 @@ read them exactly as they read a live landing folder.
 """
 
 import hashlib
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -55,9 +56,12 @@ class Replay:
         schema = struct_of(INPUTS[self._name], folder_no=INT)
         return stream_landing(self._spark, f"{self._folder}/{self._name}", schema)
 
-    def waves(self, key: Sequence[str], arrival: str, count: int) -> Iterator[None]:
+    def waves(
+        self, key: Sequence[str], arrival: str, count: int, max_files: int | None = None
+    ) -> Iterator[None]:
         """Land the rows whose ``key`` has not landed, in up to ``count`` ranges of ``arrival``.
 
+        There are more if a wave would otherwise hold more rows than ``max_files`` archive files.
         Yields after each wave, and at least once, unless these very archives were replayed to the
         end before.
         """
@@ -70,22 +74,23 @@ class Replay:
         if not archives or files.exists(spark, receipt := self._receipt()):
             return
         rows = union_by_name(archives)
+        if max_files:
+            count = max(count, math.ceil(len(rows.inputFiles()) / max_files))
         if has_input(spark, self._folder, self._name):
             rows = rows.join(read_input(spark, self._folder, self._name), list(key), "left_anti")
 
         position = F.col(arrival).cast("double")
         levels = [number / count for number in range(1, count)]
-        (cuts,) = rows.agg(F.percentile_approx(position, levels, 100)).first()
+        (cuts,) = rows.agg(F.percentile_approx(position, levels, 30 * count)).first()
         if not cuts:
             yield
         else:
             waiting = f"{self._folder}/waiting-{uuid.uuid4().hex}"
-            wave = sum((position > cut).cast("int") for cut in cuts)
+            wave = F.size(F.filter(F.lit(cuts), lambda cut: cut < position))
             _write_json(rows.withColumn("wave", wave), waiting, "wave")
-            for name in files.list_names(spark, waiting):
-                if name.startswith("wave="):
-                    target = f"{self._folder}/{self._name}/{uuid.uuid4().hex}"
-                    files.move(spark, f"{waiting}/{name}", target)
+            for number in range(count):
+                if files.exists(spark, source := f"{waiting}/wave={number}"):
+                    files.move(spark, source, f"{self._folder}/{self._name}/{uuid.uuid4().hex}")
                     yield
         files.create_marker(spark, receipt)
 

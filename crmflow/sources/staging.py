@@ -21,8 +21,7 @@ def read_staging(
 ) -> DataFrame:
     """All staged rows, with a column ``arrival`` that sorts them in the order they were staged.
 
-    What loads appended adds to an archive and to earlier folders. A table that a job replaced, as
-    compaction does, was made from those and stands for them. Published tables have the ``schema``.
+    Published tables are read with the ``schema``.
 
     A table taken over from a database numbers its rows in ``staged_no``. Numbering a load would
     take a global sort, so the rows that these jobs add follow by their load time and origin.
@@ -30,11 +29,8 @@ def read_staging(
     require_input(spark, inputs, "deals_staging")
     parts, has_published = [], False
     for folder in input_folders(inputs):
-        published = Table(spark, input_path(spark, folder, "deals_staging"))
         parts += read_parts(spark, folder, "deals_staging", schema)
-        has_published |= published.exists()
-        if has_published and published.was_replaced():
-            parts = parts[-1:]
+        has_published |= Table(spark, input_path(spark, folder, "deals_staging")).exists()
     if not has_published:
         return union_by_name(parts).withColumn("arrival", F.col("staged_no"))
     arrival = F.struct(F.isnull("staged_no"), "staged_no", "loaded_at", *ORIGIN.names)

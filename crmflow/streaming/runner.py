@@ -92,7 +92,7 @@ class StreamJob(ABC):
         require_input(self.spark, self.input_dir, self.input_name)
         landing_paths = self._landing_paths(self.input_dir)
         nowhere = [f"{self.warehouse.folder}/progress"] * len(landing_paths)
-        for _ in self._replay.waves(self.key, self.arrival, REPLAY_WAVES):
+        for _ in self._replay.waves(self.key, self.arrival, REPLAY_WAVES, max_files_per_batch):
             self.start(nowhere).awaitTermination()
         if every or any(files.exists(self.spark, path) for path in landing_paths):
             self.start(self.input_dir, every, max_files_per_batch).awaitTermination()

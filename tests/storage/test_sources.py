@@ -24,6 +24,7 @@ from tests.builders import (
     page,
     record,
     response,
+    row,
     rows_of,
     values_of,
 )
@@ -55,7 +56,7 @@ def test_where_chains_end(spark, inputs):
     ]
     chains = read_extracts(spark, inputs(deal_pages=pages * 2), "deals").chains
     found = rows_of(chains, "extract_id", "reached_pages", "complete", "resume_cursor")
-    assert {row[0]: row[1:] for row in found} == {name: end for name, (_, end) in CHAINS.items()}
+    assert {end[0]: end[1:] for end in found} == {name: end for name, (_, end) in CHAINS.items()}
 
 
 def test_a_long_chain_is_checked_without_sorting_it_in_one_task(spark):
@@ -166,3 +167,20 @@ def test_odd_entries_spoil_no_page_and_no_body_can_fake_its_end(spark, inputs):
     assert chains == [(0, 2, True), (1, 5, True), (2, 0, False), (3, 0, False)]
     records = unpack_record_pages(spark, folder).where("id IS NOT NULL")
     assert rows_of(records, "id", "pos") == [("a", 0), ("b", 4)]
+
+
+def test_a_key_in_several_places_counts_as_in_the_last(spark, inputs):
+    folder = Path(inputs(deals_final=[row("1", dealname="old"), row("2", dealname="kept")]))
+    land_rows(folder, "deals_final", [row("1", dealname="new")])
+    assert values_of(read_input(spark, str(folder), "deals_final"), "dealname") == ["kept", "new"]
+
+
+def test_a_large_archive_lands_in_waves_of_the_batch_size(spark, tmp_path, output_dir):
+    archive = spark.range(0, 120, 1, 24).toDF("delivery_no")
+    archive.write.parquet(str(tmp_path / "deal_updates.parquet"))
+    replay = Replay(spark, str(tmp_path), "deal_updates", output_dir)
+    seen = [
+        values_of(read_input(spark, output_dir, "deal_updates"), "delivery_no")
+        for _ in replay.waves(["delivery_no"], "delivery_no", 3, max_files=2)
+    ]
+    assert seen == [list(range(10 * wave)) for wave in range(1, 13)]
