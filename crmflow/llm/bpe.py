@@ -20,13 +20,11 @@ from pyspark.sql import functions as F
 from crmflow.llm.arrays import Words, join_lists
 from crmflow.llm.bpe_vocabulary import Vocabulary
 from crmflow.llm.frames import with_fields
-from crmflow.llm.tasks import map_texts, ship_library, text_slices, valid_text, write_shared_file
+from crmflow.llm.tasks import map_texts, prepare_tasks, text_slices, valid_text, write_shared_file
 from crmflow.llm.transducer import Lexicon, compile_lexicon
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-# Work is done once per distinct word of a slice, so larger slices than usual pay off.
-_SLICE_BYTES = 4 << 20
 _LISTS_AT_ONCE = 256
 
 
@@ -86,7 +84,7 @@ def encode(
         return pa.StructArray.from_arrays(fields, list(kinds))
 
     kind = ", ".join(map(" ".join, kinds.items()))
-    return with_fields(docs, map_texts(docs.sparkSession, text_column, convert, kind, _SLICE_BYTES))
+    return with_fields(docs, map_texts(docs.sparkSession, text_column, convert, kind))
 
 
 def decode(rows: DataFrame, codec: Codec, ids_column: str = "token_ids") -> DataFrame:
@@ -122,7 +120,7 @@ def encode_texts(texts: pa.StringArray, vocabulary: Vocabulary, lexicon: Lexicon
 
 
 def _load_vocabulary(spark: SparkSession, path: str | None) -> Broadcast:
-    ship_library(spark)
+    prepare_tasks(spark)
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
     with open(path, encoding="utf-8") as definition:
         return spark.sparkContext.broadcast(Vocabulary(definition.read()))
@@ -133,7 +131,7 @@ def _count_words(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunks in map(Words.of, text_slices(batch["text"], _SLICE_BYTES)):
+            for chunks in map(Words.of, text_slices(batch["text"])):
                 counts = np.bincount(chunks.codes)
                 yield pa.record_batch({"chunk": chunks.vocabulary, "uses": counts})
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crmflow.llm.frames import sortable
-from crmflow.llm.tasks import SLICE_ROWS, ship_library, valid_text
+from crmflow.llm.tasks import SLICE_ROWS, prepare_tasks, valid_text
 from crmflow.operators.timeline import Timeline, following, previous, running_total
 
 # The machine's state before the first turn.
@@ -160,7 +160,7 @@ def read_back(segments: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     and ``loss_sha256`` cover the unescaped text under the loss flags. Segments stream through the
     digests in order, so only one turn is held at a time.
     """
-    ship_library(segments.sparkSession)
+    prepare_tasks(segments.sparkSession)
     schema = StructType([segments.schema["conv_id"], *StructType.fromDDL(_READ_BACK)])
     arrow_schema = to_arrow_schema(schema)
 

@@ -88,14 +88,15 @@ def fit_quality_model(
 
     share = min(1.0, max_examples / max(labels.rows_seen, 1))
     shards = max(1, math.ceil(min(labels.rows_seen, max_examples) / _EXAMPLES_PER_SHARD))
-    features = map_texts(spark, "text", _frequencies, "slots array<int>, values array<float>")
+    example_kind = f"measures struct<{kind}>, slots array<int>, values array<float>"
     fitted = (
         texts.where(uniform_hash("text") < share)
         .distinct()
-        .select("text", measures, features.alias("features"))
+        .select("text", map_texts(spark, "text", _examples, example_kind).alias("example"))
+        .select("text", "example.*")
         .where("measures.words > 0")
         .withColumns({"label": labels.posterior(votes), "at": F.xxhash64("text")})
-        .select("features.*", "label", "at")
+        .select("slots", "values", "label", "at")
         .withColumn("shard", F.pmod("at", F.lit(shards)).cast("int"))
         .repartitionById(shards, "shard")
         .groupBy("shard")
@@ -132,15 +133,17 @@ def score_quality(
     return scored.withColumn("keep", F.col("quality_score") >= min_score)
 
 
-def _frequencies(texts: pa.StringArray) -> pa.StructArray:
-    """Each text as a sparse vector: the slots of its features, and their damped frequencies."""
+def _examples(texts: pa.StringArray) -> pa.StructArray:
+    """Each text's measures, the slots of its features, and their damped frequencies."""
     words = Words.of(texts)
     keys, uses = np.unique(words.owners << FEATURE_BITS | word_features(words), return_counts=True)
     owners = keys >> FEATURE_BITS
     offsets = owners.searchsorted(np.arange(len(texts) + 1))
     slots = as_lists((keys % _FEATURES).astype(np.int32), offsets)
     values = as_lists((uses / (words.counts[owners] + _DAMPING_WORDS)).astype(np.float32), offsets)
-    return pa.StructArray.from_arrays([slots, values], ["slots", "values"])
+    return pa.StructArray.from_arrays(
+        [measure_texts(texts), slots, values], ["measures", "slots", "values"]
+    )
 
 
 def _fit_shard(examples: pa.Table) -> pa.Table:

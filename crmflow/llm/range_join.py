@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crmflow.llm.arrays import as_lists, as_matrix, offsets_of
 from crmflow.llm.frames import Store, is_finite_vector, link_groups, working_tables
-from crmflow.llm.tasks import ship_library
+from crmflow.llm.tasks import prepare_tasks
 from crmflow.operators.joins import lookup_join
 from crmflow.scratch import materialize
 
@@ -55,7 +55,7 @@ def near_duplicate_vectors(
     if not -1 <= min_cosine <= 1:
         raise ValueError("A cosine lies between -1 and 1")
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     usable = is_finite_vector(vector_column) & F.exists(vector_column, lambda x: x != 0)
     rows = vectors.select(
         F.col(id_column).alias("id"), F.when(usable, F.col(vector_column)).alias("vector")

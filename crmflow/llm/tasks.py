@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from crmflow import files
 from crmflow.scratch import new_folder
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 SLICE_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -36,8 +38,14 @@ def write_shared_file(spark: SparkSession, purpose: str, suffix: str, content: b
     return system.makeQualified(location).toString()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable in tasks. One that was submitted as an archive already is."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make the library importable in tasks, and keep the batches that they are sent small.
+
+    A batch is buffered several times outside the executor's heap, so the session gets a limit for
+    them unless it has set its own. A library that was submitted as an archive is not sent again.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
         return
     content = io.BytesIO()
@@ -53,14 +61,12 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def text_slices(
-    texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
-) -> Iterator[pa.StringArray]:
-    """The texts in order, in slices within both limits. A longer text is a slice by itself."""
+def text_slices(texts: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[pa.StringArray]:
+    """The texts in order, in slices of up to ``SLICE_BYTES``. A longer text is one by itself."""
     ends = pc.binary_length(texts).to_numpy().cumsum(dtype=np.int64)
     start = 0
     while start < len(texts):
-        reach = np.searchsorted(ends, (ends[start - 1] if start else 0) + max_bytes, "right")
+        reach = np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_BYTES, "right")
         stop = int(np.clip(reach, start + 1, start + max_rows))
         yield texts[start:stop].cast(pa.string())
         start = stop
@@ -71,15 +77,16 @@ def map_texts(
     text: Column | str,
     function: Callable[[pa.StringArray], pa.Array],
     result_type: str,
-    max_bytes: int = SLICE_BYTES,
     max_rows: int = SLICE_ROWS,
 ) -> Column:
     """The column that ``function`` computes from slices of whole, non-null texts."""
-    ship_library(spark)
+    prepare_tasks(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, text_slices(batch, max_bytes, max_rows))
+            yield from map(function, text_slices(batch, max_rows))
+        # The worker lives on, waiting for another task.
+        pa.default_memory_pool().release_unused()
 
     # Spark would copy a deterministic function into every filter on its result, and run it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()(valid_text(text))

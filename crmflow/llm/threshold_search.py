@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from crmflow.llm.arrays import as_matrix, sorted_distinct
 from crmflow.llm.frames import is_finite_vector
-from crmflow.llm.tasks import ship_library
+from crmflow.llm.tasks import prepare_tasks
 from crmflow.operators.versions import top_per_key
 
 _LONG = np.iinfo(np.int64)
@@ -57,7 +57,7 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = candidates.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     queries = _usable(queries, id_column, vector_column).distinct()
     candidates = _usable(candidates, id_column, vector_column)
     (query_count, query_width), (count, width) = (
