@@ -38,7 +38,7 @@ from crmflow.plans.history.contacts import contact_property_changes
 from crmflow.plans.history.deals import deal_version_history, unpack_property_history
 from crmflow.plans.loads.contacts import load_contacts
 from crmflow.plans.loads.database import load_deals_to_database, stage_deals_in_database
-from crmflow.plans.loads.deals import deal_totals_after_load, load_deals, load_deals_from_json
+from crmflow.plans.loads.deals import deal_totals_after_load, load_deals
 from crmflow.plans.loads.dry_run import (
     pending_deal_inserts,
     pending_deal_updates,
@@ -48,7 +48,11 @@ from crmflow.plans.loads.incremental import stage_incremental_deals
 from crmflow.plans.loads.landing_folders import stage_landing_folders
 from crmflow.plans.loads.monthly import load_deals_monthly, resume_stopped_load
 from crmflow.plans.loads.rebuild import replay_staged_loads
-from crmflow.plans.loads.snapshots import load_deal_snapshots, load_exported_deals
+from crmflow.plans.loads.snapshots import (
+    load_deal_snapshots,
+    load_deals_from_json,
+    load_exported_deals,
+)
 from crmflow.plans.loads.staging import compact_staging, merge_staging_to_final, stage_deal_updates
 from crmflow.plans.nightly import run_all_jobs
 from crmflow.plans.quality.lateness import measure_feed_lateness

@@ -1,17 +1,14 @@
-"""Load deals from API pages or snapshot documents, through staging, into the final table."""
+"""Load deals from API pages, through staging, into the final table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crmflow.concurrency import run_together
 from crmflow.operators.conform import conform_records
 from crmflow.operators.merge import pick_winners, upsert
-from crmflow.operators.records import filter_active
 from crmflow.operators.summaries import pipeline_summary
 from crmflow.plans.report import JobReport, report_incomplete
 from crmflow.schemas import FINAL_DEAL, record_part
-from crmflow.sinks.warehouse import Warehouse, as_rejects
-from crmflow.sources.documents import DOCUMENT_ARRIVAL, read_records_json
+from crmflow.sinks.warehouse import Warehouse
 from crmflow.sources.extracts import Extracts, read_extracts
 from crmflow.sources.inputs import Inputs, read_input
 from crmflow.sources.pages import PAGE_ARRIVAL
@@ -51,22 +48,6 @@ def replay_deal_load(spark: SparkSession, archive_dir: str) -> DataFrame:
         return load_extracts(extracts, Warehouse(spark, archive_dir)).result
 
 
-def load_deals_from_json(
-    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
-) -> DataFrame:
-    """Load the deals of indented JSON snapshots, and return the final table.
-
-    Unreadable documents are rejected. A snapshot without ``updated_at`` can insert a deal but
-    never replace one.
-    """
-    documents = read_records_json(spark, input_dir)
-    records = documents.where(F.isnotnull("record")).select("document_id", "record.*")
-    unreadable = documents.where(F.isnull("record")).drop("record")
-    warehouse = Warehouse(spark, input_dir, output_dir)
-    staged = warehouse.append_staging(filter_active(records))
-    return warehouse.merge(staged, DOCUMENT_ARRIVAL, as_rejects(unreadable, "unreadable_document"))
-
-
 def listed_deals(spark: SparkSession, input_dir: Inputs) -> DataFrame:
     """The deals that the newest complete extracts list, one row each, as final-table rows."""
     outline = record_part("id", "updated_at", properties=["dealname", "amount", "pipeline"])

@@ -1,4 +1,6 @@
-"""Load the snapshots that the deal exports write."""
+"""Load deals from JSON snapshots: saved documents, or what the deal exports write."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,15 +8,28 @@ from pyspark.sql import functions as F
 from crmflow.functions.coerce import coerce_timestamp
 from crmflow.operators.records import filter_active
 from crmflow.plans.exports.records import write_deal_export
+from crmflow.scratch import cached
 from crmflow.sinks.warehouse import Warehouse, as_rejects
-from crmflow.sources.documents import read_exported_records
+from crmflow.sources.documents import DOCUMENT_ARRIVAL, read_exported_records, read_records_json
 from crmflow.sources.extracts import read_extracts
 from crmflow.sources.inputs import Inputs
 
-# Snapshots have neither a version nor an order, so their contents decide between those of a deal.
+# Exported snapshots have neither a version nor an order, so their contents decide between them.
 _PREFERENCE = ("last_modified", "amount", "dealname", "pipeline")
 
 
+def load_deals_from_json(
+    spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
+) -> DataFrame:
+    """Load the deals of indented JSON snapshots, and return the final table.
+
+    Unreadable documents are rejected. A snapshot without ``updated_at`` can insert a deal but
+    never replace one.
+    """
+    documents = read_records_json(spark, input_dir)
+    return _load(documents, Warehouse(spark, input_dir, output_dir), DOCUMENT_ARRIVAL)
+
+
 def load_deal_snapshots(
     spark: SparkSession, input_dir: Inputs, output_dir: str | None = None
 ) -> DataFrame:
@@ -26,7 +41,7 @@ def load_deal_snapshots(
     documents = read_exported_records(spark, input_dir)
     if documents is None:
         raise FileNotFoundError(f"No export has left snapshots in {input_dir}")
-    return _load(documents, Warehouse(spark, input_dir, output_dir))
+    return _load(documents, Warehouse(spark, input_dir, output_dir), _PREFERENCE)
 
 
 def load_exported_deals(
@@ -39,7 +54,8 @@ def load_exported_deals(
     extracts = read_extracts(spark, input_dir, "deals")
     warehouse = Warehouse(spark, input_dir, output_dir)
     if write_deal_export(extracts, warehouse.folder).record_count:
-        _load(read_exported_records(spark, warehouse.folder, with_samples=False), warehouse)
+        documents = read_exported_records(spark, warehouse.folder, with_samples=False)
+        _load(documents, warehouse, _PREFERENCE)
     counts = warehouse.staging.read(warehouse.staging_schema).groupBy("id").count()
     final = warehouse.current_final()
     return final.join(counts, "id", "left").select(
@@ -47,9 +63,12 @@ def load_exported_deals(
     )
 
 
-def _load(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
-    records = documents.where(F.isnotnull("record")).select("record.*")
-    unreadable = documents.where(F.isnull("record")).drop("record")
-    staged = warehouse.append_staging(filter_active(records))
-    ranked = staged.withColumn("last_modified", coerce_timestamp(F.col("hs_lastmodifieddate")))
-    return warehouse.merge(ranked, _PREFERENCE, as_rejects(unreadable, "unreadable_document"))
+def _load(documents: DataFrame, warehouse: Warehouse, preference: Sequence[str]) -> DataFrame:
+    """Parse once for staging and rejects. Only unreadable documents keep their text meanwhile."""
+    parsed = documents.withColumn("content", F.when(F.isnull("record"), F.col("content")))
+    with cached(parsed):
+        records = parsed.where(F.isnotnull("record")).select("*", "record.*")
+        unreadable = parsed.where(F.isnull("record")).drop("record")
+        staged = warehouse.append_staging(filter_active(records))
+        ranked = staged.withColumn("last_modified", coerce_timestamp(F.col("hs_lastmodifieddate")))
+        return warehouse.merge(ranked, preference, as_rejects(unreadable, "unreadable_document"))

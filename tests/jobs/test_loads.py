@@ -8,12 +8,16 @@ from crmflow.plans.exports.records import export_deals
 from crmflow.plans.exports.snapshots import last_deal_snapshots
 from crmflow.plans.loads import incremental
 from crmflow.plans.loads.contacts import load_contacts
-from crmflow.plans.loads.deals import load_deals, load_deals_from_json, load_extracts
+from crmflow.plans.loads.deals import load_deals, load_extracts
 from crmflow.plans.loads.incremental import stage_incremental_deals
 from crmflow.plans.loads.landing_folders import stage_landing_folders
 from crmflow.plans.loads.monthly import load_deals_monthly, resume_stopped_load
 from crmflow.plans.loads.rebuild import replay_staged_loads
-from crmflow.plans.loads.snapshots import load_deal_snapshots, load_exported_deals
+from crmflow.plans.loads.snapshots import (
+    load_deal_snapshots,
+    load_deals_from_json,
+    load_exported_deals,
+)
 from crmflow.plans.loads.staging import compact_staging, merge_staging_to_final, stage_deal_updates
 from crmflow.schemas import STAGED_DEAL
 from crmflow.sinks.tables import Table
