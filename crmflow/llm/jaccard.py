@@ -33,7 +33,7 @@ from crmflow.llm.arrays import Words, as_lists, offsets_of, sorted_distinct
 from crmflow.llm.frames import Store, join_stored, link_groups, private_name, working_tables
 from crmflow.llm.tasks import map_texts
 from crmflow.operators.joins import lookup_join
-from crmflow.operators.versions import drop_copies
+from crmflow.operators.versions import drop_copies, earliest_per_key
 from crmflow.scratch import materialize
 
 FRAGMENTS = 16
@@ -93,16 +93,22 @@ def drop_near_duplicates(
     A null id comes last, and of repeated rows one stays. Rows without words all stay. All columns
     pass through unchanged.
     """
-    key, group, place = map(private_name, ("key", "group", "place"))
+    key, place = private_name("key"), private_name("place")
     with working_tables(docs.sparkSession) as store:
         members = _grouped(_keyed(docs, id_column, text_column), shingle_words, threshold, store)
-        contested = materialize(members.where("group_rows > 1").select("key", "group").distinct())
+        contested = store(members.where("group_rows > 1").groupBy("group", "key").count())
+        firsts = store(earliest_per_key(contested, ["group"], ["key.id", "key.hash"]))
+        left_out = contested.join(firsts.where("count = 1"), "key", "left_anti")
+        left_out = materialize(left_out.select(F.col("key").alias(key)))
+        repeated = materialize(firsts.where("count > 1").select(F.col("key").alias(key)))
+
     keyed = docs.withColumn(key, _row_key(id_column, text_column))
-    marked = join_stored(keyed, contested.toDF(key, group), [key])
-    in_group = Window.partitionBy(group).orderBy(F.asc_nulls_last(f"{key}.id"), key)
-    ranked = marked.where(F.isnotnull(group)).withColumn(place, F.row_number().over(in_group))
-    firsts = ranked.where(F.col(place) == 1).drop(place)
-    return marked.where(F.isnull(group)).union(firsts).drop(key, group)
+    kept = join_stored(keyed, left_out, [key], "left_anti").drop(key)
+    if repeated.isEmpty():
+        return kept
+    number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    copies = join_stored(keyed, repeated, [key], "left_semi").withColumn(place, number)
+    return kept.union(copies.where(F.col(place) == 1).drop(key, place))
 
 
 @dataclass(frozen=True)
@@ -234,8 +240,10 @@ def _connect(sets: DataFrame, threshold: _Threshold, store: Store) -> DataFrame:
     while not have_all_met:
         index = store(_in_divided_lists(index, labels, sets))
         (most_outsiders,) = index.agg(F.zeroifnull(F.max("outsiders"))).first()
+        if not most_outsiders:
+            break
         pairs = _pairs(_meet_outsiders(index, partners, threshold), threshold)
-        pairs = store(pairs.join(counted, ["a", "b"], "left_anti"))
+        pairs = store(pairs.join(counted, "pair", "left_anti"))
         if not pairs.isEmpty():
             counted = counted.union(pairs)
             links = links.union(store(_count_overlaps(pairs, sets, threshold, store)))
@@ -345,13 +353,17 @@ def _meet_outsiders(entries: DataFrame, partners: int, threshold: _Threshold) ->
 
 
 def _pairs(meetings: DataFrame, threshold: _Threshold) -> DataFrame:
-    """The distinct pairs ``a < b`` that have enough shingles left where they meet."""
+    """Each ``pair`` that has enough shingles left where it meets, once.
+
+    Its ``b`` is the leader or outsider, which may be in very many pairs, and ``a`` is the entry.
+    """
     left = F.expr("least(entry.size - entry.position, other.size - other.position)")
     return (
         meetings.where("entry.node != other.node")
         .where(threshold.is_met(left, F.col("entry.size"), F.col("other.size")))
-        .selectExpr("least(entry.node, other.node) AS a", "greatest(entry.node, other.node) AS b")
-        .distinct()
+        .selectExpr("entry.node AS a", "other.node AS b")
+        .groupBy(F.struct(F.least("a", "b"), F.greatest("a", "b")).alias("pair"))
+        .agg(F.min("a").alias("a"), F.max("b").alias("b"))
     )
 
 
@@ -369,7 +381,8 @@ def _count_overlaps(
             .where(F.size(f"{side}_segment") > 0)
         )
 
-    met = lookup_join(pairs, segments("a"), ["a"], "inner")
+    # A leader comes second: its pairs then carry their weight, so Spark sees and splits the skew.
+    met = lookup_join(pairs.drop("pair"), segments("a"), ["a"], "inner")
     met = lookup_join(met, segments("b"), ["b", "fragment"], "inner")
     return (
         met.groupBy("a", "b", "a_size", "b_size")

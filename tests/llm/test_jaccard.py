@@ -13,6 +13,7 @@ from crmflow.settings import BROADCAST_KEYS_SETTING
 from tests.builders import frame, rows_of, values_of
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import query_corpus, smallest_reachable, texts_frame, with_clashing
+from tests.plans import plan_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -125,3 +126,9 @@ def test_an_empty_table_and_senseless_settings(spark):
 def test_the_sample_corpus_gives_what_its_sql_gives(spark, sample_dir):
     expected = query_corpus(sample_dir, DUPLICATE_DOCUMENTS)
     assert_same_rows(duplicate_documents(spark, sample_dir), expected)
+
+
+def test_dropping_reads_the_documents_once_more_and_no_more(spark):
+    kept = drop_near_duplicates(texts_frame(spark, ["a b", None, "A  b", "c"]))
+    assert values_of(kept, "doc_id") == [0, 1, 3]
+    assert "Union" not in plan_of(kept)
