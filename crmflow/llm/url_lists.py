@@ -14,6 +14,7 @@ from crmflow.operators.joins import lookup_join
 from crmflow.operators.timeline import Timeline, following, greatest_before
 from crmflow.operators.versions import latest_per_key
 from crmflow.scratch import materialize
+from crmflow.settings import hot_key_rows, shuffle_partitions
 
 # Among entries of the same list, pattern and time, the action named later wins.
 ACTIONS = ("block", "allow", "remove")
@@ -24,6 +25,8 @@ _URL = (
 )
 _ADDRESS = r"^(\[.*|[0-9.]+)$"
 _LIST_KEY = ("list_name", "pattern")
+# A timeline is cut if it has more than one task's fair share of all rows, and more than this.
+_FEWEST_ROWS_TO_CUT = 64
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -104,6 +107,7 @@ def judge_captures(
 
 def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each probe's ``capture`` with the interval of its list and pattern that held at its time."""
+    spark = probes.sparkSession
     # An interval sorts before the captures of its first instant, and a hash sets those apart.
     starts = intervals.select(
         *_LIST_KEY,
@@ -112,7 +116,8 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     )
     moment = F.concat(_moment("capture.at"), sortable(F.xxhash64("capture")))
     events = probes.withColumn("moment", moment).unionByName(starts, allowMissingColumns=True)
-    timeline = Timeline(events, _LIST_KEY, "moment")
+    fair_share = max(_FEWEST_ROWS_TO_CUT, events.count() // shuffle_partitions(spark))
+    timeline = Timeline(events, _LIST_KEY, "moment", min(fair_share, hot_key_rows(spark)))
     return (
         timeline.annotate(events.distinct(), latest=greatest_before("interval"))
         .where("capture IS NOT NULL AND latest IS NOT NULL")
