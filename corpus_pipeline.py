@@ -6,6 +6,8 @@ repeated rows one survives the third. Nulls in other columns and texts of any le
 other than ``DOCUMENT_COLUMNS`` are dropped, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from crmflow.llm.language import fit_language_model, identify_language
 from crmflow.llm.mixing import mix_sources
 from crmflow.llm.quality import fit_quality_model, score_quality
 from crmflow.scratch import output_folder
+from crmflow.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.4
@@ -77,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = read_table(spark, folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the stages' tables")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
