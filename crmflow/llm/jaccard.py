@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from crmflow.llm.arrays import Words, as_lists, offsets_of, sorted_distinct
 from crmflow.llm.frames import Store, join_stored, link_groups, private_name, working_tables
 from crmflow.llm.tasks import map_texts
-from crmflow.operators.joins import lookup_join
+from crmflow.operators.joins import BatchKeys, lookup_join
 from crmflow.operators.versions import drop_copies, earliest_per_key
 from crmflow.scratch import materialize
 
@@ -165,7 +165,7 @@ def _grouped(keyed: DataFrame, shingle_words: int, similarity: float, store: Sto
 
     labels = _connect(sets, threshold, store)
     labels = join_stored(sets.select("digest", "node"), labels, ["node"], "inner")
-    classes = lookup_join(classes, labels.drop("node"), ["digest"]).withColumn(
+    classes = join_stored(classes, labels.drop("node"), ["digest"]).withColumn(
         "group", F.coalesce(F.col("group").cast("string"), F.hex("digest"))
     )
     groups = classes.groupBy("group").agg(
@@ -232,24 +232,22 @@ def _linkable_keys(heads: DataFrame, classes: DataFrame, threshold: _Threshold)
 def _connect(sets: DataFrame, threshold: _Threshold, store: Store) -> DataFrame:
     """The ``group`` of each ``node`` that has a link."""
     index = store(_with_leaders(store(_prefixes(sets, threshold, store)), threshold))
-    counted = store(_pairs(index.withColumn("other", F.explode("leaders")), threshold))
-    links = store(_count_overlaps(counted, sets, threshold, store))
-    labels = store(link_groups(links))
+    pairs = store(_pairs(index.withColumn("other", F.explode("leaders")), threshold))
+    labels = store(link_groups(_count_overlaps(pairs, sets, threshold)))
 
-    partners, have_all_met = _FIRST_PARTNERS, False
-    while not have_all_met:
+    partners = _FIRST_PARTNERS
+    while True:
         index = store(_in_divided_lists(index, labels, sets))
-        (most_outsiders,) = index.agg(F.zeroifnull(F.max("outsiders"))).first()
+        (most_outsiders,) = index.agg(F.max("outsiders")).first()
         if not most_outsiders:
-            break
-        pairs = _pairs(_meet_outsiders(index, partners, threshold), threshold)
-        pairs = store(pairs.join(counted, "pair", "left_anti"))
+            return labels
+        pairs = store(_pairs(_meet_outsiders(index, partners, threshold), threshold))
         if not pairs.isEmpty():
-            counted = counted.union(pairs)
-            links = links.union(store(_count_overlaps(pairs, sets, threshold, store)))
+            links = _count_overlaps(pairs, sets, threshold).union(labels.where("node != group"))
             labels = store(link_groups(links))
-        partners, have_all_met = partners * _GROWTH, most_outsiders <= partners
-    return labels
+        if most_outsiders <= partners:
+            return labels
+        partners *= _GROWTH
 
 
 def _prefixes(sets: DataFrame, threshold: _Threshold, store: Store) -> DataFrame:
@@ -367,15 +365,13 @@ def _pairs(meetings: DataFrame, threshold: _Threshold) -> DataFrame:
     )
 
 
-def _count_overlaps(
-    pairs: DataFrame, sets: DataFrame, threshold: _Threshold, store: Store
-) -> DataFrame:
+def _count_overlaps(pairs: DataFrame, sets: DataFrame, threshold: _Threshold) -> DataFrame:
     """The pairs whose partial overlaps, counted fragment by fragment, add up to a link."""
 
     def segments(side: str) -> DataFrame:
-        nodes = store(pairs.select(F.col(side).alias("node")).distinct())
         return (
-            join_stored(sets, nodes, ["node"], "left_semi")
+            BatchKeys(pairs.select(F.col(side).alias("node")), ["node"])
+            .touched(sets)
             .select("node", "size", F.posexplode("segments"))
             .toDF(side, f"{side}_size", "fragment", f"{side}_segment")
             .where(F.size(f"{side}_segment") > 0)
