@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crmflow.llm.frames import Store, join_stored, working_tables
 from crmflow.llm.warc import hash_warc_folder
+from crmflow.operators.joins import lookup_join
 from crmflow.scratch import materialize
 
 # The bytes that a node covers, level by level below the root.
@@ -35,8 +36,9 @@ def audit_replicas(
 
     - ``intact``: all roots agree. The file has this one row, with the root as both digests.
     - ``corrupt``, ``missing``, ``extra``: the replica has another record than the majority, lacks
-      one, or has one where the majority has none. Bytes lost in the middle of a file shift all
-      later records, which are then missing at one offset and extra at another.
+      one, or has one where the majority has none.
+    - ``shifted``: the records are sound, but the replica and the majority hold them at different
+      offsets of the file, as all are that follow lost or inserted bytes.
     - ``disputed``: there is no majority, so all replicas are listed.
     - ``unreadable``: the content was null, which never counts as agreement.
     - ``unplaced``: the file or offset is null or the replica is not among ``replicas``.
@@ -69,7 +71,8 @@ def audit_replicas(
         unplaced = leaves.where(~is_placed.eqNullSafe(True)).selectExpr(
             *_PLACE, "'unplaced' AS status", "length", "digest AS found"
         )
-        report = _outvoted(suspects, replicas).unionByName(intact, allowMissingColumns=True)
+        faults = _with_shifts(store(_outvoted(suspects, replicas)))
+        report = faults.unionByName(intact, allowMissingColumns=True)
         return materialize(report.unionByName(unplaced, allowMissingColumns=True))
 
 
@@ -163,3 +166,16 @@ def _outvoted(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
         )
         .where("status IS NOT NULL")
     )
+
+
+def _with_shifts(faults: DataFrame) -> DataFrame:
+    """Relabel the faults that involve only records which the other side holds at another offset."""
+    held, wanted = (faults.select("file", "replica", side) for side in ("found", "expected"))
+    moved = held.intersect(wanted).withColumn("moved", F.lit(True))
+    marked, is_shifted = faults, F.col("status").isin("corrupt", "missing", "extra")
+    for side in ("found", "expected"):
+        keys = ["file", "replica", side]
+        marked = lookup_join(marked, moved.toDF(*keys, f"{side}_moved"), keys)
+        is_shifted &= F.col(side).isNull() | F.col(f"{side}_moved")
+    status = F.when(is_shifted, "shifted").otherwise(F.col("status"))
+    return marked.withColumn("status", status).select(*faults.columns)

@@ -1,16 +1,39 @@
 """Make WARC records from pages, and read WARC files as records with their byte offsets."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crmflow import files
 from crmflow.scratch import materialize
 
 _VERSION = "WARC/1."
 _LINE_END = "\r\n"
-# What follows where a record begins: the version's last digit, named fields and a blank line.
-_HEADER_REST = r"\A[01]\r\n(?:[\w-]+:[^\r\n]*\r\n)+\r\n"
+# The encoding in which every byte is the character of the same number.
+_BYTES = "ISO-8859-1"
+# With these Hadoop options gzip files are read as they are stored. The shaded client renames one.
+_NO_UNPACKING = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+}
+
+
+@dataclass(frozen=True)
+class _Framing:
+    """How records begin in the files of a name pattern: a fixed mark, then the rest of a header."""
+
+    names: str
+    mark: str
+    header_rest: str
+
+
+# The version's last digit, named fields and a blank line.
+_PLAIN = _Framing("*.warc", _VERSION, r"\A[01]\r\n(?:[\w-]+:[^\r\n]*\r\n)++\r\n")
+# A gzip member's flags, time, compression level and operating system, as in RFC 1952.
+_PACKED = _Framing("*.warc.gz", "\x1f\x8b\x08", r"(?s)\A[\x00-\x1f].{4}[\x00\x02\x04][\x00-\r\xff]")
 
 
 def response_record(uri: Column, fetched_at: Column, html: Column) -> Column:
@@ -54,28 +77,27 @@ def hash_records(records: DataFrame) -> DataFrame:
 
 
 def hash_warc_folder(spark: SparkSession, folder: str, replica: str) -> DataFrame:
-    """The same leaves for all ``*.warc`` and ``*.warc.gz`` files that lie directly in a folder.
+    """The same leaves for all ``*.warc`` and ``*.warc.gz`` files, by their paths below a folder.
+
+    The stored bytes are hashed and nothing is unpacked, so damage cannot fail the read, and the
+    offsets are those that an index of the archive holds. Files are cut at version lines or gzip
+    headers, not by stated lengths, so a damaged record hides no later one. A large plain file is
+    read by many tasks, and only digests are shuffled.
 
-    Files are cut at version lines, not by their stated lengths, so a damaged header hides no later
-    record and a large file is read by many tasks. Only digests are shuffled. Offsets count
-    uncompressed bytes. Whatever does not begin with a well-formed header belongs to the record
-    before it, whose digest is then that of its pieces' digests. An empty file has no records.
+    Whatever does not begin with a well-formed header belongs to the record before it, whose digest
+    is then that of its pieces' digests. Bytes that Spark's reader skips, a byte order mark or a
+    last mark with nothing after it, give a last leaf without a digest. An empty file has no leaves.
     """
-    pieces = spark.read.options(lineSep=_VERSION, pathGlobFilter="*.{warc,warc.gz}").text(folder)
-    raw = F.col("value").cast("binary")
-    pieces = materialize(
-        pieces.select(
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            (F.octet_length(raw) + len(_VERSION)).cast("long").alias("length"),
-            F.sha2(F.concat(F.lit(_VERSION.encode()), raw), 256).alias("digest"),
-            F.decode(raw, "ISO-8859-1").rlike(_HEADER_REST).alias("has_header"),
-        )
+    pieces = materialize(_pieces(spark, folder, _PLAIN).union(_pieces(spark, folder, _PACKED)))
+    # A file's first piece has no mark before it, and is empty unless the file is damaged.
+    skipped = (
+        pieces.groupBy("file", "file_size", "mark_length")
+        .agg((F.sum("length") - F.col("mark_length")).alias("offset"))
+        .where("offset < file_size")
+        .selectExpr("file", "offset", "file_size - offset AS length", "string(NULL) AS digest")
     )
-    # A file's first piece has no version line before it, and is empty unless the file is damaged.
     pieces = _running(pieces, F.sum, F.col("length"), "through", F.try_add)
-    end = F.col("through") - len(_VERSION)
+    end = F.col("through") - F.col("mark_length")
     pieces = pieces.withColumns({"start": F.greatest(end - F.col("length"), F.lit(0)), "end": end})
     record_start = F.when(F.col("has_header"), F.col("start")).otherwise(0)
     pieces = _running(pieces.where("end > 0"), F.max, record_start, "offset", F.greatest)
@@ -85,10 +107,37 @@ def hash_warc_folder(spark: SparkSession, folder: str, replica: str) -> DataFram
     return (
         pieces.groupBy("file", "offset")
         .agg((F.max("end") - F.col("offset")).alias("length"), combined.alias("digest"))
+        .unionByName(skipped)
         .select(F.lit(replica).alias("replica"), "*")
     )
 
 
+def _pieces(spark: SparkSession, folder: str, framing: _Framing) -> DataFrame:
+    """The length and digest of each stretch from one mark up to the next, with its place."""
+    stretches = spark.read.options(encoding=_BYTES, **_NO_UNPACKING).text(
+        folder, lineSep=framing.mark, pathGlobFilter=framing.names, recursiveFileLookup=True
+    )
+    raw, mark = F.col("value").cast("binary"), framing.mark.encode(_BYTES)
+    return stretches.select(
+        _path_below(spark, folder).alias("file"),
+        "_metadata.file_size",
+        F.lit(len(mark)).alias("mark_length"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        (F.octet_length(raw).cast("long") + len(mark)).alias("length"),
+        F.sha2(F.concat(F.lit(mark), raw), 256).alias("digest"),
+        F.decode(raw, _BYTES).rlike(framing.header_rest).alias("has_header"),
+    )
+
+
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """The path from the folder to the file that a row was read from."""
+    system, location = files.resolve(spark, folder)
+    leading = f"^(?:/[^/]+){{{system.makeQualified(location).depth()}}}/"
+    quoted = F.regexp_replace(F.parse_url("_metadata.file_path", F.lit("PATH")), leading, "")
+    return F.url_decode(F.replace(quoted, F.lit("+"), F.lit("%2B")))
+
+
 def _running(
     pieces: DataFrame, aggregate: Callable, value: Column, name: str, combine: Callable
 ) -> DataFrame:

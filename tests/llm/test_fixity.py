@@ -32,6 +32,20 @@ def offsets(records):
     return [sum(map(len, records[:number])) for number in range(len(records))]
 
 
+def packed(records, level=6):
+    return [gzip.compress(record, level, mtime=0) for record in records]
+
+
+def audit_files(spark, folder, **replicas):
+    """Write each replica's files, given by their paths, and audit them."""
+    for replica, contents in replicas.items():
+        (folder / replica).mkdir(parents=True)
+        for name, content in contents.items():
+            (folder / replica / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / replica / name).write_bytes(content)
+    return audit_folders(spark, {replica: str(folder / replica) for replica in replicas})
+
+
 def test_a_record_states_its_time_and_the_bytes_of_its_block(records):
     header, _, rest = records[0].partition(b"\r\n\r\n")
     assert header.startswith(b"WARC/1.1\r\n") and b"WARC-Date: 2024-03-01T00:00:00Z" in header
@@ -41,12 +55,13 @@ def test_a_record_states_its_time_and_the_bytes_of_its_block(records):
 def test_files_are_read_in_splits_with_their_true_offsets(spark, configure, tmp_path, records):
     configure({"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1})
     records = [*records, records[0].replace(b"xxxx", b"\xff\xfe\x00\x80")]
+    members = packed(records)
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
-    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(members))
     leaves = rows_of(hash_warc_folder(spark, str(tmp_path), "a"))
-    for name in ("plain.warc", "packed.warc.gz"):
+    for name, stored in (("plain.warc", records), ("packed.warc.gz", members)):
         found = [leaf[2:] for leaf in leaves if leaf[1] == name]
-        expected = list(zip(offsets(records), map(len, records), map(sha256, records), strict=True))
+        expected = list(zip(offsets(stored), map(len, stored), map(sha256, stored), strict=True))
         assert found.pop(3)[:2] == expected.pop(3)[:2]
         assert found == expected
 
@@ -70,6 +85,60 @@ def test_damage_in_real_files_is_located(spark, tmp_path, records):
     ]
 
 
+def test_damage_in_a_gzip_member_hides_no_other_record(spark, tmp_path, records):
+    # The last member is stored as it is, and holds the bytes with which members begin.
+    members = packed(records) + packed([records[0] + b"\x1f\x8b\x08 is no header"], level=0)
+    whole, starts = b"".join(members), offsets(members)
+    # Corrupted on purpose: compressed data, a checksum, and a file's end.
+    flipped = bytearray(whole)
+    flipped[starts[7] + 40] ^= 0xFF
+    flipped[starts[20] - 6] ^= 0x01
+    contents = {"a": flipped, "b": whole, "c": whole[: starts[29] + 50]}
+    report = audit_files(spark, tmp_path, **{r: {"x.warc.gz": c} for r, c in contents.items()})
+    assert rows_of(report, "replica", "offset", "length", "status") == [
+        ("a", starts[7], len(members[7]), "corrupt"),
+        ("a", starts[19], len(members[19]), "corrupt"),
+        ("c", starts[29], 50, "corrupt"),
+        ("c", starts[30], len(members[30]), "missing"),
+    ]
+
+
+def test_files_of_one_name_in_different_subfolders_are_kept_apart(spark, tmp_path, records):
+    both = {"2023/x.warc": records[0], "2024/a+b 5%/x.warc": records[1]}
+    emptied = both | {"2023/x.warc": b""}
+    report = audit_files(spark, tmp_path / "cold storage", a=both, b=both, c=emptied)
+    assert rows_of(report, "file", "replica", "status") == [
+        ("2023/x.warc", "c", "missing"),
+        ("2024/a+b 5%/x.warc", None, "intact"),
+    ]
+
+
+def test_bytes_that_the_text_reader_skips_are_noticed(spark, tmp_path, records):
+    sound = {"marked.warc": records[0], "trailed.warc": records[0]}
+    # Corrupted on purpose: a byte order mark in front, and the start of a version line behind.
+    padded = {"marked.warc": b"\xef\xbb\xbf" + records[0], "trailed.warc": records[0] + b"WARC/1."}
+    report = audit_files(spark, tmp_path, a=sound, b=sound, c=padded)
+    assert rows_of(report, "file", "replica", "length", "status") == [
+        ("marked.warc", "c", 3, "unreadable"),
+        ("trailed.warc", "c", 7, "unreadable"),
+    ]
+
+
+def test_records_behind_lost_bytes_are_only_shifted(spark):
+    # Corrupted on purpose: one replica lacks a byte of the second record, another all of it.
+    sound = [b"aaa", b"bbb", b"ccc", b"ddd"]
+    damaged = {("a", "f"): [b"aaa", b"bb", b"ccc", b"ddd"], ("b", "g"): [b"aaa", b"ccc", b"ddd"]}
+    files = {(replica, name): sound for replica in REPLICAS for name in "fg"} | damaged
+    rows = [(*file, *placed) for file, own in files.items() for placed in zip(offsets(own), own)]
+    report = audit_replicas(hash_records(frame(spark, RECORDS, rows)), REPLICAS)
+    assert rows_of(report, "file", "replica", "offset", "status") == [
+        ("f", "a", 3, "corrupt"),
+        *[("f", "a", offset, "shifted") for offset in (5, 6, 8, 9)],
+        ("g", "b", 3, "corrupt"),
+        *[("g", "b", offset, "shifted") for offset in (6, 9)],
+    ]
+
+
 def test_a_root_covers_contents_and_their_offsets(spark):
     rows = [("a", "f", 12, b"z"), ("a", "f", 0, b"x"), ("a", "f", 3, b"y")]
     first = sha256(f"level 0\n0 {sha256('x')}\n3 {sha256('y')}")
