@@ -8,7 +8,7 @@ so it needs no ranking within a source and is the same when a lost task runs aga
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmflow.llm.frames import join_stored, private_name, uniform_hash
@@ -68,8 +68,9 @@ def mix_sources(
 
     Adds ``copy_no``, from 0, and ``shuffle_key``, by which the result is sorted across its
     partitions; input columns of those names are replaced. The seed and the key columns alone fix
-    both, so rows that agree in them get equally many copies. Nulls, empty and long texts are values
-    like any other, and an empty table gives an empty one.
+    both. Rows that agree in the keys, as repeated rows do, get a draw each; only which of them gets
+    which is left open. Nulls, empty and long texts are values like any other, and an empty table
+    gives an empty one.
     """
     origin, rate, draw, copies, first, number = map(
         private_name, ("origin", "rate", "draw", "copies", "first", "number")
@@ -77,10 +78,10 @@ def mix_sources(
     rates = repetition_rates(docs, weights, temperature, total, size, source_column)
     # In a struct, the null source joins like any other.
     rates = rates.select(F.struct("source").alias(origin), F.col("rate").alias(rate))
-    labelled = docs.withColumn(origin, F.struct(F.col(source_column).alias("source")))
+    drawn = _set_repeats_apart(docs.withColumn(draw, F.xxhash64(F.lit(seed), *key_columns)), draw)
+    labelled = drawn.withColumn(origin, F.struct(F.col(source_column).alias("source")))
     runs = (
         join_stored(labelled, rates, [origin])
-        .withColumn(draw, F.xxhash64(F.lit(seed), *key_columns))
         .withColumn(copies, poisson_quantile(uniform_hash(draw), F.col(rate)))
         .withColumn(first, F.explode(_counting(F.lit(0), F.col(copies), _COPIES_PER_RUN)))
     )
@@ -119,6 +120,25 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), highest), start, step, lambda end: end["count"])
 
 
+def _set_repeats_apart(rows: DataFrame, draw: str) -> DataFrame:
+    """Hash the rows that share a ``draw`` again, with their number among those.
+
+    A large group would otherwise be dropped or repeated as one, and be sorted by one task. Its rows
+    are numbered within each stored partition, on from the count of the partitions before.
+    """
+    shared = materialize(rows.groupBy(draw).count().where("count > 1").select(draw))
+    if shared.isEmpty():
+        return rows
+    part, before = private_name("part"), private_name("before")
+    repeats = join_stored(rows, shared, [draw], "left_semi")
+    repeats = materialize(repeats.withColumn(part, F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.partitionBy(draw).orderBy(part)) - F.col("count")
+    starts = repeats.groupBy(draw, part).count().select(draw, part, earlier.alias(before))
+    number = F.col(before) + F.row_number().over(Window.partitionBy(draw, part).orderBy(part))
+    apart = repeats.join(starts, [draw, part]).withColumn(draw, F.xxhash64(draw, number))
+    return join_stored(rows, shared, [draw], "left_anti").unionByName(apart.drop(part, before))
+
+
 def _listed_weight(weights: Mapping[str | None, float]) -> Column:
     named = {name: float(weight) for name, weight in weights.items() if name is not None}
     table = F.map_from_arrays(

@@ -68,7 +68,8 @@ def test_odd_rows_clashing_columns_and_very_high_rates(spark):
     assert mixed.columns == [*docs.columns, "shuffle_key"]
     assert rows_of(mixed.select("doc_id", "text", "source").distinct()) == [rows[0], *rows[2:]]
     numbers = values_of(mixed.where("doc_id = 1"), "copy_no")
-    assert numbers == sorted(list(range(len(numbers) // 2)) * 2)
+    more, fewer = len(set(numbers)), len(numbers) - len(set(numbers))
+    assert numbers == sorted([*range(more), *range(fewer)]) and 900 < fewer < more < 1100
     assert len(numbers) == pytest.approx(2000, rel=0.15)
 
 
@@ -81,3 +82,15 @@ def test_nothing_to_mix(spark, docs):
 def test_the_sample_corpus_keeps_its_size(spark, sample_dir):
     size = read_table(spark, sample_dir, "documents").count()
     assert balanced_mixture(spark, sample_dir).count() == pytest.approx(size, rel=0.12)
+
+
+def test_a_large_group_of_repeated_rows_keeps_its_weight_and_is_spread(spark):
+    docs = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "'x' AS text", "if(id % 3 = 0, 'a', 'b') AS source"
+    )
+    mixed = mix_sources(docs, {"a": 1, "b": 1})
+    repeats = mixed.select("source", F.spark_partition_id().alias("task")).where("source = 'a'")
+    per_task = [count for _, count in rows_of(repeats.groupBy("task").count())]
+    assert sum(per_task) == pytest.approx(4500, rel=0.05)
+    assert len(per_task) == 8 and max(per_task) < 1.3 * min(per_task)
+    assert rows_of(mix_sources(docs.repartition(3), {"a": 1, "b": 1})) == rows_of(mixed)
