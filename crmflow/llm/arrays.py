@@ -77,6 +77,12 @@ def join_lists(lists: pa.ListArray, picks: np.ndarray, offsets: np.ndarray) -> p
     return as_lists(picked.values, picked.offsets.to_numpy()[offsets])
 
 
+def interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The values of ``first`` in the marked places and those of ``second`` in the others."""
+    places = np.where(is_first, is_first.cumsum(), len(first) + (~is_first).cumsum()) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def utf8_bytes(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all words end to end, and the offsets of the words in them."""
     joined = pc.binary_join(as_lists(words, np.array([0, len(words)])), "")[0].as_buffer()

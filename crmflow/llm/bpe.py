@@ -17,7 +17,7 @@ from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.llm.arrays import Words, join_lists
+from crmflow.llm.arrays import Words, interleave, join_lists
 from crmflow.llm.bpe_vocabulary import Vocabulary
 from crmflow.llm.frames import with_fields
 from crmflow.llm.tasks import map_texts, prepare_tasks, text_slices, valid_text, write_shared_file
@@ -110,12 +110,9 @@ def encode_texts(texts: pa.StringArray, vocabulary: Vocabulary, lexicon: Lexicon
     words = words_of_chunks.values.dictionary_encode()
 
     listed, ids = lexicon.look_up(words.dictionary)
-    unseen = np.flatnonzero(~listed)
-    places = np.arange(len(listed))
-    places[unseen] = len(listed) + np.arange(len(unseen))
-    ids = pa.concat_arrays([ids, vocabulary.merge(words.dictionary.take(unseen))])
+    ids = interleave(listed, ids.filter(listed), vocabulary.merge(words.dictionary.filter(~listed)))
 
-    of_chunks = join_lists(ids, places[words.indices], words_of_chunks.offsets.to_numpy())
+    of_chunks = join_lists(ids, words.indices.to_numpy(), words_of_chunks.offsets.to_numpy())
     return join_lists(of_chunks, chunks.codes, chunks.offsets)
 
 

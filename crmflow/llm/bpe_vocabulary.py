@@ -3,6 +3,7 @@
 import heapq
 import json
 from collections.abc import Sequence
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from crmflow.llm.arrays import as_lists, offsets_of, utf8_bytes
+from crmflow.llm.arrays import as_lists, interleave, offsets_of, utf8_bytes
 
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -21,6 +22,15 @@ _NORMALIZERS = [
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Below the combining marks, text is already composed and all Unicode versions agree about it.
 _BEYOND_LATIN = r"[^\x00-\x{02FF}]"
+# The usual words: English contractions, runs of letters, single digits, and runs of other signs.
+_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Anything but Latin without white space, apostrophes and the capitals whose lower case leaves it.
+_BEYOND_RUNS = r"[^!-&(-~\xA1-\x{02FF}]|[İȺȾ]"
+_SIGN, _LETTER, _DIGIT = range(3)
+_KINDS = np.array(
+    [{"L": _LETTER, "N": _DIGIT}.get(category(chr(point))[0], _SIGN) for point in range(0x300)],
+    np.uint8,
+)
 # Words of up to this many bytes are merged side by side, longer ones each with a heap.
 _SHORT_WORD_BYTES = 40
 
@@ -56,19 +66,10 @@ class Vocabulary:
 
     def split(self, chunks: pa.StringArray) -> pa.ListArray:
         """The normalised words and special tokens of texts. None reaches across white space."""
-        unusual = pc.match_substring_regex(chunks, _BEYOND_LATIN)
-        for token in self.special_ids:
-            unusual = pc.or_(unusual, pc.match_substring(chunks, token))
-        find = self._latin_words.findall
-        words = [
-            self._split_any(chunk) if is_unusual else find(chunk.lower())
-            for chunk, is_unusual in zip(
-                chunks.to_numpy(zero_copy_only=False),
-                unusual.to_numpy(zero_copy_only=False).tolist(),
-                strict=True,
-            )
-        ]
-        return pa.array(words, pa.list_(pa.string()))
+        hard = self._holding(chunks, _BEYOND_RUNS) | (self._latin_words.pattern != _RUNS)
+        return interleave(
+            hard, self._split_each(chunks.filter(hard)), _split_into_runs(chunks.filter(~hard))
+        )
 
     def merge(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of non-empty words: the leftmost of the best-ranked pairs is merged first."""
@@ -106,6 +107,19 @@ class Vocabulary:
         offsets -= np.flatnonzero(~known).searchsorted(offsets)
         return pc.binary_join(as_lists(self._tokens.take(ids[known]), offsets), " ")
 
+    def _holding(self, chunks: pa.StringArray, pattern: str) -> np.ndarray:
+        """Whether each chunk holds a match of the pattern or a special token."""
+        choices = "|".join([pattern, *(rf"\Q{token}\E" for token in self.special_ids)])
+        return pc.match_substring_regex(chunks, choices).to_numpy(zero_copy_only=False)
+
+    def _split_each(self, chunks: pa.StringArray) -> pa.ListArray:
+        unusual, find = self._holding(chunks, _BEYOND_LATIN).tolist(), self._latin_words.findall
+        words = [
+            self._split_any(chunk) if is_unusual else find(chunk.lower())
+            for chunk, is_unusual in zip(chunks.to_pylist(), unusual, strict=True)
+        ]
+        return pa.array(words, pa.list_(pa.string()))
+
     def _split_any(self, chunk: str) -> list[str]:
         words = []
         for part in self._special.split(chunk):
@@ -144,6 +158,18 @@ class Vocabulary:
         return symbols
 
 
+def _split_into_runs(chunks: pa.StringArray) -> pa.ListArray:
+    """Lower-case all chunks at once, and cut them at digits and where the kind of sign changes."""
+    data, offsets = utf8_bytes(pc.utf8_lower(chunks))
+    kinds = _KINDS.take(np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32))
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-1][data & 0xC0 != 0x80] = (kinds == _DIGIT) | (kinds != np.roll(kinds, 1))
+    cuts[offsets] = True
+    bounds = np.flatnonzero(cuts).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return as_lists(words, bounds.searchsorted(offsets))
+
+
 def _word_pattern(definition: dict) -> str:
     """The pattern that words match, provided that the tokenizer is of the kind handled here."""
     match definition:

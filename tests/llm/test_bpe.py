@@ -89,6 +89,20 @@ def test_code_points_are_classed_as_the_library_does(tokenizer, vocabulary, spec
     assert found.to_pylist() == ids_of(tokenizer, texts)
 
 
+@settings(max_examples=150)
+@given(st.lists(st.text(st.characters(max_codepoint=0x2FF)), min_size=1))
+def test_latin_text_is_cut_as_by_the_library(tokenizer, vocabulary, specials_only, texts):
+    found = encode_texts(pa.array(texts), vocabulary, specials_only)
+    assert found.to_pylist() == ids_of(tokenizer, texts)
+
+
+def test_a_tokenizer_with_another_word_pattern_is_followed(definition, specials_only):
+    whole_numbers = definition.replace(r"|[\\p{N}]|", r"|[\\p{N}]+|")
+    assert whole_numbers != definition
+    found = encode_texts(pa.array(["In 2024, x86"]), Vocabulary(whole_numbers), specials_only)
+    assert found.to_pylist() == ids_of(Tokenizer.from_str(whole_numbers), ["In 2024, x86"])
+
+
 def test_listed_words_come_from_the_lexicon(tokenizer, vocabulary, compiled):
     found = encode_texts(pa.array(["Listed unlisted"]), vocabulary, compiled({"listed": [1, 2]}))
     assert found.to_pylist() == [[1, 2, *ids_of(tokenizer, ["unlisted"])[0]]]
