@@ -1,5 +1,6 @@
 """Joins in which one key may hold a large share of the rows."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,11 @@ from pyspark.sql import functions as F
 
 from crmflow.settings import max_broadcast_keys
 
+# Names of working columns, which none of a caller's columns can have.
+_KEY_HASH, _GROUP, _BATCH_KEY, _MATCH = (
+    f"{purpose}_{uuid.uuid4().hex}" for purpose in ("key_hash", "group", "batch_key", "match")
+)
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -22,17 +28,17 @@ def lookup_join(
     if how == "inner":
         return _matched_rows(rows, lookup, keys)
     key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    left, right = (side.withColumn(_KEY_HASH, key_hash) for side in (rows, lookup))
+    return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
 def group_join(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A ``lookup_join`` to the result of a ``groupBy``, in which null is a key like any other."""
-    left = rows.withColumn("_group", F.struct(*keys))
-    right = groups.withColumn("_group", F.struct(*keys)).drop(*keys)
-    return lookup_join(left, right, ["_group"], how).drop("_group")
+    left = rows.withColumn(_GROUP, F.struct(*keys))
+    right = groups.withColumn(_GROUP, F.struct(*keys)).drop(*keys)
+    return lookup_join(left, right, [_GROUP], how).drop(_GROUP)
 
 
 class BatchKeys:
@@ -43,7 +49,7 @@ class BatchKeys:
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str]) -> None:
-        self._hash = F.xxhash64(*keys).alias("_batch_key")
+        self._hash = F.xxhash64(*keys).alias(_BATCH_KEY)
         self._hashes = batch.select(self._hash)
         self._remainders: dict[int, set[int]] = {}
         self.count = batch.count()
@@ -53,15 +59,15 @@ class BatchKeys:
         """The table's rows with a key of the batch."""
         hashed = table.select("*", self._hash)
         if self.is_small:
-            found = hashed.join(F.broadcast(self._hashes), "_batch_key", "left_semi")
+            found = hashed.join(F.broadcast(self._hashes), _BATCH_KEY, "left_semi")
         else:
-            found = lookup_join(hashed, self._hashes.distinct(), ["_batch_key"], "left_semi")
-        return found.drop("_batch_key")
+            found = lookup_join(hashed, self._hashes.distinct(), [_BATCH_KEY], "left_semi")
+        return found.drop(_BATCH_KEY)
 
     def remainders(self, divisor: int) -> set[int]:
         """What the keys' hashes leave when divided: at most ``divisor`` numbers."""
         if divisor not in self._remainders:
-            found = self._hashes.select(F.pmod("_batch_key", F.lit(divisor))).distinct()
+            found = self._hashes.select(F.pmod(_BATCH_KEY, F.lit(divisor))).distinct()
             self._remainders[divisor] = {remainder for (remainder,) in found.collect()}
         return self._remainders[divisor]
 
@@ -72,6 +78,6 @@ def _matched_rows(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Da
     Spark may broadcast either side of an inner join, and goes by an estimate that does not grow
     when arrays are exploded. In a left join it can only ever broadcast the lookup.
     """
-    boxed = lookup.select(*keys, F.struct(*lookup.drop(*keys).columns).alias("_match"))
-    matched = F.expr("inline(nvl2(_match, array(_match), NULL))")
-    return lookup_join(rows, boxed, keys).select("*", matched).drop("_match")
+    boxed = lookup.select(*keys, F.struct(*lookup.drop(*keys).columns).alias(_MATCH))
+    matched = F.inline(F.when(F.isnotnull(_MATCH), F.array(_MATCH)))
+    return lookup_join(rows, boxed, keys).select("*", matched).drop(_MATCH)

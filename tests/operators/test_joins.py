@@ -50,3 +50,13 @@ def test_null_is_a_key_only_in_a_group_join(spark):
     sizes = rows.groupBy("key").count()
     assert rows_of(lookup_join(rows, sizes, ["key"])) == [(None, None), ("a", 1)]
     assert rows_of(group_join(rows, sizes, ["key"])) == [(None, 1), ("a", 1)]
+
+
+def test_columns_of_any_name_pass_through(spark):
+    names = ["_key_hash", "_group", "_batch_key", "_match"]
+    keys = spark.range(1)
+    rows = keys.withColumns(dict.fromkeys(names, F.lit("mine")))
+    for joined in (group_join(rows, keys, ["id"], "left"), BatchKeys(keys, ["id"]).touched(rows)):
+        assert rows_of(joined, *names) == [("mine",) * 4]
+    counted = lookup_join(rows, keys.groupBy("id").count(), ["id"], "inner")
+    assert rows_of(counted) == [(0, *["mine"] * 4, 1)]
