@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crmflow.llm.arrays import Words, interleave, join_lists
 from crmflow.llm.bpe_vocabulary import Vocabulary
-from crmflow.llm.frames import with_fields
+from crmflow.llm.frames import with_fields, working_tables
 from crmflow.llm.tasks import map_texts, prepare_tasks, text_slices, valid_text, write_shared_file
 from crmflow.llm.transducer import Lexicon, compile_lexicon
 
@@ -43,7 +43,7 @@ def build_codec(
     max_word_bytes: int = 64,
     text_column: str = "text",
 ) -> Codec:
-    """Count the words of all documents, and compile the ``lexicon_words`` most frequent.
+    """Count the words of all documents, and compile up to ``lexicon_words`` most frequent ones.
 
     Words that occur once or are longer than ``max_word_bytes`` are not listed. Both limits bound
     the lexicon and change no id. The tokenizer file is by default ``word_bpe_49k.json`` in the
@@ -51,14 +51,12 @@ def build_codec(
     """
     spark = docs.sparkSession
     vocabulary = _load_vocabulary(spark, tokenizer_path)
-    frequent = (
-        _count_words(docs.select(valid_text(text_column).alias("text")), vocabulary)
-        .where((F.col("uses") > 1) & (F.octet_length("word") <= max_word_bytes))
-        .orderBy(F.desc("uses"), "word")
-        .limit(lexicon_words)
-    )
+    counts = _count_words(docs.select(valid_text(text_column).alias("text")), vocabulary)
+    listable = counts.where((F.col("uses") > 1) & (F.octet_length("word") <= max_word_bytes))
     merged = map_texts(spark, "word", lambda words: vocabulary.value.merge(words), "array<int>")
-    listed = frequent.select("word", merged.alias("ids")).toArrow().to_pydict()
+    with working_tables(spark) as store:
+        frequent = most_frequent(store(listable), lexicon_words)
+        listed = frequent.select("word", merged.alias("ids")).toArrow().to_pydict()
     entries = dict(zip(listed["word"], listed["ids"], strict=True))
     entries |= {token: [number] for token, number in vocabulary.value.special_ids.items()}
     path = write_shared_file(spark, "lexicon", ".bin", compile_lexicon(entries))
@@ -116,6 +114,18 @@ def encode_texts(texts: pa.StringArray, vocabulary: Vocabulary, lexicon: Lexicon
     return join_lists(of_chunks, chunks.codes, chunks.offsets)
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """Up to ``limit`` words with the most ``uses``. Words with equally many stay or go together.
+
+    Sorting the words would send each partition's best to one task, which on a large cluster is
+    all of them. The cut is found among the different counts instead, of which a corpus of n words
+    has fewer than the square root of 2n.
+    """
+    ties = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(limit + 1).toArrow()
+    left_out = ties["uses"].to_numpy()[ties["count"].to_numpy().cumsum() > limit]
+    return counts.where(F.col("uses") > int(left_out.max(initial=0)))
+
+
 def _load_vocabulary(spark: SparkSession, path: str | None) -> Broadcast:
     prepare_tasks(spark)
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from crmflow.llm.bpe import WORD_TOKENIZER, build_codec, decode, encode, encode_texts
+from crmflow.llm.bpe import WORD_TOKENIZER, build_codec, decode, encode, encode_texts, most_frequent
 from crmflow.llm.bpe_vocabulary import Vocabulary
 from crmflow.llm.frames import read_table
 from crmflow.llm.queries import token_digests
@@ -108,6 +108,12 @@ def test_listed_words_come_from_the_lexicon(tokenizer, vocabulary, compiled):
     assert found.to_pylist() == [[1, 2, *ids_of(tokenizer, ["unlisted"])[0]]]
 
 
+@pytest.mark.parametrize(("limit", "words"), [(0, ""), (1, "a"), (2, "a"), (3, "abc"), (9, "abcd")])
+def test_the_lexicon_takes_the_most_frequent_words_that_fit(spark, limit, words):
+    counts = frame(spark, "word string, uses long", [("d", 2), ("b", 5), ("a", 9), ("c", 5)])
+    assert values_of(most_frequent(counts, limit), "word") == list(words)
+
+
 @pytest.mark.parametrize("lexicon_words", [0, 50])
 def test_documents_are_encoded_and_decoded_as_by_the_library(spark, tokenizer, lexicon_words):
     texts = [None, *AWKWARD, *AWKWARD, prose(random.Random(1), 100_000)]
