@@ -3,6 +3,7 @@
 import heapq
 import json
 from collections.abc import Sequence
+from functools import cached_property
 from unicodedata import category
 
 import numpy as np
@@ -130,11 +131,16 @@ class Vocabulary:
                 words.extend(word for word, _ in found)
         return words
 
-    def _rank(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << 32 | right
         places = self._pairs.searchsorted(pairs)
         return self._pair_ranks[np.where(self._pairs[places] == pairs, places, -1)]
 
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        """The ranks once more, since a single pair is found far sooner here than in an array."""
+        return dict(zip(self._pairs.tolist(), self._pair_ranks.tolist(), strict=True))
+
     def _merge_long_word(self, initial: np.ndarray) -> Sequence[int]:
         """The word's symbols after all merges, with -1 in the places that were merged away."""
         symbols, end, unranked = initial.tolist(), len(initial), len(self._merged_ids)
@@ -152,7 +158,8 @@ class Vocabulary:
             ranks[at] = ranks[gone] = unranked
             for left in (before[at], at):
                 if left >= 0 and after[left] < end:
-                    ranks[left] = int(self._rank(symbols[left], symbols[after[left]]))
+                    pair = symbols[left] << 32 | symbols[after[left]]
+                    ranks[left] = self._rank_by_pair.get(pair, unranked)
                     if ranks[left] != unranked:
                         heapq.heappush(queue, (ranks[left], left))
         return symbols
