@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmflow.llm.arrays import as_lists, as_matrix, offsets_of
-from crmflow.llm.frames import Store, is_finite_vector, link_groups, working_tables
+from crmflow.llm.frames import Store, is_finite_vector, link_groups, uniform_hash, working_tables
 from crmflow.llm.tasks import prepare_tasks
 from crmflow.operators.joins import lookup_join
 from crmflow.scratch import materialize
@@ -30,6 +30,8 @@ from crmflow.scratch import materialize
 _ROWS_AT_ONCE = 1024
 # Rounding must never hide a pair, so the filters before the exact comparison are this lenient.
 _MARGIN = 1e-6
+# Chance must not leave too few vectors to draw the pivots from, however few are wanted.
+_SPARE_DRAWS = 64
 
 
 def near_duplicate_vectors(
@@ -90,6 +92,16 @@ def near_duplicate_vectors(
         )
 
 
+def draw_pivots(nodes: DataFrame, count: int, wanted: int) -> pa.ChunkedArray:
+    """The ``wanted`` vectors with the least hashes among ``count`` different ones.
+
+    Only about twice as many are sorted. Otherwise each partition would send its best to one task.
+    """
+    draw = uniform_hash("vector")
+    likely = nodes.select("vector").where(draw * count < 2 * wanted + _SPARE_DRAWS)
+    return likely.orderBy(draw).limit(wanted).toArrow()["vector"]
+
+
 def visited_cells(
     units: np.ndarray, homes: np.ndarray, pivots: np.ndarray, radii: np.ndarray, min_cosine: float
 ) -> np.ndarray:
@@ -117,8 +129,7 @@ def _links_in_cells(
         return spark.createDataFrame([], kind)
     block_rows = max(1, block_values // width)
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(count / block_rows))
-    drawn = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(min(wanted, max_pivots))
-    pivots = _units(_scaled(drawn.toArrow()["vector"], width))
+    pivots = _units(_scaled(draw_pivots(nodes, count, min(wanted, max_pivots)), width))
     placed = _place(nodes.drop("first_id"), pivots, min_cosine, store)
     return (
         _deal_into_tiles(placed, block_rows)

@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pytest
 
+from crmflow.llm.frames import uniform_hash
 from crmflow.llm.plain_sql import DUPLICATE_EMBEDDINGS
 from crmflow.llm.queries import duplicate_embeddings
-from crmflow.llm.range_join import near_duplicate_vectors, visited_cells
+from crmflow.llm.range_join import draw_pivots, near_duplicate_vectors, visited_cells
 from tests.builders import frame, rows_of
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import query_corpus, smallest_reachable, with_clashing
@@ -40,6 +41,13 @@ def test_a_dense_group_has_all_its_links_counted(spark):
     assert rows_of(found) == [(n, 8999, 0, n == 0) for n in range(9000)]
 
 
+@pytest.mark.parametrize(("count", "wanted"), [(3, 8), (50_000, 1), (50_000, 300)])
+def test_pivots_are_those_of_sorting_all_vectors(spark, count, wanted):
+    nodes = spark.range(count).selectExpr("array(double(id), 1D) AS vector")
+    expected = nodes.orderBy(uniform_hash("vector")).limit(wanted).toArrow()["vector"]
+    assert draw_pivots(nodes, count, wanted) == expected
+
+
 def test_only_vectors_near_a_border_are_replicated():
     angles = np.radians([1, 20, 43, 47])
     units = np.stack([np.cos(angles), np.sin(angles)], axis=1)
