@@ -110,9 +110,15 @@ def export_catalog_by_object(
     catalog = property_catalog(spark, input_dir, standard_types).drop("entry_pos")
     # A custom type goes to one file and a standard type to many. The work lies in creating the
     # folders rather than in the bytes, so the tasks must not be merged by size.
-    catalog = catalog.repartition(shuffle_partitions(spark), *OBJECT_KEY)
+    tasks = shuffle_partitions(spark)
+    catalog = catalog.repartition(tasks, *OBJECT_KEY)
     path = f"{output_folder(spark, output_dir)}/catalog_by_object_csv"
-    return write_csv_by(catalog, path, key="object_type", folder_key="export_of").select(
+    written = write_csv_by(catalog, path, key="object_type", folder_key="export_of")
+    # Spark would start a task for every few of the custom types' small files. Only those are
+    # merged, because the large files of the standard types would all land in the same task.
+    is_standard = F.col("export_of").isin(*standard_types).eqNullSafe(True)
+    standard, custom = written.where(is_standard), written.where(~is_standard)
+    return standard.union(custom.coalesce(tasks)).select(
         "export_of",
         *OBJECT_KEY,
         "property_name",

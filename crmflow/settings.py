@@ -1,5 +1,8 @@
 """Session settings that size the work of a single task."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS_SETTING = "spark.crmflow.hotKeyRows"
@@ -8,6 +11,7 @@ BROADCAST_KEYS_SETTING = "spark.crmflow.maxBroadcastKeys"
 DEFAULT_BROADCAST_KEYS = 2_000_000
 BUCKET_ROWS_SETTING = "spark.crmflow.bucketRows"
 DEFAULT_BUCKET_ROWS = 100_000
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -28,3 +32,16 @@ def bucket_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle divides its rows among."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """List folders in as many tasks as a shuffle has, not one each, unless the session says how."""
+    if spark.conf.get(LISTING_TASKS_SETTING, None):
+        yield
+        return
+    spark.conf.set(LISTING_TASKS_SETTING, shuffle_partitions(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS_SETTING)

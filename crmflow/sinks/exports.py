@@ -6,10 +6,12 @@ name of the subfolder with the current rows, and changes only once they are all
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crmflow import files
+from crmflow.settings import batched_listing
 from crmflow.sinks.formats import CSV, JSON, FileFormat
 from crmflow.sinks.tables import Table
 
@@ -28,7 +30,12 @@ def write_csv_by(rows: DataFrame, path: str, key: str, folder_key: str) -> DataF
 
     Spark leaves a partition column out of the files, so the folders are named by a copy.
     """
-    return _export(rows.withColumn(folder_key, rows[key]), path, CSV, [folder_key])
+    keyed = rows.withColumn(folder_key, rows[key])
+    # Each file gets a new parser, by default with room for a million characters and 20,480 columns.
+    parser_size = {"inputBufferSize": "16384", "maxColumns": str(len(keyed.columns))}
+    file_format = replace(CSV, read_options={**CSV.read_options, **parser_size})
+    with batched_listing(rows.sparkSession):
+        return _export(keyed, path, file_format, [folder_key])
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:

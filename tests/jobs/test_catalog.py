@@ -4,11 +4,14 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from crmflow.functions.formula_syntax import to_postfix
 from crmflow.plans.catalog.export import build_property_catalog, export_catalog_by_object
 from crmflow.plans.catalog.formulas import evaluate_calculated_properties, formula_lineage
+from crmflow.settings import LISTING_TASKS_SETTING
 from tests.builders import deliveries, land_rows, record, response, rows_of, written_files
+from tests.plans import tasks_per_stage
 
 # Formulas over a deal with amount 10 and seats 4, and the value and status that each has.
 FORMULAS = {
@@ -72,6 +75,47 @@ def test_each_type_with_definitions_gets_a_folder_that_names_it_inside(spark, in
     assert found == {"export_of=tickets": ["tickets"], "export_of=2-1": ["2-1"]}
 
 
+def test_small_folders_share_tasks_and_large_ones_do_not(spark, inputs, output_dir, configure):
+    configure({"spark.sql.shuffle.partitions": 2, "spark.sql.files.maxPartitionBytes": "4m"})
+    custom = [f"2-{number}" for number in range(60)]
+    sizes = {"contacts": 200, "deals": 200, **dict.fromkeys(custom, 1)}
+    folder = inputs(
+        property_responses=[
+            response(*[{"name": "x"}] * size, object_type=kind, number=number)
+            for number, (kind, size) in enumerate(sizes.items())
+        ],
+        custom_schemas=[{"account_id": 1, "object_type_id": kind, "name": "c"} for kind in custom],
+    )
+    with tasks_per_stage(spark) as tasks:
+        catalog = export_catalog_by_object(spark, folder, output_dir)
+        rows_per_task = dict(rows_of(catalog.groupBy(F.spark_partition_id()).count())).values()
+    assert max(tasks) < 10
+    assert (sum(rows_per_task), max(rows_per_task)) == (460, 200)
+    assert spark.conf.get(LISTING_TASKS_SETTING, None) is None
+
+
+def test_odd_definitions_come_back_from_their_folders(spark, inputs, output_dir, configure):
+    configure({LISTING_TASKS_SETTING: 3})
+    # Made up for the test: a label that fills the parser's buffer several times.
+    label = ' a,"b"\r\n\\é' * 9000
+    entries = [{"name": "x", "label": label, "description": label}, {"name": ""}, {}]
+    folder = inputs(
+        property_responses=[
+            *[response(*entries)] * 2,
+            response({"name": "y"}, {"name": "y"}, object_type="", number=2),
+            response({"name": "z"}, object_type=None, number=3),
+        ],
+        custom_schemas=[{"account_id": 1, "object_type_id": "", "name": "unnamed"}],
+    )
+    catalog = export_catalog_by_object(spark, folder, output_dir)
+    assert rows_of(catalog, "export_of", "property_name", "label", "custom_object_name") == [
+        *[(None, "y", None, "unnamed")] * 2,
+        *[("deals", None, None, None)] * 2,
+        ("deals", "x", label, None),
+    ]
+    assert spark.conf.get(LISTING_TASKS_SETTING) == "3"
+
+
 def test_formulas_are_computed_in_the_order_of_their_dependencies(spark, inputs):
     entries = calculated(**{name: text for name, (text, _, _) in FORMULAS.items()})
     deal = record("1", 2, amount="10", seats=" 4 ", dealname="text", z_used="999")

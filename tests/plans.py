@@ -1,10 +1,11 @@
 """Look at physical plans."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from crmflow.sinks.tables import Table
@@ -48,3 +49,18 @@ def shuffled_bytes(rows: DataFrame) -> int:
         children = [node.children().apply(n) for n in range(node.children().size())]
         nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
     return total
+
+
+@contextmanager
+def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block ends, holds the number of tasks in each of its stages."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    for job in status.getJobIdsForGroup(group):
+        tasks += [status.getStageInfo(stage).numTasks for stage in status.getJobInfo(job).stageIds]
