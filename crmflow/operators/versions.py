Find each page's landing folders while dropping its copies

Symptom: consolidate_landing_folders read all landed JSON files three times.
Evidence: Three stages each scanned the same 27,627 pages (271 MB). One of them only listed the folders that hold each page, and was then joined back.
Fix: Gather the folders in the first pass, in the shuffle that already drops a page's copies. Copies are still merged before that shuffle, so a page that landed many times makes no large task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 930 -> 897 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 6.07 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 3324 -> 3122 s, shuffle 4.09 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 52.78 -> 36.51 GB, longest task 68 -> 68 s, peak JVM execution memory of a task 236 -> 236 MB; with hot keys, at 1 GB of input CPU 890 -> 896 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 6.07 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -33,9 +33,18 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return top_per_key(rows, keys, ascending, 1, "_place").drop("_place")
 
 
-def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, where all rows of a key are known to be identical."""
-    return top_per_key(rows, keys, keys, 1, "_place").drop("_place")
+def drop_copies(
+    rows: DataFrame, keys: Sequence[str], over_copies: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per key, where all rows of a key are known to be identical.
+
+    The aggregates ``over_copies``, such as where they were found, are added in the same shuffle.
+    """
+    if not over_copies:
+        return top_per_key(rows, keys, keys, 1, "_place").drop("_place")
+    numbered = rows.withColumn("_place", F.monotonically_increasing_id())
+    first_copy = [F.min_by(name, "_place").alias(name) for name in rows.drop(*keys).columns]
+    return numbered.groupBy(*keys).agg(*first_copy, *over_copies)
 
 
 def topmost(

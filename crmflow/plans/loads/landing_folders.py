@@ -8,7 +8,6 @@ from crmflow.plans.report import report_incomplete
 from crmflow.sinks.warehouse import Warehouse
 from crmflow.sources.extracts import read_extracts
 from crmflow.sources.inputs import Inputs, input_folders
-from crmflow.sources.pages import PAGE_KEY
 
 
 def stage_landing_folders(
@@ -19,12 +18,10 @@ def stage_landing_folders(
     Chains of pages run across the folders, each of which may spell record fields in its own way.
     A page counts once, and ``found_in`` lists the folders in which it landed.
     """
-    extracts = read_extracts(spark, input_dir, "deals")
     paths = F.lit([folder.path for folder in input_folders(input_dir)])
-    origins = extracts.raw_pages.groupBy(*PAGE_KEY).agg(
-        F.sort_array(F.collect_set(paths[F.col("folder_no")])).alias("found_in")
-    )
-    records = extracts.whole_records(extracts.reached().join(origins, list(PAGE_KEY)), "found_in")
+    found_in = F.sort_array(F.collect_set(paths[F.col("folder_no")])).alias("found_in")
+    extracts = read_extracts(spark, input_dir, "deals", over_copies=[found_in])
+    records = extracts.whole_records(extracts.reached(), "found_in")
     warehouse = Warehouse(spark, input_dir, output_dir)
     staged, _ = run_together(
         spark,

@@ -5,6 +5,7 @@ with the cursor that the reached page before it returned. An extract is *complet
 page returns no cursor. Only reached pages are trusted.
 """
 
+from collections.abc import Sequence
 from copy import copy
 from typing import Self
 
@@ -94,14 +95,19 @@ class Extracts:
     Every page has to be read before any can be trusted. The first pass keeps only the cursors and
     the few record fields named in ``outline``, and checkpoints that small table. Reports need no
     more. Jobs that want whole records choose their pages from it and parse just those again.
+    The first pass also adds to each page the aggregates ``over_copies`` of it.
     """
 
     def __init__(
-        self, raw_pages: DataFrame, outline: StructType | None = None, spellings: Spellings = ()
+        self,
+        raw_pages: DataFrame,
+        outline: StructType | None = None,
+        spellings: Spellings = (),
+        over_copies: Sequence[Column] = (),
     ) -> None:
         self.raw_pages = raw_pages
         self._spellings = spellings
-        outlined = parse_pages(raw_pages, outline or record_part(), spellings)
+        outlined = parse_pages(raw_pages, outline or record_part(), spellings, over_copies)
         self.pages = materialize(outlined.drop("body"))
         self.chains = materialize(check_page_chain(self.pages))
 
@@ -162,9 +168,11 @@ def read_extracts(
     *object_types: str,
     outline: StructType | None = None,
     strict: bool = False,
+    over_copies: Sequence[Column] = (),
 ) -> Extracts:
     """Read and check the pages of the given object types; if ``strict``, all must be complete."""
-    extracts = Extracts(union_pages(spark, inputs, *object_types), outline, spellings_of(inputs))
+    raw_pages = union_pages(spark, inputs, *object_types)
+    extracts = Extracts(raw_pages, outline, spellings_of(inputs), over_copies)
     if strict:
         extracts.require_complete()
     return extracts

@@ -50,17 +50,20 @@ def require_one_spelling(inputs: Inputs) -> None:
 
 
 def parse_pages(
-    pages: DataFrame, record: StructType = RECORD, spellings: Spellings = ()
+    pages: DataFrame,
+    record: StructType = RECORD,
+    spellings: Spellings = (),
+    over_copies: Sequence[Column] = (),
 ) -> DataFrame:
-    """Each page once, with its ``results`` and ``next_cursor``.
+    """Each page once, with its ``results``, ``next_cursor`` and the aggregates ``over_copies``.
 
     A page is ``readable`` if its whole body is a JSON object with a ``results`` array. An entry
     that is no object is a record without fields. Only unreadable pages keep their ``body``.
     """
     if record == RECORD:
-        return parse_bodies(drop_copies(pages, PAGE_KEY), record, spellings)
+        return parse_bodies(drop_copies(pages, PAGE_KEY, over_copies), record, spellings)
     # Finding copies takes a shuffle, and a few parsed fields are far smaller than their body.
-    return drop_copies(parse_bodies(pages, record, spellings), PAGE_KEY)
+    return drop_copies(parse_bodies(pages, record, spellings), PAGE_KEY, over_copies)
 
 
 def parse_chosen_pages(pages: DataFrame, chosen: DataFrame, spellings: Spellings = ()) -> DataFrame:

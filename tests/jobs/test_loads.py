@@ -24,6 +24,7 @@ from crmflow.sinks.tables import Table
 from crmflow.sinks.warehouse import Warehouse
 from crmflow.sources.extracts import Extracts, read_extracts
 from crmflow.sources.inputs import RAW_FIELD_NAMES, InputFolder
+from crmflow.sources.pages import union_pages
 from crmflow.sources.staging import current_deals, read_staging
 from tests.builders import (
     day,
@@ -37,6 +38,7 @@ from tests.builders import (
     staged,
     values_of,
 )
+from tests.plans import counting_reads
 
 
 def test_a_load_stages_rejects_merges_and_reports(spark, inputs, output_dir, published):
@@ -252,6 +254,32 @@ def test_chains_run_across_folders_with_their_own_spellings(spark, tmp_path, out
     assert values_of(published("deals_incomplete_extracts"), "resume_cursor") == ["c3"]
 
 
+def test_finding_the_folders_of_pages_takes_no_pass_of_its_own(spark, tmp_path, monkeypatch):
+    pages = extract([record("1")], [record("2")])
+    folders = [land_rows(tmp_path / name, "deal_pages", pages) for name in "ab"]
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("crmflow.sources.extracts.union_pages", counting_reads(union_pages, reads))
+    assert values_of(stage_landing_folders(spark, folders), "found_in") == [folders] * 2
+    assert reads.value == 2 * len(pages) * len(folders)
+
+
+def test_odd_pages_count_once_across_folders(spark, tmp_path, output_dir, published):
+    first, empty, last = extract([record("1"), record("1"), record(None)], [], [record("2")])
+    stray = page(0, [record("3")], is_last=True, extract_id=None)
+    cut_off = page(0, [record("4")], is_last=True, extract_id="e2")
+    a = land_rows(tmp_path / "a", "deal_pages", [first, first, empty, {**cut_off, "body": None}])
+    b = land_rows(tmp_path / "b", "deal_pages", [first, last, {**last, "body": None}, stray])
+    c = land_rows(tmp_path / "c", "deal_pages", [])
+    found = stage_landing_folders(spark, [b, a, c, b], output_dir)
+    assert rows_of(found, "page_no", "pos", "id", "found_in") == [
+        (0, 0, "1", [a, b]),
+        (0, 1, "1", [a, b]),
+        (0, 2, None, [a, b]),
+        (2, 0, "2", [b]),
+    ]
+    assert values_of(published("deals_incomplete_extracts"), "extract_id") == ["e2"]
+
+
 @pytest.mark.parametrize(("export", "keys"), [(export_deals, "12"), (last_deal_snapshots, "2")])
 def test_exported_snapshots_can_be_loaded(spark, inputs, tmp_path, output_dir, export, keys):
     name = 'say "hi"\r\n\\ é'

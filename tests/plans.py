@@ -5,7 +5,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from crmflow.sinks.tables import Table
@@ -64,3 +66,9 @@ def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
     status = context.statusTracker()
     for job in status.getJobIdsForGroup(group):
         tasks += [status.getStageInfo(stage).numTasks for stage in status.getJobInfo(job).stageIds]
+
+
+def counting_reads(read: Callable[..., DataFrame], reads: Accumulator) -> Callable[..., DataFrame]:
+    """Like ``read``, but each of its rows adds one to ``reads`` every time that it is read."""
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    return lambda *arguments, **options: read(*arguments, **options).where(counted())
