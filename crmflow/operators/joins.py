@@ -44,15 +44,16 @@ def group_join(
 class BatchKeys:
     """The keys of a batch, to find what the batch touches in a far larger table.
 
-    The batch is counted. If it is small enough, the hashes of its keys are broadcast and the table
-    is only scanned; otherwise both are shuffled. A key whose hash collides counts as touched.
+    The batch is counted, unless its ``count`` is given. If it is small enough, the hashes of its
+    keys are broadcast and the table is only scanned; otherwise both are shuffled. A key whose hash
+    collides counts as touched.
     """
 
-    def __init__(self, batch: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, batch: DataFrame, keys: Sequence[str], count: int | None = None) -> None:
         self._hash = F.xxhash64(*keys).alias(_BATCH_KEY)
         self._hashes = batch.select(self._hash)
         self._remainders: dict[int, set[int]] = {}
-        self.count = batch.count()
+        self.count = batch.count() if count is None else count
         self.is_small = self.count <= max_broadcast_keys(batch.sparkSession)
 
     def touched(self, table: DataFrame) -> DataFrame:

@@ -35,9 +35,9 @@ class KeyedTable(Table):
         self.key = list(key)
         self.schema = schema
 
-    def keys_of(self, batch: DataFrame) -> BatchKeys:
-        """The keys that a batch touches."""
-        return BatchKeys(batch, self.key)
+    def keys_of(self, batch: DataFrame, count: int | None = None) -> BatchKeys:
+        """The keys that a batch touches. Giving the ``count`` of its rows spares a scan."""
+        return BatchKeys(batch, self.key, count)
 
     def lookup(
         self, keys: BatchKeys, before: str | None = None, schema: StructType | None = None

@@ -1,10 +1,11 @@
 """Streaming loads of deals into staging and the final table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow.concurrency import run_together
 from crmflow.functions.coerce import coerce_timestamp
+from crmflow.operators.conform import conform_records
 from crmflow.operators.merge import merge_offers
 from crmflow.operators.records import (
     filter_active,
@@ -42,23 +43,39 @@ class DealLoadStream(PageStreamJob):
     def handle(self, batch: DataFrame, tag: str) -> None:
         pages = parse_pages(tag_object_type(batch, "deals"), spellings=spellings_of(self.input_dir))
         with cached(pages):
-            staged = self.warehouse.append_staging(filter_active(scan_records(pages)), tag)
+            records = filter_active(scan_records(pages))
+            staged, count, loaded_at = self._stage(records, tag)
+            # Typing only the records without an id again is cheaper than reading all rows back.
+            typed = conform_records(records.withColumn("loaded_at", loaded_at), staged.schema)
             unreadable = as_rejects(unreadable_pages(pages), "unreadable_page")
-            rejects = unkeyed_rejects(staged).union(unreadable)
+            rejects = unkeyed_rejects(typed).union(unreadable)
             run_together(
                 self.spark,
                 lambda: self.warehouse.rejects.append(rejects, tag),
-                lambda: self._publish_changes(staged, tag),
+                lambda: self._publish_changes(staged, count, tag),
             )
 
     def result(self) -> DataFrame:
         return self.warehouse.current_final()
 
-    def _publish_changes(self, staged: DataFrame, tag: str) -> None:
+    def _stage(self, records: DataFrame, tag: str) -> tuple[DataFrame, int, Column]:
+        """Stage the records, and return the staged rows, their number and their ``loaded_at``.
+
+        The write reports both. They are read back only if the batch was staged before a restart.
+        """
+        measures = F.count("*").alias("rows"), F.unix_micros(F.max("loaded_at")).alias("micros")
+        was_staged, written = self.warehouse.staging.has(tag), Observation()
+        # The current time is the same throughout a query, so this is the one that staging stores.
+        stamped = records.withColumn("loaded_at", F.current_timestamp())
+        staged = self.warehouse.append_staging(stamped.observe(written, *measures), tag)
+        found = staged.agg(*measures).first() if was_staged else written.get
+        return staged, found["rows"], F.timestamp_micros(F.lit(found["micros"]).cast("long"))
+
+    def _publish_changes(self, staged: DataFrame, count: int, tag: str) -> None:
         # Each row of the final table remembers its page, so that a tie between two pages is
         # decided in the same way whether or not they are in the same batch.
         final, columns = self.warehouse.final, struct_of(FINAL_DEAL, ORIGIN)
-        keys = final.keys_of(staged)
+        keys = final.keys_of(staged, count)
         held = final.lookup(keys, tag, columns).withColumn("is_offer", F.lit(False))
         offers = staged.select(*columns.names, F.lit(True).alias("is_offer"))
         changes = merge_offers(held, offers, PAGE_ARRIVAL).where("is_offer").drop("is_offer")

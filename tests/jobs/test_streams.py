@@ -8,6 +8,7 @@ from crmflow.plain_sql import plain_sql
 from crmflow.settings import BUCKET_ROWS_SETTING
 from crmflow.sinks.keyed import KeyedTable
 from crmflow.sinks.tables import Table
+from crmflow.sinks.warehouse import Warehouse, unkeyed_rejects
 from crmflow.sources.inputs import RAW_FIELD_NAMES, InputFolder
 from crmflow.streaming.activity import (
     DailyActivityStream,
@@ -41,6 +42,7 @@ from tests.builders import (
     values_of,
 )
 from tests.comparison import assert_same_rows, query_inputs
+from tests.plans import counting_reads
 
 # Each job, and the table that is its result.
 STREAMS = [
@@ -129,6 +131,40 @@ def test_streams_reject_what_they_cannot_load(spark, tmp_path, output_dir):
     assert reasons == ["no_version", "null_id", "unreadable_page"]
 
 
+def test_staged_deals_are_read_back_only_for_their_keys_and_the_merge(spark, tmp_path, monkeypatch):
+    deals = [record("1"), record("2"), record(None)]
+    reads = spark.sparkContext.accumulator(0)
+    append = counting_reads(Warehouse.append_staging, reads)
+    monkeypatch.setattr(Warehouse, "append_staging", append)
+    final = stream_load_deals(spark, land_rows(tmp_path, "deal_pages", extract(deals)))
+    assert values_of(final, "id") == ["1", "2"]
+    assert reads.value == 2 * len(deals)
+
+
+def test_rejects_equal_their_staged_rows_with_or_without_a_restart(
+    spark, tmp_path, output_dir, published, stopped_at, configure
+):
+    configure({"spark.sql.session.timeZone": "America/St_Johns"})
+    unkeyed = [*[record(None, amount="1e1", dealname="")] * 2, record(None, None, amount="0"), None]
+    deals = [record("1"), record("1", 2), record(None, archived=True), *unkeyed]
+    with stopped_at("deals_staging", after=True):
+        stream_load_deals(spark, land_rows(tmp_path, "deal_pages", [page(0, deals)]), output_dir)
+    folder = land_rows(tmp_path, "deal_pages", [page(1, deals)] * 2)
+    assert rows_of(stream_load_deals(spark, folder, output_dir), "updated_at") == [(day(2),)]
+    expected = rows_of(unkeyed_rejects(published("deals_staging")))
+    assert len(expected) == 2 * len(unkeyed)
+    assert rows_of(published("deals_rejects")) == expected
+
+
+def test_batches_without_deals_leave_the_final_table(spark, inputs, output_dir, published):
+    folder = inputs(deals_final=[row("1")])
+    for pages in ([], [page(0), page(1, body=None)]):
+        land_rows(Path(folder), "deal_pages", pages)
+        assert values_of(stream_load_deals(spark, folder, output_dir), "id") == ["1"]
+    assert published("deals_staging").count() == 0
+    assert values_of(published("deals_rejects"), "reason") == ["unreadable_page"]
+
+
 def test_the_activity_table_has_one_row_per_day_after_every_batch(
     spark, tmp_path, output_dir, published
 ):
